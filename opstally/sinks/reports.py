@@ -1,0 +1,136 @@
+"""Reports filed as one named Parquet file each, in plain folders such as ``<account>/2025/04``.
+
+``partitionBy`` can only make ``column=value`` folders with generated file names, and replaces
+them one after another from a single machine. Here Spark shuffles and sorts the rows by file,
+and each task puts its own files in place. Names are fixed and a file appears only when it is
+complete, so a retried task or a rerun replaces the same files and doubles nothing.
+"""
+
+from __future__ import annotations
+
+import functools
+import itertools
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from opstally.runtime import fallback_settings, run_together, ship_with_tasks
+from opstally.sources.tables import empty_table
+from opstally.storage import Location
+
+ship_with_tasks(__name__)
+
+
+@dataclass(frozen=True)
+class Report:
+    """One kind of report table, for all the folders it is filed in.
+
+    Attributes:
+        name: The file name without its extension.
+        rows: The rows of all files together.
+        folder: The folder of each row under the root; text if all rows share one.
+        order: The order of the rows in a file.
+        part: A number that splits a report of unbounded size into several files.
+        covers: The values of key columns that this run answers for; by default, all. An earlier
+            file that is covered but gets no rows is replaced by an empty table.
+    """
+
+    name: str
+    rows: DataFrame
+    folder: Column | str
+    order: Sequence[str] = ()
+    part: Column | None = None
+    covers: DataFrame | None = None
+
+    @property
+    def location(self) -> Column:
+        """The file of each row, relative to the root."""
+        part = [] if self.part is None else [self.part.cast("string")]
+        file = F.concat_ws(".", F.lit(self.name), *part, F.lit("parquet"))
+        return F.concat_ws("/", F.lit(self.folder), file)
+
+
+def file_reports(root: str, reports: Sequence[Report]) -> None:
+    """Write the reports under ``root``. Any failed write raises."""
+    spark = reports[0].rows.sparkSession
+    write = functools.partial(_write_files, Location(spark, root).arrow_uri)
+    jobs = [_sorted_by_file(root, report).mapInArrow(write, "file string") for report in reports]
+    run_together(spark, [job.write.format("noop").mode("append").save for job in jobs])
+
+
+def read_reports(root: str, report: Report) -> DataFrame:
+    """The rows that are filed under ``root`` for what a report covers."""
+    spark = report.rows.sparkSession
+    folder = f"{root}/{report.folder}" if isinstance(report.folder, str) else root
+    if not Location(spark, folder).exists():
+        return empty_table(spark, report.rows.schema)
+    reader = spark.read.schema(report.rows.schema).options(
+        recursiveFileLookup=True, pathGlobFilter=f"{report.name}.*parquet"
+    )
+    # Spark would list each of the many small folders in a task of its own.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with fallback_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    ):
+        rows = reader.parquet(folder)
+    if report.covers is None:
+        return rows
+    return rows.join(report.covers, report.covers.columns, "left_semi").select(rows.columns)
+
+
+def check_writable(spark: SparkSession, folder: str) -> None:
+    """Raise ``OSError`` unless the folder exists and takes a file."""
+    system, path = FileSystem.from_uri(Location(spark, folder).arrow_uri)
+    if system.get_file_info(path).type != FileType.Directory:
+        raise FileNotFoundError(f"The destination {folder} does not exist or is not a folder")
+    probe = f"{path}/.probe-{uuid.uuid4().hex}"
+    system.open_output_stream(probe).close()
+    system.delete_file(probe)
+
+
+def _sorted_by_file(root: str, report: Report) -> DataFrame:
+    """The report's rows, plus a placeholder for every earlier file so that none stays stale."""
+    file = report.location.alias("_file")
+    rows = report.rows.select("*", file, F.lit(True).alias("_is_row"))
+    earlier = read_reports(root, report).select(file, F.lit(False).alias("_is_row")).distinct()
+    return (
+        rows.unionByName(earlier, allowMissingColumns=True)
+        .repartition("_file")
+        .sortWithinPartitions("_file", *report.order)
+    )
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(root_uri)
+    for file, runs in itertools.groupby(_runs_by_file(batches), key=lambda run: run[0]):
+        _write_file(system, f"{root}/{file}", (rows for _, rows in runs))
+        yield pa.record_batch({"file": [file]})
+
+
+def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["_file"])
+        bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
+        for file, (start, end) in zip(runs.values.to_pylist(), bounds):
+            run = batch.slice(start, end - start)
+            yield file, run.drop_columns(["_file", "_is_row"]).filter(run["_is_row"])
+
+
+def _write_file(system: FileSystem, path: str, batches: Iterator[pa.RecordBatch]) -> None:
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    hidden = f"{folder}/.writing-{uuid.uuid4().hex}"
+    first = next(batches)
+    with pq.ParquetWriter(hidden, first.schema, filesystem=system) as writer:
+        for batch in itertools.chain([first], batches):
+            if batch.num_rows:
+                writer.write_batch(batch)
+    system.move(hidden, path)
