@@ -56,9 +56,10 @@ _FIELDS = "subject string, issuer string, valid_from timestamp, valid_to timesta
 
 
 def first_pem_block(content: ColumnOrName) -> Column:
-    """The bytes of the first CERTIFICATE block; null if it is absent, cut off or not base64."""
+    """The bytes of the first CERTIFICATE block; none if it is absent, cut off or not base64."""
     block = F.regexp_extract(F.decode(content, "ISO-8859-1"), _FIRST_PEM_BLOCK, 1)
-    return F.try_to_binary(F.nullif(block, F.lit("")), F.lit("base64"))
+    # Spark's decoder refuses a line break after the padding.
+    return F.try_to_binary(F.regexp_replace(block, r"\s++", ""), F.lit("base64"))
 
 
 def fingerprint(der: ColumnOrName) -> Column:
@@ -79,7 +80,7 @@ def _read_batch(blocks: pa.Array) -> pa.Array:
 
 def read_certificate(der: bytes | None) -> dict:
     """The fields of one DER certificate. Never raises on bad input."""
-    if der is None:
+    if not der:
         return {"error": "no complete PEM CERTIFICATE block"}
     try:
         (certificate,) = _expect(_elements(der), _SEQUENCE)
@@ -87,10 +88,10 @@ def read_certificate(der: bytes | None) -> dict:
         parts = [part for part in _elements(signed) if part[0] != _VERSION]
         _, _, issuer, validity, subject, _ = _expect(parts[:6], _INTEGER, *[_SEQUENCE] * 5)
         valid_from, valid_to = (_time(*bound) for bound in _elements(validity))
-        names = {"subject": "\n".join(_attributes(subject)), "issuer": "\n".join(_attributes(issuer))}
+        subject, issuer = ("\n".join(_attributes(name)) for name in (subject, issuer))
     except ValueError as error:
         return {"error": f"not an X.509 certificate: {error}"}
-    return {**names, "valid_from": valid_from, "valid_to": valid_to}
+    return {"subject": subject, "issuer": issuer, "valid_from": valid_from, "valid_to": valid_to}
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]]:

@@ -93,7 +93,8 @@ def ingress_decisions(flows: DataFrame, groups: DataFrame) -> DataFrame:
         ).alias("rules"),
     )
     admits = """rule.protocol = protocol AND port BETWEEN rule.from_port AND rule.to_port
-        AND (address BETWEEN rule.cidr.low AND rule.cidr.high OR rule.source_group = source_group)"""
+        AND (address BETWEEN rule.cidr.low AND rule.cidr.high
+             OR rule.source_group = source_group)"""
     addressed = flows.withColumn("address", address_number("source_ip"))
     return (
         lookup(addressed, rules, ["group_id"], spread=["request_id"])

@@ -158,7 +158,9 @@ def _wanted_blocks(numbered: DataFrame) -> DataFrame:
         .groupBy(CONNECTION)
         .agg(F.min("sent").alias("first"), F.expr("max(sent) - 1 AS last"))
         .where("last >= first")
-        .selectExpr("*", f"explode(sequence(first DIV {size}, last DIV {size}, {stretch})) AS start")
+        .selectExpr(
+            "*", f"explode(sequence(first DIV {size}, last DIV {size}, {stretch})) AS start"
+        )
         .repartition(shuffle_partitions(numbered.sparkSession), *CONNECTION, "start")
         .selectExpr(
             "*", f"explode(sequence(start, least(start + {stretch - 1}, last DIV {size}))) AS block"

@@ -87,8 +87,8 @@ def relay_frames(events: DataFrame, environment: str, destination: str) -> DataF
         .select("event_id", "socket_id", "payload", _sent_at(), evaluated_once(kept).alias("kept"))
         .withColumns({"stamp": stamp, "text": json_objects.member_json("kept", "text")})
     )
-    body = """'{' || array_join(transform(kept, one -> one.key_json || ':' || one.value_json || ','),
-                                '') || substring(stamp, 2)"""
+    written = "transform(kept, one -> one.key_json || ':' || one.value_json || ',')"
+    body = f"'{{' || array_join({written}, '') || substring(stamp, 2)"
     sent = F.isnotnull("kept")
     return parsed.select(
         "event_id",

@@ -67,7 +67,8 @@ def _groups(parsed: DataFrame) -> DataFrame:
         *PAGE_KEY,
         "account_id AS page_account_id",
         "problem",
-        "posexplode_outer(if(problem IS NULL, response.ResultsByTime, NULL)) AS (period_no, result)",
+        """posexplode_outer(if(problem IS NULL, response.ResultsByTime, NULL))
+           AS (period_no, result)""",
     )
     groups = periods.selectExpr("*", "posexplode_outer(result.Groups) AS (group_no, entry)")
     amounts = [

@@ -76,7 +76,9 @@ def _dependency_counts(links: DataFrame, most_listed: int) -> list[DataFrame]:
         values = F.collect_set(F.expr(f"if({role} AND givers > {most_listed}, value, NULL)"))
         return F.sort_array(values.over(stack))
 
-    links = links.withColumns({"crowded_given": crowded("gives"), "crowded_taken": crowded("takes")})
+    links = links.withColumns(
+        {"crowded_given": crowded("gives"), "crowded_taken": crowded("takes")}
+    )
     listed = links.where(F.col("givers") <= most_listed)
     givers = listed.where("gives").selectExpr(*_VALUE, "stack_id AS giver", "crowded_given")
     takers = listed.where("takes").select(*_VALUE, "stack_id", "crowded_taken")

@@ -80,7 +80,12 @@ def single_account_cost_report(
     tables = _all_tables(spark, data_dir, window, account_id)
     file_reports(root, list(tables.values()))
     accounts = read_reports(root, tables["details"]).selectExpr(
-        "account_id AS scope", "start_date AS period", "service", "account_name", *MEASURES, "refund"
+        "account_id AS scope",
+        "start_date AS period",
+        "service",
+        "account_name",
+        *MEASURES,
+        "refund",
     )
     organization = read_reports(root, tables["service_details"]).select(
         F.lit(ORGANIZATION).alias("scope"), "month", "service", *MEASURES, "refund"

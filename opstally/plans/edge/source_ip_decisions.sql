@@ -13,7 +13,8 @@ WITH requests AS (
 ), inside AS (
     SELECT address.text AS address, list(network.text) AS networks
     FROM blocks address JOIN blocks network ON starts_with(address.bits, network.bits)
-    WHERE address.text NOT LIKE '%/%' AND network.text IN (SELECT unnest(ip.cidrs) FROM config_rules)
+    WHERE address.text NOT LIKE '%/%'
+      AND network.text IN (SELECT unnest(ip.cidrs) FROM config_rules)
     GROUP BY address.text
 ), applying AS (
     SELECT request_id, min(rule_id) FILTER (ip.effect = 'Deny') AS denied_by,

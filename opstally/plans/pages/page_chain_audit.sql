@@ -3,8 +3,9 @@ WITH pages AS (
     FROM cost_pages
 ), checked AS (
     SELECT fetch_id, page_no,
-           list_contains(json_type(response, ['$.ResultsByTime', '$.DimensionValues', '$.Accounts']),
-                         'ARRAY') IS TRUE AS readable,
+           list_contains(
+               json_type(response, ['$.ResultsByTime', '$.DimensionValues', '$.Accounts']),
+               'ARRAY') IS TRUE AS readable,
            (response ->> 'NextToken') IS NOT NULL AS continues,
            len(json_extract(response, '$.ResultsByTime[*].Groups[*]'))
            + len(json_extract(response, '$.DimensionValues[*]'))

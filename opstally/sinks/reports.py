@@ -36,7 +36,7 @@ class Report:
     Attributes:
         name: The file name without its extension.
         rows: The rows of all files together.
-        folder: The folder of each row under the root; text if all rows share one.
+        folder: Each row's folder under the root, by column names; text if all rows share one.
         order: The order of the rows in a file.
         part: A number that splits a report of unbounded size into several files.
         covers: The values of key columns that this run answers for; by default, all. An earlier

@@ -82,7 +82,8 @@ def commit_batches(
         else:
             store.commit(changes(batch), label)
 
-    _run(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(commit), store.folder)
+    writer = rows.writeStream.outputMode("update").foreachBatch(commit)
+    _run(rows.sparkSession, writer, store.folder)
 
 
 def upsert_into_table(rows: DataFrame, output: str | None, table: Table) -> DataFrame:

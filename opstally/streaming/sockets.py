@@ -97,7 +97,7 @@ def server_traffic_stream(
 ) -> DataFrame:
     """Count connects, messages, disconnects and payload bytes per server and time window."""
     events = stream_table(spark, data_dir, "socket_events").selectExpr(
-        "event_id", "ts", "server", "kind", "if(kind = 'message', octet_length(payload), 0) AS bytes"
+        "event_id", "ts", "server", "kind", "octet_length(payload) AS bytes"
     )
     windows = (
         runner.first_arrivals(events, ["event_id"])
@@ -106,7 +106,7 @@ def server_traffic_stream(
             F.expr("count_if(kind = 'connect') AS connects"),
             F.expr("count_if(kind = 'message') AS messages"),
             F.expr("count_if(kind = 'disconnect') AS disconnects"),
-            F.expr("coalesce(sum(bytes), 0) AS payload_bytes"),
+            F.expr("coalesce(sum(bytes) FILTER (WHERE kind = 'message'), 0) AS payload_bytes"),
         )
     )
     traffic = windows.withColumn("window_start", F.col("window.start")).drop("window")
