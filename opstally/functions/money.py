@@ -31,6 +31,11 @@ def times(amount: ColumnOrName, factor: int) -> Column:
     return _with_headroom(amount, len(str(factor)) + 1) * factor
 
 
+def total_of(amounts: ColumnOrName) -> Column:
+    """The exact sum of an array of amounts."""
+    return F.aggregate(amounts, _with_headroom(F.lit(0), 0), add)
+
+
 def refund_of(cost: ColumnOrName) -> Column:
     """A negative cost shown as a positive amount; 0 for any other cost."""
     return F.greatest(F.negative(cost), F.lit(0))

@@ -123,10 +123,8 @@ def dashboard_segments(bucketed: DataFrame, by: Sequence[str], n: int = DASHBOAR
 
 def top_category_shares(bucketed: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` largest categories, each with its percentage of their subtotal."""
-    leaders = _largest(bucketed, "category", n).selectExpr(
-        "posexplode(top) AS (place, leader)",
-        """aggregate(top, CAST(0 AS decimal(37,10)), (so_far, next) ->
-               CAST(so_far + CAST(next.cost AS decimal(37,10)) AS decimal(37,10))) AS subtotal""",
+    leaders = _largest(bucketed, "category", n).select(
+        F.posexplode("top").alias("place", "leader"), money.total_of("top.cost").alias("subtotal")
     )
     share = money.rounded_ratio(money.times("leader.cost", 100), "subtotal", 1)
     return leaders.select(

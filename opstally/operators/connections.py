@@ -55,6 +55,17 @@ def lifetimes(events: DataFrame) -> DataFrame:
     )
 
 
+def with_message_count(closed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the number of distinct messages that each closed connection sent, both ends included."""
+    counts = (
+        lookup(messages.distinct(), closed, CONNECTION, spread=["event_id"], how="inner")
+        .where("ts BETWEEN started_at AND ended_at")
+        .groupBy(CONNECTION)
+        .agg(F.count("*").alias("message_count"))
+    )
+    return closed.join(counts, CONNECTION, "left").fillna({"message_count": 0})
+
+
 def _steps(connections: DataFrame) -> DataFrame:
     """Each connection's start and end, with the ``step`` it makes in the number that are open."""
     return (

@@ -94,8 +94,7 @@ def with_account_names(
 
 def is_refund_service(case_sensitive: bool = False) -> Column:
     """Whether ``service`` starts with ``refund`` in any letter case, or exactly with ``Refund``."""
-    service = F.col("service")
-    return service.startswith("Refund") if case_sensitive else F.lower(service).startswith("refund")
+    return F.col("service").rlike(r"\ARefund" if case_sensitive else r"(?i)\Arefund")
 
 
 def net_totals(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions import dates
+from opstally.functions import dates, money
 from opstally.functions.basics import or_default
-from opstally.operators.costs import ORGANIZATION
+from opstally.operators.costs import ORGANIZATION, period_of_line
 from opstally.operators.joins import lookup
 from opstally.periods import DEFAULT_MONTHS, LONGEST_USUAL_MONTHS
 from opstally.runtime import materialize
@@ -75,31 +75,38 @@ def answer_requests(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _monthly_digests(ledger: DataFrame) -> DataFrame:
-    """Per scope and month, ``days``: each day's cost, and its services by when they last ran.
+    """Per scope and month, the ``costs`` of its days and the ``uses`` of its services.
 
-    A window meets a service for the first time on the one day whose previous use lies before
-    the window. That turns a distinct count into a sum, which adds up across days and months.
+    A use is a bit mask of the days on which a service was billed, and the last day on which it
+    was billed before this month. A window counts a service in the one month whose previous use
+    lies before the window, which turns a distinct count into a sum over months.
     """
-    cost = F.sum("cost").alias("cost")
-    scopes = ledger.selectExpr(
-        f"explode(array_distinct(array(account_id, '{ORGANIZATION}'))) AS scope",
+    month = ["scope", "period"]
+    lines = ledger.select(
+        F.expr(f"explode(array_distinct(array(account_id, '{ORGANIZATION}'))) AS scope"),
+        period_of_line(),
         "service",
-        "usage_date AS day",
-        "amortized_cost AS cost",
+        "usage_date",
+        "amortized_cost",
     )
-    previous_use = F.lag("day").over(Window.partitionBy("scope", "service").orderBy("day"))
-    return (
-        scopes.groupBy("scope", "service", "day")
-        .agg(cost)
-        .withColumns({"previous_use": previous_use, "period": F.trunc("day", "month")})
-        .repartition("scope", "period")
-        .groupBy("scope", "period", "day", "previous_use")
-        .agg(cost, F.count("*").alias("services"))
-        .groupBy("scope", "period", "day")
-        .agg(cost, F.expr("collect_list(struct(previous_use, services)) AS returns"))
-        .groupBy("scope", "period")
-        .agg(F.expr("collect_list(struct(day, cost, returns)) AS days"))
+    costs = (
+        lines.groupBy(*month, "usage_date")
+        .agg(F.sum("amortized_cost").alias("cost"))
+        .groupBy(month)
+        .agg(F.expr("collect_list(struct(usage_date, cost)) AS costs"))
+    )
+    previous_use = F.lag("last_use").over(Window.partitionBy("scope", "service").orderBy("period"))
+    uses = (
+        lines.groupBy(*month, "service")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, datediff(usage_date, period))) AS days"),
+            F.max("usage_date").alias("last_use"),
+        )
+        .withColumn("previous_use", previous_use)
+        .groupBy(month)
+        .agg(F.expr("collect_list(struct(days, previous_use)) AS uses"))
     )
+    return costs.join(uses, month)
 
 
 def _window_figures(windows: DataFrame, digests: DataFrame) -> DataFrame:
@@ -109,13 +116,17 @@ def _window_figures(windows: DataFrame, digests: DataFrame) -> DataFrame:
         *_WINDOW,
         "explode(filter(periods, p -> p < end_date AND last_day(p) >= start_date)) AS period",
     )
-    window_days = lookup(window_months, digests, ["scope", "period"], spread=spread).selectExpr(
-        *_WINDOW, "inline(days)"
-    )
-    first_uses = """aggregate(returns, 0L, (so_far, entry) ->
-                        so_far + if(entry.previous_use >= start_date, 0L, entry.services))"""
+    window_days = """shiftleft(1L, least(datediff(end_date, period), 31))
+                     - shiftleft(1L, greatest(datediff(start_date, period), 0))"""
+    first_uses = """filter(uses, one -> (one.days & window_days) != 0
+                                        AND (one.previous_use >= start_date) IS NOT TRUE)"""
+    costs = "filter(costs, day -> day.usage_date >= start_date AND day.usage_date < end_date).cost"
     return (
-        window_days.where("day >= start_date AND day < end_date")
+        lookup(window_months, digests, ["scope", "period"], spread=spread)
+        .withColumn("window_days", F.expr(window_days))
         .groupBy(_WINDOW)
-        .agg(F.sum("cost").alias("total_cost"), F.expr(f"sum({first_uses}) AS service_count"))
+        .agg(
+            F.sum(money.total_of(F.expr(costs))).alias("total_cost"),
+            F.expr(f"sum(size({first_uses})) AS service_count"),
+        )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opstally.operators import report_requests
+from opstally.plans.costs.inputs import read_ledger
 from opstally.sinks.store import save_table
 from opstally.sources.tables import of_kind, read_table
 
@@ -22,7 +23,7 @@ def requested_cost_reports(
     Writes the tables ``figures`` and ``quarantine``, and returns the first.
     """
     ranges = _read_ranges(spark, data_dir)
-    ledger = read_table(spark, data_dir, "cost_ledger")
+    ledger = read_ledger(spark, data_dir)
     figures = report_requests.answer_requests(ranges.where("status = 'ok'"), ledger)
     rejected = ranges.where("status != 'ok'").withColumnRenamed("status", "reason")
     return save_table(figures, output, "figures", quarantine=rejected)

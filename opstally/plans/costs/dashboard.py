@@ -27,6 +27,7 @@ def cost_dashboard_report(
     start: str | None = None,
     end: str | None = None,
     output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """Write the dashboard's raw rows, three tables per account and three overall.
 
@@ -55,7 +56,7 @@ def cost_dashboard_report(
     run_together(
         spark,
         [
-            lambda: file_reports(f"{root}/accounts", _account_tables(raw, window, span)),
+            lambda: file_reports(f"{root}/accounts", _account_tables(raw, window, span), csv),
             lambda: overall.replace(_overall_tables(raw, directory, window)),
         ],
     )
@@ -72,7 +73,7 @@ def _directory_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _account_tables(raw: DataFrame, window: ReportWindow, span: str) -> list[Report]:
     folder = folder_name("account_id")
-    services = pivots.category_by_month(raw, window.months)
+    services = pivots.with_month_titles(pivots.category_by_month(raw, window.months), window.months)
     return [
         Report(f"services_{span}", services, folder, ["rank"]),
         Report(f"summary_{span}", _account_sheets(raw), folder, ["position"]),

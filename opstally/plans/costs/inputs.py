@@ -7,19 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from opstally.functions.dates import month_label
 from opstally.operators import costs
 from opstally.periods import ReportWindow
+from opstally.plans.costs.ledger import LEDGER
+from opstally.sinks.store import Store
 from opstally.sources.tables import read_table
 
+STORED_LEDGER = "spark.opstally.storedLedger"
+
+
+def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All billing lines: from the store that ``STORED_LEDGER`` names, or else from the table."""
+    folder = spark.conf.get(STORED_LEDGER, None)
+    if not folder:
+        return read_table(spark, data_dir, "cost_ledger")
+    store = Store(spark, folder)
+    if not store.holds(LEDGER):
+        raise FileNotFoundError(f"No ledger has been loaded into {folder}")
+    return store.read(LEDGER)
+
 
 def read_lines(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
     """The billing lines of a window."""
-    return costs.in_window(read_table(spark, data_dir, "cost_ledger"), window)
+    return costs.in_window(read_ledger(spark, data_dir), window)
 
 
 def read_cells(
     spark: SparkSession, data_dir: str, window: ReportWindow, *by: str, cost: str | None = None
 ) -> DataFrame:
     """A window's monthly cells. ``cost`` picks the measure that charts will call ``cost``."""
-    cells = costs.monthly_costs(read_table(spark, data_dir, "cost_ledger"), window, by)
+    cells = costs.monthly_costs(read_ledger(spark, data_dir), window, by)
     return cells.selectExpr(*by, "period", "service", f"{cost} AS cost") if cost else cells
 
 

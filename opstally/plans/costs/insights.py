@@ -13,7 +13,7 @@ from opstally.operators import (
     sketches,
 )
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow, parse_day
-from opstally.plans.costs.inputs import read_cells, read_lines, with_month
+from opstally.plans.costs.inputs import read_cells, read_ledger, read_lines, with_month
 from opstally.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def late_cost_restatement(
     spark: SparkSession, data_dir: str, *, issue_delay_days: int = 1
 ) -> DataFrame:
     """The monthly account reports that late billing lines have made stale, and by how much."""
-    ledger = read_table(spark, data_dir, "cost_ledger")
+    ledger = read_ledger(spark, data_dir)
     return with_month(reconciliation.restatements(ledger, issue_delay_days))
 
 
@@ -58,19 +58,19 @@ def cost_by_project_tag(
 
 def approx_billed_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct resources and accounts each service bills, monthly and overall."""
-    return sketches.distinct_billed(read_table(spark, data_dir, "cost_ledger"))
+    return sketches.distinct_billed(read_ledger(spark, data_dir))
 
 
 def approx_line_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of line cost for each service and month."""
-    return with_month(sketches.line_cost_quantiles(read_table(spark, data_dir, "cost_ledger")))
+    return with_month(sketches.line_cost_quantiles(read_ledger(spark, data_dir)))
 
 
 def account_cost_forecast(
     spark: SparkSession, data_dir: str, *, month: str = DEFAULT_END
 ) -> DataFrame:
     """Forecast every account's cost for the month of a given day, from earlier months only."""
-    ledger = read_table(spark, data_dir, "cost_ledger")
+    ledger = read_ledger(spark, data_dir)
     return forecasting.forecast_month(ledger, parse_day(month, "month").replace(day=1))
 
 
@@ -91,4 +91,4 @@ def daily_cost_anomalies(
     spark: SparkSession, data_dir: str, *, threshold: float = 5.0
 ) -> DataFrame:
     """Score every day of every service against its trend and weekly rhythm, and flag outliers."""
-    return anomalies.score_days(read_table(spark, data_dir, "cost_ledger"), threshold)
+    return anomalies.score_days(read_ledger(spark, data_dir), threshold)

@@ -1,15 +1,15 @@
 """Cost reports filed as ``<scope>/<year>/<month>/<table>_<start>_to_<end>.parquet``.
 
 Year and month come from the window's end. As the file name holds the whole window, a rerun
-replaces its own files and leaves every other window and account alone.
+replaces its own files and leaves every other window and account alone. With ``csv``, each file
+gets a copy that a spreadsheet can open.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.functions import money
@@ -17,7 +17,7 @@ from opstally.functions.basics import folder_name
 from opstally.operators import costs, pivots
 from opstally.operators.costs import MEASURES, ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
-from opstally.plans.costs.inputs import read_cells, with_month
+from opstally.plans.costs.inputs import read_cells, read_ledger, with_month
 from opstally.runtime import materialize, scratch_folder
 from opstally.sinks.reports import Report, check_writable, file_reports, read_reports
 from opstally.sources.tables import read_table
@@ -25,6 +25,8 @@ from opstally.storage import Location
 
 DEFAULT_ACCOUNT = "004817263550"
 
+_AMOUNTS = (*MEASURES, "refund")
+
 
 def org_cost_report(
     spark: SparkSession,
@@ -33,6 +35,7 @@ def org_cost_report(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """File the organization's service details, service summary and monthly breakdown.
 
@@ -41,7 +44,7 @@ def org_cost_report(
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
     tables = _organization_tables(materialize(read_cells(spark, data_dir, window), "cells"), window)
-    file_reports(root, list(tables.values()))
+    file_reports(root, list(tables.values()), csv)
     return read_reports(root, tables["service_details"])
 
 
@@ -52,47 +55,60 @@ def account_cost_reports(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """File a detail table for every account with lines in the window, and return them all."""
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
     cells = read_cells(spark, data_dir, window, "account_id")
     details = _account_details(cells, read_table(spark, data_dir, "linked_accounts"), window)
-    file_reports(root, [details])
+    file_reports(root, [details], csv)
     return read_reports(root, details)
 
 
-def single_account_cost_report(
+def full_cost_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    account_id: str | None = DEFAULT_ACCOUNT,
+    account_id: str | None = None,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     output: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
-    """File one account's report together with the organization's; no id means every account.
+    """File the organization's report and one account's; no id means every account.
 
-    Returns both detail tables as written, told apart by ``scope``.
+    Returns all detail tables as written, told apart by ``scope``.
     """
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
     tables = _all_tables(spark, data_dir, window, account_id)
-    file_reports(root, list(tables.values()))
+    file_reports(root, list(tables.values()), csv)
     accounts = read_reports(root, tables["details"]).selectExpr(
-        "account_id AS scope",
-        "start_date AS period",
-        "service",
-        "account_name",
-        *MEASURES,
-        "refund",
+        "account_id AS scope", "start_date AS period", "service", "account_name", *_AMOUNTS
     )
     organization = read_reports(root, tables["service_details"]).select(
-        F.lit(ORGANIZATION).alias("scope"), "month", "service", *MEASURES, "refund"
+        F.lit(ORGANIZATION).alias("scope"), "month", "service", *_AMOUNTS
     )
     return with_month(accounts).unionByName(organization, allowMissingColumns=True)
 
 
+def single_account_cost_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    account_id: str | None = DEFAULT_ACCOUNT,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    output: str | None = None,
+    csv: bool = False,
+) -> DataFrame:
+    """File one named account's report together with the organization's."""
+    return full_cost_report(
+        spark, data_dir, account_id=account_id, start=start, end=end, output=output, csv=csv
+    )
+
+
 def publish_cost_reports(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +118,7 @@ def publish_cost_reports(
     account_id: str | None = None,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    csv: bool = False,
 ) -> DataFrame:
     """Publish the organization's and the accounts' reports under a prefix of an object store.
 
@@ -116,16 +133,19 @@ def publish_cost_reports(
     prefix = prefix.strip("/")
     root = f"{destination}/{prefix}"
     tables = _all_tables(spark, data_dir, window, account_id)
-    file_reports(root, list(tables.values()))
-    listings = [_listing(root, prefix, name, table, window) for name, table in tables.items()]
+    file_reports(root, list(tables.values()), csv)
+    listings = [
+        _listing(read_reports(root, tables[name]), tables[name], name, prefix, cost)
+        for name, cost in _cost_per_row(window).items()
+    ]
     return functools.reduce(DataFrame.unionByName, listings)
 
 
 def _all_tables(
     spark: SparkSession, data_dir: str, window: ReportWindow, account_id: str | None
-) -> Mapping[str, Report]:
+) -> dict[str, Report]:
     """The organization's tables and the details of one account or all, from one ledger scan."""
-    ledger = read_table(spark, data_dir, "cost_ledger")
+    ledger = read_ledger(spark, data_dir)
     if account_id:
         # The other accounts matter only as a sum, so they merge before the shuffle.
         asked_for = F.when(F.col("account_id") == account_id, account_id)
@@ -136,9 +156,9 @@ def _all_tables(
     return {"details": details, **_organization_tables(costs.roll_up(cells), window)}
 
 
-def _organization_tables(cells: DataFrame, window: ReportWindow) -> Mapping[str, Report]:
+def _organization_tables(cells: DataFrame, window: ReportWindow) -> dict[str, Report]:
     details = with_month(costs.with_refund(costs.with_period_bounds(cells, window))).select(
-        "month", "service", "start_date", "end_date", *MEASURES, "refund"
+        "month", "service", "start_date", "end_date", *_AMOUNTS
     )
     tables = {
         "service_details": (details, ["month", "service"]),
@@ -162,35 +182,40 @@ def _account_details(
         "service",
         "account_name",
         "end_date",
-        *MEASURES,
-        "refund",
+        *_AMOUNTS,
         f"'{window.filing_day:%Y}' AS report_year",
         f"'{window.filing_day:%m}' AS report_month",
         f"'{window.label}' AS report_window",
     )
     folder = F.concat(folder_name("account_id"), F.lit(f"/{window.filing_day:%Y/%m}"))
     if account_id:
+        # With its folder fixed, the report neither lists nor replaces other accounts' files.
         only = cells.sparkSession.range(1).select(F.lit(account_id).alias("account_id"))
         folder = only.select(folder).first()[0]
     return Report(f"details_{window.label}", details, folder, ["start_date", "service"])
 
 
-def _listing(root: str, prefix: str, name: str, table: Report, window: ReportWindow) -> DataFrame:
+def _cost_per_row(window: ReportWindow) -> dict[str, Column]:
+    """The amortized cost that one row of each kind of table adds to the table's total."""
+    months = F.array_compact(F.array(*map(pivots.month_column, window.months)))
+    return {
+        "details": F.col("amortized_cost"),
+        "service_details": F.col("amortized_cost"),
+        "service_summary": F.expr("if(is_total, 0, amortized_cost)"),
+        "monthly_breakdown": money.total_of(months),
+    }
+
+
+def _listing(stored: DataFrame, table: Report, name: str, prefix: str, cost: Column) -> DataFrame:
     """One row for each published file of a table."""
-    stored = read_reports(root, table)
-    if name == "service_summary":
-        stored = stored.withColumn("amortized_cost", F.expr("if(is_total, 0, amortized_cost)"))
-    elif name == "monthly_breakdown":
-        months = [F.zeroifnull(pivots.month_column(month)) for month in window.months]
-        stored = stored.withColumn("amortized_cost", functools.reduce(money.add, months))
-    if name != "details":
+    if "account_id" not in stored.columns:
         stored = stored.selectExpr(
             "*", f"'{ORGANIZATION}' AS account_id", "string(NULL) AS account_name"
         )
     leading = [F.lit(prefix)] if prefix else []
     return (
         stored.groupBy("account_id", "account_name")
-        .agg(F.count("*").alias("row_count"), F.sum("amortized_cost").alias("amortized_total"))
+        .agg(F.count("*").alias("row_count"), F.sum(cost).alias("amortized_total"))
         .select(
             F.col("account_id").alias("scope"),
             F.lit(name).alias("table_name"),

@@ -25,7 +25,14 @@ def manifest_strict_extraction(
     spark: SparkSession, data_dir: str, *, suite: str = DEFAULT_SUITE, tree: str | None = None
 ) -> DataFrame:
     """Repository, tag and test-suite flag of every manifest; a misshapen one is an error."""
-    return documents.extract_manifests(read_objects(spark, data_dir, tree), suite)
+    return documents.extract_manifests(read_objects(spark, data_dir, tree), suite, strict=True)
+
+
+def manifest_lenient_extraction(
+    spark: SparkSession, data_dir: str, *, suite: str = DEFAULT_SUITE, tree: str | None = None
+) -> DataFrame:
+    """Repository, tag and test-suite flag of every manifest; a misshapen one gives what it has."""
+    return documents.extract_manifests(read_objects(spark, data_dir, tree), suite, strict=False)
 
 
 def manifest_request_handler(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opstally.operators import costs, pages
@@ -97,10 +97,13 @@ def refresh_costs(new_pages: DataFrame, store: Store) -> None:
 def _newest_months(fetched: DataFrame, store: Store) -> DataFrame:
     """The fetched account months that are newer than any other, fetched or stored."""
     month = list(MONTHLY_COSTS.key)
-    newest = fetched.groupBy(month).agg(F.max("fetch_id").alias("fetch_id"))
-    stored = store.read(MONTHLY_COSTS).groupBy(month).agg(F.max("fetch_id").alias("stored_id"))
-    winners = newest.join(stored, month, "left").where("stored_id IS NULL OR fetch_id > stored_id")
-    return costs.with_refund(fetched.join(winners, [*month, "fetch_id"], "left_semi"))
+    # Filtering on the rank lets Spark drop a busy account's older fetches before the shuffle.
+    recency = F.rank().over(Window.partitionBy(month).orderBy(F.desc("fetch_id")))
+    newest = fetched.withColumn("recency", recency).where("recency = 1").drop("recency")
+    stored = store.read(MONTHLY_COSTS, keys=newest.select(month)).groupBy(month)
+    compared = newest.join(stored.agg(F.max("fetch_id").alias("stored_id")), month, "left")
+    newer = compared.where("stored_id IS NULL OR fetch_id > stored_id")
+    return costs.with_refund(newer.drop("stored_id"))
 
 
 def scheduled_cost_refresh(

@@ -7,6 +7,7 @@ import sys
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.opstally.rowsPerTask"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_fallback_lock = threading.Lock()
+_fallback_users: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(
@@ -37,28 +40,29 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside a ``with`` block, those of the settings that the session leaves unset.
+
+    Blocks may overlap across threads; a setting goes when the last block that needs it ends.
+    """
+    with _fallback_lock:
+        keys = [
+            key
+            for key in settings
+            if _fallback_users[id(spark), key] or spark.conf.get(key, None) is None
+        ]
+        for key in keys:
+            spark.conf.set(key, settings[key])
+            _fallback_users[id(spark), key] += 1
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-@contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside a ``with`` block, those of the settings that the session leaves unset."""
-    with _settings_lock:
-        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
-            yield
+        with _fallback_lock:
+            for key in keys:
+                _fallback_users[id(spark), key] -= 1
+                if not _fallback_users[id(spark), key]:
+                    del _fallback_users[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -67,20 +71,29 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that Spark cannot resize while it runs.
+
+    On a single machine, the number of cores stands in for Spark's default of 200.
+    """
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in the shared space that ``spark.checkpoint.dir`` points to."""
-    return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return shared
-    if not spark.sparkContext.master.startswith("local"):
+        return f"{shared.rstrip('/')}/opstally-{spark.sparkContext.applicationId}"
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_scratch().name
 

@@ -13,21 +13,26 @@ import itertools
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
+from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem, FileType
+from pyarrow.parquet import ParquetWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.runtime import fallback_settings, run_together, ship_with_tasks
+from opstally.operators.joins import lookup
+from opstally.runtime import fallback_settings, run_together, ship_with_tasks, shuffle_partitions
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
 ship_with_tasks(__name__)
 
+_WRITERS = {"parquet": ParquetWriter, "csv": CSVWriter}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -58,10 +63,14 @@ class Report:
         return F.concat_ws("/", F.lit(self.folder), file)
 
 
-def file_reports(root: str, reports: Sequence[Report]) -> None:
-    """Write the reports under ``root``. Any failed write raises."""
+def file_reports(root: str, reports: Sequence[Report], csv: bool = False) -> None:
+    """Write the reports under ``root``; with ``csv``, also a copy that a spreadsheet can open.
+
+    Any failed write raises.
+    """
     spark = reports[0].rows.sparkSession
-    write = functools.partial(_write_files, Location(spark, root).arrow_uri)
+    formats = ("parquet", "csv") if csv else ("parquet",)
+    write = functools.partial(_write_files, Location(spark, root).arrow_uri, formats)
     jobs = [_sorted_by_file(root, report).mapInArrow(write, "file string") for report in reports]
     run_together(spark, [job.write.format("noop").mode("append").save for job in jobs])
 
@@ -83,7 +92,10 @@ def read_reports(root: str, report: Report) -> DataFrame:
         rows = reader.parquet(folder)
     if report.covers is None:
         return rows
-    return rows.join(report.covers, report.covers.columns, "left_semi").select(rows.columns)
+    covered = lookup(
+        rows, report.covers, report.covers.columns, spread=rows.columns, how="left_semi"
+    )
+    return covered.select(rows.columns)
 
 
 def check_writable(spark: SparkSession, folder: str) -> None:
@@ -101,17 +113,23 @@ def _sorted_by_file(root: str, report: Report) -> DataFrame:
     file = report.location.alias("_file")
     rows = report.rows.select("*", file, F.lit(True).alias("_is_row"))
     earlier = read_reports(root, report).select(file, F.lit(False).alias("_is_row")).distinct()
+    # The time goes into the number of files, so Spark must not merge tasks for their few bytes.
+    is_one_file = isinstance(report.folder, str) and report.part is None
+    tasks = [] if is_one_file else [shuffle_partitions(rows.sparkSession)]
     return (
         rows.unionByName(earlier, allowMissingColumns=True)
-        .repartition("_file")
+        .repartition(*tasks, "_file")
         .sortWithinPartitions("_file", *report.order)
     )
 
 
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    root_uri: str, formats: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(root_uri)
     for file, runs in itertools.groupby(_runs_by_file(batches), key=lambda run: run[0]):
-        _write_file(system, f"{root}/{file}", (rows for _, rows in runs))
+        stem = posixpath.splitext(f"{root}/{file}")[0]
+        _write_table(system, stem, formats, (rows for _, rows in runs))
         yield pa.record_batch({"file": [file]})
 
 
@@ -124,13 +142,20 @@ def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.R
             yield file, run.drop_columns(["_file", "_is_row"]).filter(run["_is_row"])
 
 
-def _write_file(system: FileSystem, path: str, batches: Iterator[pa.RecordBatch]) -> None:
-    folder = posixpath.dirname(path)
+def _write_table(
+    system: FileSystem, stem: str, formats: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> None:
+    folder = posixpath.dirname(stem)
     system.create_dir(folder)
     hidden = f"{folder}/.writing-{uuid.uuid4().hex}"
     first = next(batches)
-    with pq.ParquetWriter(hidden, first.schema, filesystem=system) as writer:
-        for batch in itertools.chain([first], batches):
-            if batch.num_rows:
+    with ExitStack() as files:
+        writers = []
+        for extension in formats:
+            stream = files.enter_context(system.open_output_stream(f"{hidden}.{extension}"))
+            writers.append(files.enter_context(_WRITERS[extension](stream, first.schema)))
+        for batch in filter(len, itertools.chain([first], batches)):
+            for writer in writers:
                 writer.write_batch(batch)
-    system.move(hidden, path)
+    for extension in formats:
+        system.move(f"{hidden}.{extension}", f"{stem}.{extension}")

@@ -14,7 +14,8 @@ class Location:
     """A file or folder. A path without a scheme lies on the cluster's default file system."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._jvm = spark._jvm
+        path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(uri))
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
 
@@ -36,7 +37,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # Fetched as one string, since every call into the JVM takes about as long as the listing.
+        statuses = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from opstally.runtime import fallback_settings, scratch_folder
+from opstally.runtime import (
+    SHUFFLE_PARTITIONS,
+    fallback_settings,
+    scratch_folder,
+    shuffle_partitions,
+)
 from opstally.sinks.store import Store, Table
 from opstally.storage import Location
 
@@ -99,7 +104,8 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     interval = spark.conf.get(INTERVAL, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     mounted = _MOUNTED_CHECKPOINT if Location(spark, checkpoint).scheme == "file" else {}
-    with fallback_settings(spark, {**_STATE_ON_DISK, **mounted}):
+    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    with fallback_settings(spark, _STATE_ON_DISK | mounted | partitions):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from opstally.functions.basics import folder_name
 from opstally.operators import connections, messages
 from opstally.operators.connections import CONNECTION
-from opstally.operators.joins import lookup
 from opstally.runtime import materialize
 from opstally.sinks.store import Store, Table
 from opstally.sources.tables import of_kind, read_table, stream_table
@@ -25,12 +24,6 @@ TRAFFIC = Table(
        disconnects bigint, payload_bytes bigint""",
     key=("server", "window_start"),
 )
-KNOWN_CONNECTIONS = Table(
-    "connections",
-    """server string, socket_id string, started_at timestamp,
-       closing struct<ts timestamp, event_id bigint, reason string>""",
-    key=tuple(CONNECTION),
-)
 MESSAGE_TIMES = Table(
     "message_times", "server string, socket_id string, event_id bigint, ts timestamp"
 )
@@ -139,43 +132,32 @@ def closed_session_stream(
 ) -> DataFrame:
     """Track open connections, and record each with its message count once it has closed.
 
-    A late event can move either end of a connection, so the times of messages have to be kept.
-    They go to a table rather than into state per key, where one chatty socket would have no bound.
+    The ends of each connection are streaming state. A late event can move either, so the times
+    of messages must be kept too. They go to a table, as one chatty socket's state would have no
+    bound, and each batch counts again only the closed connections that it touches.
     """
+    events = stream_table(spark, data_dir, "socket_events")
+    bounds = events.groupBy(CONNECTION).agg(
+        F.expr("min(ts) FILTER (WHERE kind = 'connect') AS started_at"),
+        F.expr("min(struct(ts, event_id, reason)) FILTER (WHERE kind = 'disconnect') AS closing"),
+    )
+    sent = of_kind(events, "message").select(*CONNECTION, "event_id", "ts")
     store = Store(spark, output)
-    events = stream_table(spark, data_dir, "socket_events").drop("transport", "payload")
-    runner.commit_batches(events, store, lambda batch: _session_changes(batch, store))
+    updates = bounds.unionByName(sent, allowMissingColumns=True)
+    runner.commit_batches(updates, store, lambda batch: _session_changes(batch, store))
     return store.read(CLOSED_SESSIONS)
 
 
 def _session_changes(batch: DataFrame, store: Store) -> Mapping[Table, DataFrame]:
-    """Update the connections that a batch touches, and count the closed ones' messages again."""
-    bounds = batch.selectExpr(
-        *CONNECTION,
-        "if(kind = 'connect', ts, NULL) AS started_at",
-        "if(kind = 'disconnect', struct(ts, event_id, reason), NULL) AS closing",
-    )
-    touched = (
-        bounds.unionByName(store.read(KNOWN_CONNECTIONS, keys=batch.select(CONNECTION)))
-        .groupBy(CONNECTION)
-        .agg(F.min("started_at").alias("started_at"), F.min("closing").alias("closing"))
-    )
-    touched = materialize(touched, "touched-connections")
-    closed = touched.where("started_at IS NOT NULL AND closing IS NOT NULL").selectExpr(
+    """The changes from a batch of updated bounds and of messages, which alone have an event id."""
+    batch = materialize(batch, "session-updates")
+    closed = batch.where("started_at IS NOT NULL AND closing IS NOT NULL").selectExpr(
         *CONNECTION, "started_at", "closing.ts AS ended_at", "closing.reason"
     )
-
-    sent = new_times = of_kind(batch, "message").select(*CONNECTION, "event_id", "ts")
+    sent = new_times = batch.where("event_id IS NOT NULL").select(*CONNECTION, "event_id", "ts")
     if store.holds(MESSAGE_TIMES):
         # A literal bound lets the scan skip the files of older messages.
         earliest = F.lit(closed.agg(F.unix_micros(F.min("started_at"))).first()[0])
         recent = F.col("ts") >= F.timestamp_micros(earliest.cast("bigint"))
         sent = sent.unionByName(store.read(MESSAGE_TIMES).where(recent))
-    counts = (
-        lookup(sent.distinct(), closed, CONNECTION, spread=["event_id"], how="inner")
-        .where("ts BETWEEN started_at AND ended_at")
-        .groupBy(CONNECTION)
-        .agg(F.count("*").alias("message_count"))
-    )
-    sessions = closed.join(counts, CONNECTION, "left").fillna({"message_count": 0})
-    return {KNOWN_CONNECTIONS: touched, MESSAGE_TIMES: new_times, CLOSED_SESSIONS: sessions}
+    return {MESSAGE_TIMES: new_times, CLOSED_SESSIONS: connections.with_message_count(closed, sent)}

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from opstally.runtime import build_session, session_settings
+from opstally.runtime import build_session
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")

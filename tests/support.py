@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -26,6 +27,21 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def session_settings(spark, changes):
+    earlier = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(seconds):
     return datetime(2025, 5, 25, 6, tzinfo=UTC) + timedelta(seconds=seconds)
 

@@ -74,13 +74,17 @@ def test_documents_cannot_run_code_or_blow_up(tmp_path):
 def test_the_sample_agrees_with_loading_whole_documents(spark, sample_dir):
     objects = read_rows(sample_dir, "stored_objects")
     contents = {(row["bucket"], row["object_key"]): row["content"] for row in objects}
-    strict = set()
+    strict, lenient = set(), set()
     for (bucket, key), content in contents.items():
         if key.endswith((".yaml", ".yml")):
             problem, *fields = loaded(content)
             answer = (500, problem, None, None, None) if problem else (200, None, *fields)
             strict.add((bucket, key, *answer))
+            lenient.add(
+                (bucket, key, *(answer if problem != "misshapen" else (200, None, *fields)))
+            )
     assert tuples(extraction.manifest_strict_extraction(spark, sample_dir)) == strict
+    assert tuples(extraction.manifest_lenient_extraction(spark, sample_dir)) == lenient
 
     responses = set()
     for row in read_rows(sample_dir, "job_requests"):

@@ -7,10 +7,9 @@ import pytest
 
 from opstally.operators import connections, messages
 from opstally.plans.chat import socket_log
-from opstally.runtime import session_settings
 from opstally.sinks.store import Store, Table
 from opstally.streaming import queues, runner, sockets
-from tests.support import assert_matches_sql, at, read_rows, records, tuples
+from tests.support import assert_matches_sql, at, read_rows, records, session_settings, tuples
 
 
 def event(event_id, kind, seconds=0, **others):

@@ -10,21 +10,15 @@ from opstally.sources.tables import read_table
 
 
 def final_plan(frame):
+    """The plan that ran, without the first drafts that adaptive execution prints beside it."""
     frame.collect()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
-
-
-def rows_scanned(spark, action):
-    """The number of rows read from files while ``action`` runs."""
-    context = spark.sparkContext
-    before = set(context.statusTracker().getJobIdsForGroup())
-    action()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = set(context.statusTracker().getJobIdsForGroup()) - before
-    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    status = context._jsc.sc().statusStore()
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    kept, draft_indent = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if draft_indent is None or indent < draft_indent:
+            draft_indent = indent if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @pytest.mark.parametrize(
@@ -39,8 +33,7 @@ def rows_scanned(spark, action):
     ],
 )
 def test_the_ledger_is_scanned_once(spark, sample_dir, name):
-    lines = read_table(spark, sample_dir, "cost_ledger").count()
-    assert 0 < rows_scanned(spark, lambda: all_jobs()[name](spark, sample_dir).collect()) <= lines
+    assert final_plan(all_jobs()[name](spark, sample_dir)).count("FileScan") == 1
 
 
 def test_the_window_and_the_columns_reach_the_scan(spark, sample_dir):

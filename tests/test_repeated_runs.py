@@ -5,17 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from opstally.operators.costs import in_window
-from opstally.periods import ReportWindow
 from opstally.plans.chat import socket_log
-from opstally.plans.costs import ledger
+from opstally.plans.costs import inputs, ledger, summaries
 from opstally.plans.deployments import state
 from opstally.plans.pages import upkeep
-from opstally.runtime import session_settings
 from opstally.sinks.store import Store
 from opstally.sources.tables import BYTES_PER_BATCH
 from opstally.streaming import operations, queues, sockets
-from tests.support import assert_matches_sql, at, read_rows, tuples, write_tables
+from tests.support import assert_matches_sql, at, read_rows, session_settings, tuples, write_tables
 
 STREAMS = {
     sockets.chat_message_stream: "socket_events",
@@ -104,8 +101,10 @@ def test_ledger_loads_may_overlap_and_reports_read_only_their_months(spark, awkw
     job(spark, awkward_dir, delivered_before="2024-12-02T00:00:00.000001", output=output)
     assert_matches_sql(job, job(spark, awkward_dir, output=output).toArrow(), awkward_dir)
 
-    stored = Store(spark, output).read(ledger.LEDGER)
-    december = in_window(stored, ReportWindow.parse("2024-12-01", "2025-01-01"))
+    with session_settings(spark, {inputs.STORED_LEDGER: output}):
+        report = summaries.service_month_pivot(spark, "unused")
+        december = summaries.service_month_pivot(spark, "unused", start="2024-12-1", end="2025-1-1")
+    assert_matches_sql(summaries.service_month_pivot, report.toArrow(), awkward_dir)
     plan = december._jdf.queryExecution().executedPlan().toString()
     assert "= 2024-12)]" in plan.partition("PartitionFilters")[2]
 

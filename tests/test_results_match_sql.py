@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from opstally.jobs import all_jobs, equivalent_sql
-from opstally.runtime import session_settings
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
 JOBS_WITH_SQL = [job for job in all_jobs().values() if equivalent_sql(job)]
 JOBS_WITHOUT_SQL = [job for job in all_jobs().values() if not equivalent_sql(job)]
