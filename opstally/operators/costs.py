@@ -52,6 +52,11 @@ def _sums() -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES]
 
 
+def account_month_totals(lines: DataFrame) -> DataFrame:
+    """The net unblended ``cost`` of each account and month."""
+    return lines.groupBy("account_id", period_of_line()).agg(F.sum("unblended_cost").alias("cost"))
+
+
 def by_scope(account_cells: DataFrame) -> DataFrame:
     """The accounts' cells together with the organization's, told apart by ``scope``."""
     organization = roll_up(account_cells).withColumn("scope", F.lit(ORGANIZATION))

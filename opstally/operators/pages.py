@@ -23,14 +23,16 @@ _METRICS = {
     "usage_quantity": "UsageQuantity",
 }
 
-_METRIC = "struct<Amount string, Unit string>"
-_RESPONSE = f"""struct<
+_RESPONSE = """struct<
     NextToken string,
     ResultsByTime array<struct<
         TimePeriod struct<Start string, `End` string>,
         Groups array<struct<
             Keys array<string>,
-            Metrics struct<{", ".join(f"{name} {_METRIC}" for name in _METRICS.values())}>>>>>,
+            Metrics struct<
+                AmortizedCost struct<Amount string>,
+                UnblendedCost struct<Amount string, Unit string>,
+                UsageQuantity struct<Amount string>>>>>>,
     DimensionValues array<struct<Value string, Attributes struct<description string>>>,
     Accounts array<struct<Id string, Name string>>>"""
 

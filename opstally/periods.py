@@ -88,3 +88,7 @@ class ReportWindow:
     def filing_day(self) -> date:
         """The day whose month a report is filed under: the end, or its eve if that is a 1st."""
         return self.end - timedelta(days=1) if self.end.day == 1 else self.end
+
+    @property
+    def filing_folder(self) -> str:
+        return f"{self.filing_day:%Y/%m}"

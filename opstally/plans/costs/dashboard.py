@@ -71,14 +71,14 @@ def _directory_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
         return empty_table(spark, SCHEMAS["linked_accounts"])
 
 
-def _account_tables(raw: DataFrame, window: ReportWindow, span: str) -> list[Report]:
-    folder = folder_name("account_id")
+def _account_tables(raw: DataFrame, window: ReportWindow, span: str) -> dict[str, Report]:
+    owner = folder_name("account_id")
     services = pivots.with_month_titles(pivots.category_by_month(raw, window.months), window.months)
-    return [
-        Report(f"services_{span}", services, folder, ["rank"]),
-        Report(f"summary_{span}", _account_sheets(raw), folder, ["position"]),
-        Report(f"raw_data_{span}", raw, folder, ["period", "service"]),
-    ]
+    return {
+        "services": Report(f"services_{span}", services, owner, ["rank"]),
+        "summary": Report(f"summary_{span}", _account_sheets(raw), owner, ["position"]),
+        "raw_data": Report(f"raw_data_{span}", raw, owner, ["period", "service"]),
+    }
 
 
 def _overall_tables(
@@ -112,11 +112,6 @@ def _read_buckets(spark: SparkSession, data_dir: str, window: ReportWindow, *by:
     return categories.bucket_services(cells)
 
 
-def _read_account_months(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
-    months = read_lines(spark, data_dir, window).groupBy("account_id", costs.period_of_line())
-    return months.agg(F.sum("unblended_cost").alias("cost"))
-
-
 def non_refund_service_buckets(
     spark: SparkSession,
     data_dir: str,
@@ -146,8 +141,8 @@ def account_month_pivot(
 ) -> DataFrame:
     """All accounts ranked by net cost, as an account-by-month matrix."""
     window = ReportWindow.parse(start, end)
-    directory = read_table(spark, data_dir, "linked_accounts")
-    return _ranked_accounts(_read_account_months(spark, data_dir, window), directory, window)
+    totals = costs.account_month_totals(read_lines(spark, data_dir, window))
+    return _ranked_accounts(totals, read_table(spark, data_dir, "linked_accounts"), window)
 
 
 def account_top_services(
@@ -170,8 +165,8 @@ def account_stack_segments(
 ) -> DataFrame:
     """The overall chart: every account's monthly cost stacked in rank order, with labels."""
     window = ReportWindow.parse(start, end)
-    bars = charts.stack_accounts(_read_account_months(spark, data_dir, window), window.months)
-    return with_month(bars).select(
+    totals = costs.account_month_totals(read_lines(spark, data_dir, window))
+    return with_month(charts.stack_accounts(totals, window.months)).select(
         "account_id", "month", "rank", "cost", "bottom", "midpoint", "above_5", "above_10", "label"
     )
 

@@ -19,7 +19,7 @@ from opstally.operators.costs import MEASURES, ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
 from opstally.plans.costs.inputs import read_cells, read_ledger, with_month
 from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.reports import Report, check_writable, file_reports, read_reports
+from opstally.sinks.reports import Report, check_writable, file_reports
 from opstally.sources.tables import read_table
 from opstally.storage import Location
 
@@ -43,9 +43,8 @@ def org_cost_report(
     """
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
-    tables = _organization_tables(materialize(read_cells(spark, data_dir, window), "cells"), window)
-    file_reports(root, list(tables.values()), csv)
-    return read_reports(root, tables["service_details"])
+    tables = organization_tables(materialize(read_cells(spark, data_dir, window), "cells"), window)
+    return file_reports(root, tables, csv)["service_details"]
 
 
 def account_cost_reports(
@@ -61,9 +60,8 @@ def account_cost_reports(
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
     cells = read_cells(spark, data_dir, window, "account_id")
-    details = _account_details(cells, read_table(spark, data_dir, "linked_accounts"), window)
-    file_reports(root, [details], csv)
-    return read_reports(root, details)
+    details = account_details(cells, read_table(spark, data_dir, "linked_accounts"), window)
+    return file_reports(root, {"details": details}, csv)["details"]
 
 
 def full_cost_report(
@@ -82,12 +80,11 @@ def full_cost_report(
     """
     window = ReportWindow.parse(start, end)
     root = output or scratch_folder(spark, "reports")
-    tables = _all_tables(spark, data_dir, window, account_id)
-    file_reports(root, list(tables.values()), csv)
-    accounts = read_reports(root, tables["details"]).selectExpr(
+    written = file_reports(root, _all_tables(spark, data_dir, window, account_id), csv)
+    accounts = written["details"].selectExpr(
         "account_id AS scope", "start_date AS period", "service", "account_name", *_AMOUNTS
     )
-    organization = read_reports(root, tables["service_details"]).select(
+    organization = written["service_details"].select(
         F.lit(ORGANIZATION).alias("scope"), "month", "service", *_AMOUNTS
     )
     return with_month(accounts).unionByName(organization, allowMissingColumns=True)
@@ -131,11 +128,10 @@ def publish_cost_reports(
     check_writable(spark, destination)
     window = ReportWindow.parse(start, end)
     prefix = prefix.strip("/")
-    root = f"{destination}/{prefix}"
     tables = _all_tables(spark, data_dir, window, account_id)
-    file_reports(root, list(tables.values()), csv)
+    written = file_reports(f"{destination}/{prefix}", tables, csv)
     listings = [
-        _listing(read_reports(root, tables[name]), tables[name], name, prefix, cost)
+        _listing(written[name], tables[name], name, prefix, cost)
         for name, cost in _cost_per_row(window).items()
     ]
     return functools.reduce(DataFrame.unionByName, listings)
@@ -152,11 +148,12 @@ def _all_tables(
         ledger = ledger.withColumn("account_id", asked_for)
     cells = materialize(costs.monthly_costs(ledger, window, ["account_id"]), "cells")
     directory = read_table(spark, data_dir, "linked_accounts")
-    details = _account_details(cells, directory, window, account_id)
-    return {"details": details, **_organization_tables(costs.roll_up(cells), window)}
+    details = account_details(cells, directory, window, account_id)
+    return {"details": details, **organization_tables(costs.roll_up(cells), window)}
 
 
-def _organization_tables(cells: DataFrame, window: ReportWindow) -> dict[str, Report]:
+def organization_tables(cells: DataFrame, window: ReportWindow) -> dict[str, Report]:
+    """The three tables of the organization's report, from its monthly cells."""
     details = with_month(costs.with_refund(costs.with_period_bounds(cells, window))).select(
         "month", "service", "start_date", "end_date", *_AMOUNTS
     )
@@ -165,16 +162,16 @@ def _organization_tables(cells: DataFrame, window: ReportWindow) -> dict[str, Re
         "service_summary": (costs.ranked_service_summary(cells), ["rank"]),
         "monthly_breakdown": (pivots.service_by_month(cells, window.months), ["service"]),
     }
-    folder = f"{ORGANIZATION}/{window.filing_day:%Y/%m}"
     return {
-        name: Report(f"{name}_{window.label}", rows, folder, order)
+        name: Report(f"{name}_{window.label}", rows, ORGANIZATION, order, window.filing_folder)
         for name, (rows, order) in tables.items()
     }
 
 
-def _account_details(
+def account_details(
     cells: DataFrame, directory: DataFrame, window: ReportWindow, account_id: str | None = None
 ) -> Report:
+    """The detail table of one account or of each, from the accounts' monthly cells."""
     named = costs.with_account_names(costs.for_account(cells, account_id), directory)
     details = costs.with_refund(costs.with_period_bounds(named, window)).selectExpr(
         "account_id",
@@ -187,12 +184,13 @@ def _account_details(
         f"'{window.filing_day:%m}' AS report_month",
         f"'{window.label}' AS report_window",
     )
-    folder = F.concat(folder_name("account_id"), F.lit(f"/{window.filing_day:%Y/%m}"))
+    owner = folder_name("account_id")
     if account_id:
-        # With its folder fixed, the report neither lists nor replaces other accounts' files.
+        # With its owner fixed, the report neither lists nor replaces other accounts' files.
         only = cells.sparkSession.range(1).select(F.lit(account_id).alias("account_id"))
-        folder = only.select(folder).first()[0]
-    return Report(f"details_{window.label}", details, folder, ["start_date", "service"])
+        owner = only.select(owner).first()[0]
+    order = ["start_date", "service"]
+    return Report(f"details_{window.label}", details, owner, order, window.filing_folder)
 
 
 def _cost_per_row(window: ReportWindow) -> dict[str, Column]:
@@ -220,9 +218,9 @@ def _listing(stored: DataFrame, table: Report, name: str, prefix: str, cost: Col
             F.col("account_id").alias("scope"),
             F.lit(name).alias("table_name"),
             "account_name",
-            F.concat_ws("/", *leading, F.lit(table.folder)).alias("key_prefix"),
+            F.concat_ws("/", *leading, table.folder).alias("key_prefix"),
             "row_count",
             "amortized_total",
-            F.concat_ws("/", *leading, table.location).alias("location"),
+            F.concat_ws("/", *leading, table.path).alias("location"),
         )
     )

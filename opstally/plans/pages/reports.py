@@ -6,10 +6,10 @@ place in the page. A rerun replaces the files of the fetches it is given and no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.functions.basics import folder_name
@@ -17,7 +17,7 @@ from opstally.functions.dates import month_label
 from opstally.operators import categories, costs, pages, pivots
 from opstally.operators.costs import MEASURES
 from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.reports import Report, file_reports, read_reports
+from opstally.sinks.reports import Report, file_reports
 from opstally.sources.pages import read_pages
 
 # A fetch can have any number of pages, so its rows are split into files of this many pages.
@@ -31,31 +31,43 @@ class _Fetches:
 
     layout: str
     groups: DataFrame
-    ids: DataFrame
+    folders: DataFrame
 
     @classmethod
-    def parse(cls, all_pages: DataFrame, layout: str, flatten=pages.service_groups) -> _Fetches:
+    def parse(
+        cls, all_pages: DataFrame, layout: str, flatten: Callable[[DataFrame], DataFrame]
+    ) -> _Fetches:
         own = pages.distinct_pages(all_pages, layout)
         groups = materialize(flatten(pages.parse_pages(own)), "page-groups")
-        return cls(layout, groups, own.select("fetch_id").distinct())
+        return cls(layout, groups, own.select(_fetch_folder("account_id").alias("path")).distinct())
 
     @property
     def usable(self) -> DataFrame:
         return self.groups.where("problem IS NULL").drop("problem")
 
-    def table(self, name: str, rows: DataFrame, order: Sequence[str] = _PLACE) -> Report:
-        folder = F.concat_ws("/fetch-", folder_name("page_account_id"), F.expr("string(fetch_id)"))
-        part = F.expr(f"page_no DIV {_PAGES_PER_FILE}") if "page_no" in order else None
-        return Report(f"{self.layout}_{name}", rows, folder, order, part, self.ids)
-
-    def file(self, output: str | None, main: Report, *others: Report) -> DataFrame:
-        """Write the tables and the quarantine, and read the first table back."""
-        root = output or scratch_folder(self.groups.sparkSession, "page-reports")
+    def file(self, output: str | None, **tables: tuple[DataFrame, list[str]]) -> dict[
+        str, DataFrame
+    ]:
+        """File the tables, each given as its rows and their order, and the quarantine."""
         rejected = self.groups.where("problem IS NOT NULL").selectExpr(
             "fetch_id", "page_account_id", *_PLACE, "problem AS reason"
         )
-        file_reports(root, [main, *others, self.table("quarantine", rejected)])
-        return read_reports(root, main)
+        reports = {
+            name: Report(
+                f"{self.layout}_{name}",
+                rows,
+                _fetch_folder("page_account_id"),
+                order,
+                part=F.expr(f"page_no DIV {_PAGES_PER_FILE}") if "page_no" in order else None,
+                covers=self.folders,
+            )
+            for name, (rows, order) in {**tables, "quarantine": (rejected, _PLACE)}.items()
+        }
+        return file_reports(output or scratch_folder(rejected.sparkSession, "fetches"), reports)
+
+
+def _fetch_folder(account_id: str) -> Column:
+    return F.concat_ws("/fetch-", folder_name(account_id), F.expr("string(fetch_id)"))
 
 
 def account_reports_from_pages(
@@ -63,15 +75,15 @@ def account_reports_from_pages(
 ) -> DataFrame:
     """Turn the pages of per-account fetches into cost reports, named from the listing pages."""
     all_pages = read_pages(spark, data_dir, json_folder)
-    fetches = _Fetches.parse(all_pages, "account")
+    fetches = _Fetches.parse(all_pages, "account", pages.service_groups)
     listed = pages.directory_entries(pages.parse_pages(all_pages.where("layout = 'dimension'")))
     named = costs.with_account_names(
         fetches.usable.selectExpr("*", "page_account_id AS account_id"),
         pages.latest_entries(listed.where("problem IS NULL")),
         spread=pages.PAGE_KEY,
     )
-    written = fetches.file(output, fetches.table("details", costs.with_refund(named)))
-    return written.select(
+    written = fetches.file(output, details=(costs.with_refund(named.drop("listed")), _PLACE))
+    return written["details"].select(
         "fetch_id",
         "account_id",
         "account_name",
@@ -90,17 +102,18 @@ def org_reports_from_pages(
 
     Returns the details as written.
     """
-    fetches = _Fetches.parse(read_pages(spark, data_dir, json_folder), "organization")
+    all_pages = read_pages(spark, data_dir, json_folder)
+    fetches = _Fetches.parse(all_pages, "organization", pages.service_groups)
     by = ["fetch_id", "page_account_id"]
     cells = fetches.usable.withColumn("period", F.trunc("start_date", "month"))
     breakdown = pivots.service_by_month(cells, pivots.observed_months(cells), by)
     written = fetches.file(
         output,
-        fetches.table("service_details", costs.with_refund(fetches.usable)),
-        fetches.table("service_summary", costs.ranked_service_summary(cells, by), ["rank"]),
-        fetches.table("monthly_breakdown", breakdown, ["service"]),
+        service_details=(costs.with_refund(fetches.usable), _PLACE),
+        service_summary=(costs.ranked_service_summary(cells, by), ["rank"]),
+        monthly_breakdown=(breakdown, ["service"]),
     )
-    return written.select(
+    return written["service_details"].select(
         "fetch_id",
         F.col("page_account_id").alias("payer_id"),
         month_label("start_date").alias("month"),
@@ -119,5 +132,5 @@ def dashboard_rows_from_pages(
     all_pages = read_pages(spark, data_dir, json_folder)
     fetches = _Fetches.parse(all_pages, "service_account", pages.service_account_groups)
     bucketed = categories.bucket_services(fetches.usable, by=["fetch_id"])
-    written = fetches.file(output, fetches.table("raw_data", bucketed))
+    written = fetches.file(output, raw_data=(bucketed, _PLACE))["raw_data"]
     return written.select("fetch_id", "period", "account_id", "service", "category", "cost", "unit")

@@ -8,13 +8,16 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 ROWS_PER_TASK = "spark.opstally.rowsPerTask"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -24,6 +27,8 @@ _SESSION_DEFAULTS = {
     # Recording the Python call site costs several JVM calls for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark's default encoding of timestamps has no statistics, so a time filter could skip no file.
+_SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _fallback_lock = threading.Lock()
 _fallback_users: Counter[tuple[int, str]] = Counter()
@@ -103,22 +108,27 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="opstally-", ignore_cleanup_errors=True)
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder."""
+    with fallback_settings(rows.sparkSession, _SKIPPABLE_TIMESTAMPS):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from there.
 
     This cuts the lineage, outlives any executor, and tells Spark the table's true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 def ship_with_tasks(module_name: str) -> None:

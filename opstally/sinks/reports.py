@@ -3,7 +3,8 @@
 ``partitionBy`` can only make ``column=value`` folders with generated file names, and replaces
 them one after another from a single machine. Here Spark shuffles and sorts the rows by file,
 and each task puts its own files in place. Names are fixed and a file appears only when it is
-complete, so a retried task or a rerun replaces the same files and doubles nothing.
+complete, so a retried task or a rerun replaces the same files and doubles nothing. No
+list of files passes through one machine, however many accounts there are.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import functools
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -20,13 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem, FileType
-from pyarrow.parquet import ParquetWriter
+from pyarrow.parquet import ParquetFile, ParquetWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.operators.joins import lookup
-from opstally.runtime import fallback_settings, run_together, ship_with_tasks, shuffle_partitions
-from opstally.sources.tables import empty_table
+from opstally.runtime import materialize, run_together, ship_with_tasks
+from opstally.sources.trees import list_folders, paths_in, spread_paths
 from opstally.storage import Location
 
 ship_with_tasks(__name__)
@@ -36,66 +36,70 @@ _WRITERS = {"parquet": ParquetWriter, "csv": CSVWriter}
 
 @dataclass(frozen=True)
 class Report:
-    """One kind of report table, for all the folders it is filed in.
+    """One kind of report table, filed as ``<owner>/<subfolder>/<name>[.<part>].parquet``.
 
     Attributes:
         name: The file name without its extension.
         rows: The rows of all files together.
-        folder: Each row's folder under the root, by column names; text if all rows share one.
+        owner: The folder of whoever each row belongs to; text if all rows share one.
         order: The order of the rows in a file.
+        subfolder: Where the file lies in its owner's folder.
         part: A number that splits a report of unbounded size into several files.
-        covers: The values of key columns that this run answers for; by default, all. An earlier
-            file that is covered but gets no rows is replaced by an empty table.
+        covers: The owners, as a ``path`` column, that this run answers for; by default, all that
+            ``owner`` could name. Their earlier files of this name are emptied if they get no rows.
     """
 
     name: str
     rows: DataFrame
-    folder: Column | str
+    owner: Column | str
     order: Sequence[str] = ()
+    subfolder: str | None = None
     part: Column | None = None
     covers: DataFrame | None = None
 
     @property
-    def location(self) -> Column:
+    def has_one_owner(self) -> bool:
+        return isinstance(self.owner, str)
+
+    @property
+    def folder(self) -> Column:
+        """The folder of each row, relative to the root."""
+        return self.folder_of(F.lit(self.owner))
+
+    @property
+    def path(self) -> Column:
         """The file of each row, relative to the root."""
-        part = [] if self.part is None else [self.part.cast("string")]
-        file = F.concat_ws(".", F.lit(self.name), *part, F.lit("parquet"))
-        return F.concat_ws("/", F.lit(self.folder), file)
+        file = F.concat_ws(".", F.lit(self.name), F.lit(self.part).cast("string"), F.lit("parquet"))
+        return F.concat_ws("/", self.folder, file)
+
+    def folder_of(self, owner: Column) -> Column:
+        return F.concat_ws("/", owner, F.lit(self.subfolder))
 
 
-def file_reports(root: str, reports: Sequence[Report], csv: bool = False) -> None:
-    """Write the reports under ``root``; with ``csv``, also a copy that a spreadsheet can open.
+def file_reports(
+    root: str, reports: Mapping[str, Report], csv: bool = False
+) -> dict[str, DataFrame]:
+    """Write the reports under ``root``, and give each back as it reads from its files.
 
-    Any failed write raises.
+    With ``csv``, each file gets a copy that a spreadsheet can open. Any failed write raises.
     """
-    spark = reports[0].rows.sparkSession
+    spark = next(iter(reports.values())).rows.sparkSession
+    location = Location(spark, root)
+    is_new = not location.exists()
     formats = ("parquet", "csv") if csv else ("parquet",)
-    write = functools.partial(_write_files, Location(spark, root).arrow_uri, formats)
-    jobs = [_sorted_by_file(root, report).mapInArrow(write, "file string") for report in reports]
-    run_together(spark, [job.write.format("noop").mode("append").save for job in jobs])
-
-
-def read_reports(root: str, report: Report) -> DataFrame:
-    """The rows that are filed under ``root`` for what a report covers."""
-    spark = report.rows.sparkSession
-    folder = f"{root}/{report.folder}" if isinstance(report.folder, str) else root
-    if not Location(spark, folder).exists():
-        return empty_table(spark, report.rows.schema)
-    reader = spark.read.schema(report.rows.schema).options(
-        recursiveFileLookup=True, pathGlobFilter=f"{report.name}.*parquet"
-    )
-    # Spark would list each of the many small folders in a task of its own.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with fallback_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    ):
-        rows = reader.parquet(folder)
-    if report.covers is None:
-        return rows
-    covered = lookup(
-        rows, report.covers, report.covers.columns, spread=rows.columns, how="left_semi"
-    )
-    return covered.select(rows.columns)
+    write = functools.partial(_write_files, location.arrow_uri, formats)
+    read = functools.partial(_read_files, location.arrow_uri)
+
+    def file(report: Report) -> DataFrame:
+        entries = report.rows.withColumns({"path": report.path, "_is_row": F.lit(True)})
+        if not is_new:
+            entries = entries.unionByName(_placeholders(root, report), allowMissingColumns=True)
+        dealt = entries.repartition("path") if report.has_one_owner else spread_paths(entries)
+        written = dealt.sortWithinPartitions("path", *report.order).mapInArrow(write, "path string")
+        return materialize(written, "filed-reports").mapInArrow(read, report.rows.schema)
+
+    filed = run_together(spark, [functools.partial(file, report) for report in reports.values()])
+    return dict(zip(reports, filed))
 
 
 def check_writable(spark: SparkSession, folder: str) -> None:
@@ -108,19 +112,24 @@ def check_writable(spark: SparkSession, folder: str) -> None:
     system.delete_file(probe)
 
 
-def _sorted_by_file(root: str, report: Report) -> DataFrame:
-    """The report's rows, plus a placeholder for every earlier file so that none stays stale."""
-    file = report.location.alias("_file")
-    rows = report.rows.select("*", file, F.lit(True).alias("_is_row"))
-    earlier = read_reports(root, report).select(file, F.lit(False).alias("_is_row")).distinct()
-    # The time goes into the number of files, so Spark must not merge tasks for their few bytes.
-    is_one_file = isinstance(report.folder, str) and report.part is None
-    tasks = [] if is_one_file else [shuffle_partitions(rows.sparkSession)]
-    return (
-        rows.unionByName(earlier, allowMissingColumns=True)
-        .repartition(*tasks, "_file")
-        .sortWithinPartitions("_file", *report.order)
-    )
+def _placeholders(root: str, report: Report) -> DataFrame:
+    """An entry for every earlier file of the report, so that each is written again."""
+    spark, owners = report.rows.sparkSession, report.covers
+    if report.has_one_owner:
+        owners = spark.range(1).select(F.lit(report.owner).alias("path"))
+    elif owners is None:
+        owners = list_folders(spark, root).where("NOT is_file")
+    folders = owners.select(report.folder_of(F.col("path")).alias("path"))
+    pattern = f"{report.name}{'' if report.part is None else '.*'}.parquet"
+    earlier = list_folders(spark, root, folders, pattern).where("is_file")
+    return earlier.selectExpr("path", "false AS _is_row")
+
+
+def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(root_uri)
+    for path in paths_in(batches):
+        with ParquetFile(f"{root}/{path}", filesystem=system) as file:
+            yield from file.iter_batches(use_threads=False)
 
 
 def _write_files(
@@ -130,16 +139,16 @@ def _write_files(
     for file, runs in itertools.groupby(_runs_by_file(batches), key=lambda run: run[0]):
         stem = posixpath.splitext(f"{root}/{file}")[0]
         _write_table(system, stem, formats, (rows for _, rows in runs))
-        yield pa.record_batch({"file": [file]})
+        yield pa.record_batch({"path": [file]})
 
 
 def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["_file"])
+        runs = pc.run_end_encode(batch["path"])
         bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
         for file, (start, end) in zip(runs.values.to_pylist(), bounds):
             run = batch.slice(start, end - start)
-            yield file, run.drop_columns(["_file", "_is_row"]).filter(run["_is_row"])
+            yield file, run.drop_columns(["path", "_is_row"]).filter(run["_is_row"])
 
 
 def _write_table(

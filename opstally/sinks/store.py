@@ -15,14 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opstally.runtime import fallback_settings, run_together, scratch_folder
+from opstally.runtime import run_together, scratch_folder, write_parquet
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
 _SNAPSHOT = "snapshot"
 _COMPACT_AFTER_COMMITS = 32
-# Spark's default encoding of timestamps has no statistics, so a time filter could skip no file.
-_SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -101,12 +99,11 @@ class Store:
         commit = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
         writes = [
             functools.partial(
-                rows.write.partitionBy(*table.partition_by).parquet, self._folder_of(table, commit)
+                write_parquet, rows, self._folder_of(table, commit), table.partition_by
             )
             for table, rows in tables.items()
         ]
-        with fallback_settings(self.spark, _SKIPPABLE_TIMESTAMPS):
-            run_together(self.spark, writes)
+        run_together(self.spark, writes)
         if self._commits() != earlier:
             raise RuntimeError(f"Another run committed to {self.folder}; run this one again")
         Location(self.spark, f"{self.folder}/_commits/{commit}").create_empty_file()

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import fnmatch
 import functools
 import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from opstally.runtime import materialize, ship_with_tasks, shuffle_partitions
+from opstally.runtime import ship_with_tasks
 from opstally.sources.tables import SCHEMAS, read_table
+from opstally.sources.trees import list_tree, paths_in, spread_paths
 from opstally.storage import Location
 
 ship_with_tasks(__name__)
@@ -34,47 +34,21 @@ def read_objects(
 def read_object_tree(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Every file under ``root`` whose name matches a glob pattern, as bucket, key and content.
 
-    Spark's ``binaryFile`` source skips empty files and names that start with ``.`` or ``_``, all
-    of which are ordinary objects. So tasks list the tree, one level at a time, and read the
-    files. A file directly under the root has an empty bucket name.
+    Empty and hidden files are objects like any other, which rules out Spark's ``binaryFile``
+    source. A file directly under the root has an empty bucket name.
     """
-    uri, tasks = Location(spark, root).arrow_uri, shuffle_partitions(spark)
-    list_folders = functools.partial(_list_folders, uri, pattern or "*")
-    folders, levels = spark.range(1).selectExpr("'' AS path"), []
-    while not folders.isEmpty():
-        entries = folders.repartition(tasks, "path").mapInArrow(
-            list_folders, "path string, is_file boolean"
-        )
-        entries = materialize(entries, "listing")
-        levels.append(entries.where("is_file"))
-        folders = entries.where("NOT is_file")
-    files = functools.reduce(DataFrame.unionByName, levels).repartition(tasks, "path")
-    return files.mapInArrow(functools.partial(_read_files, uri), SCHEMAS["stored_objects"])
-
-
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["path"].to_pylist()
-
-
-def _list_folders(
-    uri: str, pattern: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(uri)
-    for folder in _paths(batches):
-        entries = [
-            {"path": posixpath.join(folder, entry.base_name), "is_file": entry.is_file}
-            for entry in system.get_file_info(FileSelector(posixpath.join(root, folder)))
-            if not entry.is_file or fnmatch.fnmatchcase(entry.base_name, pattern)
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"The folder {root} does not exist")
+    files = spread_paths(list_tree(spark, root, pattern or "*"))
+    read = functools.partial(_read_files, location.arrow_uri)
+    return files.mapInArrow(read, SCHEMAS["stored_objects"])
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(uri)
     objects, size = [], 0
-    for path in _paths(batches):
+    for path in paths_in(batches):
         with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
             content = stream.read()
         bucket, key = path.split("/", 1) if "/" in path else ("", path)

@@ -27,6 +27,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted folder renames atomically and Hadoop already keeps checksums there. Spark's defaults
 # would start several processes for every checkpoint file.
