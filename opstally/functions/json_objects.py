@@ -1,8 +1,7 @@
 """JSON objects with open keys, taken apart without rewriting their values.
 
 ``from_json`` into a map forgets whether a value was ``0`` or ``"0"`` and respells numbers;
-variants reorder keys. Here every string and number is first wrapped in quotes of its own, so
-Spark's parser checks the structure but hands each token back as it was written.
+variants reorder keys. The functions here hand each value back as it was written.
 """
 
 from __future__ import annotations
@@ -14,6 +13,13 @@ from pyspark.sql import functions as F
 
 from opstally.functions.basics import ColumnOrName, column
 
+# An object without nesting, escapes or fractions, as most are. A pattern can take it apart.
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9]\d*+)|true|false|null"
+_PLAIN_MEMBER = rf"({_PLAIN_STRING}){_SPACE}:{_SPACE}({_PLAIN_VALUE}){_SPACE}"
+_PLAIN_OBJECT = rf"\A\{{{_SPACE}(?:{_PLAIN_MEMBER}(?:,{_SPACE}{_PLAIN_MEMBER})*+)?+\}}\z"
+
 # JSON tokens, as they look once the text's backslashes and quotes have been escaped.
 _STRING = r'\\"(?:[^\\\x00-\x1F]++|\\\\(?:\\["\\]|[/bfnrt]|u\p{XDigit}{4}))*+\\"'
 _NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?!\s*+:)"
@@ -35,9 +41,13 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _strip_quotes(token: Column) -> Column:
+    return F.btrim(token, F.lit('"'))
+
+
 def _unquote(token: Column) -> Column:
     unescaped = F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
-    return F.when(token.contains("\\"), unescaped).otherwise(F.btrim(token, F.lit('"')))
+    return F.when(token.contains("\\"), unescaped).otherwise(_strip_quotes(token))
 
 
 def _as_written(value: Column) -> Column:
@@ -53,6 +63,17 @@ def object_members(text: ColumnOrName) -> Column:
     Each has its unescaped ``key``, and ``key_json`` and ``value_json`` as written but without
     white space between tokens.
     """
+    keys, values = (F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), group) for group in (1, 2))
+    plain = F.zip_with(keys, values, lambda key, value: _member(_strip_quotes(key), key, value))
+    return F.when(column(text).rlike(_PLAIN_OBJECT), plain).otherwise(_parsed_members(text))
+
+
+def _member(key: Column, key_json: Column, value_json: Column) -> Column:
+    return F.struct(key.alias("key"), key_json.alias("key_json"), value_json.alias("value_json"))
+
+
+def _parsed_members(text: ColumnOrName) -> Column:
+    """Quote every string and number once more, so that Spark's parser leaves them as they are."""
     escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
     quoted = F.regexp_replace(escaped, f"{_STRING}|{_NUMBER_VALUE}|{_BROKEN_TAIL}", '"$0"')
     # The parser ignores what follows a complete value. No quoted token is empty, so finding
@@ -70,11 +91,7 @@ def object_members(text: ColumnOrName) -> Column:
 
     def member(entry: Column) -> Column:
         key = entry["key"]
-        return F.struct(
-            _unquote(key).alias("key"),
-            key.alias("key_json"),
-            _as_written(entry["value"]).alias("value_json"),
-        )
+        return _member(_unquote(key), key, _as_written(entry["value"]))
 
     return F.transform(F.map_entries(_using(parsed, only_object)), member)
 

@@ -7,47 +7,57 @@ segments on any cluster, and an empty segment is seeded again.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from opstally.runtime import materialize
 
 # Centres travel to every task, so their width is checked.
-MOST_SERVICES = 1_000_000
+MOST_SERVICES = 100_000
 
+_SEEDS_PER_SEGMENT = 5
 _SHARE_UNITS = 10**18
 _SAME_MIX = 1e-14
 _MOST_PASSES = 200
 
-Centre = list[float]
+Centre = np.ndarray
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """The mean mix of each occupied segment, and the share of accounts that changed segment."""
+    """The mean mix and size of each occupied segment, and the share of accounts that moved."""
 
     means: list[Centre]
+    sizes: list[int]
     moved: float
 
 
 def segment_accounts(lines: DataFrame, segments: int = 5, tolerance: float = 0.02) -> DataFrame:
     """Give each account with charges a ``segment`` and its ``distance`` from the segment's mean.
 
-    Stops when at most ``tolerance`` of the accounts lie nearer to another segment's mean.
+    It starts from many small groups and merges them, so that one odd seed cannot waste a
+    segment. It stops when at most ``tolerance`` of the accounts lie nearer to another mean.
     """
     mixes, width = _mixes(lines)
-    assigned_by = means = _seeded(mixes, [], segments, width)
-    complete = False
+    drawn = mixes.orderBy(F.xxhash64("account_id"), "account_id").take(
+        segments * _SEEDS_PER_SEGMENT
+    )
+    small_groups = _assign(mixes, [_dense(account, width) for account in drawn], [], width)
+    means, assigned_by, complete = _merged(small_groups, segments), [], False
     for _ in range(_MOST_PASSES):
         centres = _seeded(mixes, means, segments, width)
         result = _assign(mixes, centres, assigned_by, width)
         if complete and result.moved <= tolerance:
             break
         assigned_by, means, complete = centres, result.means, len(result.means) == len(centres)
+    else:
+        raise RuntimeError(f"The segments did not settle within {_MOST_PASSES} passes")
     assigned = mixes.withColumn("segment", _nearest(assigned_by))
     distance = F.sqrt(F.get(_squared_distances(means), "segment"))
     return assigned.select("account_id", "charges", "segment", distance.alias("distance"))
@@ -83,7 +93,7 @@ def _mixes(lines: DataFrame) -> tuple[DataFrame, int]:
 
 def _squared_distances(centres: list[Centre]) -> Column:
     """From ``mix`` to each centre, visiting only the services that the account uses."""
-    described = [{"at": centre, "norm": sum(x * x for x in centre)} for centre in centres]
+    described = [{"at": centre.tolist(), "norm": centre @ centre} for centre in centres]
     known = f"from_json('{json.dumps(described)}', 'array<struct<at array<double>, norm double>>')"
     return F.expr(
         f"""transform({known}, centre -> aggregate(
@@ -101,6 +111,26 @@ def _nearest(centres: list[Centre]) -> Column:
     return F.array_min(numbered)["at"]
 
 
+def _dense(account: Row, width: int) -> Centre:
+    shares = dict(account.mix)
+    return np.array([shares.get(axis, 0.0) for axis in range(width)])
+
+
+def _merged(groups: _Pass, count: int) -> list[Centre]:
+    """Merge, by Ward's method, the two groups whose union adds the least squared distance."""
+    means, sizes = list(groups.means), list(groups.sizes)
+
+    def added_spread(pair: tuple[int, int]) -> float:
+        a, b = pair
+        return sizes[a] * sizes[b] / (sizes[a] + sizes[b]) * np.sum((means[a] - means[b]) ** 2)
+
+    while len(means) > count:
+        a, b = min(itertools.combinations(range(len(means)), 2), key=added_spread)
+        means[a] = np.average([means[a], means.pop(b)], axis=0, weights=[sizes[a], sizes[b]])
+        sizes[a] += sizes.pop(b)
+    return means
+
+
 def _seeded(mixes: DataFrame, centres: list[Centre], count: int, width: int) -> list[Centre]:
     """Fill up to ``count`` centres by k-means++, or to fewer if the distinct mixes run out.
 
@@ -117,8 +147,7 @@ def _seeded(mixes: DataFrame, centres: list[Centre], count: int, width: int) ->
         )
         if winner is None or winner.weight == 0:
             break
-        shares = dict(winner.mix)
-        centres.append([shares.get(axis, 0.0) for axis in range(width)])
+        centres.append(_dense(winner, width))
     return centres
 
 
@@ -138,7 +167,8 @@ def _assign(mixes: DataFrame, centres: list[Centre], earlier: list[Centre], widt
     sizes = Counter()
     for row in sums:
         sizes[row.segment] += row.accounts
-    means = {segment: [0.0] * width for segment in sorted(sizes)}
+    means = {segment: np.zeros(width) for segment in sorted(sizes)}
     for row in sums:
         means[row.segment][row.axis] = int(row.units) / (_SHARE_UNITS * sizes[row.segment])
-    return _Pass(list(means.values()), sum(row.moved for row in sums) / max(sizes.total(), 1))
+    moved = sum(row.moved for row in sums) / max(sizes.total(), 1)
+    return _Pass(list(means.values()), [sizes[segment] for segment in means], moved)

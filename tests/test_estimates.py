@@ -130,6 +130,17 @@ def test_segments_do_not_depend_on_partitioning(spark, sample_dir):
     assert tuples(segmentation.segment_accounts(lines.repartition(7))) == once
 
 
+def test_planted_groups_are_found_despite_an_outlier(spark, tables):
+    rng = random.Random(4)
+    lines = [line("odd", "2025-01-01", "rare", 1)]
+    for number in range(200):
+        lines.append(line(f"{number}", "2025-01-01", f"main{number % 5}", rng.randint(70, 90)))
+        lines.append(line(f"{number}", "2025-01-01", "common", rng.randint(10, 30)))
+    found = insights.account_spend_segments(spark, tables(cost_ledger=lines))
+    pairs = tuples(found.where("account_id != 'odd'").selectExpr("account_id % 5", "segment"))
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3, 4]
+
+
 def test_equal_mixes_share_a_segment(spark, tables):
     lines = [
         line(f"{n}", "2025-01-01", name, n) for n in range(1, 9) for name in "abc"[: 1 + n % 3]

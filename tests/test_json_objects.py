@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from opstally.functions import json_objects
 from tests.support import evaluate, examples
 
-TEXTS = st.text('ab"\\/{}[],: 1\n\x01é🙂', max_size=6)
+TEXTS = st.text("a{},: 1", max_size=4) | st.text('ab"\\/{}[],: 1\n\x01é🙂', max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | TEXTS
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=8
