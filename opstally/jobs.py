@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +13,7 @@ from opstally.plans.costs import backlog, dashboard, insights, ledger, reports,
 from opstally.plans.deployments import planning, state
 from opstally.plans.documents import extraction
 from opstally.plans.edge import traffic
-from opstally.plans.inventory import resources as resource_lookups
-from opstally.plans.inventory import stacks
+from opstally.plans.inventory import resources, stacks
 from opstally.plans.pages import reports as page_reports
 from opstally.plans.pages import upkeep
 from opstally.streaming import operations, queues, sockets
@@ -22,9 +21,24 @@ from opstally.streaming import operations, queues, sockets
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(reports, summaries, dashboard, backlog, insights, ledger, page_reports, upkeep),
-    *(extraction, stacks, resource_lookups, planning, state, traffic, socket_log),
-    *(sockets, queues, operations),
+    reports,
+    summaries,
+    dashboard,
+    backlog,
+    insights,
+    ledger,
+    page_reports,
+    upkeep,
+    extraction,
+    stacks,
+    resources,
+    planning,
+    state,
+    traffic,
+    socket_log,
+    sockets,
+    queues,
+    operations,
 )
 
 
@@ -43,5 +57,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for a job's result under its default options, if SQL can state it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

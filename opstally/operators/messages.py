@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.functions import json_objects
-from opstally.functions.basics import evaluated_once
+from opstally.functions.basics import evaluated_once, folder_name
 from opstally.functions.dates import iso_timestamp
 from opstally.sources.tables import of_kind
 
@@ -24,6 +24,11 @@ def queue_destination(*choices: str | None) -> str:
     return f"/queue/{next(filter(None, choices), DEFAULT_QUEUE)}"
 
 
+def queue_folder(destination: str) -> Column:
+    """The name under which a destination's frames are filed."""
+    return folder_name(F.lit(destination.removeprefix("/queue/")))
+
+
 def _header(key: str, value: str) -> Column:
     return F.array(F.struct(F.lit(key).alias("header_key"), F.lit(value).alias("header_value")))
 
@@ -84,14 +89,15 @@ def relay_frames(events: DataFrame, environment: str, destination: str) -> DataF
     stamp = F.to_json(F.struct(*map(Column.alias, values, _STAMPED_KEYS)))
     parsed = (
         of_kind(events, "message")
-        .select("event_id", "socket_id", "payload", _sent_at(), evaluated_once(kept).alias("kept"))
+        .select("*", _sent_at(), evaluated_once(kept).alias("kept"))
         .withColumns({"stamp": stamp, "text": json_objects.member_json("kept", "text")})
     )
     written = "transform(kept, one -> one.key_json || ':' || one.value_json || ',')"
     body = f"'{{' || array_join({written}, '') || substring(stamp, 2)"
     sent = F.isnotnull("kept")
     return parsed.select(
-        "event_id",
+        F.expr("event_id AS message_id"),
+        "ts",
         "socket_id",
         "sent_at",
         F.expr("if(kept IS NULL, 'rejected', 'sent') AS status"),

@@ -1,8 +1,7 @@
 """The order in which stacks can be deployed, given that some take others' outputs as parameters.
 
-Pairs of stacks are never listed: one value that many stacks give and many take would make their
-number quadratic. The graph is kept as links between a stack and a value, which it ``gives``,
-``takes`` or both.
+One value that many stacks give and many take would make the number of pairs of stacks quadratic.
+So the graph is kept as links between a stack and a value, which it ``gives``, ``takes`` or both.
 """
 
 from __future__ import annotations
@@ -96,10 +95,10 @@ def _through_crowded(links: DataFrame) -> DataFrame:
     stacks = links.select(*_PLACE, "stack_id", "crowded_given", "crowded_taken").distinct()
     need = [*_PLACE, "crowded_taken"]
     kinds = stacks.groupBy(*_PLACE, "crowded_given").count()
-    needs = stacks.select(need).distinct()
+    offered = kinds.withColumn("value", F.explode("crowded_given"))
+    needed = stacks.select(need).distinct().withColumn("value", F.explode("crowded_taken"))
     givers_by_need = (
-        needs.withColumn("value", F.explode("crowded_taken"))
-        .join(kinds.withColumn("value", F.explode("crowded_given")), _VALUE)
+        lookup(needed, offered, _VALUE, spread=["crowded_taken"], how="inner")
         .drop("value")
         .distinct()
         .groupBy(need)

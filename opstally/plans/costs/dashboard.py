@@ -32,7 +32,8 @@ def cost_dashboard_report(
     """Write the dashboard's raw rows, three tables per account and three overall.
 
     The dates default to the six months up to ``as_of``. Accounts go by their ids if the
-    directory cannot be read; a ledger that cannot be read fails the run. Returns the raw rows.
+    directory cannot be read; a ledger that cannot be read fails the run. With ``csv``, the
+    accounts' tables get a copy for spreadsheets. Returns the raw rows.
     """
     window = ReportWindow.up_to(as_of, start, end)
     if window.whole_months > LONGEST_USUAL_MONTHS:

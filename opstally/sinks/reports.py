@@ -3,8 +3,8 @@
 ``partitionBy`` can only make ``column=value`` folders with generated file names, and replaces
 them one after another from a single machine. Here Spark shuffles and sorts the rows by file,
 and each task puts its own files in place. Names are fixed and a file appears only when it is
-complete, so a retried task or a rerun replaces the same files and doubles nothing. No
-list of files passes through one machine, however many accounts there are.
+complete, so a retried task or a rerun replaces the same files and doubles nothing. No list of
+files passes through one machine, however many accounts there are.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem, FileType
 from pyarrow.parquet import ParquetFile, ParquetWriter
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opstally.runtime import materialize, run_together, ship_with_tasks
@@ -94,8 +94,7 @@ def file_reports(
         entries = report.rows.withColumns({"path": report.path, "_is_row": F.lit(True)})
         if not is_new:
             entries = entries.unionByName(_placeholders(root, report), allowMissingColumns=True)
-        dealt = entries.repartition("path") if report.has_one_owner else spread_paths(entries)
-        written = dealt.sortWithinPartitions("path", *report.order).mapInArrow(write, "path string")
+        written = _in_file_order(entries, report).mapInArrow(write, "path string")
         return materialize(written, "filed-reports").mapInArrow(read, report.rows.schema)
 
     filed = run_together(spark, [functools.partial(file, report) for report in reports.values()])
@@ -125,6 +124,14 @@ def _placeholders(root: str, report: Report) -> DataFrame:
     return earlier.selectExpr("path", "false AS _is_row")
 
 
+def _in_file_order(entries: DataFrame, report: Report) -> DataFrame:
+    """Give each file's entries to one task, in order, counting down in ``_to_go``."""
+    dealt = entries.repartition("path") if report.has_one_owner else spread_paths(entries)
+    place = F.row_number().over(Window.partitionBy("path").orderBy("_is_row", *report.order))
+    numbered = dealt.withColumn("_to_go", F.count("*").over(Window.partitionBy("path")) - place)
+    return numbered.sortWithinPartitions("path", F.desc("_to_go"))
+
+
 def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(root_uri)
     for path in paths_in(batches):
@@ -143,12 +150,17 @@ def _write_files(
 
 
 def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    to_go = 0
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
         bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
         for file, (start, end) in zip(runs.values.to_pylist(), bounds):
             run = batch.slice(start, end - start)
-            yield file, run.drop_columns(["path", "_is_row"]).filter(run["_is_row"])
+            to_go = run["_to_go"][-1].as_py()
+            yield file, run.drop_columns(["path", "_is_row", "_to_go"]).filter(run["_is_row"])
+    # A cancelled task sees its input end early, and must not put half a file in place.
+    if to_go:
+        raise EOFError("The rows of a report ended early")
 
 
 def _write_table(

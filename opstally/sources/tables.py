@@ -77,11 +77,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
     # A file stream wants a folder or a pattern; a pattern also covers a table that is one file.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", spark.conf.get(BYTES_PER_BATCH, str(256 * 2**30)))
-        .parquet(f"{folder}/{{{name}.parquet}}")
-    )
+    return _stream_files(spark, f"{folder}/{{{name}.parquet}}", SCHEMAS[name])
+
+
+def stream_frames(spark: SparkSession, output: str) -> DataFrame:
+    """Read, as ``queue_messages``, the frames that a relay or a producer writes to its output."""
+    schema = f"{SCHEMAS['queue_messages']}, status string, queue string"
+    return _stream_files(spark, f"{output}/frames", schema).drop("status", "queue")
+
+
+def _stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    batch_size = spark.conf.get(BYTES_PER_BATCH, str(256 * 2**30))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

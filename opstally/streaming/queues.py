@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import folder_name
 from opstally.operators import messages
 from opstally.sinks.store import Table
-from opstally.sources.tables import stream_table
+from opstally.sources.tables import stream_frames, stream_table
 from opstally.streaming import runner
 
 DELIVERY_HISTORY = Table(
@@ -24,11 +23,19 @@ def queue_consumer(
     data_dir: str,
     *,
     queue: str = messages.DEFAULT_QUEUE,
+    upstream: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Consume one queue and log each of its frames as received or empty."""
-    frames = messages.subscribe(stream_table(spark, data_dir, "queue_messages"), queue)
-    return runner.append_to_table(messages.consumer_log(frames), output, "log")
+    """Consume one queue and log each of its frames as received or empty.
+
+    With ``upstream``, the frames come from the output folder of a relay or a producer.
+    """
+    if upstream:
+        frames = stream_frames(spark, upstream)
+    else:
+        frames = stream_table(spark, data_dir, "queue_messages")
+    log = messages.consumer_log(messages.subscribe(frames, queue))
+    return runner.append_to_table(log, output, "log")
 
 
 def notification_producer(
@@ -44,7 +51,7 @@ def notification_producer(
     texts = messages.subscribe(stream_table(spark, data_dir, "queue_messages"), outbox)
     destination = messages.queue_destination(queue)
     frames = messages.notification_frames(texts, sender, destination).withColumn(
-        "queue", folder_name(F.lit(destination.removeprefix("/queue/")))
+        "queue", messages.queue_folder(destination)
     )
     return messages.open_notifications(runner.append_to_table(frames, output, "frames", ["queue"]))
 

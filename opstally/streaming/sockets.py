@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import folder_name
 from opstally.operators import connections, messages
 from opstally.operators.connections import CONNECTION
 from opstally.runtime import materialize
@@ -55,9 +54,9 @@ def message_relay(
         stream_table(spark, data_dir, "socket_events"),
         environment or messages.DEFAULT_ENVIRONMENT,
         destination,
-    ).withColumn("queue", folder_name(F.lit(destination.removeprefix("/queue/"))))
+    ).withColumn("queue", messages.queue_folder(destination))
     stored = runner.append_to_table(frames, output, "frames", ["status", "queue"])
-    return stored.select(
+    return stored.withColumnRenamed("message_id", "event_id").select(
         "event_id", "socket_id", "sent_at", "status", "destination", "body", "key_count", "text"
     )
 

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset shows up any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

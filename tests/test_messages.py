@@ -66,6 +66,18 @@ def test_queue_and_sender_can_be_chosen(spark, tables):
     assert tuples(queues.queue_consumer(spark, data, queue="outbox"), "body") == {("hello",)}
 
 
+def test_the_consumer_receives_what_relay_and_producer_send(spark, awkward_dir, tmp_path):
+    relay, producer = str(tmp_path / "relay"), str(tmp_path / "producer")
+    sent = sockets.message_relay(spark, awkward_dir, output=relay).where("status = 'sent'")
+    received = queues.queue_consumer(spark, "unused", upstream=relay)
+    assert received.count() == sent.count()
+    assert tuples(received, "message_id", "body") == tuples(sent, "event_id", "body")
+
+    published = queues.notification_producer(spark, awkward_dir, output=producer)
+    received = queues.queue_consumer(spark, "unused", queue="notifications", upstream=producer)
+    assert tuples(received, "body") == tuples(published, "envelope")
+
+
 def test_a_lateness_limit_drops_only_what_comes_later(spark, tables, output):
     with session_settings(spark, {runner.MAX_LATENESS: "1 hour"}):
         sockets.server_traffic_stream(
