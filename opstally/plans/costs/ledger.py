@@ -34,9 +34,8 @@ def load_lines(
     stored = store.read(LEDGER).where(in_range).select(lines.columns)
     if not stored.isEmpty():
         missing = missing.exceptAll(stored)
-    filed = missing.withColumn("usage_month", month_label("usage_date"))
-    # Rebalancing splits a busy month over many tasks and gathers a quiet one into few files.
-    store.commit({LEDGER: filed.hint("rebalance", "usage_month")})
+    # No shuffle: each task writes the few months that its lines have, however busy a month is.
+    store.commit({LEDGER: missing.withColumn("usage_month", month_label("usage_date"))})
 
 
 def ledger_month_load(

@@ -86,7 +86,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
