@@ -203,3 +203,14 @@ def audit_fetches(parsed: DataFrame, readable: Column | None = None) -> DataFram
     return fetches.selectExpr(
         "*", "missing_pages = 0 AND unreadable_pages = 0 AND NOT open_ended AS complete"
     )
+
+
+def refresh_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per fetch of costs, the ``reason`` why it may not replace stored months; null if it may."""
+    has_costs = F.expr("problem IS NULL AND response.ResultsByTime IS NOT NULL")
+    return audit_fetches(parsed, has_costs).selectExpr(
+        "fetch_id",
+        """CASE WHEN unreadable_pages > 0 THEN 'unreadable_page'
+                WHEN missing_pages > 0 OR first_page != 1 THEN 'missing_page'
+                WHEN open_ended THEN 'open_ended' END AS reason""",
+    )

@@ -19,6 +19,7 @@ DIRECTORY = Table(
        page_no int, position int, first_seen timestamp""",
     key=("layout", "account_id"),
 )
+LOADED_PAGES = Table("loaded_pages", "fetch_id bigint, page_no int")
 UNREADABLE_PAGES = Table(
     "quarantine", "fetch_id bigint, page_no int, reason string", key=("fetch_id", "page_no")
 )
@@ -28,7 +29,7 @@ MONTHLY_COSTS = Table(
        refund decimal(38,10), fetch_id bigint""",
     key=("account_id", "period"),
 )
-# The pages of incomplete fetches. Their ``reason`` turns null once the fetch has been applied.
+APPLIED_FETCHES = Table("applied_fetches", "fetch_id bigint")
 SET_ASIDE = Table(
     "set_aside", f"{SCHEMAS['cost_pages']}, reason string", key=("fetch_id", "page_no")
 )
@@ -42,15 +43,20 @@ def page_chain_audit(
     return pages.audit_fetches(parsed).drop("first_page")
 
 
-def load_directory(new_pages: DataFrame, store: Store) -> None:
-    """Upsert the accounts that listing pages name, and quarantine the unreadable pages."""
-    parsed = pages.parse_pages(pages.distinct_pages(new_pages, "dimension", "account_list"))
+def load_directory(all_pages: DataFrame, store: Store) -> None:
+    """Upsert the accounts of the listing pages not loaded yet, and quarantine the unreadable."""
+    unseen = all_pages.join(store.read(LOADED_PAGES), PAGE_KEY, "left_anti")
+    parsed = pages.parse_pages(pages.distinct_pages(unseen, "dimension", "account_list"))
     entries = materialize(pages.directory_entries(parsed), "directory-entries")
     arrived = entries.where("problem IS NULL").drop("problem")
     known = store.read(DIRECTORY, keys=arrived.select(*DIRECTORY.key))
     unreadable = entries.where("problem IS NOT NULL").selectExpr(*PAGE_KEY, "problem AS reason")
     store.commit(
-        {DIRECTORY: pages.latest_entries(arrived.unionByName(known)), UNREADABLE_PAGES: unreadable}
+        {
+            DIRECTORY: pages.latest_entries(arrived.unionByName(known)),
+            LOADED_PAGES: arrived.select(PAGE_KEY).distinct(),
+            UNREADABLE_PAGES: unreadable,
+        }
     )
 
 
@@ -63,37 +69,39 @@ def account_directory_load(
     return store.read(DIRECTORY).drop("page_no", "position")
 
 
-def refresh_costs(new_pages: DataFrame, store: Store) -> None:
-    """Let each complete fetch replace the account months for which it is the latest.
+def refresh_costs(all_pages: DataFrame, store: Store) -> None:
+    """Let each new, complete fetch replace the account months for which it is the latest.
 
-    The pages of an incomplete fetch wait in ``SET_ASIDE`` until a later run brings the rest.
+    The pages of an incomplete fetch are set aside until a later run brings the rest.
     """
-    arrived = pages.distinct_pages(new_pages, "account")
+    arrived = pages.distinct_pages(_not_applied(all_pages, store), "account")
     waiting = store.read(SET_ASIDE, keys=arrived.select("fetch_id"))
     waiting = waiting.join(arrived, PAGE_KEY, "left_anti").drop("reason")
     parsed = materialize(pages.parse_pages(arrived.unionByName(waiting)), "parsed-pages")
-    verdicts = pages.audit_fetches(
-        parsed, F.expr("problem IS NULL AND response.ResultsByTime IS NOT NULL")
-    ).selectExpr(
-        "fetch_id",
-        """CASE WHEN unreadable_pages > 0 THEN 'unreadable_page'
-                WHEN missing_pages > 0 OR first_page != 1 THEN 'missing_page'
-                WHEN open_ended THEN 'open_ended' END AS reason""",
-    )
-    judged = lookup(parsed, verdicts, ["fetch_id"], spread=["page_no"]).withColumn(
+    verdicts = materialize(pages.refresh_verdicts(parsed), "fetch-verdicts")
+    checked = lookup(parsed, verdicts, ["fetch_id"], spread=["page_no"]).withColumn(
         "reason", F.coalesce("reason", "problem")
     )
-    complete = judged.where("reason IS NULL")
-    resolved = complete.join(store.read(SET_ASIDE), PAGE_KEY, "left_semi")
-    set_aside = judged.where("reason IS NOT NULL").unionByName(resolved)
+    fetched = pages.whole_month_costs(checked.where("reason IS NULL"))
     store.commit(
         {
-            MONTHLY_COSTS: _newest_months(pages.whole_month_costs(complete), store),
-            SET_ASIDE: set_aside.drop("response", "problem"),
+            MONTHLY_COSTS: _newest_months(fetched, store),
+            APPLIED_FETCHES: verdicts.where("reason IS NULL").select("fetch_id"),
+            SET_ASIDE: checked.where("reason IS NOT NULL").drop("response", "problem"),
         }
     )
 
 
+def waiting_pages(store: Store) -> DataFrame:
+    """The pages that were set aside, with the ``reason``, and whose fetch is still incomplete."""
+    return _not_applied(store.read(SET_ASIDE), store)
+
+
+def _not_applied(some_pages: DataFrame, store: Store) -> DataFrame:
+    applied = store.read(APPLIED_FETCHES)
+    return lookup(some_pages, applied, ["fetch_id"], spread=["page_no"], how="left_anti")
+
+
 def _newest_months(fetched: DataFrame, store: Store) -> DataFrame:
     """The fetched account months that are newer than any other, fetched or stored."""
     month = list(MONTHLY_COSTS.key)

@@ -87,7 +87,7 @@ def test_a_fetch_waits_for_its_pages_and_then_replaces_only_its_months(spark, tm
     def run(name, *pages):
         data = write_tables(tmp_path / name, cost_pages=list(pages))
         costs = upkeep.scheduled_cost_refresh(spark, data, output=output)
-        waiting = Store(spark, output).read(upkeep.SET_ASIDE).where("reason IS NOT NULL")
+        waiting = upkeep.waiting_pages(Store(spark, output))
         return tuples(costs, "service", "fetch_id"), tuples(waiting, "fetch_id", "reason")
 
     first = page(2, 1, {"old": 1}), page(3, 1, {"kept": 1}, month="2024-12")
@@ -95,7 +95,7 @@ def test_a_fetch_waits_for_its_pages_and_then_replaces_only_its_months(spark, tm
         {("old", 2), ("kept", 3)},
         {(5, "open_ended")},
     )
-    assert run("second", page(5, 2, {"newer": 1}), page(1, 1, {"late": 1}, month="2024-12")) == (
-        {("new", 5), ("newer", 5), ("kept", 3)},
-        set(),
-    )
+    final = {("new", 5), ("newer", 5), ("kept", 3)}, set()
+    late = page(1, 1, {"late": 1}, month="2024-12")
+    assert run("second", page(5, 2, {"newer": 1}), late) == final
+    assert run("first again", *first, page(5, 1, {"new": 1}, more=True)) == final
