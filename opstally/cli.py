@@ -17,6 +17,52 @@ _OPTION_STYLES = {
     Sequence[str]: {"nargs": "+"},
 }
 
+# An option means the same in every job that has it.
+_OPTION_HELP = {
+    "account_id": "the one account to report on; empty for all",
+    "as_of": "the day or time that counts as now",
+    "bodies": "include the files' contents",
+    "bucket": "the bucket that files are served from",
+    "csv": "also write copies for spreadsheets",
+    "days": "the number of days to keep",
+    "delivered_before": "load the lines delivered before this time",
+    "delivered_from": "load the lines delivered from this time on",
+    "destination": "an existing folder or bucket to publish to",
+    "domain": "the one domain to look up",
+    "end": "the day after the window",
+    "environment": "the environment stamped on messages",
+    "file_target": "the route target that serves files",
+    "issue_delay_days": "days from the end of a month to its report",
+    "json_folder": "read the pages from this folder of JSON files",
+    "keep": "the number of tagged images kept per repository",
+    "keep_refund_only": "keep months that have nothing but refunds",
+    "key": "the tag's key",
+    "keys": "the outputs that are required",
+    "minutes": "the length of a window",
+    "modes": "how paths become keys: raw, prefix or both",
+    "month": "any day of the month to forecast",
+    "outbox": "the queue in which texts wait",
+    "output": "the folder to write to; scratch space if not given",
+    "output_key": "the one output to list",
+    "override_queue": "a queue that takes precedence over --queue",
+    "pattern": "a glob pattern for file names",
+    "prefix": "the key prefix inside the destination",
+    "project": "the one project to list",
+    "queue": "the queue's name",
+    "root_folder": "the folder above pki/ in the bucket; empty for none",
+    "segments": "the number of peer groups",
+    "sender": "the sender named in envelopes",
+    "share": "the share of requests from which a path is frequent",
+    "stack_name": "the name of the stacks to look at",
+    "start": "the window's first day",
+    "suite": "the test suite to look for",
+    "threshold": "the departure, in standard deviations, that is an anomaly",
+    "top": "the number of entries shown by name",
+    "tree": "read the objects from this folder, laid out as <bucket>/<key>",
+    "upstream": "read the frames from the output of a relay or a producer",
+    "value": "the tag's value",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("opstally", description="Cloud cost and operations jobs.")
@@ -34,13 +80,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="the folder or URI that holds the input tables")
     command.add_argument("--save", metavar="URI", help="write the result to a new Parquet folder")
-    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
+    command.add_argument(
+        "--show", metavar="ROWS", type=int, default=20, help="rows to print instead"
+    )
     types = typing.get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
+        shown_default = "" if default is None else " (default: %(default)s)"
         command.add_argument(
             f"--{name.replace('_', '-')}",
             default=default,
-            help="default: %(default)s",
+            help=_OPTION_HELP.get(name, "") + shown_default,
             **_OPTION_STYLES.get(types[name], {}),
         )
 

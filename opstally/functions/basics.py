@@ -27,6 +27,11 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
+def constant_key(value: str | int) -> Column:
+    """A constant that Catalyst cannot fold away, so that a join or window on it keeps its key."""
+    return evaluated_once(F.lit(value))
+
+
 def matches_whole(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     """Whether a regular expression matches the entire text; null if the expression is invalid."""
     matches = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, text)

@@ -43,7 +43,7 @@ _PROJECT_PATH = r"(?s)\A/*+pki/++([^/]++)/++([^/]++).*"
 
 def raw_key(path: ColumnOrName) -> Column:
     """The path without its leading slashes."""
-    return F.ltrim(path, F.lit("/"))
+    return F.regexp_replace(path, r"\A/++", "")
 
 
 def prefix_key(path: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import non_empty, or_default
+from opstally.functions.basics import constant_key, non_empty, or_default
 from opstally.operators.joins import lookup
 from opstally.operators.ordering import SLICE, in_slices, with_running_totals
 from opstally.sources.tables import of_kind
@@ -96,24 +96,22 @@ def expand_services(targets: DataFrame, services: DataFrame) -> DataFrame:
 
     Any other service passes unchecked. Without services, ``all`` gets status ``empty_catalog``.
     """
-    wants_all = f"status = 'ok' AND service = '{ALL_SERVICES}'"
-    listed = services.withColumnRenamed("service", "listed").withColumn("wants_all", F.lit(True))
-    expanded = lookup(
-        targets.withColumn("wants_all", F.expr(wants_all)),
-        listed,
-        ["wants_all"],
-        spread=["request_id"],
+    listed = services.withColumnRenamed("service", "listed").withColumn(
+        "asked_for", constant_key(ALL_SERVICES)
     )
+    asking = targets.selectExpr("*", "if(status = 'ok', service, NULL) AS asked_for")
+    unanswered = f"asked_for = '{ALL_SERVICES}' AND listed IS NULL"
     return (
-        expanded.withColumns(
+        lookup(asking, listed, ["asked_for"], spread=["request_id"])
+        .withColumns(
             {
                 "service": F.coalesce("listed", "service"),
-                "status": F.expr("if(wants_all AND listed IS NULL, 'empty_catalog', status)"),
+                "status": F.expr(f"if({unanswered}, 'empty_catalog', status)"),
                 "profile": or_default("profile", "default"),
             }
         )
         .withColumn("stack_name", F.concat_ws("-", "service", "environment", F.lit("stack")))
-        .drop("wants_all", "listed")
+        .drop("asked_for", "listed")
     )
 
 

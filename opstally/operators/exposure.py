@@ -19,9 +19,9 @@ def hops_from_internet(groups: DataFrame) -> DataFrame:
     This is a breadth-first search from all public groups at once. Only the newest groups are
     joined to the rules, and several hops share one stored result.
     """
-    groups = groups.selectExpr("resource_id AS group_id", "ingress")
     steps = materialize(_steps(groups), "group-steps")
-    frontier = reached = groups.where(F.array_contains("ingress.cidr", ANYWHERE)).selectExpr(
+    known = steps.where("length = 0")
+    frontier = reached = known.where("is_public").selectExpr(
         "group_id", "0 AS hops", "group_id AS entry_group"
     )
     depth = 0
@@ -33,17 +33,19 @@ def hops_from_internet(groups: DataFrame) -> DataFrame:
         frontier = reached.where(F.col("hops") == depth)
         if frontier.isEmpty():
             break
-    return groups.join(reached, "group_id", "left").selectExpr(
+    return known.join(reached, "group_id", "left").selectExpr(
         "group_id", "hops IS NOT NULL AS exposed", "hops", "entry_group"
     )
 
 
 def _steps(groups: DataFrame) -> DataFrame:
     """A step of length 1 into each group that admits another, and one of length 0 to stay put."""
-    sources = "array_union(array(group_id), coalesce(array_compact(ingress.source_group), array()))"
-    return groups.selectExpr(f"explode({sources}) AS source", "group_id AS next_group").selectExpr(
-        "source AS group_id", "next_group", "int(source != next_group) AS length"
-    )
+    admitted = "coalesce(array_compact(ingress.source_group), array())"
+    return groups.selectExpr(
+        f"explode(array_union(array(resource_id), {admitted})) AS group_id",
+        "resource_id AS next_group",
+        f"array_contains(ingress.cidr, '{ANYWHERE}') AS is_public",
+    ).selectExpr("*", "int(group_id != next_group) AS length")
 
 
 def _hop(frontier: DataFrame, steps: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import ColumnOrName
+from opstally.functions.basics import ColumnOrName, constant_key
 from opstally.runtime import materialize
 
 SLICE = "_slice"
@@ -48,13 +48,16 @@ def with_running_totals(
 
 
 def _carried_totals(sliced: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
-    """What each group has gathered before each of its later slices."""
-    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    """What each group has gathered before each of its later slices, from one row per slice."""
+    keys = [*by, "_group"]
+    earlier = Window.partitionBy(keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.groupBy(*by, SLICE)
         .agg(*[F.sum(name).alias(name) for name in names])
+        .withColumn("_group", constant_key(0))
         .withColumns({name: F.sum(name).over(earlier) for name in names})
         .dropna(how="all", subset=names)
+        .drop("_group")
     )
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from opstally.functions.basics import constant_key
 from opstally.operators import categories, charts, costs, kpis, pivots
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
 from opstally.plans.costs.inputs import read_cells, read_lines, with_month
@@ -61,11 +61,10 @@ def org_chart_segments(
 ) -> DataFrame:
     """The stacked bars of the organization's chart: its top services, their offsets and labels."""
     cells = read_cells(spark, data_dir, ReportWindow.parse(start, end), cost="amortized_cost")
+    # Reduced to the top services and the rest first, so the one chart stacks only a few rows.
     bars = categories.monthly_breakdown(cells, top).where("kind = 'charge'")
-    scope = F.lit(costs.ORGANIZATION).alias("scope")
-    return _chart_segments(
-        bars.select(scope, "period", F.col("category").alias("service"), "cost"), ["scope"], top + 1
-    )
+    scoped = bars.withColumn("scope", constant_key(costs.ORGANIZATION))
+    return _chart_segments(scoped.withColumnRenamed("category", "service"), ["scope"], top + 1)
 
 
 def _chart_segments(cells: DataFrame, by: list[str], top: int) -> DataFrame:

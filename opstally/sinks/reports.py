@@ -22,16 +22,17 @@ import pyarrow.compute as pc
 from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem, FileType
 from pyarrow.parquet import ParquetFile, ParquetWriter
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.runtime import materialize, run_together, ship_with_tasks
-from opstally.sources.trees import list_folders, paths_in, spread_paths
+from opstally.runtime import materialize, run_together, ship_with_tasks, shuffle_partitions
+from opstally.sources.trees import list_folders, paths_in
 from opstally.storage import Location
 
 ship_with_tasks(__name__)
 
 _WRITERS = {"parquet": ParquetWriter, "csv": CSVWriter}
+_BUNDLES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -125,11 +126,18 @@ def _placeholders(root: str, report: Report) -> DataFrame:
 
 
 def _in_file_order(entries: DataFrame, report: Report) -> DataFrame:
-    """Give each file's entries to one task, in order, counting down in ``_to_go``."""
-    dealt = entries.repartition("path") if report.has_one_owner else spread_paths(entries)
-    place = F.row_number().over(Window.partitionBy("path").orderBy("_is_row", *report.order))
-    numbered = dealt.withColumn("_to_go", F.count("*").over(Window.partitionBy("path")) - place)
-    return numbered.sortWithinPartitions("path", F.desc("_to_go"))
+    """Deal whole files into sorted bundles, each closed by an entry without a path.
+
+    Opening files takes the time, so Spark may not merge tasks for having few bytes.
+    """
+    spark = entries.sparkSession
+    tasks = shuffle_partitions(spark)
+    bundles = 1 if report.has_one_owner else tasks * _BUNDLES_PER_TASK
+    closed = entries.withColumn("_bundle", F.pmod(F.xxhash64("path"), F.lit(bundles))).unionByName(
+        spark.range(0, bundles, numPartitions=1).toDF("_bundle"), allowMissingColumns=True
+    )
+    dealt = closed.repartition("_bundle") if bundles == 1 else closed.repartition(tasks, "_bundle")
+    return dealt.sortWithinPartitions("_bundle", F.asc_nulls_last("path"), *report.order)
 
 
 def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,17 +158,17 @@ def _write_files(
 
 
 def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    to_go = 0
+    file = None
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
         bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
+        rows = batch.drop_columns(["path", "_is_row", "_bundle"])
         for file, (start, end) in zip(runs.values.to_pylist(), bounds):
-            run = batch.slice(start, end - start)
-            to_go = run["_to_go"][-1].as_py()
-            yield file, run.drop_columns(["path", "_is_row", "_to_go"]).filter(run["_is_row"])
+            if file is not None:
+                yield file, rows[start:end].filter(batch["_is_row"][start:end])
     # A cancelled task sees its input end early, and must not put half a file in place.
-    if to_go:
-        raise EOFError("The rows of a report ended early")
+    if file is not None:
+        raise EOFError(f"The rows of {file} ended early")
 
 
 def _write_table(

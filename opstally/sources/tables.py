@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 BYTES_PER_BATCH = "spark.opstally.stream.bytesPerBatch"
 
@@ -91,9 +90,9 @@ def _stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that Catalyst knows to be empty, so that it drops out of joins and unions."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
 
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:

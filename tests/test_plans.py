@@ -5,7 +5,7 @@ import re
 import pytest
 
 from opstally.jobs import all_jobs
-from opstally.operators import downloads, messages
+from opstally.operators import deployments, downloads, messages
 from opstally.sources.tables import read_table
 
 
@@ -57,11 +57,17 @@ def test_the_window_and_the_columns_reach_the_scan(spark, sample_dir):
         "peak_open_connections",
     ],
 )
-def test_no_single_partition_cross_join_or_python(spark, awkward_dir, name):
+def test_no_single_partition_cross_join_or_python(spark, awkward_dir, as_if_large, name):
     plan = final_plan(all_jobs()[name](spark, awkward_dir))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plan)
 
 
+def test_all_services_are_expanded_by_an_equi_join(spark, awkward_dir):
+    targets = deployments.parse_targets(read_table(spark, awkward_dir, "job_requests"))
+    services = deployments.catalog(read_table(spark, awkward_dir, "config_rules"))
+    assert "NestedLoop" not in final_plan(deployments.expand_services(targets, services))
+
+
 def test_contents_are_not_read_without_bodies(spark, awkward_dir):
     requests = read_table(spark, awkward_dir, "edge_requests")
     files = read_table(spark, awkward_dir, "stored_objects")
