@@ -3,21 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opstally.sources.tables import SCHEMAS, read_table
 
+_LAYOUTS = "account|organization|service_account|dimension|account_list"
+_RESPONSE_FILE = rf"/({_LAYOUTS})/([^/]+)/(\d+)/(\d+)\.json\z"
 
-def read_page_files(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """Read a folder tree of JSON files whose records have the columns of ``cost_pages``.
 
-    A file holds one record per line or, with ``multi_line``, one record or one list of them.
-    ``body`` may be the response itself or its text. A record that cannot be read comes back
-    with nulls, which the page operators set aside.
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder tree of JSON files as the table ``cost_pages``.
+
+    A file named ``<layout>/<account_id>/<fetch_id>/<page_no>.json`` is one response as it came,
+    fetched when the file was written. Any other file has a record with the table's columns on
+    each line. A record that cannot be read comes back with nulls, which the jobs set aside.
     """
-    reader = spark.read.schema(SCHEMAS["cost_pages"])
-    return reader.options(recursiveFileLookup=True, multiLine=multi_line, timeZone="UTC").json(
-        folder
+    path = F.col("_metadata.file_path")
+    is_response = path.rlike(_RESPONSE_FILE)
+    records = spark.read.schema(SCHEMAS["cost_pages"]).option("timeZone", "UTC")
+    records = records.json(folder, recursiveFileLookup=True).where(~is_response)
+
+    layout, account_id, fetch_id, page_no = (
+        F.regexp_extract(path, _RESPONSE_FILE, group) for group in (1, 2, 3, 4)
+    )
+    responses = (
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        .where(is_response)
+        .select(
+            fetch_id.try_cast("bigint").alias("fetch_id"),
+            page_no.try_cast("int").alias("page_no"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            layout.alias("layout"),
+            account_id.alias("account_id"),
+            F.col("value").alias("body"),
+        )
     )
+    return records.unionByName(responses)
 
 
 def read_pages(spark: SparkSession, data_dir: str, json_folder: str | None = None) -> DataFrame:

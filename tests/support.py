@@ -68,7 +68,9 @@ def write_tables(folder, **rows):
             table.mkdir(parents=True, exist_ok=True)
             arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
             content = pa.Table.from_pylist(rows.get(name, []), arrow_schema)
-            pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(content, table / ".arriving")
+            (table / ".arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

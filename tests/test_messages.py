@@ -1,7 +1,9 @@
 """The relay, quarantines and options of the message jobs. All messages are made up."""
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -78,6 +80,22 @@ def test_the_consumer_receives_what_relay_and_producer_send(spark, awkward_dir,
     assert tuples(received, "body") == tuples(published, "envelope")
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tables):
+    frame = {"message_id": 1, "ts": at(0), "destination": "/queue/websocket"}
+    with session_settings(spark, {runner.INTERVAL: "1 second"}), ThreadPoolExecutor() as pool:
+        consumer = pool.submit(queues.queue_consumer, spark, tables(queue_messages=[frame]))
+        while not spark.streams.active and not consumer.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables(queue_messages=[{**frame, "message_id": 2}])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(consumer.result(), "message_id") == {(1,), (2,)}
+
+
 def test_a_lateness_limit_drops_only_what_comes_later(spark, tables, output):
     with session_settings(spark, {runner.MAX_LATENESS: "1 hour"}):
         sockets.server_traffic_stream(

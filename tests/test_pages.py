@@ -40,6 +40,18 @@ def test_a_folder_of_json_files_gives_the_same_reports(spark, awkward_dir, tmp_p
     assert_matches_sql(job, job(spark, "unused", json_folder=str(tmp_path)).toArrow(), awkward_dir)
 
 
+def test_responses_can_be_saved_as_they_came(spark, tmp_path):
+    fetch = tmp_path / "account" / "007" / "12"
+    fetch.mkdir(parents=True)
+    (fetch / "1.json").write_text(json.dumps(json.loads(page(0, 0, {"a": 1})["body"]), indent=2))
+    record = {**page(13, 1, {"b": 2}), "fetched_at": "2025-05-01T00:00:00Z"}
+    (tmp_path / "more.json").write_text(json.dumps({**record, "body": json.loads(record["body"])}))
+    written = reports.account_reports_from_pages(spark, "unused", json_folder=str(tmp_path))
+    assert tuples(written, "fetch_id", "account_id", "service") == {
+        (12, "007", "a"), (13, "01", "b")
+    }
+
+
 def test_bad_pages_and_groups_are_quarantined_until_a_rerun_mends_them(spark, tmp_path, output):
     def run(name, *pages):
         data = write_tables(tmp_path / name, cost_pages=list(pages))
