@@ -12,7 +12,8 @@ from opstally.functions import money
 from opstally.operators.ordering import with_running_totals
 from opstally.operators.pivots import month_column, month_matrix
 
-SMALLEST_LABELLED_COST = 50
+# A segment of a report's chart is labelled if it costs more than this.
+LABEL_THRESHOLD = 50
 
 
 def stack(segments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,7 +70,7 @@ def stack_accounts(cells: DataFrame, months: Sequence[date]) -> DataFrame:
     return _flag_shares(_with_midpoint(segments)).drop("top", "month_total")
 
 
-def flag_labelled(segments: DataFrame, above: int = SMALLEST_LABELLED_COST) -> DataFrame:
+def flag_labelled(segments: DataFrame, above: int = LABEL_THRESHOLD) -> DataFrame:
     """Add ``labelled``: whether a segment costs more than a fixed amount."""
     return segments.withColumn("labelled", F.col("cost") > above)
 

@@ -39,7 +39,7 @@ def forecast_month(lines: DataFrame, month: date) -> DataFrame:
 
 
 def _account_months(lines: DataFrame, last_month: date) -> DataFrame:
-    """Every month of an account after its first, with its cost and the ``predictors`` of it."""
+    """Per account, ``last_month`` and each month after a billed one, with its ``predictors``."""
     accounts = (
         lines.groupBy("account_id", period_of_line())
         .agg(

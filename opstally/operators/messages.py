@@ -10,9 +10,11 @@ from opstally.functions.basics import evaluated_once, folder_name
 from opstally.functions.dates import iso_timestamp
 from opstally.sources.tables import of_kind
 
+# The queue, environment and sender that apply when none is configured.
 DEFAULT_QUEUE = "websocket"
 DEFAULT_ENVIRONMENT = "dev"
 DEFAULT_SENDER = "node-producer"
+
 NOT_AN_OBJECT = "not_a_json_object"
 
 # The keys that the relay sets on every message, replacing the client's own.

@@ -81,32 +81,32 @@ def _monthly_digests(ledger: DataFrame) -> DataFrame:
     was billed before this month. A window counts a service in the one month whose previous use
     lies before the window, which turns a distinct count into a sum over months.
     """
-    month = ["scope", "period"]
-    lines = ledger.select(
-        F.expr(f"explode(array_distinct(array(account_id, '{ORGANIZATION}'))) AS scope"),
+    # One pass sums at both grains: a row has either a service or a day.
+    grains = ledger.select(
+        "*",
         period_of_line(),
-        "service",
+        F.expr(f"explode(array_distinct(array(account_id, '{ORGANIZATION}'))) AS scope"),
+    ).selectExpr(
+        "scope",
+        "period",
         "usage_date",
-        "amortized_cost",
+        "stack(2, service, NULL, NULL, NULL, usage_date, amortized_cost) AS (service, day, cost)",
     )
-    costs = (
-        lines.groupBy(*month, "usage_date")
-        .agg(F.sum("amortized_cost").alias("cost"))
-        .groupBy(month)
-        .agg(F.expr("collect_list(struct(usage_date, cost)) AS costs"))
+    sums = grains.groupBy("scope", "period", "service", "day").agg(
+        F.sum("cost").alias("cost"),
+        F.expr("bit_or(shiftleft(1L, datediff(usage_date, period))) AS days"),
+        F.max("usage_date").alias("last_use"),
     )
     previous_use = F.lag("last_use").over(Window.partitionBy("scope", "service").orderBy("period"))
-    uses = (
-        lines.groupBy(*month, "service")
+    return (
+        sums.repartition("scope")
+        .withColumn("previous_use", previous_use)
+        .groupBy("scope", "period")
         .agg(
-            F.expr("bit_or(shiftleft(1L, datediff(usage_date, period))) AS days"),
-            F.max("usage_date").alias("last_use"),
+            F.expr("collect_list(struct(day, cost)) FILTER (WHERE day IS NOT NULL) AS costs"),
+            F.expr("collect_list(struct(days, previous_use)) FILTER (WHERE day IS NULL) AS uses"),
         )
-        .withColumn("previous_use", previous_use)
-        .groupBy(month)
-        .agg(F.expr("collect_list(struct(days, previous_use)) AS uses"))
     )
-    return costs.join(uses, month)
 
 
 def _window_figures(windows: DataFrame, digests: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _window_figures(windows: DataFrame, digests: DataFrame) -> DataFrame:
                      - shiftleft(1L, greatest(datediff(start_date, period), 0))"""
     first_uses = """filter(uses, one -> (one.days & window_days) != 0
                                         AND (one.previous_use >= start_date) IS NOT TRUE)"""
-    costs = "filter(costs, day -> day.usage_date >= start_date AND day.usage_date < end_date).cost"
+    costs = "filter(costs, one -> one.day >= start_date AND one.day < end_date).cost"
     return (
         lookup(window_months, digests, ["scope", "period"], spread=spread)
         .withColumn("window_days", F.expr(window_days))

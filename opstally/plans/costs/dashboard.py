@@ -41,13 +41,7 @@ def cost_dashboard_report(
     root = output or scratch_folder(spark, "dashboard")
     span = f"{window.start:%Y%m}_to_{window.end:%Y%m}"
 
-    # Grouping by unit first keeps the pass over the ledger a hash aggregation.
-    cells = (
-        read_cells(spark, data_dir, window, "account_id", "unit", cost="unblended_cost")
-        .groupBy("account_id", "period", "service")
-        .agg(F.sum("cost").alias("cost"), F.min("unit").alias("unit"))
-    )
-    bucketed = categories.bucket_services(materialize(cells, "dashboard-cells"))
+    bucketed = categories.bucket_services(_stored_cells(spark, data_dir, window))
     directory = _directory_or_empty(spark, data_dir)
     named = costs.with_account_names(bucketed, directory, prefix="").select(
         "account_id", "period", "service", "category", "cost", "unit", "account_name"
@@ -64,6 +58,15 @@ def cost_dashboard_report(
     return raw
 
 
+def _stored_cells(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
+    # Grouping by unit first keeps the pass over the ledger a hash aggregation.
+    by_unit = read_cells(spark, data_dir, window, "account_id", "unit", cost="unblended_cost")
+    cells = by_unit.groupBy("account_id", "period", "service").agg(
+        F.sum("cost").alias("cost"), F.min("unit").alias("unit")
+    )
+    return materialize(cells, "dashboard-cells")
+
+
 def _directory_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return materialize(read_table(spark, data_dir, "linked_accounts"), "account-directory")

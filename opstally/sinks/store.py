@@ -51,15 +51,15 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {table.name}")
         if not live:
             return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
-        folders = [self._folder_of(table, commit) for commit in live]
-        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*folders)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if table.key and len(live) > 1:
-            recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
-            rows = rows.withColumn("_recency", recency).where("_recency = 1")
-        return rows.drop("commit", "_recency")
+        if not table.key or len(live) == 1:
+            return self._scan(table, live, keys).drop("commit")
+        # The first commit is the bulk of the table, so only the later ones are sorted by key.
+        base, later = self._scan(table, live[:1], keys), self._scan(table, live[1:], keys)
+        same_key = [base[name].eqNullSafe(later[name]) for name in table.key]
+        untouched = base.join(later, same_key, "left_anti")
+        recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
+        latest = later.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+        return untouched.unionByName(latest).drop("commit")
 
     def commit(self, changes: Mapping[Table, DataFrame], label: str = "change") -> None:
         """Add or upsert rows in several tables at once, in time proportional to the changes."""
@@ -93,6 +93,12 @@ class Store:
         commits = self._commits_of(table)
         return [self._folder_of(table, commit) for commit in commits[: _last_snapshot(commits)]]
 
+    def _scan(self, table: Table, commits: list[str], keys: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
+        folders = [self._folder_of(table, commit) for commit in commits]
+        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*folders)
+        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+
     def _commit(self, tables: Mapping[Table, DataFrame], label: str) -> None:
         earlier = self._commits()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1

@@ -6,8 +6,11 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-# Hadoop URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The Hadoop URI schemes that Arrow can open, and its names for them.
+_ARROW_SCHEMES = {
+    **{name: name for name in ("abfs", "abfss", "file", "gs", "hdfs", "s3", "viewfs")},
+    "s3a": "s3",
+}
 
 
 class Location:
@@ -27,8 +30,9 @@ class Location:
     def arrow_uri(self) -> str:
         """The same place, spelled for ``pyarrow.fs`` so that tasks can open it."""
         uri, scheme = self._path.toUri(), self.scheme
-        authority = uri.getAuthority() or ""
-        return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(uri.getPath())}"
+        if scheme not in _ARROW_SCHEMES:
+            raise ValueError(f"Tasks cannot open {scheme}: URIs, only {', '.join(_ARROW_SCHEMES)}")
+        return f"{_ARROW_SCHEMES[scheme]}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
