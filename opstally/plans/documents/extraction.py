@@ -13,6 +13,10 @@ from opstally.sinks.store import save_table
 from opstally.sources.objects import read_objects
 from opstally.sources.tables import of_kind, read_table
 
+# Generous patterns that spare opening the other files of a tree. The operators test exactly.
+_MAYBE_MANIFEST = "*.y*ml"
+_MAYBE_CERTIFICATE = "*.[pPcC][eErR][mMtT]"
+
 
 def object_text_scan(
     spark: SparkSession, data_dir: str, *, tree: str | None = None, pattern: str | None = None
@@ -25,14 +29,14 @@ def manifest_strict_extraction(
     spark: SparkSession, data_dir: str, *, suite: str = DEFAULT_SUITE, tree: str | None = None
 ) -> DataFrame:
     """Repository, tag and test-suite flag of every manifest; a misshapen one is an error."""
-    return documents.extract_manifests(read_objects(spark, data_dir, tree), suite, strict=True)
+    return documents.extract_manifests(_read_manifests(spark, data_dir, tree), suite, strict=True)
 
 
 def manifest_lenient_extraction(
     spark: SparkSession, data_dir: str, *, suite: str = DEFAULT_SUITE, tree: str | None = None
 ) -> DataFrame:
     """Repository, tag and test-suite flag of every manifest; a misshapen one gives what it has."""
-    return documents.extract_manifests(read_objects(spark, data_dir, tree), suite, strict=False)
+    return documents.extract_manifests(_read_manifests(spark, data_dir, tree), suite, strict=False)
 
 
 def manifest_request_handler(
@@ -55,12 +59,20 @@ def certificate_inventory(
     spark: SparkSession, data_dir: str, *, tree: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Subject, issuer, validity and fingerprint of every stored PEM certificate."""
-    inventory = certificates.inventory(read_objects(spark, data_dir, tree))
-    return save_table(inventory, output, "certificates")
+    return save_table(_read_certificates(spark, data_dir, tree), output, "certificates")
 
 
 def certificate_chains(
     spark: SparkSession, data_dir: str, *, tree: str | None = None
 ) -> DataFrame:
     """Follow every certificate to its root, finding broken chains and the earliest expiry."""
-    return certificates.chains(certificates.inventory(read_objects(spark, data_dir, tree)))
+    return certificates.chains(_read_certificates(spark, data_dir, tree))
+
+
+def _read_manifests(spark: SparkSession, data_dir: str, tree: str | None) -> DataFrame:
+    return read_objects(spark, data_dir, tree, _MAYBE_MANIFEST if tree else None)
+
+
+def _read_certificates(spark: SparkSession, data_dir: str, tree: str | None) -> DataFrame:
+    objects = read_objects(spark, data_dir, tree, _MAYBE_CERTIFICATE if tree else None)
+    return certificates.inventory(objects)

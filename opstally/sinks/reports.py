@@ -87,8 +87,7 @@ def file_reports(
     spark = next(iter(reports.values())).rows.sparkSession
     location = Location(spark, root)
     is_new = not location.exists()
-    formats = ("parquet", "csv") if csv else ("parquet",)
-    write = functools.partial(_write_files, location.arrow_uri, formats)
+    write = functools.partial(_write_files, location.arrow_uri, csv)
     read = functools.partial(_read_files, location.arrow_uri)
 
     def file(report: Report) -> DataFrame:
@@ -148,11 +147,14 @@ def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _write_files(
-    root_uri: str, formats: Sequence[str], batches: Iterator[pa.RecordBatch]
+    root_uri: str, csv: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(root_uri)
     for file, runs in itertools.groupby(_runs_by_file(batches), key=lambda run: run[0]):
         stem = posixpath.splitext(f"{root}/{file}")[0]
+        # A copy from an earlier run is kept in step, so that it cannot contradict the report.
+        copied = csv or system.get_file_info(f"{stem}.csv").is_file
+        formats = ("parquet", "csv") if copied else ("parquet",)
         _write_table(system, stem, formats, (rows for _, rows in runs))
         yield pa.record_batch({"path": [file]})
 

@@ -110,6 +110,16 @@ def test_only_the_first_block_counts(spark, tables):
     }
 
 
+def test_certificates_can_be_read_from_a_folder_tree(spark, tmp_path):
+    (tmp_path / "bucket").mkdir()
+    for name in ("a.PEM", "b.crt", "c.cem", "d.txt"):
+        (tmp_path / "bucket" / name).write_bytes(pem(certificate(named(name), named("root"))))
+    inventory = extraction.certificate_inventory(spark, "unused", tree=str(tmp_path))
+    assert tuples(inventory, "object_key", "subject") == {
+        ("a.PEM", "CN=a.PEM"), ("b.crt", "CN=b.crt")
+    }
+
+
 @pytest.mark.skipif(not shutil.which("openssl"), reason="needs the openssl command")
 def test_the_inventory_agrees_with_openssl(spark, sample_dir):
     objects = read_rows(sample_dir, "stored_objects")

@@ -1,11 +1,18 @@
 """The command line and the use of scratch space."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from opstally import cli
+from opstally.functions import certificates, manifests
+from opstally.operators import stack_order
 from opstally.runtime import fallback_settings, materialize, scratch_folder
+from opstally.sinks import reports
+from opstally.sources import objects, trees
 
 
 def test_a_jobs_keywords_are_its_options():
@@ -23,6 +30,20 @@ def test_a_job_runs_from_the_command_line(spark, awkward_dir, output, monkeypatc
     assert "db-core" in capsys.readouterr().out
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    tasks = [
+        certificates._read_batch,
+        manifests._read_batch,
+        objects._read_files,
+        reports._read_files,
+        reports._write_files,
+        stack_order._order_place,
+        trees._list_each,
+    ]
+    load = "import pickle, sys; sys.modules['opstally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored, shared = materialize(spark.range(3), "numbers"), spark.conf.get("spark.checkpoint.dir")
     assert stored.count() == 3 and all(shared in file for file in stored.inputFiles())
