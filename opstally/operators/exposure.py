@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,34 @@ from opstally.runtime import materialize
 ANYWHERE = "0.0.0.0/0"
 
 _HOPS_PER_PASS = 4
+_PASSES_BEFORE_SHORTCUTS = 3
+# Around a loop, shortcuts could double for ever.
+_LONGEST_SHORTCUT = 2**20
 
 
 def hops_from_internet(groups: DataFrame) -> DataFrame:
     """The fewest group-to-group hops from a public group, and the first such ``entry_group``.
 
-    This is a breadth-first search from all public groups at once. Only the newest groups are
-    joined to the rules, and several hops share one stored result.
+    This is a breadth-first search from all public groups at once, with several hops to each
+    stored pass. A search that goes on for long also takes shortcuts that double in length every
+    pass, so a chain takes a logarithmic number of passes. A shortcut is a real route but maybe
+    not the best, so a group whose route improves is open for expansion again.
     """
     steps = materialize(_steps(groups), "group-steps")
     known = steps.where("length = 0")
     frontier = reached = known.where("is_public").selectExpr(
         "group_id", "0 AS hops", "group_id AS entry_group"
     )
-    depth = 0
-    while True:
+    shortcuts = _one_step_into_each(steps)
+    for passes in itertools.count():
         for _ in range(_HOPS_PER_PASS):
             frontier = _hop(frontier, steps)
-        depth += _HOPS_PER_PASS
-        reached = materialize(_nearest(reached.unionByName(frontier)), "reached-groups")
-        frontier = reached.where(F.col("hops") == depth)
+        routes = reached.withColumn("is_open", F.lit(False)).unionByName(frontier)
+        if passes >= _PASSES_BEFORE_SHORTCUTS:
+            shortcuts = materialize(_doubled(shortcuts), "group-shortcuts")
+            routes = routes.unionByName(_hop(reached, shortcuts))
+        reached = materialize(_nearest(routes), "reached-groups")
+        frontier = reached.where("is_open")
         if frontier.isEmpty():
             break
     return known.join(reached, "group_id", "left").selectExpr(
@@ -48,13 +58,29 @@ def _steps(groups: DataFrame) -> DataFrame:
     ).selectExpr("*", "int(group_id != next_group) AS length")
 
 
-def _hop(frontier: DataFrame, steps: DataFrame) -> DataFrame:
-    taken = lookup(steps, frontier, ["group_id"], spread=["next_group"], how="inner")
-    return _nearest(
-        taken.selectExpr("next_group AS group_id", "hops + length AS hops", "entry_group")
+def _one_step_into_each(steps: DataFrame) -> DataFrame:
+    """One step per group, so that doubling can never make more shortcuts than there are groups."""
+    moves = steps.where("length = 1").groupBy("next_group", "length")
+    return moves.agg(F.min("group_id").alias("group_id"))
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    before = shortcuts.selectExpr("group_id AS origin", "next_group AS group_id")
+    return (
+        lookup(shortcuts, before, ["group_id"], spread=["next_group"], how="inner")
+        .selectExpr("origin AS group_id", "next_group", "2 * length AS length")
+        .where(F.col("length") <= _LONGEST_SHORTCUT)
+    )
+
+
+def _hop(routes: DataFrame, steps: DataFrame) -> DataFrame:
+    """Extend routes by a step. A group that was only just arrived at ``is_open``."""
+    taken = lookup(steps, routes, ["group_id"], spread=["next_group"], how="inner").selectExpr(
+        "next_group AS group_id", "hops + length AS hops", "entry_group", "length > 0 AS is_open"
     )
+    return _nearest(taken)
 
 
 def _nearest(routes: DataFrame) -> DataFrame:
-    best = F.min(F.struct("hops", "entry_group")).alias("best")
+    best = F.min(F.struct("hops", "entry_group", "is_open")).alias("best")
     return routes.groupBy("group_id").agg(best).select("group_id", "best.*")

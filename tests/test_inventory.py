@@ -77,12 +77,29 @@ def test_a_deep_chain_and_a_value_shared_by_thousands(spark, tables):
     }
 
 
-def test_exposure_follows_a_long_ring(spark, tables):
-    ring = [[{"source_group": f"g{(n - 1) % 13}"}] for n in range(13)]
-    ring[0].append({"cidr": "0.0.0.0/0"})
-    groups = [
-        {"resource_id": f"g{n}", "kind": "security_group", "ingress": rules}
-        for n, rules in enumerate(ring)
+def security_groups(sources, public):
+    return [
+        {
+            "resource_id": f"g{n}",
+            "kind": "security_group",
+            "ingress": [{"source_group": f"g{source}"} for source in admitted]
+            + [{"cidr": "0.0.0.0/0"}] * (n in public),
+        }
+        for n, admitted in enumerate(sources)
     ]
-    exposure = resources.security_group_exposure(spark, tables(resource_inventory=groups))
-    assert tuples(exposure) == {(f"g{n}", True, n, "g0") for n in range(13)}
+
+
+def test_exposure_follows_a_long_ring(spark, tables):
+    ring = security_groups([[(n - 1) % 500] for n in range(500)], public={0})
+    exposure = resources.security_group_exposure(spark, tables(resource_inventory=ring))
+    assert tuples(exposure) == {(f"g{n}", True, n, "g0") for n in range(500)}
+
+
+def test_exposure_corrects_shortcuts_that_were_not_the_best_route(spark, tables):
+    rng = random.Random(8)
+    sources = [[n + 1] + [n + rng.randint(-3, 4)] * (rng.random() < 0.15) for n in range(100)]
+    data = tables(resource_inventory=security_groups(sources, public={98, 99}))
+    job = resources.security_group_exposure
+    exposure = job(spark, data).toArrow()
+    assert 60 < max(exposure["hops"].to_pylist()) < 98
+    assert_matches_sql(job, exposure, data)
