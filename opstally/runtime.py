@@ -7,6 +7,7 @@ import sys
 import tempfile
 import threading
 import uuid
+import weakref
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from opstally.storage import Location
+
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.opstally.rowsPerTask"
@@ -32,6 +35,7 @@ _SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MIC
 
 _fallback_lock = threading.Lock()
 _fallback_users: Counter[tuple[int, str]] = Counter()
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, Location] = weakref.WeakKeyDictionary()
 
 
 def build_session(
@@ -108,20 +112,33 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="opstally-", ignore_cleanup_errors=True)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
     """Write a new Parquet folder."""
     with fallback_settings(rows.sparkSession, _SKIPPABLE_TIMESTAMPS):
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from there.
 
     This cuts the lineage, outlives any executor, and tells Spark the table's true size.
+    The table lasts until it is released or the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    write_parquet(rows, folder, **options)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_tables[table] = Location(spark, folder)
+    _scratch_tables[table].delete_on_exit()
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` made and that nothing will read again."""
+    for table in tables:
+        _scratch_tables.pop(table).delete()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

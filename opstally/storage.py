@@ -52,3 +52,9 @@ class Location:
 
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
+
+    def delete(self) -> None:
+        self._system.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
