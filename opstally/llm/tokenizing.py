@@ -134,6 +134,8 @@ class Encoder:
         if self._may_cut:
             is_cut[:-2] = _opens_word(data[:-1], data[1:])
             is_cut[1:-1] |= _closes_word(data[:-1], data[1:])
+            # What follows a text's last byte belongs to the next text.
+            is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
