@@ -122,7 +122,7 @@ def _names(text: str) -> Iterator[Mention]:
         if kinds.get(name) == "given_name":
             yield Mention(*match.span(), "given_name", name)
         elif stem in kinds:
-            yield Mention(match.start(), match.end() - len(name) + len(stem), "family_name", stem)
+            yield Mention(*match.span(), "family_name", stem)
 
 
 def _stem(family_name: str) -> str:

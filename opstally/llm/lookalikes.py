@@ -81,6 +81,8 @@ def spell_like(written: str, kind: str, value: str, lookalike: str) -> str:
             zero = ord(signs[at]) - unicodedata.decimal(signs[at], 0)
             signs[at] = chr(zero + int(new)) if signs[at].isdecimal() else new
         return "".join(signs) + lookalike[len(value) :]
+    if kind == "family_name":
+        lookalike += written.lower().removeprefix(value)
     if kind != "secret" and written.isupper():
         return lookalike.upper()
     if kind != "secret" and written[0].isupper():
