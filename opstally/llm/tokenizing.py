@@ -10,7 +10,6 @@ The strings of special tokens count as ordinary text, so a document cannot forge
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -30,9 +29,9 @@ from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PORTION_BYTES = 2 << 20
-_CACHED_FRAGMENTS = 400_000
-_LONGEST_CACHED = 48
+PORTION_BYTES = 4 << 20
+_CACHED_FRAGMENTS = 1 << 20
+_LONGEST_CACHED = 32
 
 # The normalizer and pre-tokenizer steps of the two families for which the cuts are safe.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -107,13 +106,13 @@ class Encoder:
             return array("I", chain.from_iterable(encoding.offsets)).tobytes()
 
         self._may_cut = family is not None
-        self._ids = functools.lru_cache(_CACHED_FRAGMENTS)(ids)
-        self._spans = functools.lru_cache(_CACHED_FRAGMENTS)(spans)
+        self._ids = _Remembered(ids)
+        self._spans = _Remembered(spans)
 
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and where each text's ids start."""
         fragments, firsts = self._fragments(texts)
-        packed, offsets = _encode_each(fragments, self._ids)
+        packed, offsets = self._ids.for_each(fragments)
         offsets = offsets[firsts] // 4
         ids = np.insert(packed.view(np.uint32), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
@@ -121,7 +120,7 @@ class Encoder:
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's start and end in the texts laid end to end, and each text's first token."""
         fragments, firsts = self._fragments(texts)
-        packed, offsets = _encode_each(fragments, self._spans)
+        packed, offsets = self._spans.for_each(fragments)
         offsets //= 8
         origins = np.repeat(offsets_of(pc.utf8_length(fragments).to_numpy())[:-1], np.diff(offsets))
         bounds = packed.view(np.uint32)
@@ -133,23 +132,37 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
             is_cut[:-2] = _opens_word(data[:-1], data[1:])
-            is_cut[1:-1] |= _closes_word(data[:-1], data[1:])
             # What follows a text's last byte belongs to the next text.
             is_cut[offsets[1:] - 1] = False
+            # Unlike a blank, a line feed does not join the word after it.
+            is_cut[1:] |= is_cut[:-1] & (data == ord("\n"))
+            is_cut[1:-1] |= _ends_letter(data[:-1]) & _is_digit_or_mark(data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
-def _encode_each(
-    fragments: pa.Array, cached: Callable[[str], bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    coded, uncached = fragments.dictionary_encode(), cached.__wrapped__
-    results = [
-        cached(fragment) if len(fragment) <= _LONGEST_CACHED else uncached(fragment)
-        for fragment in coded.dictionary.to_numpy(zero_copy_only=False)
-    ]
-    return flat_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
+class _Remembered:
+    """A function of fragments with a bounded cache, in which a hit needs no bookkeeping."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+        self._known: dict[bytes, bytes] = {}
+
+    def for_each(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The fragments' results end to end, and the offset of each."""
+        coded, known = fragments.view(pa.binary()).dictionary_encode(), self._known
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        results = list(map(known.get, distinct))
+        for at in [at for at, result in enumerate(results) if result is None]:
+            results[at] = self._encode(distinct[at].decode())
+            if len(distinct[at]) <= _LONGEST_CACHED:
+                known[distinct[at]] = results[at]
+        # Frequent fragments turn up early, so it is the latest quarter that makes room.
+        if len(known) > _CACHED_FRAGMENTS:
+            for _ in range(len(known) - _CACHED_FRAGMENTS * 3 // 4):
+                known.popitem()
+        return flat_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
 
 
 def _opens_word(byte: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -161,10 +174,16 @@ def _opens_word(byte: np.ndarray, following: np.ndarray) -> np.ndarray:
     return ((byte == ord(" ")) | (byte == ord("\n"))) & visible
 
 
-def _closes_word(previous: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """An ASCII digit or punctuation mark after an ASCII letter."""
-    folded = previous | 0x20
-    return (folded >= ord("a")) & (folded <= ord("z")) & (byte >= ord("!")) & (byte <= ord("@"))
+def _ends_letter(data: np.ndarray) -> np.ndarray:
+    """The last byte of an ASCII or Latin-1 letter; C3 97 and C3 B7 are the signs × and ÷."""
+    folded = data | 0x20
+    is_end = (folded >= ord("a")) & (folded <= ord("z"))
+    is_end[1:] |= (data[:-1] == 0xC3) & (folded[1:] != 0xB7)
+    return is_end
+
+
+def _is_digit_or_mark(byte: np.ndarray) -> np.ndarray:
+    return (byte >= ord("!")) & (byte <= ord("@"))
 
 
 def _family_of(definition: dict) -> str | None:
