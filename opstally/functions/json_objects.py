@@ -20,16 +20,17 @@ _PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9]\d*+)|true|false|null"
 _PLAIN_MEMBER = rf"({_PLAIN_STRING}){_SPACE}:{_SPACE}({_PLAIN_VALUE}){_SPACE}"
 _PLAIN_OBJECT = rf"\A\{{{_SPACE}(?:{_PLAIN_MEMBER}(?:,{_SPACE}{_PLAIN_MEMBER})*+)?+\}}\z"
 
-# JSON tokens, as they look once the text's backslashes and quotes have been escaped.
-_STRING = r'\\"(?:[^\\\x00-\x1F]++|\\\\(?:\\["\\]|[/bfnrt]|u\p{XDigit}{4}))*+\\"'
-_NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?!\s*+:)"
-# A broken token swallows the rest of the text, which leaves the object unclosed.
-_BROKEN_TAIL = r"[\\\d](?s:.*)"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u\p{XDigit}{4}))*+"'
+# A broken string swallows the rest of the text, which leaves the object unclosed.
+_STRING_OR_BROKEN_TAIL = rf'{_STRING}|"(?s:.*)'
+_TOKEN = rf"{_STRING}|[-+.\w]++|\S"
 
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **_UNLIMITED,
 }
 
 # The JSON spellings of null, false, the empty string and zero.
@@ -46,54 +47,73 @@ def _strip_quotes(token: Column) -> Column:
 
 
 def _unquote(token: Column) -> Column:
-    unescaped = F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
-    return F.when(token.contains("\\"), unescaped).otherwise(_strip_quotes(token))
-
-
-def _as_written(value: Column) -> Column:
-    """Undo the extra quoting, which the parser leaves in place inside arrays and objects."""
-    bare = F.concat(F.lit('"'), F.regexp_replace(value, r'(\\.)|"', "$1"), F.lit('"'))
-    nested = F.when(F.substring(value, 1, 1).isin("{", "["), _unquote(bare))
-    return F.coalesce(nested, value, F.lit("null"))
+    unescaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _UNLIMITED)
+    return F.when(token.contains("\\"), F.get(unescaped, 0)).otherwise(_strip_quotes(token))
 
 
 def object_members(text: ColumnOrName) -> Column:
     """The members of a JSON object, in written order; null if the text is anything else.
 
     Each has its unescaped ``key``, and ``key_json`` and ``value_json`` as written but without
-    white space between tokens.
+    white space between tokens. There is no limit on length or depth.
     """
     keys, values = (F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), group) for group in (1, 2))
     plain = F.zip_with(keys, values, lambda key, value: _member(_strip_quotes(key), key, value))
-    return F.when(column(text).rlike(_PLAIN_OBJECT), plain).otherwise(_parsed_members(text))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(column(text).rlike(_PLAIN_OBJECT), plain).when(
+        _is_one_object(text), _using(tokens, _members_of_tokens)
+    )
 
 
 def _member(key: Column, key_json: Column, value_json: Column) -> Column:
     return F.struct(key.alias("key"), key_json.alias("key_json"), value_json.alias("value_json"))
 
 
-def _parsed_members(text: ColumnOrName) -> Column:
-    """Quote every string and number once more, so that Spark's parser leaves them as they are."""
-    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    quoted = F.regexp_replace(escaped, f"{_STRING}|{_NUMBER_VALUE}|{_BROKEN_TAIL}", '"$0"')
-    # The parser ignores what follows a complete value. No quoted token is empty, so finding
-    # the empty key in second place proves that the text held exactly one value.
+def _is_one_object(text: ColumnOrName) -> Column:
+    """Spark's parser checks the structure, with all strings emptied so that no key is too long."""
+    skeleton = F.regexp_replace(text, _STRING_OR_BROKEN_TAIL, '""')
+    # The parser ignores what follows a complete value. The skeleton has no named key, so finding
+    # ``last`` in second place proves that the text held exactly one value.
     parsed = F.from_json(
-        F.concat(F.lit('{"objects":['), quoted, F.lit(',{"":""}]}')),
-        "objects array<map<string,string>>, corrupt string",
+        F.concat(F.lit('{"objects":['), skeleton, F.lit(',{"last":true}]}')),
+        "objects array<struct<last boolean>>, corrupt string",
         _STRICT,
     )
+    return column(text).rlike(rf"\A{_SPACE}\{{") & _using(
+        parsed, lambda result: F.isnull(result["corrupt"]) & F.get(result["objects"], 1)["last"]
+    )
+
 
-    def only_object(result: Column) -> Column:
-        objects = result["objects"]
-        sound = F.isnull(result["corrupt"]) & F.map_contains_key(F.get(objects, 1), "")
-        return F.when(sound, F.get(objects, 0))
+def _members_of_tokens(tokens: Column) -> Column:
+    """Without the insides of nested values, every member is four tokens: ``, key : value``."""
 
-    def member(entry: Column) -> Column:
-        key = entry["key"]
-        return _member(_unquote(key), key, _as_written(entry["value"]))
+    def places(*marks: str) -> Column:
+        marked = F.transform(tokens, lambda token, at: F.when((at > 0) & token.isin(*marks), at))
+        return F.array_compact(marked)
 
-    return F.transform(F.map_entries(_using(parsed, only_object)), member)
+    def inside(opened: Column, closed: Column) -> Column:
+        # A token is nested if, for some n, it lies after the n-th opening bracket and not after
+        # the n-th closing one. Cut off at the next opening, these stretches do not overlap.
+        return F.flatten(
+            F.transform(
+                opened, lambda at, n: F.sequence(at + 1, F.least(closed[n], F.get(opened, n + 1)))
+            )
+        )
+
+    def members(outer: Column) -> Column:
+        def member(first: Column) -> Column:
+            key, start, end = tokens[outer[first]], outer[first + 2], outer[first + 3]
+            value = F.transform(F.sequence(start, end - 1), lambda at: tokens[at])
+            return _member(_unquote(key), key, F.concat_ws("", value))
+
+        firsts = F.sequence(F.lit(1), F.size(outer), F.lit(4))
+        return F.transform(F.filter(firsts, lambda first: first + 3 < F.size(outer)), member)
+
+    nested = _using(
+        places("{", "["),
+        lambda opened: _using(places("}", "]"), lambda closed: inside(opened, closed)),
+    )
+    return _using(F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), nested), members)
 
 
 def distinct_members(members: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """Three fields of a YAML manifest, read as text.
 
-Documents are only composed into a tree of nodes. Nothing is constructed from them, so a tag
-cannot run code, an alias is never expanded, and ``1.10`` does not become ``1.1``.
+Documents are only gathered into a tree of nodes, to any depth. Nothing is constructed from them,
+so a tag cannot run code, an alias is never expanded, and ``1.10`` does not become ``1.1``.
 """
 
 from __future__ import annotations
@@ -29,10 +29,8 @@ FIELD_PATHS = {
 
 _NULL, _MERGE = "tag:yaml.org,2002:null", "tag:yaml.org,2002:merge"
 
-# The C composer recurses without a limit, so deep nesting would crash the worker. Every level
-# takes one of these characters; a text with more of them has its depth measured first.
-_NESTING_MARKS = "[{-:?"
-_DEEPEST_NESTING = 2_000
+# The plain scalars that stand for something other than text.
+_IMPLIED_TAGS = {"<<": _MERGE, **dict.fromkeys(["", "~", "null", "Null", "NULL"], _NULL)}
 
 
 def manifest_fields(content: ColumnOrName) -> Column:
@@ -60,22 +58,49 @@ def read_manifest(content: bytes) -> dict:
         found = {name: _follow(root, path) for name, path in FIELD_PATHS.items()}
     except UnicodeDecodeError:
         return {"error": "The content is not UTF-8"}
-    except (yaml.YAMLError, RecursionError) as error:
+    except yaml.YAMLError as error:
         return {"error": f"Invalid YAML: {' '.join(str(error).split())}"}
     fields = {name: value for name, (value, _) in found.items()}
     return {**fields, "misshapen": any(blocked for _, blocked in found.values())}
 
 
 def _compose(text: str) -> yaml.Node | None:
-    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-    if sum(map(text.count, _NESTING_MARKS)) > _DEEPEST_NESTING:
-        depth = 0
-        for event in yaml.parse(text, loader):
-            depth += isinstance(event, yaml.CollectionStartEvent)
-            depth -= isinstance(event, yaml.CollectionEndEvent)
-            if depth > _DEEPEST_NESTING:
-                raise yaml.YAMLError("nested too deeply")
-    return yaml.compose(text, loader)
+    """Build the tree from the parser's events. PyYAML's own composer recurses, and can crash."""
+    documents, anchors = [], {}
+    unfinished, in_brackets, closers = [documents], 0, text.count("]") + text.count("}")
+    for event in yaml.parse(text, getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
+        if isinstance(event, yaml.AliasEvent):
+            if event.anchor not in anchors:
+                raise yaml.YAMLError(f"found undefined alias {event.anchor}")
+            unfinished[-1].append(anchors[event.anchor])
+        elif isinstance(event, yaml.NodeEvent):
+            node = _node_for(event)
+            if event.anchor and anchors.setdefault(event.anchor, node) is not node:
+                raise yaml.YAMLError(f"found duplicate anchor {event.anchor}")
+            unfinished[-1].append(node)
+            if isinstance(node, yaml.CollectionNode):
+                unfinished.append(node.value)
+                in_brackets += bool(event.flow_style)
+            # The parser slows down with depth, so a hopeless text is given up early. One bracket
+            # closes two levels at most, as in ``[a: b]``.
+            if in_brackets > 2 * closers:
+                raise yaml.YAMLError("a bracket is never closed")
+        elif isinstance(event, yaml.CollectionEndEvent):
+            unfinished.pop()
+            in_brackets -= bool(in_brackets)
+    if len(documents) > 1:
+        raise yaml.YAMLError("expected a single document")
+    return next(iter(documents), None)
+
+
+def _node_for(event: yaml.NodeEvent) -> yaml.Node:
+    """A new node. The value of a mapping will hold its keys and values in turn."""
+    if isinstance(event, yaml.ScalarEvent):
+        is_plain, _ = event.implicit
+        tag = _IMPLIED_TAGS.get(event.value) if is_plain else event.tag
+        return yaml.ScalarNode(tag, event.value)
+    kind = yaml.MappingNode if isinstance(event, yaml.MappingStartEvent) else yaml.SequenceNode
+    return kind(event.tag, [])
 
 
 def _follow(node: yaml.Node | None, path: tuple[str, ...]) -> tuple[str | None, bool]:
@@ -83,24 +108,27 @@ def _follow(node: yaml.Node | None, path: tuple[str, ...]) -> tuple[str | None,
     for key in path:
         if not isinstance(node, yaml.MappingNode):
             return None, True
-        node = _value_of(node, key, set())
+        node = _value_of(node, key)
         if node is None:
             return None, False
     is_text = isinstance(node, yaml.ScalarNode) and node.tag != _NULL
     return (node.value if is_text else None), False
 
 
-def _value_of(mapping: yaml.Node, key: str, visited: set[int]) -> yaml.Node | None:
+def _value_of(mapping: yaml.Node, key: str) -> yaml.Node | None:
     """A key's last own value, or else the first that a merge key brings in."""
-    if not isinstance(mapping, yaml.MappingNode):
-        raise yaml.YAMLError("a merge key needs mappings")
-    if id(mapping) in visited:
-        return None
-    visited.add(id(mapping))
-    merged = []
-    for name, value in reversed(mapping.value):
-        if name.tag == _MERGE:
-            merged += value.value if isinstance(value, yaml.SequenceNode) else [value]
-        elif name.value == key:
-            return value
-    return next(filter(None, (_value_of(source, key, visited) for source in merged)), None)
+    unsearched, searched = [mapping], set()
+    while unsearched:
+        if not isinstance(mapping := unsearched.pop(), yaml.MappingNode):
+            raise yaml.YAMLError("a merge key needs mappings")
+        if mapping in searched:
+            continue
+        searched.add(mapping)
+        merged = []
+        for name, value in zip(mapping.value[-2::-2], mapping.value[::-2]):
+            if name.tag == _MERGE:
+                merged += value.value if isinstance(value, yaml.SequenceNode) else [value]
+            elif name.value == key:
+                return value
+        unsearched += reversed(merged)
+    return None

@@ -90,6 +90,15 @@ def test_large_objects_are_read_whole(spark, value):
     assert as_dicts(spark, [text, text[:-2]]) == [value, None]
 
 
+def test_no_key_is_too_long_and_no_value_too_deep(spark):
+    key, deep, number = "k" * 60_000, '[{"a":' * 5_000 + "[]" + "}]" * 5_000, "9" * 5_000 + ".5"
+    values = ["1", "1.5", deep, number]
+    found = evaluate(spark, json_objects.object_members, [f'{{"{key}":{v},"z":0}}' for v in values])
+    assert [[(one["key"], one["value_json"]) for one in members] for members in found] == [
+        [(key, value), ("z", "0")] for value in values
+    ]
+
+
 def test_a_document_keeps_what_fits_its_type_and_nothing_if_it_is_broken(spark):
     texts = ['{"a":[{"b":"x"},7,{"b":"y"}]}', "[]", '{"a":[{"b":"x"}', '{"a":[]}]', '{},"1"', None]
     schema = "struct<a array<struct<b string>>>"

@@ -63,6 +63,12 @@ def test_unreadable_documents_give_an_error(content):
     assert read_manifest(content).keys() == {"error"}
 
 
+def test_no_nesting_or_chain_of_merges_is_too_deep():
+    text = f"deep: {'[' * 5_000}{']' * 5_000}\nn0: &n0 {{tag: found}}\n"
+    text += "".join(f"n{n + 1}: &n{n + 1} {{<<: *n{n}}}\n" for n in range(5_000))
+    assert read_manifest(f"{text}metadata: *n5000".encode())["tag"] == "found"
+
+
 def test_documents_cannot_run_code_or_blow_up(tmp_path):
     marker = tmp_path / "made"
     text = f"metadata: {{tag: !!python/object/apply:os.mkdir ['{marker}']}}\nn0: &n0 {{a: b}}\n"
