@@ -2,69 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opstally.runtime import shuffle_partitions
+
 SHORTEST_HISTORY_DAYS = 28
+BASELINE_DAYS = 42
+SHORTEST_LEVEL_SHIFT_DAYS = 7
 
-# The standard deviation of a normal distribution, in median and in mean absolute deviations.
-_SIGMA_PER_MEDIAN_DEVIATION = 1.4826
-_SIGMA_PER_MEAN_DEVIATION = 1.2533
-_CLIP_SIGMAS = 3
+# The median and the upper quartile of a normal distribution's absolute deviations, in sigmas.
+_MEDIAN_DEVIATION = 0.6745
+_UPPER_QUARTILE_DEVIATION = 1.1503
 _SMALLEST_SIGMA = 0.01
 
 
 def score_days(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """One row per service and day, from its first to its last, with how unusual the cost is.
+    """One row per service and day, from its first to the table's last, with how unusual it is.
 
-    The model is a straight line plus a level for each weekday. It is fitted twice, the second
-    time with outliers clipped, so that a spike does not bend what counts as usual. ``score`` is
-    the departure in robust standard deviations. The ledger is reduced to daily sums first, so a
-    task holds one row per day of a service, however many lines that service has.
+    A day's ``expected_cost`` is the median of the same weekday in the six weeks before, carried
+    forward by their median weekly change; the first six weeks are their own baseline. So a spike
+    bends nothing, and a stop or a new level stands out for about three weeks before it counts as
+    usual. ``score`` is the departure in robust standard deviations. Lines are reduced to daily
+    sums first, so a task holds one row per day of a service, however many lines that has.
     """
-    days = _daily_series(lines)
-    first_fit = _fit(days.selectExpr("*", "double(cost) AS observed"))
-    clipped = f"""least(greatest(observed, expected_cost - {_CLIP_SIGMAS} * sigma),
-                        expected_cost + {_CLIP_SIGMAS} * sigma) AS observed"""
-    scored = _fit(first_fit.selectExpr(*days.columns, clipped)).withColumn(
-        "score", F.expr("(double(cost) - expected_cost) / sigma")
+    service = Window.partitionBy("service")
+    weekly_changes = "zip_with(slice(costs, 8, size(costs)), costs, (now, before) -> now - before)"
+    same_weekday = """filter(transform(costs, (cost, at) -> cost + (place - at) / 7 * change),
+                             (cost, at) -> at % 7 = place % 7)"""
+    fitted = (
+        _daily_series(lines)
+        .withColumn("day_no", F.datediff("usage_date", F.min("usage_date").over(service)))
+        .withColumn("costs", _baseline(F.col("cost").cast("double")))
+        .withColumn("place", F.least("day_no", F.lit(BASELINE_DAYS)))
+        .withColumn("change", F.explode(F.array(_median(weekly_changes))))
+        .withColumn("expected_cost", _median(same_weekday))
+        # Only billed days count, or every ordinary charge of a seldom used service would stand out.
+        .withColumn("miss", F.expr("if(cost != 0, abs(double(cost) - expected_cost), NULL)"))
+        .withColumn("misses", F.array_remove(_baseline(F.expr("coalesce(miss, -1)")), -1.0))
+    )
+    sigma = F.greatest(
+        _median("misses") / _MEDIAN_DEVIATION,
+        F.percentile("miss", 0.75).over(service) / _UPPER_QUARTILE_DEVIATION,
+        F.lit(_SMALLEST_SIGMA),
     )
-    unusual = (F.abs("score") > threshold) & (F.col("history_days") >= SHORTEST_HISTORY_DAYS)
+    scored = fitted.withColumn("score", F.expr("double(cost) - expected_cost") / sigma)
+    unusual = (F.abs("score") > threshold) & (F.count("*").over(service) >= SHORTEST_HISTORY_DAYS)
     return scored.select(
         "service", "usage_date", "cost", "expected_cost", "score", unusual.alias("is_anomaly")
     )
 
 
+def incidents(scored: DataFrame) -> DataFrame:
+    """Each run of unusual days in one direction, with its ``kind`` and what it cost in excess.
+
+    A run of under a week is a ``spike``, a ``dip``, a ``credit`` or, without any cost, a ``gap``.
+    A longer one is a ``rise``, a ``drop`` or, without any cost, a ``stop``.
+    """
+    flagged = scored.where("is_anomaly").withColumn("above", F.col("score") > 0)
+    number = F.row_number().over(Window.partitionBy("service", "above").orderBy("usage_date"))
+    runs = (
+        flagged.withColumn("run", F.date_sub("usage_date", number))
+        .groupBy("service", "above", "run")
+        .agg(
+            F.min("usage_date").alias("first_day"),
+            F.max("usage_date").alias("last_day"),
+            F.count("*").alias("days"),
+            F.sum("cost").alias("cost"),
+            F.expr("round(sum(double(cost) - expected_cost), 2) AS excess_cost"),
+        )
+    )
+    kind = f"""CASE WHEN days >= {SHORTEST_LEVEL_SHIFT_DAYS}
+                    THEN CASE WHEN cost = 0 THEN 'stop' WHEN above THEN 'rise' ELSE 'drop' END
+                    WHEN cost = 0 THEN 'gap' WHEN above THEN 'spike'
+                    WHEN cost < 0 THEN 'credit' ELSE 'dip' END AS kind"""
+    return runs.selectExpr("service", "first_day", "last_day", kind, "days", "cost", "excess_cost")
+
+
 def _daily_series(lines: DataFrame) -> DataFrame:
-    """Daily sums per service, with 0 for the days without lines in between."""
+    """Daily sums per service, with 0 for the days without lines after its first."""
     sums = lines.groupBy("service", F.col("usage_date").alias("billed_on")).agg(
         F.sum("amortized_cost").alias("cost")
     )
-    service = Window.partitionBy("service")
-    quiet_until = F.date_sub(F.lead("billed_on").over(service.orderBy("billed_on")), 1)
+    # Asking for the cost too lets Spark reuse the sums instead of scanning the lines again.
+    last_day = sums.where("cost IS NOT NULL").agg(F.max("billed_on")).scalar()
+    billed_next = F.lead("billed_on").over(Window.partitionBy("service").orderBy("billed_on"))
     return (
-        sums.withColumn("quiet_until", F.coalesce(quiet_until, "billed_on"))
+        # Few rows become many here, so Spark must not merge the tasks by size.
+        sums.repartition(shuffle_partitions(lines.sparkSession), "service")
+        .withColumn("billed_next", billed_next)
+        .withColumn("quiet_until", F.coalesce(F.date_sub("billed_next", 1), last_day))
         .withColumn("usage_date", F.explode(F.sequence("billed_on", "quiet_until")))
         .selectExpr("service", "usage_date", "if(usage_date = billed_on, cost, 0) AS cost")
-        .withColumn("history_days", F.count("*").over(service))
     )
 
 
-def _fit(days: DataFrame) -> DataFrame:
-    """Add the least-squares ``expected_cost`` of ``observed`` and the residuals' ``sigma``."""
-    service = Window.partitionBy("service")
-    weekday = Window.partitionBy("service", F.dayofweek("usage_date"))
-    day = F.unix_date("usage_date")
-    centred = days.withColumns(
-        {"level": F.avg("observed").over(weekday), "offset": day - F.avg(day).over(weekday)}
-    )
-    slope = F.coalesce(F.regr_slope("observed", "offset").over(service), F.lit(0.0))
-    fitted = centred.withColumn("expected_cost", F.col("level") + slope * F.col("offset"))
-    # Only billed days count, or every ordinary charge of a seldom used service would stand out.
-    miss = F.expr("if(cost != 0, abs(observed - expected_cost), NULL)")
-    sigma = F.greatest(
-        F.median(miss).over(service) * _SIGMA_PER_MEDIAN_DEVIATION,
-        F.avg(miss).over(service) * _SIGMA_PER_MEAN_DEVIATION,
-        F.lit(_SMALLEST_SIGMA),
+def _baseline(value: Column) -> Column:
+    """The non-null values of the weeks before a day, or else of the service's first weeks."""
+    series = (
+        Window.partitionBy("service")
+        .orderBy("usage_date")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return fitted.withColumn("sigma", sigma)
+    first = F.greatest(F.col("day_no") - BASELINE_DAYS, F.lit(0))
+    return F.slice(F.collect_list(value).over(series), first + 1, BASELINE_DAYS)
+
+
+def _median(values: str) -> Column:
+    """The median of an array; 0 if it is empty."""
+    middle = "(get(sorted, size(sorted) DIV 2) + get(sorted, (size(sorted) - 1) DIV 2)) / 2"
+    ordered = f"array(sort_array({values}))"
+    return F.expr(f"coalesce(transform({ordered}, sorted -> {middle})[0], 0)")

@@ -1,174 +1,153 @@
 """Peer groups of accounts, found by k-means on each account's mix of services.
 
 MLlib's k-means seeds by partition and may leave a cluster empty. Here seeds are drawn by
-hashing account ids and centres are summed as integers, so that the same ledger gives the same
-segments on any cluster, and an empty segment is seeded again.
+hashing account ids and sums are taken as integers, so that the same ledger gives the same
+segments on any cluster, and an empty segment is seeded again. Mixes and centres are both tables
+with a row per service, so there may be any number of services.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
-from collections import Counter
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opstally.operators.joins import lookup
 from opstally.runtime import materialize
 
-# Centres travel to every task, so their width is checked.
-MOST_SERVICES = 100_000
-
 _SEEDS_PER_SEGMENT = 5
-_SHARE_UNITS = 10**18
 _SAME_MIX = 1e-14
-_MOST_PASSES = 200
-
-Centre = np.ndarray
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """The mean mix and size of each occupied segment, and the share of accounts that moved."""
-
-    means: list[Centre]
-    sizes: list[int]
-    moved: float
+# Terms are rounded to this many units before they are added, which makes sums exact.
+_UNITS = "1e18D"
 
 
 def segment_accounts(lines: DataFrame, segments: int = 5, tolerance: float = 0.02) -> DataFrame:
     """Give each account with charges a ``segment`` and its ``distance`` from the segment's mean.
 
     It starts from many small groups and merges them, so that one odd seed cannot waste a
-    segment. It stops when at most ``tolerance`` of the accounts lie nearer to another mean.
+    segment. It stops when at most ``tolerance`` of the accounts lie nearer to another mean. That
+    always comes, since every move lowers the sum of squared distances.
     """
-    mixes, width = _mixes(lines)
-    drawn = mixes.orderBy(F.xxhash64("account_id"), "account_id").take(
-        segments * _SEEDS_PER_SEGMENT
-    )
-    small_groups = _assign(mixes, [_dense(account, width) for account in drawn], [], width)
-    means, assigned_by, complete = _merged(small_groups, segments), [], False
-    for _ in range(_MOST_PASSES):
-        centres = _seeded(mixes, means, segments, width)
-        result = _assign(mixes, centres, assigned_by, width)
-        if complete and result.moved <= tolerance:
-            break
-        assigned_by, means, complete = centres, result.means, len(result.means) == len(centres)
-    else:
-        raise RuntimeError(f"The segments did not settle within {_MOST_PASSES} passes")
-    assigned = mixes.withColumn("segment", _nearest(assigned_by))
-    distance = F.sqrt(F.get(_squared_distances(means), "segment"))
-    return assigned.select("account_id", "charges", "segment", distance.alias("distance"))
-
-
-def _mixes(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each account's shares as a sparse vector of ``axis`` and ``share``, and the vector width."""
-    charges = (
+    shares = _shares(lines)
+    members, just_seeded = _first_members(shares, segments), False
+    while True:
+        measured = _measure(shares, *_renumbered(members))
+        moves = measured.groupBy("segment", "nearest").count().collect()
+        moved = sum(count for segment, nearest, count in moves if segment != nearest)
+        if moved > (0 if just_seeded else tolerance) * sum(count for *_, count in moves):
+            members, just_seeded = measured.selectExpr("account_id", "nearest AS segment"), False
+            continue
+        occupied = len({row.segment for row in moves})
+        farthest = measured.where("own > 0").orderBy(F.desc("own"), "account_id")
+        if occupied >= segments or (outlier := farthest.first()) is None:
+            return measured.selectExpr("account_id", "charges", "segment", "sqrt(own) AS distance")
+        segment = F.when(F.col("account_id") == outlier.account_id, occupied)
+        members = measured.select("account_id", F.coalesce(segment, "segment").alias("segment"))
+        just_seeded = True
+
+
+def _shares(lines: DataFrame) -> DataFrame:
+    """Each account's ``charges``, and the ``share`` of every service that it uses."""
+    costs = (
         lines.where("amortized_cost > 0")
         .groupBy("account_id", "service")
         .agg(F.sum("amortized_cost").alias("cost"))
+        .withColumn("charges", F.sum("cost").over(Window.partitionBy("account_id")))
     )
-    charges = materialize(charges, "service-charges")
-    services = charges.select("service").distinct().limit(MOST_SERVICES + 1)
-    width = services.count()
-    if width > MOST_SERVICES:
-        raise ValueError(f"Cannot segment accounts over more than {MOST_SERVICES} services")
-    axes = services.selectExpr("posexplode(sort_array(collect_list(service))) AS (axis, service)")
-    mixes = (
-        charges.join(axes, "service")
-        .groupBy("account_id")
-        .agg(F.sum("cost").alias("charges"), F.expr("collect_list((axis, cost)) AS costs"))
-        .selectExpr(
-            "account_id",
-            "charges",
-            """transform(sort_array(costs), entry ->
-                   struct(entry.axis AS axis, double(entry.cost) / double(charges) AS share)
-               ) AS mix""",
-        )
-    )
-    return materialize(mixes, "service-mixes"), width
-
-
-def _squared_distances(centres: list[Centre]) -> Column:
-    """From ``mix`` to each centre, visiting only the services that the account uses."""
-    described = [{"at": centre.tolist(), "norm": centre @ centre} for centre in centres]
-    known = f"from_json('{json.dumps(described)}', 'array<struct<at array<double>, norm double>>')"
-    return F.expr(
-        f"""transform({known}, centre -> aggregate(
-                mix,
-                centre.norm,
-                (sum, used) -> sum + used.share * (used.share - 2 * centre.at[used.axis]),
-                sum -> if(sum < {_SAME_MIX}, 0D, sum)))"""
+    share = "double(cost) / double(charges) AS share"
+    return materialize(costs.selectExpr("account_id", "charges", "service", share), "service-mixes")
+
+
+def _first_members(shares: DataFrame, segments: int) -> DataFrame:
+    """Gather the accounts around many seeds, and merge those groups by Ward's method."""
+    accounts = shares.select("account_id").distinct()
+    drawn = accounts.orderBy(F.xxhash64("account_id"), "account_id")
+    seeds = [row.account_id for row in drawn.take(segments * _SEEDS_PER_SEGMENT)]
+    place = F.array_position(F.lit(seeds).cast("array<string>"), F.col("account_id")) - 1
+    seeded = accounts.withColumn("segment", place.cast("int")).where("segment >= 0")
+    gathered = _measure(shares, seeded, [1] * len(seeds))
+    members, sizes = _renumbered(gathered.selectExpr("account_id", "nearest AS segment"))
+
+    products = np.zeros((len(sizes), len(sizes)))
+    pairs = (
+        _centres(shares, members, sizes)
+        .selectExpr("centre", "posexplode(centre) AS (a, one)")
+        .where("one > 0")
+        .selectExpr("a", "one", "posexplode(centre) AS (b, other)")
     )
+    for a, b, product in pairs.groupBy("a", "b").agg(F.expr(_exact_sum("one * other"))).collect():
+        products[a, b] = product
+    merged = F.lit(_merged(products, sizes, segments)).cast("array<int>")
+    return members.withColumn("segment", merged[F.col("segment")])
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    numbered = F.transform(
-        _squared_distances(centres), lambda distance, at: F.struct(distance, at.alias("at"))
-    )
-    return F.array_min(numbered)["at"]
+def _merged(products: np.ndarray, sizes: list[int], count: int) -> list[int]:
+    """Each group's segment, after merging again and again the two that add the least spread."""
+    groups = list(np.diag(sizes))
 
+    def added_spread(pair: tuple[int, int]) -> float:
+        a, b = (groups[at] for at in pair)
+        between = a / a.sum() - b / b.sum()
+        return between @ products @ between / (1 / a.sum() + 1 / b.sum())
 
-def _dense(account: Row, width: int) -> Centre:
-    shares = dict(account.mix)
-    return np.array([shares.get(axis, 0.0) for axis in range(width)])
+    while len(groups) > count:
+        a, b = min(itertools.combinations(range(len(groups)), 2), key=added_spread)
+        groups[a] = groups[a] + groups.pop(b)
+    return [int(np.argmax(membership)) for membership in zip(*groups)]
 
 
-def _merged(groups: _Pass, count: int) -> list[Centre]:
-    """Merge, by Ward's method, the two groups whose union adds the least squared distance."""
-    means, sizes = list(groups.means), list(groups.sizes)
+def _renumbered(members: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The members with their segments numbered without gaps, and the size of each."""
+    sizes = dict(members.groupBy("segment").count().collect())
+    number = F.array_position(F.lit(sorted(sizes)).cast("array<int>"), F.col("segment")) - 1
+    return members.withColumn("segment", number.cast("int")), [sizes[at] for at in sorted(sizes)]
 
-    def added_spread(pair: tuple[int, int]) -> float:
-        a, b = pair
-        return sizes[a] * sizes[b] / (sizes[a] + sizes[b]) * np.sum((means[a] - means[b]) ** 2)
 
-    while len(means) > count:
-        a, b = min(itertools.combinations(range(len(means)), 2), key=added_spread)
-        means[a] = np.average([means[a], means.pop(b)], axis=0, weights=[sizes[a], sizes[b]])
-        sizes[a] += sizes.pop(b)
-    return means
+def _exact_sum(term: str) -> str:
+    return f"double(sum(CAST(bigint(rint(({term}) * {_UNITS})) AS decimal(28,0)))) / {_UNITS}"
+
 
+def _per_segment(values: list[str]) -> str:
+    return f"CAST(array({', '.join(values)}) AS array<double>)"
+
+
+def _centres(shares: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per service, ``centre``: its mean share in each segment."""
+    means = [f"coalesce(sums[{at}] / {size}, 0)" for at, size in enumerate(sizes)]
+    return (
+        shares.join(members, "account_id")
+        .groupBy("service", "segment")
+        .agg(F.expr(f"{_exact_sum('share')} AS total"))
+        .groupBy("service")
+        .agg(F.expr("map_from_entries(collect_list((segment, total))) AS sums"))
+        .selectExpr("service", f"{_per_segment(means)} AS centre")
+    )
 
-def _seeded(mixes: DataFrame, centres: list[Centre], count: int, width: int) -> list[Centre]:
-    """Fill up to ``count`` centres by k-means++, or to fewer if the distinct mixes run out.
 
-    The largest weight over an exponential draw wins with a chance proportional to the weight.
+def _measure(shares: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every account's ``segment``, squared distance to its ``own`` centre and ``nearest`` one.
+
+    Only the services that an account uses are visited; the others are in a centre's norm.
     """
-    centres = list(centres)
-    while len(centres) < count:
-        weight = F.coalesce(F.array_min(_squared_distances(centres)), F.lit(1.0))
-        draw = f"-ln((pmod(xxhash64(account_id, {len(centres)}), {2**40}) + 0.5D) / {2**40})"
-        winner = (
-            mixes.withColumn("weight", weight)
-            .orderBy(F.expr(f"-weight / {draw}"), "account_id")
-            .first()
-        )
-        if winner is None or winner.weight == 0:
-            break
-        centres.append(_dense(winner, width))
-    return centres
-
-
-def _assign(mixes: DataFrame, centres: list[Centre], earlier: list[Centre], width: int) -> _Pass:
-    """Assign every account to its nearest centre. Collects at most segments times width sums."""
-    sums = (
-        mixes.select("mix", _nearest(centres).alias("segment"), _nearest(earlier).alias("was"))
-        .selectExpr("segment", "was", "posexplode(mix) AS (entry, used)")
-        .groupBy("segment", "used.axis")
-        .agg(
-            F.expr(f"sum(CAST(bigint(used.share * {_SHARE_UNITS}) AS decimal(28,0))) AS units"),
-            F.expr("count_if(entry = 0) AS accounts"),
-            F.expr("count_if(entry = 0 AND segment != was) AS moved"),
+    centres, numbers = materialize(_centres(shares, members, sizes), "centres"), range(len(sizes))
+    norms = _per_segment([_exact_sum(f"centre[{at}] * centre[{at}]") for at in numbers])
+    used = _per_segment([_exact_sum(f"share * (share - 2 * centre[{at}])") for at in numbers])
+    measured = (
+        lookup(shares, centres, ["service"], spread=["account_id"])
+        .withColumn("centre", F.expr(f"coalesce(centre, array_repeat(0D, {len(sizes)}))"))
+        .groupBy("account_id", "charges")
+        .agg(F.expr(f"{used} AS used"))
+        .withColumn("norms", centres.selectExpr(norms).scalar())
+        .join(members, "account_id", "left")
+        .selectExpr("*", f"zip_with(used, norms, (a, b) -> if(a + b < {_SAME_MIX}, 0, a + b)) AS d")
+        .selectExpr(
+            "account_id",
+            "charges",
+            "segment",
+            "d[segment] AS own",
+            "int(array_position(d, array_min(d))) - 1 AS nearest",
         )
-        .collect()
     )
-    sizes = Counter()
-    for row in sums:
-        sizes[row.segment] += row.accounts
-    means = {segment: np.zeros(width) for segment in sorted(sizes)}
-    for row in sums:
-        means[row.segment][row.axis] = int(row.units) / (_SHARE_UNITS * sizes[row.segment])
-    moved = sum(row.moved for row in sums) / max(sizes.total(), 1)
-    return _Pass(list(means.values()), [sizes[segment] for segment in means], moved)
+    return materialize(measured, "distances")

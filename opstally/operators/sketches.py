@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.functions.dates import month_label
+from opstally.functions.money import AMOUNT
 from opstally.operators.costs import period_of_line
+from opstally.operators.joins import lookup
+from opstally.runtime import materialize
 
 # 2^13 registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2_000
+# Below this, a double's 15 digits hold all ten decimal places of an amount.
+_EXACT_AS_DOUBLE = 100_000
 # A frequent-items sketch with k counters is off by at most this many k-ths of all rows.
 _COUNT_ERROR_FACTOR = 3.5
 _SKETCH_MERGE_TASKS = 256
@@ -46,22 +51,50 @@ def distinct_billed(lines: DataFrame) -> DataFrame:
 def line_cost_quantiles(lines: DataFrame) -> DataFrame:
     """Exact extremes and estimated quantiles of amortized line cost per service and month.
 
-    The sketch holds doubles, so an estimate equals one of the costs to 15 significant digits.
+    Every estimate is the cost of a line. The sketch holds doubles, so estimates that are too
+    large for one are looked up again among the few lines that are as large.
     """
-    estimates = F.percentile_approx("amortized_cost", list(_QUANTILES.values()), _RANK_ACCURACY)
-    groups = lines.groupBy("service", period_of_line()).agg(
+    group = ["service", "period"]
+    costs = lines.select("service", period_of_line(), F.col("amortized_cost").alias("cost"))
+    as_double = F.col("cost").cast("double")
+    groups = costs.groupBy(group).agg(
         F.count("*").alias("line_count"),
-        F.min("amortized_cost").alias("min_cost"),
-        F.max("amortized_cost").alias("max_cost"),
-        estimates.alias("estimates"),
+        F.min("cost").alias("min_cost"),
+        F.max("cost").alias("max_cost"),
+        F.percentile_approx(as_double, list(_QUANTILES.values()), _RANK_ACCURACY).alias("rough"),
+    )
+    groups = materialize(groups, "quantile-sketches")
+    large = costs.where((F.col("cost") >= _EXACT_AS_DOUBLE) | (F.col("cost") <= -_EXACT_AS_DOUBLE))
+    compared = lookup(large.groupBy(*group, "cost").count(), groups, group, spread=["cost"])
+    surroundings = compared.groupBy(group).agg(*map(_surroundings, range(len(_QUANTILES))))
+    return groups.join(surroundings, group, "left").select(
+        *groups.drop("rough").columns,
+        *[_real_cost(at, share).alias(name) for at, (name, share) in enumerate(_QUANTILES.items())],
+    )
+
+
+def _surroundings(at: int) -> Column:
+    """The costs that equal an estimate as doubles, and the large lines on either side."""
+    return F.expr(
+        f"""struct(
+            sort_array(collect_list(if(double(cost) = rough[{at}], (cost, count), NULL))) AS tied,
+            sum(if(double(cost) >= rough[{at}], count, 0)) AS not_below,
+            sum(if(double(cost) < rough[{at}], count, 0)) AS below) AS near_{at}"""
+    )
+
+
+def _real_cost(at: int, share: float) -> Column:
+    """Of the costs that an estimate may stand for, the one nearest to the wanted rank."""
+    below = f"if(rough[{at}] < 0, near_{at}.below, line_count - near_{at}.not_below)"
+    return F.expr(
+        f"""coalesce(
+            aggregate(
+                near_{at}.tied,
+                struct({below} AS seen, get(near_{at}.tied, 0).cost AS cost),
+                (so_far, next) -> if(so_far.seen < {share} * line_count,
+                    struct(so_far.seen + next.count AS seen, next.cost AS cost), so_far)).cost,
+            CAST(rough[{at}] AS {AMOUNT}))"""
     )
-    within_extremes = [
-        f"""CASE WHEN double(estimates[{at}]) >= double(max_cost) THEN max_cost
-                 WHEN double(estimates[{at}]) <= double(min_cost) THEN min_cost
-                 ELSE estimates[{at}] END AS {name}"""
-        for at, name in enumerate(_QUANTILES)
-    ]
-    return groups.selectExpr("*", *within_extremes).drop("estimates")
 
 
 def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:

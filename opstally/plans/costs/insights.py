@@ -92,3 +92,11 @@ def daily_cost_anomalies(
 ) -> DataFrame:
     """Score every day of every service against its trend and weekly rhythm, and flag outliers."""
     return anomalies.score_days(read_ledger(spark, data_dir), threshold)
+
+
+def metered_cost_incidents(
+    spark: SparkSession, data_dir: str, *, threshold: float = 5.0
+) -> DataFrame:
+    """List the spikes, gaps, stops and level shifts of daily metered services, and their cost."""
+    days = anomalies.score_days(read_table(spark, data_dir, "metered_costs"), threshold)
+    return anomalies.incidents(days)

@@ -16,6 +16,8 @@ SCHEMAS = {
         usage_date date, account_id string, service string, amortized_cost decimal(28,10),
         unblended_cost decimal(28,10), usage_quantity decimal(28,10), unit string,
         resource_id string, delivered_at timestamp""",
+    "metered_costs": """
+        usage_date date, account_id string, service string, amortized_cost decimal(28,10)""",
     "linked_accounts": "account_id string, account_name string",
     "cost_pages": """
         fetch_id bigint, page_no int, fetched_at timestamp, layout string, account_id string,

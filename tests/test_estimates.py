@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -165,3 +166,47 @@ def test_planted_spikes_are_flagged_but_trend_and_weekends_are_not(spark, tables
     assert flagged == {("steady", spike), ("steady", outage)}
     steady = [row for row in scored if row["service"] == "steady"]
     assert all(abs(row["expected_cost"] - usual[row["usage_date"]]) < 10 for row in steady)
+
+
+def test_stops_and_new_levels_are_flagged_and_gathered_into_incidents(spark, tables):
+    rng, days = random.Random(3), [date(2025, 1, 1) + timedelta(days=n) for n in range(120)]
+    lines = [line("a", day, "stopped", 100) for day in days[:100]]
+    lines += [line("a", day, "risen", 100 + rng.randint(-3, 3)) for day in days]
+    lines += [line("b", day, "risen", 900) for day in days[100:]]
+    lines += [line("b", days[60], "stopped", -130)]
+    data = tables(cost_ledger=lines, metered_costs=lines)
+    flagged = insights.daily_cost_anomalies(spark, data).where("is_anomaly")
+    assert tuples(flagged, "service", "usage_date") == {("stopped", days[60])} | {
+        (service, day) for service in ("stopped", "risen") for day in days[100:]
+    }
+    incidents = insights.metered_cost_incidents(spark, data)
+    found = {(row.kind, row.first_day, row.days): row.excess_cost for row in incidents.collect()}
+    assert found == {
+        ("credit", days[60], 1): -130,
+        ("stop", days[100], 20): -2_000,
+        ("rise", days[100], 20): pytest.approx(18_000, rel=0.01),
+    }
+
+
+def test_quantiles_are_real_costs_where_a_double_has_too_few_digits(spark, tables):
+    exact, step = Decimal("12345678.1234567891"), Decimal("1e-10")
+    costs = {
+        "equal": [1, 99_999_999] + [exact] * 500,
+        "close": [exact] * 60 + [exact + step] * 35 + [exact + 2 * step] * 5,
+        "credits": [-exact - step] * 60 + [-exact] * 35 + [Decimal("99999.1234567891")] * 5,
+    }
+    lines = [line("a", "2025-01-01", name, cost) for name in costs for cost in costs[name]]
+    found = insights.approx_line_cost_quantiles(spark, tables(cost_ledger=lines))
+    assert tuples(found, "service", "p50", "p90", "p99") == {
+        ("equal", exact, exact, exact),
+        ("close", exact, exact + step, exact + 2 * step),
+        ("credits", -exact - step, -exact, Decimal("99999.1234567891")),
+    }
+
+
+def test_any_number_of_services_can_be_segmented(spark):
+    lines = spark.range(300_000).selectExpr(
+        "string(id % 10) AS account_id", "string(id DIV 2) AS service", "1BD AS amortized_cost"
+    )
+    found = tuples(segmentation.segment_accounts(lines).selectExpr("account_id DIV 2", "segment"))
+    assert sorted(segment for _, segment in found) == [0, 1, 2, 3, 4]
