@@ -32,10 +32,25 @@ def constant_key(value: str | int) -> Column:
     return evaluated_once(F.lit(value))
 
 
-def matches_whole(text: ColumnOrName, pattern: ColumnOrName) -> Column:
-    """Whether a regular expression matches the entire text; null if the expression is invalid."""
-    matches = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, text)
-    return matches.cast("boolean")
+def is_valid_pattern(pattern: ColumnOrName) -> Column:
+    """Whether a regular expression compiles. This is slow, so ask once per rule, not per row."""
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit(""))
+    return tried.isNotNull()
+
+
+def anchored(pattern: ColumnOrName) -> Column:
+    """The regular expression that matches only whole texts; null if the given one is invalid."""
+    # An expression may end inside a literal stretch or a comment, which must be closed first.
+    wrapped = [
+        F.concat(F.lit(r"\A(?:"), pattern, F.lit(rf"{closing})\z")) for closing in ("", r"\E", "\n")
+    ]
+    usable = F.coalesce(*[F.when(is_valid_pattern(whole), whole) for whole in wrapped])
+    return F.when(is_valid_pattern(pattern), usable)
+
+
+def comma_separated(text: ColumnOrName) -> Column:
+    """The items of a comma-separated list, unchanged; none if the text is empty."""
+    return F.when(column(text) == "", F.array()).otherwise(F.split(text, ","))
 
 
 def folder_name(value: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.functions import json_objects
-from opstally.functions.basics import evaluated_once, matches_whole
+from opstally.functions.basics import evaluated_once, is_valid_pattern
 from opstally.operators.joins import lookup
 from opstally.sources.tables import of_kind
 
@@ -19,7 +19,7 @@ def match_event_filters(events: DataFrame, rules: DataFrame) -> DataFrame:
     """
 
     def compiles(pattern: str) -> Column:
-        return F.isnull(pattern) | F.isnotnull(matches_whole(F.lit(""), pattern))
+        return F.isnull(pattern) | is_valid_pattern(pattern)
 
     # Joining on the event name, with an empty list for "any", keeps this an equi-join.
     filters = (

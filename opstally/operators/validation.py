@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from opstally.functions.basics import matches_whole
+from opstally.functions.basics import anchored, comma_separated
 from opstally.operators.joins import lookup
 from opstally.sources.tables import of_kind
 
@@ -31,8 +31,15 @@ def missing_message(missing: Column) -> Column:
     return F.when(F.size(missing) > 0, message)
 
 
-def check_required_fields(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
-    """Status 400 and the missing names for each incomplete row. No value reaches the output."""
+def check_required_fields(
+    rows: DataFrame, key: str, required: Sequence[str], lists: Sequence[str] = ()
+) -> DataFrame:
+    """Status 400 and the missing names for each incomplete row. No value reaches the output.
+
+    The fields in ``lists`` may also come as comma-separated text, as from a command line.
+    """
+    typed = [name for name, kind in rows.dtypes if name in lists and kind == "string"]
+    rows = rows.withColumns({name: comma_separated(name) for name in typed})
     return rows.select(key, missing_fields(rows, required).alias("missing")).select(
         key,
         F.expr("if(size(missing) = 0, 200, 400) AS status"),
@@ -44,6 +51,7 @@ def check_required_fields(rows: DataFrame, key: str, required: Sequence[str]) ->
 def check_parameters(stacks: DataFrame, rules: DataFrame) -> DataFrame:
     """Per stack and constraint of its template: the value in force and the ``breaches``."""
     limits = of_kind(rules, "limits").selectExpr("rule_id", "rule_set AS template", "limits.*")
+    limits = limits.withColumn("whole", anchored("pattern"))
     given = """try_element_at(
                    array_compact(filter(parameters, one -> one.parameter_key = parameter_key)
                                  .parameter_value), -1)"""
@@ -53,7 +61,7 @@ def check_parameters(stacks: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("given", F.expr(given))
         .withColumn("value", F.coalesce("given", "default_value"))
         .withColumn("number", F.regexp_extract("value", _PLAIN_DECIMAL, 0).try_cast("double"))
-        .withColumn("fits", F.when(F.isnotnull("pattern"), matches_whole("value", "pattern")))
+        .withColumn("fits", F.regexp_like("value", "whole"))
     )
     breaches = """if(value IS NULL, 'missing', concat_ws(',',
         if(size(allowed) > 0 AND array_contains(allowed, value) IS NOT TRUE, 'allowed', NULL),
