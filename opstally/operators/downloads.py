@@ -18,6 +18,11 @@ def in_bucket(objects: DataFrame, bucket: str) -> DataFrame:
     return objects.where(F.col("bucket") == bucket)
 
 
+def requested(files: DataFrame, keys: DataFrame) -> DataFrame:
+    """The files whose key occurs in the one column of ``keys``."""
+    return files.join(keys.toDF("object_key").distinct(), "object_key", "left_semi")
+
+
 def path_keys(requests: DataFrame) -> DataFrame:
     """The object key of each request under all four ways of reading a path."""
     return requests.select(
@@ -40,15 +45,16 @@ def _respond(
 ) -> DataFrame:
     """Look up each ``object_key``, unless a ``refusal`` status has settled the request.
 
-    A file is encoded once, not once per request, and without ``bodies`` it is not read at all.
+    Only the files that are asked for are encoded, each once however often it is asked for.
+    Without ``bodies`` their contents are not read at all.
     """
-    body = paths.unbroken_base64("content") if bodies else F.lit(None).cast("string")
-    stored = files.select(
-        F.col("object_key").alias("sought"), F.lit(200).alias("found"), body.alias("body")
-    )
     asking = keyed.selectExpr(
         *identity, "object_key", "refusal", "if(refusal IS NULL, object_key, NULL) AS sought"
     )
+    body = paths.unbroken_base64("content") if bodies else F.lit(None).cast("string")
+    stored = requested(files, asking.select("sought")).select(
+        F.col("object_key").alias("sought"), F.lit(200).alias("found"), body.alias("body")
+    )
     served = F.isnotnull("found")
     return lookup(asking, stored, ["sought"], spread=["request_id"]).select(
         *identity,

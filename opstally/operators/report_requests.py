@@ -59,7 +59,7 @@ def answer_requests(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     Requests never meet ledger lines. The ledger is condensed once into a digest per scope and
     month, and each distinct window reads one digest for each month that it covers.
     """
-    digests = materialize(_monthly_digests(ledger), "monthly-digests")
+    digests = materialize(_monthly_digests(lines_in_reach(ledger, ranges)), "monthly-digests")
     figures = _window_figures(ranges.select(_WINDOW).distinct(), digests)
     total = F.expr("coalesce(total_cost, 0)")
     average = total.cast("double") / dates.calendar_months("start_date", "end_date")
@@ -74,6 +74,13 @@ def answer_requests(ranges: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def lines_in_reach(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines from the earliest start to the latest end, by bounds that reach the scan."""
+    bounds = ranges.agg(F.unix_date(F.min("start_date")), F.unix_date(F.max("end_date"))).first()
+    start, end = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)
+    return ledger.where((F.col("usage_date") >= start) & (F.col("usage_date") < end))
+
+
 def _monthly_digests(ledger: DataFrame) -> DataFrame:
     """Per scope and month, the ``costs`` of its days and the ``uses`` of its services.
 
@@ -81,8 +88,11 @@ def _monthly_digests(ledger: DataFrame) -> DataFrame:
     was billed before this month. A window counts a service in the one month whose previous use
     lies before the window, which turns a distinct count into a sum over months.
     """
+    daily = ledger.groupBy("account_id", "service", "usage_date").agg(
+        F.sum("amortized_cost").alias("amortized_cost")
+    )
     # One pass sums at both grains: a row has either a service or a day.
-    grains = ledger.select(
+    grains = daily.select(
         "*",
         period_of_line(),
         F.expr(f"explode(array_distinct(array(account_id, '{ORGANIZATION}'))) AS scope"),
