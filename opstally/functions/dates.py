@@ -46,6 +46,11 @@ def month_label(day: ColumnOrName) -> Column:
     return F.substring(column(day).cast("string"), 1, 7)
 
 
+def short_month_title(day: ColumnOrName) -> Column:
+    """The month of a date like ``Nov 2024``."""
+    return F.concat(F.monthname(day), F.lit(" "), F.substring(month_label(day), 1, 4))
+
+
 def _date_of_shape(text: Column, shape: str) -> Column:
     return F.when(text.rlike(rf"\A(?!0000){shape}\z"), text.try_cast("date"))
 

@@ -82,6 +82,12 @@ def dollars_and_cents(amount: ColumnOrName) -> Column:
     return F.concat(F.lit("$"), F.format_number(F.bround(amount, 2), 2))
 
 
+def signed_dollars_and_cents(amount: ColumnOrName) -> Column:
+    """As ``dollars_and_cents``, but with the sign first, like ``-$5.00``."""
+    sign = F.when(column(amount) < 0, "-").otherwise("")
+    return F.concat(sign, dollars_and_cents(F.abs(amount)))
+
+
 def whole_dollars(amount: ColumnOrName) -> Column:
     """Like ``$1,234``, cut toward zero."""
     return F.concat(F.lit("$"), F.format_number(subtract(amount, column(amount) % 1), 0))

@@ -9,7 +9,15 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from opstally.plans.chat import socket_log
-from opstally.plans.costs import backlog, dashboard, insights, ledger, reports, summaries
+from opstally.plans.costs import (
+    backlog,
+    dashboard,
+    insights,
+    ledger,
+    publication,
+    reports,
+    summaries,
+)
 from opstally.plans.deployments import planning, state
 from opstally.plans.documents import extraction
 from opstally.plans.edge import traffic
@@ -22,6 +30,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     reports,
+    publication,
     summaries,
     dashboard,
     backlog,

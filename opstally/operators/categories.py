@@ -121,13 +121,16 @@ def dashboard_segments(bucketed: DataFrame, by: Sequence[str], n: int = DASHBOAR
     )
 
 
-def top_category_shares(bucketed: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` largest categories, each with its percentage of their subtotal."""
-    leaders = _largest(bucketed, "category", n).select(
-        F.posexplode("top").alias("place", "leader"), money.total_of("top.cost").alias("subtotal")
+def top_category_shares(bucketed: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` largest categories of each group, with their percentages of their subtotal."""
+    leaders = _largest(bucketed, "category", n, by).select(
+        *by,
+        F.posexplode("top").alias("place", "leader"),
+        money.total_of("top.cost").alias("subtotal"),
     )
     share = money.rounded_ratio(money.times("leader.cost", 100), "subtotal", 1)
     return leaders.select(
+        *by,
         "leader.category",
         F.expr("place + 1 AS rank"),
         F.expr("leader.cost AS total_cost"),

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.functions import money
-from opstally.operators.ordering import with_running_totals
-from opstally.operators.pivots import month_column, month_matrix
+from opstally.functions.dates import short_month_title
+from opstally.operators.categories import REFUNDS, REPORT_TOP, report_segments
+from opstally.operators.costs import net_totals
+from opstally.operators.joins import lookup
+from opstally.operators.ordering import with_rank, with_running_totals
+from opstally.operators.pivots import cost_by_period, month_column, month_matrix
 
 # A segment of a report's chart is labelled if it costs more than this.
 LABEL_THRESHOLD = 50
@@ -70,16 +74,81 @@ def stack_accounts(cells: DataFrame, months: Sequence[date]) -> DataFrame:
     return _flag_shares(_with_midpoint(segments)).drop("top", "month_total")
 
 
+def stack_accounts_within(cells: DataFrame, by: Sequence[str], account: Sequence[str]) -> DataFrame:
+    """As ``stack_accounts``, for many charts at once that each have periods of their own.
+
+    ``account`` names the columns that describe an account, its id first. ``bar`` is the period's
+    total. A chart with any number of accounts is ranked and summed in slices.
+    """
+    periods = (
+        cells.groupBy(*by, "period")
+        .agg(F.sum("cost").alias("bar"))
+        .groupBy(*by)
+        .agg(F.expr("collect_list((period, bar)) AS bars"), F.max("bar").alias("tallest"))
+    )
+    ranked = with_rank(cost_by_period(cells, [*by, *account]), by, [F.desc("total"), account[0]])
+    segments = (
+        lookup(ranked, periods, by, spread=["rank"], how="inner")
+        .selectExpr(*by, *account, "rank", "costs", "tallest", "inline(bars)")
+        .withColumn("cost", F.expr("coalesce(costs[period], 0)"))
+        .drop("costs")
+    )
+    stacked = with_running_totals(segments, [*by, "period"], ["rank"], {"top": F.col("cost")})
+    placed = stacked.withColumn("bottom", money.subtract("top", "cost")).drop("top")
+    return _flag_shares(_with_midpoint(placed))
+
+
+def report_chart(cells: DataFrame, by: Sequence[str], n: int = REPORT_TOP) -> DataFrame:
+    """All that a report's chart shows, per group and month with charges, with its ``label``.
+
+    A row's ``kind`` is ``segment`` for the stacked charges of the top services and the rest,
+    ``refund`` for the bar below the axis, and ``total`` for the net cost above the stack.
+    """
+    amount = money.dollars_and_cents("cost")
+    segments = flag_labelled(stack(report_segments(cells, by, n), by)).select(
+        *by,
+        "period",
+        F.lit("segment").alias("kind"),
+        "category",
+        "rank",
+        "cost",
+        "bottom",
+        F.when(F.col("labelled"), amount).alias("label"),
+    )
+    is_refund = F.col("kind") == "refund"
+    label = F.when(is_refund, money.signed_dollars_and_cents("cost")).when(
+        F.col("charges") > 0, F.concat(F.lit("Total: "), amount)
+    )
+    sums = (
+        net_totals(cells.withColumnRenamed("cost", "amortized_cost"), by)
+        .selectExpr(
+            "*",
+            f"""stack(2, 'refund', '{REFUNDS}', refunds, 'total', 'Total', net_cost)
+                AS (kind, category, cost)""",
+        )
+        .where(~is_refund | (F.col("cost") < 0))
+        .select(*by, "period", "kind", "category", "cost", label.alias("label"))
+    )
+    return segments.unionByName(sums, allowMissingColumns=True)
+
+
+def with_bar_labels(segments: DataFrame) -> DataFrame:
+    """Add the texts under and above each ``bar``: ``month_label`` and ``bar_label``."""
+    return segments.withColumns(
+        {"month_label": short_month_title("period"), "bar_label": money.whole_dollars("bar")}
+    )
+
+
 def flag_labelled(segments: DataFrame, above: int = LABEL_THRESHOLD) -> DataFrame:
     """Add ``labelled``: whether a segment costs more than a fixed amount."""
     return segments.withColumn("labelled", F.col("cost") > above)
 
 
 def flag_significant(segments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``above_5``, ``above_10`` and ``label``, measured against the group's tallest bar."""
+    """Add the month's ``bar``, and ``above_5``, ``above_10`` and ``label`` by the tallest one."""
     bars = segments.withColumn("bar", F.sum("cost").over(Window.partitionBy(*by, "period")))
     tallest = F.max("bar").over(Window.partitionBy(*by))
-    return _flag_shares(bars.withColumn("tallest", tallest)).drop("bar")
+    return _flag_shares(bars.withColumn("tallest", tallest))
 
 
 def _flag_shares(segments: DataFrame) -> DataFrame:

@@ -56,9 +56,9 @@ def lifetimes(events: DataFrame) -> DataFrame:
 
 
 def with_message_count(closed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add the number of distinct messages that each closed connection sent, both ends included."""
+    """Add how many of the distinct ``messages`` each closed connection sent, ends included."""
     counts = (
-        lookup(messages.distinct(), closed, CONNECTION, spread=["event_id"], how="inner")
+        lookup(messages, closed, CONNECTION, spread=["event_id"], how="inner")
         .where("ts BETWEEN started_at AND ended_at")
         .groupBy(CONNECTION)
         .agg(F.count("*").alias("message_count"))
@@ -121,14 +121,14 @@ def deliveries(messages: DataFrame, connections: DataFrame) -> DataFrame:
     """A copy of each message for every ``recipient`` that is open on its server at its time.
 
     Once a server's messages are numbered in time order, a connection receives one unbroken range
-    of numbers. Messages are packed into blocks, and a connection fetches just the blocks of its
-    range, so no pair is formed that is not a delivery.
+    of numbers. Only then do the texts join in. Messages are packed into blocks, and a connection
+    fetches just the blocks of its range, so no pair is formed that is not a delivery.
     """
     content = [name for name in messages.columns if name not in ("server", "ts")]
-    numbered = materialize(_numbered(messages, connections, content), "numbered-messages")
+    numbered = materialize(_numbered(messages, connections), "numbered-messages")
     size = _MESSAGES_PER_BLOCK
     blocks = (
-        numbered.where("message IS NOT NULL")
+        numbered.join(messages.select("event_id", F.struct(*content).alias("message")), "event_id")
         .groupBy("server", F.expr(f"(sent - 1) DIV {size} AS block"))
         .agg(F.expr("sort_array(collect_list(struct(sent, message))).message AS messages"))
     )
@@ -139,22 +139,20 @@ def deliveries(messages: DataFrame, connections: DataFrame) -> DataFrame:
     ).selectExpr("server", "socket_id AS recipient", f"inline({received})")
 
 
-def _numbered(messages: DataFrame, connections: DataFrame, content: list[str]) -> DataFrame:
+def _numbered(messages: DataFrame, connections: DataFrame) -> DataFrame:
     """Messages and the bounds of connections, each with the number of messages ``sent`` so far."""
     bounds = connections.where(_EVER_OPEN).selectExpr(
         *CONNECTION,
         f"""explode(array(unix_micros(started_at),
                           coalesce(unix_micros(ended_at), {_END_OF_TIME}))) AS at""",
     )
-    packed = messages.select(
-        "server", F.expr("unix_micros(ts) AS at"), "event_id", F.struct(*content).alias("message")
-    )
+    arrivals = messages.selectExpr("server", "unix_micros(ts) AS at", "event_id")
     # A bound has no event id, so it sorts before the messages of the same instant.
     return with_running_totals(
-        packed.unionByName(bounds, allowMissingColumns=True),
+        arrivals.unionByName(bounds, allowMissingColumns=True),
         by=["server"],
         order=["at", "event_id", "socket_id"],
-        totals={"sent": F.expr("int(message IS NOT NULL)")},
+        totals={"sent": F.expr("int(event_id IS NOT NULL)")},
     )
 
 
@@ -165,7 +163,7 @@ def _wanted_blocks(numbered: DataFrame) -> DataFrame:
     """
     size, stretch = _MESSAGES_PER_BLOCK, _BLOCKS_PER_STRETCH
     return (
-        numbered.where("message IS NULL")
+        numbered.where("event_id IS NULL")
         .groupBy(CONNECTION)
         .agg(F.min("sent").alias("first"), F.expr("max(sent) - 1 AS last"))
         .where("last >= first")

@@ -77,3 +77,10 @@ def kpi_sheet(figures: DataFrame, lines: Mapping[str, str], by: Sequence[str] =
         for position, (title, name) in enumerate(lines.items(), start=1)
     ]
     return with_money_texts(figures).select(*by, F.inline(F.array(*rows)))
+
+
+def dashboard_sheet(
+    bucketed: DataFrame, lines: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The dashboard's figures of each group, as a sheet."""
+    return kpi_sheet(dashboard_kpis(bucketed, by), lines, by)

@@ -44,6 +44,7 @@ def welcomes(events: DataFrame) -> DataFrame:
     text = "'Welcome to ' || server || '! Connected via ' || coalesce(transport, 'unknown')"
     return of_kind(events, "connect").select(
         "event_id",
+        "ts",
         "server",
         F.expr("socket_id AS recipient"),
         F.expr("'system' AS message_type"),

@@ -6,6 +6,8 @@ break. Nothing is dropped here: what cannot be used comes out as a row with a ``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from opstally.functions.basics import evaluated_once
 from opstally.functions.dates import padded_date
 from opstally.functions.json_objects import parse_document
 from opstally.functions.money import parse_amount
+from opstally.runtime import fallback_settings, materialize
 
 PAGE_KEY = ["fetch_id", "page_no"]
 
@@ -39,13 +42,23 @@ _RESPONSE = """struct<
 
 def distinct_pages(pages: DataFrame, *layouts: str) -> DataFrame:
     """One copy of each page of the given layouts, and of each record too broken to name one."""
-    return pages.where(F.col("layout").isin(*layouts) | F.isnull("layout")).distinct()
+    own = pages.where(F.col("layout").isin(*layouts) | F.isnull("layout"))
+    return own.dropDuplicates([*PAGE_KEY, "layout"])
+
 
+def parse_once(
+    pages: DataFrame, flatten: Callable[[DataFrame], DataFrame] = lambda parsed: parsed
+) -> DataFrame:
+    """Store what ``flatten`` makes of the parsed pages.
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add the typed ``response`` and, if the body cannot be read, a ``problem``."""
+    A parsed page has a typed ``response`` and, if its body cannot be read, a ``problem``.
+    """
     # JSON allows a key twice, but unless this is set Spark calls such a document malformed.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with fallback_settings(pages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(flatten(_parsed(pages)), "parsed-pages")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
     parsed = pages.withColumn("parsed", evaluated_once(parse_document("body", _RESPONSE)))
     return parsed.selectExpr(
         *pages.columns,
@@ -63,10 +76,11 @@ def _with_required_list(parsed: DataFrame, items: str, problem: str) -> DataFram
     )
 
 
-def _groups(parsed: DataFrame) -> DataFrame:
+def _groups(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per group, with typed fields, and one for each unreadable page."""
     periods = _with_required_list(parsed, "response.ResultsByTime", "no_results").selectExpr(
         *PAGE_KEY,
+        *carried,
         "account_id AS page_account_id",
         "problem",
         """posexplode_outer(if(problem IS NULL, response.ResultsByTime, NULL))
@@ -84,6 +98,7 @@ def _groups(parsed: DataFrame) -> DataFrame:
     )
     return groups.where("group_no IS NOT NULL OR problem IS NOT NULL").select(
         *PAGE_KEY,
+        *carried,
         "period_no",
         "group_no",
         "page_account_id",
@@ -133,6 +148,17 @@ def whole_month_costs(parsed: DataFrame) -> DataFrame:
     return usable.groupBy(*map(F.expr, keys)).agg(F.sum("amortized_cost").alias("amortized_cost"))
 
 
+def unblended_by_service(parsed: DataFrame) -> DataFrame:
+    """Unblended ``cost`` per fetch, period and service, from groups with their layout's keys."""
+    usable = _groups(parsed, "layout").where(
+        """size(keys) = if(layout = 'service_account', 2, 1) AND keys = array_compact(keys)
+           AND start_date IS NOT NULL AND end_date IS NOT NULL AND unblended_cost IS NOT NULL"""
+    )
+    keys = ["fetch_id", "layout", "payer_id", "start_date", "end_date", "service"]
+    sums = usable.withColumnRenamed("page_account_id", "payer_id").groupBy(keys)
+    return sums.agg(F.sum("unblended_cost").alias("cost"))
+
+
 def directory_entries(parsed: DataFrame) -> DataFrame:
     """The accounts that listing pages name, in either layout, and a row per unreadable page."""
     listed = """CASE layout

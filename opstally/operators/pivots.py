@@ -16,9 +16,16 @@ def month_column(month: date) -> str:
     return f"m_{month.year:04d}_{month.month:02d}"
 
 
-def observed_months(cells: DataFrame) -> list[date]:
-    """The months of cells that come without a window. The calendar bounds their number."""
-    return sorted(row.period for row in cells.select("period").distinct().collect())
+def cost_by_period(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``total`` and a map ``costs`` of just the periods in which it has cells.
+
+    This is the matrix for cells that come without a window, where columns cannot be known.
+    """
+    sums = cells.groupBy(*keys, "period").agg(F.sum("cost").alias("cost"))
+    return sums.groupBy(*keys).agg(
+        F.sum("cost").alias("total"),
+        F.expr("map_from_entries(sort_array(collect_list((period, cost)))) AS costs"),
+    )
 
 
 def with_month_titles(matrix: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -7,7 +7,6 @@ So the graph is kept as links between a stack and a value, which it ``gives``, `
 from __future__ import annotations
 
 import functools
-import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -15,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.operators.joins import lookup
-from opstally.runtime import materialize, rows_per_task, ship_with_tasks
+from opstally.runtime import (
+    materialize,
+    release,
+    rows_per_task,
+    scratch_folder,
+    ship_with_tasks,
+    write_parquet,
+)
 
 ship_with_tasks(__name__)
 
@@ -24,6 +30,7 @@ MOST_LISTED_GIVERS = 64
 
 _PLACE = ["account_id", "region_name"]
 _VALUE = [*_PLACE, "value"]
+_WAVES = "stack_id bigint, wave int"
 
 
 def deploy_waves(stacks: DataFrame, most_listed: int = MOST_LISTED_GIVERS) -> DataFrame:
@@ -33,7 +40,7 @@ def deploy_waves(stacks: DataFrame, most_listed: int = MOST_LISTED_GIVERS) -> Da
         stacks.select("stack_id", "stack_name"),
         links.selectExpr("stack_id", "true AS linked"),
         *_dependency_counts(links, most_listed),
-        *_waves(links),
+        _waves(links),
     ]
     merged = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     figures = merged.groupBy("stack_id").agg(
@@ -109,68 +116,74 @@ def _through_crowded(links: DataFrame) -> DataFrame:
     )
 
 
-def _waves(links: DataFrame) -> list[DataFrame]:
+def _waves(links: DataFrame) -> DataFrame:
     """The wave of every linked stack that no cycle blocks.
 
-    Links stay within an account and region. A place with few enough links is ordered inside one
-    task. A larger one sheds a wave per pass, across the cluster, until what is left fits.
+    Links stay within an account and region, whose stacks are dealt into blocks of bounded size.
+    In a pass, every block releases all that it can by itself, to any depth. Between passes, the
+    values of the released stacks tell the other blocks how many ``givers`` are left, and the
+    ``earliest`` wave that they now allow.
     """
-    waves, limit = [], rows_per_task(links.sparkSession)
-    pending = links.drop("givers")
-    for wave in itertools.count():
-        large = pending.groupBy(_PLACE).count().where(F.col("count") > limit)
-        if large.isEmpty():
-            return [*waves, _order_in_tasks(pending, wave)]
-        marked = lookup(pending, large, _PLACE, spread=["stack_id"])
-        waves.append(_order_in_tasks(marked.where("count IS NULL"), wave))
-        marked = materialize(_with_ready(marked.where("count IS NOT NULL")), "stack-links")
-        ready = marked.where("ready")
-        if ready.isEmpty():
-            return waves
-        waves.append(ready.select("stack_id", F.lit(wave).alias("wave")))
-        pending = marked.where("NOT ready").select(pending.columns)
-
-
-def _with_ready(pending: DataFrame) -> DataFrame:
-    """Mark the links of the stacks that wait for no other pending stack."""
-    givers = pending.where("gives").groupBy(_VALUE).agg(F.count("*").alias("givers"))
-    met = F.expr("NOT takes OR coalesce(givers, 0) = int(gives)")
-    return lookup(pending, givers, _VALUE, spread=["stack_id"]).withColumn(
-        "ready", F.bool_and(met).over(Window.partitionBy("stack_id"))
+    spark = links.sparkSession
+    folder, spent = scratch_folder(spark, "waves"), []
+    pending = links.withColumn("earliest", F.lit(0))
+    while True:
+        blocks = F.ceil(F.count("*") / rows_per_task(spark)).alias("blocks")
+        dealt = lookup(pending, pending.groupBy(_PLACE).agg(blocks), _PLACE, spread=["stack_id"])
+        grouped = dealt.groupBy(*_PLACE, F.pmod(F.xxhash64("stack_id"), "blocks"))
+        released = materialize(grouped.applyInArrow(_release_stacks, _WAVES), "released-stacks")
+        write_parquet(released, folder, append=True)
+        # A place that is one block has nothing to learn from another pass.
+        shared = dealt.where("blocks > 1").drop("blocks")
+        if not released.count() or not shared.count():
+            return spark.read.schema(_WAVES).parquet(folder)
+        pending = materialize(_after_release(shared, released), "stack-links")
+        release(released, *spent)
+        spent = [pending]
+
+
+def _after_release(links: DataFrame, released: DataFrame) -> DataFrame:
+    frontier = (
+        links.where("gives")
+        .join(released, "stack_id")
+        .groupBy(_VALUE)
+        .agg(F.count("*").alias("gone"), F.max("wave").alias("wave"))
+    )
+    waiting = links.join(released, "stack_id", "left_anti")
+    news = {"givers": "givers - coalesce(gone, 0)", "earliest": "greatest(earliest, wave + 1)"}
+    return (
+        lookup(waiting, frontier, _VALUE, spread=["stack_id"])
+        .withColumns({name: F.expr(value) for name, value in news.items()})
+        .drop("gone", "wave")
     )
 
 
-def _order_in_tasks(pending: DataFrame, first_wave: int) -> DataFrame:
-    places = pending.select(*_VALUE, "stack_id", "gives", "takes").groupBy(_PLACE)
-    ordered = places.applyInArrow(_order_place, "stack_id bigint, wave int")
-    return ordered.selectExpr("stack_id", f"wave + {first_wave} AS wave")
-
-
-def _order_place(links: pa.Table) -> pa.Table:
-    """Release the stacks of one place wave by wave, in time linear in its links."""
-    rows = links.to_pylist()
-    givers = Counter(row["value"] for row in rows if row["gives"])
-    given, waiting, unmet = defaultdict(list), defaultdict(list), Counter()
-    for row in rows:
-        stack, value = row["stack_id"], row["value"]
-        if row["gives"]:
+def _release_stacks(links: pa.Table) -> pa.Table:
+    """Release each stack of a block once its givers are, in time linear in the block's links."""
+    givers, earliest, waves, unmet = {}, {}, {}, Counter()
+    given, taken, waiting = defaultdict(list), defaultdict(list), defaultdict(list)
+    for link in links.to_pylist():
+        stack, value = link["stack_id"], link["value"]
+        givers[value], earliest[value] = link["givers"], link["earliest"]
+        if link["gives"]:
             given[stack].append(value)
+        if link["takes"]:
+            taken[stack].append(value)
         # A stack that gives a value too waits until it is the only giver left.
-        if row["takes"] and givers[value] > row["gives"]:
-            waiting[value, row["gives"]].append(stack)
+        if link["takes"] and link["givers"] > link["gives"]:
+            waiting[value, link["gives"]].append(stack)
             unmet[stack] += 1
 
-    waves, wave = {}, 0
-    ready = {row["stack_id"] for row in rows} - unmet.keys()
+    ready = list((given.keys() | taken.keys()) - unmet.keys())
     while ready:
-        waves.update(dict.fromkeys(ready, wave))
-        released = [value for stack in ready for value in given[stack]]
-        ready, wave = set(), wave + 1
-        for value in released:
+        stack = ready.pop()
+        waves[stack] = max((earliest[value] for value in taken[stack]), default=0)
+        for value in given[stack]:
             givers[value] -= 1
-            for stack in waiting.pop((value, givers[value]), ()):
-                unmet[stack] -= 1
-                if not unmet[stack]:
-                    ready.add(stack)
+            earliest[value] = max(earliest[value], waves[stack] + 1)
+            for taker in waiting.pop((value, givers[value]), ()):
+                unmet[taker] -= 1
+                if not unmet[taker]:
+                    ready.append(taker)
     columns = [pa.array(waves.keys(), pa.int64()), pa.array(waves.values(), pa.int32())]
     return pa.table(columns, names=["stack_id", "wave"])

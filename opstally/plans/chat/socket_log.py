@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from opstally.functions.dates import instant, utc_date
 from opstally.operators import connections, messages
-from opstally.runtime import materialize
-from opstally.sinks.store import Store, Table, save_table
+from opstally.runtime import materialize, scratch_folder
+from opstally.sinks.daily import DailyTable
+from opstally.sinks.tables import save_table
 from opstally.sources.tables import SCHEMAS, of_kind, read_table
 
-RETAINED_LOG = Table("log", SCHEMAS["socket_events"])
-
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the socket log into one row per connection: start, end, reason and message count."""
@@ -52,15 +51,18 @@ def log_retention_purge(
 ) -> DataFrame:
     """Cut the stored copy of the socket log to its last days, and count what stayed and went.
 
-    The copy changes in one commit, so a stopped purge leaves it as it was.
+    The copy is the table ``log``, filed by day. Expired days leave it whole, for ``_replaced``.
+    Only the day of the cutoff and days with new rows are written again.
     """
     if days < 0:
         raise ValueError(f"Cannot keep {days} days")
     cutoff = F.timestamp_micros(F.unix_micros(instant(as_of)) - days * 86_400_000_000)
-    log, store = read_table(spark, data_dir, "socket_events"), Store(spark, output)
-    store.replace({RETAINED_LOG: log.where(F.col("ts") >= cutoff)})
+    log = read_table(spark, data_dir, "socket_events")
+    root = output or scratch_folder(spark, "retention")
+    copy = DailyTable(spark, root, "log", SCHEMAS["socket_events"])
+    copy.mirror(log.where(F.col("ts") >= cutoff))
 
-    kept = store.read(RETAINED_LOG).selectExpr("server", "ts", "true AS kept")
+    kept = copy.read().selectExpr("server", "ts", "true AS kept")
     expired = log.where(F.col("ts") < cutoff).selectExpr("server", "ts", "false AS kept")
     return (
         kept.unionByName(expired)

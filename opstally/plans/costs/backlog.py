@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opstally.operators import report_requests
 from opstally.plans.costs.inputs import read_ledger
-from opstally.sinks.store import save_table
+from opstally.sinks.tables import save_table
 from opstally.sources.tables import of_kind, read_table
 
 

@@ -9,13 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import folder_name
 from opstally.operators import categories, charts, costs, kpis, pivots
 from opstally.periods import DEFAULT_END, DEFAULT_START, LONGEST_USUAL_MONTHS, ReportWindow
 from opstally.plans.costs.inputs import read_cells, read_lines, with_month
-from opstally.runtime import materialize, run_together, scratch_folder
-from opstally.sinks.reports import Report, file_reports
-from opstally.sinks.store import Store, Table, save_table
+from opstally.runtime import materialize, run_together
+from opstally.sinks.tables import by_account, save_tables
 from opstally.sources.tables import SCHEMAS, empty_table, read_table
 
 
@@ -32,30 +30,36 @@ def cost_dashboard_report(
     """Write the dashboard's raw rows, three tables per account and three overall.
 
     The dates default to the six months up to ``as_of``. Accounts go by their ids if the
-    directory cannot be read; a ledger that cannot be read fails the run. With ``csv``, the
-    accounts' tables get a copy for spreadsheets. Returns the raw rows.
+    directory cannot be read; a ledger that cannot be read fails the run. The tables lie in
+    ``cost_data_<start month>_to_<end month>``, where an account's folder of ``raw_data`` is its
+    own sheet. With ``csv``, they get copies for spreadsheets. Returns the raw rows.
     """
     window = ReportWindow.up_to(as_of, start, end)
     if window.whole_months > LONGEST_USUAL_MONTHS:
         warnings.warn(f"The window spans {window.whole_months} whole months", stacklevel=2)
-    root = output or scratch_folder(spark, "dashboard")
-    span = f"{window.start:%Y%m}_to_{window.end:%Y%m}"
-
-    bucketed = categories.bucket_services(_stored_cells(spark, data_dir, window))
-    directory = _directory_or_empty(spark, data_dir)
-    named = costs.with_account_names(bucketed, directory, prefix="").select(
-        "account_id", "period", "service", "category", "cost", "unit", "account_name"
-    )
-    raw = save_table(named, f"{root}/cost_data_{span}", "raw_data")
-    overall = Store(spark, f"{root}/cost_summary_{span}")
-    run_together(
+    cells, directory = run_together(
         spark,
         [
-            lambda: file_reports(f"{root}/accounts", _account_tables(raw, window, span), csv),
-            lambda: overall.replace(_overall_tables(raw, directory, window)),
+            lambda: _stored_cells(spark, data_dir, window),
+            lambda: _directory_or_empty(spark, data_dir),
         ],
     )
-    return raw
+    bucketed = categories.bucket_services(cells)
+    raw = costs.with_account_names(bucketed, directory, prefix="").select(
+        "account_id", "period", "service", "category", "cost", "unit", "account_name"
+    )
+    services = pivots.category_by_month(bucketed, window.months)
+    tables = {
+        "raw_data": by_account(raw, "period", "service"),
+        "account_services": pivots.with_month_titles(services, window.months),
+        "account_summary": _account_sheets(bucketed),
+        "monthly_by_account": _ranked_accounts(cells, directory, window),
+        "top_services": categories.top_category_shares(bucketed),
+        "summary": _overall_sheet(bucketed),
+    }
+    folder = f"cost_data_{window.start:%Y%m}_to_{window.end:%Y%m}"
+    filed = {f"{folder}/{name}": rows for name, rows in tables.items()}
+    return save_tables(output, filed, csv, together=[folder])[0]
 
 
 def _stored_cells(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
@@ -75,33 +79,12 @@ def _directory_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
         return empty_table(spark, SCHEMAS["linked_accounts"])
 
 
-def _account_tables(raw: DataFrame, window: ReportWindow, span: str) -> dict[str, Report]:
-    owner = folder_name("account_id")
-    services = pivots.with_month_titles(pivots.category_by_month(raw, window.months), window.months)
-    return {
-        "services": Report(f"services_{span}", services, owner, ["rank"]),
-        "summary": Report(f"summary_{span}", _account_sheets(raw), owner, ["position"]),
-        "raw_data": Report(f"raw_data_{span}", raw, owner, ["period", "service"]),
-    }
-
-
-def _overall_tables(
-    raw: DataFrame, directory: DataFrame, window: ReportWindow
-) -> dict[Table, DataFrame]:
-    return {
-        Table("monthly_by_account"): _ranked_accounts(raw, directory, window),
-        Table("top_services"): categories.top_category_shares(raw),
-        Table("summary"): _overall_sheet(raw),
-    }
-
-
 def _account_sheets(bucketed: DataFrame) -> DataFrame:
-    by = ["account_id"]
-    return kpis.kpi_sheet(kpis.dashboard_kpis(bucketed, by), kpis.ACCOUNT_SHEET, by)
+    return kpis.dashboard_sheet(bucketed, kpis.ACCOUNT_SHEET, ["account_id"])
 
 
 def _overall_sheet(bucketed: DataFrame) -> DataFrame:
-    return kpis.kpi_sheet(kpis.dashboard_kpis(bucketed), kpis.OVERALL_SHEET)
+    return kpis.dashboard_sheet(bucketed, kpis.OVERALL_SHEET)
 
 
 def _ranked_accounts(cells: DataFrame, directory: DataFrame, window: ReportWindow) -> DataFrame:
@@ -161,7 +144,7 @@ def account_top_services(
     by = ["account_id"]
     bucketed = _read_buckets(spark, data_dir, ReportWindow.parse(start, end), *by)
     bars = charts.stack(categories.dashboard_segments(bucketed, by, top), by)
-    return with_month(charts.flag_significant(bars, by).drop("midpoint", "label"))
+    return with_month(charts.flag_significant(bars, by).drop("midpoint", "bar", "label"))
 
 
 def account_stack_segments(

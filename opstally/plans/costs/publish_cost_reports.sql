@@ -19,9 +19,9 @@ WITH lines AS (
     HAVING count(*) > 0
 )
 SELECT scope, table_name, account_name,
-       -- An id that is no safe folder name is filed under its digest.
+       -- An id that cannot be one segment of a key is filed under its digest.
        'cost-reports/'
-       || if(regexp_full_match(scope, '[A-Za-z0-9][A-Za-z0-9._-]{0,99}'), scope, '~' || sha1(scope))
+       || if(scope IN ('', '.', '..') OR contains(scope, '/'), '~' || sha1(scope), scope)
        || '/2025/04' AS key_prefix,
        row_count, amortized_total,
        key_prefix || '/' || table_name || '_2024-11-01_to_2025-05-01.parquet' AS location

@@ -1,31 +1,32 @@
-"""Cost reports filed as ``<scope>/<year>/<month>/<table>_<start>_to_<end>.parquet``.
+"""Cost reports, filed under the year and month of their window's end.
 
-Year and month come from the window's end. As the file name holds the whole window, a rerun
-replaces its own files and leaves every other window and account alone. With ``csv``, each file
-gets a copy that a spreadsheet can open.
+    organization_summary/<year>/<month>/<start>_to_<end>/<table>/
+    accounts/<year>/<month>/<start>_to_<end>/<table>/account=<id>/
+
+A rerun replaces its own window and leaves every other alone; a run for one account leaves the
+other accounts alone too. With ``csv``, each table gets a copy that a spreadsheet can open.
 """
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions import money
-from opstally.functions.basics import folder_name
-from opstally.operators import costs, pivots
+from opstally.functions.basics import constant_key, folder_name
+from opstally.operators import categories, charts, costs, kpis, pivots
 from opstally.operators.costs import MEASURES, ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
 from opstally.plans.costs.inputs import read_cells, read_ledger, with_month
-from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.reports import Report, check_writable, file_reports
+from opstally.runtime import materialize
+from opstally.sinks.tables import ACCOUNT_FOLDER, by_account, in_one_file, save_tables
 from opstally.sources.tables import read_table
-from opstally.storage import Location
 
 DEFAULT_ACCOUNT = "004817263550"
 
+Tables = dict[str, DataFrame]
+
 _AMOUNTS = (*MEASURES, "refund")
+_CHART_ORDER = ("month", "kind", "rank")
 
 
 def org_cost_report(
@@ -42,9 +43,9 @@ def org_cost_report(
     Returns the details as written.
     """
     window = ReportWindow.parse(start, end)
-    root = output or scratch_folder(spark, "reports")
     tables = organization_tables(materialize(read_cells(spark, data_dir, window), "cells"), window)
-    return file_reports(root, tables, csv)["service_details"]
+    organization, _ = _file(tables, {}, window, output, csv)
+    return organization["service_details"]
 
 
 def account_cost_reports(
@@ -58,10 +59,10 @@ def account_cost_reports(
 ) -> DataFrame:
     """File a detail table for every account with lines in the window, and return them all."""
     window = ReportWindow.parse(start, end)
-    root = output or scratch_folder(spark, "reports")
     cells = read_cells(spark, data_dir, window, "account_id")
     details = account_details(cells, read_table(spark, data_dir, "linked_accounts"), window)
-    return file_reports(root, {"details": details}, csv)["details"]
+    _, accounts = _file({}, {"details": details}, window, output, csv)
+    return accounts["details"]
 
 
 def full_cost_report(
@@ -79,15 +80,18 @@ def full_cost_report(
     Returns all detail tables as written, told apart by ``scope``.
     """
     window = ReportWindow.parse(start, end)
-    root = output or scratch_folder(spark, "reports")
-    written = file_reports(root, _all_tables(spark, data_dir, window, account_id), csv)
-    accounts = written["details"].selectExpr(
+    overall, own = stored_cells(spark, data_dir, window, account_id)
+    details = account_details(own, read_table(spark, data_dir, "linked_accounts"), window)
+    organization, accounts = _file(
+        organization_tables(overall, window), {"details": details}, window, output, csv, account_id
+    )
+    of_accounts = accounts["details"].selectExpr(
         "account_id AS scope", "start_date AS period", "service", "account_name", *_AMOUNTS
     )
-    organization = written["service_details"].select(
+    of_organization = organization["service_details"].select(
         F.lit(ORGANIZATION).alias("scope"), "month", "service", *_AMOUNTS
     )
-    return with_month(accounts).unionByName(organization, allowMissingColumns=True)
+    return with_month(of_accounts).unionByName(of_organization, allowMissingColumns=True)
 
 
 def single_account_cost_report(
@@ -106,73 +110,79 @@ def single_account_cost_report(
     )
 
 
-def publish_cost_reports(
+def charted_cost_reports(
     spark: SparkSession,
     data_dir: str,
     *,
-    destination: str | None = None,
-    prefix: str = "cost-reports",
     account_id: str | None = None,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    output: str | None = None,
     csv: bool = False,
 ) -> DataFrame:
-    """Publish the organization's and the accounts' reports under a prefix of an object store.
+    """File every report together with its labelled chart and that chart's title and figures.
 
-    The destination is checked before any other work. The returned listing has one row per
-    table and is counted from the published files, so it cannot name one that failed.
+    All come from one pass over the ledger, so they show the same lines even while more arrive.
+    Returns the charts as written, told apart by ``scope``.
     """
-    if destination is None:
-        destination = scratch_folder(spark, "published")
-        Location(spark, destination).create_folder()
-    check_writable(spark, destination)
     window = ReportWindow.parse(start, end)
-    prefix = prefix.strip("/")
-    tables = _all_tables(spark, data_dir, window, account_id)
-    written = file_reports(f"{destination}/{prefix}", tables, csv)
-    listings = [
-        _listing(written[name], tables[name], name, prefix, cost)
-        for name, cost in _cost_per_row(window).items()
-    ]
-    return functools.reduce(DataFrame.unionByName, listings)
+    directory = read_table(spark, data_dir, "linked_accounts")
+    overall, own = stored_cells(spark, data_dir, window, account_id)
+
+    # The organization is reduced to its top services first, so its one chart has only a few rows.
+    bars = categories.monthly_breakdown(overall.withColumnRenamed("amortized_cost", "cost"))
+    scope = constant_key(ORGANIZATION).alias("scope")
+    chart = charts.report_chart(
+        bars.select(scope, "period", F.col("category").alias("service"), "cost"),
+        ["scope"],
+        categories.REPORT_TOP + 1,
+    )
+    figures = kpis.report_kpis(overall.select("*", scope), window, ["scope"])
+    organization = organization_tables(overall, window) | {
+        "chart": in_one_file(with_month(chart), *_CHART_ORDER),
+        "headline": in_one_file(_headline(figures, "scope", "'Organization'", window), "position"),
+    }
+
+    chart = charts.report_chart(own.withColumnRenamed("amortized_cost", "cost"), ["account_id"])
+    figures = costs.with_account_names(kpis.report_kpis(own, window, ["account_id"]), directory)
+    headline = _headline(figures, "account_id", "account_name", window)
+    accounts = {
+        "details": account_details(own, directory, window),
+        "chart": by_account(with_month(chart), *_CHART_ORDER),
+        "headline": by_account(headline, "position"),
+    }
+    organization, accounts = _file(organization, accounts, window, output, csv, account_id)
+    return organization["chart"].union(accounts["chart"])
 
 
-def _all_tables(
+def stored_cells(
     spark: SparkSession, data_dir: str, window: ReportWindow, account_id: str | None
-) -> dict[str, Report]:
-    """The organization's tables and the details of one account or all, from one ledger scan."""
+) -> tuple[DataFrame, DataFrame]:
+    """The monthly cells of the organization, and of one account or all, from one ledger scan."""
     ledger = read_ledger(spark, data_dir)
     if account_id:
         # The other accounts matter only as a sum, so they merge before the shuffle.
         asked_for = F.when(F.col("account_id") == account_id, account_id)
         ledger = ledger.withColumn("account_id", asked_for)
     cells = materialize(costs.monthly_costs(ledger, window, ["account_id"]), "cells")
-    directory = read_table(spark, data_dir, "linked_accounts")
-    details = account_details(cells, directory, window, account_id)
-    return {"details": details, **organization_tables(costs.roll_up(cells), window)}
+    return costs.roll_up(cells), costs.for_account(cells, account_id)
 
 
-def organization_tables(cells: DataFrame, window: ReportWindow) -> dict[str, Report]:
+def organization_tables(cells: DataFrame, window: ReportWindow) -> Tables:
     """The three tables of the organization's report, from its monthly cells."""
     details = with_month(costs.with_refund(costs.with_period_bounds(cells, window))).select(
         "month", "service", "start_date", "end_date", *_AMOUNTS
     )
-    tables = {
-        "service_details": (details, ["month", "service"]),
-        "service_summary": (costs.ranked_service_summary(cells), ["rank"]),
-        "monthly_breakdown": (pivots.service_by_month(cells, window.months), ["service"]),
-    }
     return {
-        name: Report(f"{name}_{window.label}", rows, ORGANIZATION, order, window.filing_folder)
-        for name, (rows, order) in tables.items()
+        "service_details": in_one_file(details, "month", "service"),
+        "service_summary": in_one_file(costs.ranked_service_summary(cells), "rank"),
+        "monthly_breakdown": in_one_file(pivots.service_by_month(cells, window.months), "service"),
     }
 
 
-def account_details(
-    cells: DataFrame, directory: DataFrame, window: ReportWindow, account_id: str | None = None
-) -> Report:
-    """The detail table of one account or of each, from the accounts' monthly cells."""
-    named = costs.with_account_names(costs.for_account(cells, account_id), directory)
+def account_details(cells: DataFrame, directory: DataFrame, window: ReportWindow) -> DataFrame:
+    """The detail table of each account, from the accounts' monthly cells."""
+    named = costs.with_account_names(cells, directory)
     details = costs.with_refund(costs.with_period_bounds(named, window)).selectExpr(
         "account_id",
         "start_date",
@@ -184,43 +194,34 @@ def account_details(
         f"'{window.filing_day:%m}' AS report_month",
         f"'{window.label}' AS report_window",
     )
-    owner = folder_name("account_id")
-    if account_id:
-        # With its owner fixed, the report neither lists nor replaces other accounts' files.
-        only = cells.sparkSession.range(1).select(F.lit(account_id).alias("account_id"))
-        owner = only.select(owner).first()[0]
-    order = ["start_date", "service"]
-    return Report(f"details_{window.label}", details, owner, order, window.filing_folder)
+    return by_account(details, "start_date", "service")
 
 
-def _cost_per_row(window: ReportWindow) -> dict[str, Column]:
-    """The amortized cost that one row of each kind of table adds to the table's total."""
-    months = F.array_compact(F.array(*map(pivots.month_column, window.months)))
-    return {
-        "details": F.col("amortized_cost"),
-        "service_details": F.col("amortized_cost"),
-        "service_summary": F.expr("if(is_total, 0, amortized_cost)"),
-        "monthly_breakdown": money.total_of(months),
-    }
+def _headline(figures: DataFrame, key: str, name: str, window: ReportWindow) -> DataFrame:
+    title = f"{name} || ' ({window.start} to {window.filing_day})' AS title"
+    return kpis.kpi_sheet(figures.selectExpr("*", title), kpis.REPORT_SHEET, [key, "title"])
 
 
-def _listing(stored: DataFrame, table: Report, name: str, prefix: str, cost: Column) -> DataFrame:
-    """One row for each published file of a table."""
-    if "account_id" not in stored.columns:
-        stored = stored.selectExpr(
-            "*", f"'{ORGANIZATION}' AS account_id", "string(NULL) AS account_name"
-        )
-    leading = [F.lit(prefix)] if prefix else []
-    return (
-        stored.groupBy("account_id", "account_name")
-        .agg(F.count("*").alias("row_count"), F.sum(cost).alias("amortized_total"))
-        .select(
-            F.col("account_id").alias("scope"),
-            F.lit(name).alias("table_name"),
-            "account_name",
-            F.concat_ws("/", *leading, table.folder).alias("key_prefix"),
-            "row_count",
-            "amortized_total",
-            F.concat_ws("/", *leading, table.path).alias("location"),
-        )
-    )
+def _file(
+    organization: Tables,
+    accounts: Tables,
+    window: ReportWindow,
+    output: str | None,
+    csv: bool,
+    account_id: str | None = None,
+) -> tuple[Tables, Tables]:
+    """File the organization's and the accounts' tables, and give both back as written."""
+    overall_folder = f"{ORGANIZATION}/{window.filing_folder}/{window.label}"
+    accounts_folder = f"accounts/{window.filing_folder}/{window.label}"
+    tables = {f"{overall_folder}/{name}": rows for name, rows in organization.items()}
+    together = [overall_folder] if organization else []
+    if account_id:
+        only = next(iter(accounts.values())).sparkSession.range(1)
+        folder = f"{ACCOUNT_FOLDER}={only.select(folder_name(F.lit(account_id))).first()[0]}"
+        for name, rows in accounts.items():
+            tables[f"{accounts_folder}/{name}/{folder}"] = rows.drop(ACCOUNT_FOLDER)
+    elif accounts:
+        tables |= {f"{accounts_folder}/{name}": rows for name, rows in accounts.items()}
+        together.append(accounts_folder)
+    written = iter(save_tables(output, tables, csv, together))
+    return dict(zip(organization, written)), dict(zip(accounts, written))

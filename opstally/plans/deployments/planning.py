@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opstally.operators import builds, deployments, resources, validation
 from opstally.runtime import materialize
-from opstally.sinks.store import save_table
+from opstally.sinks.tables import save_table
 from opstally.sources.tables import of_kind, read_table
 
 # The arguments without which a build runner cannot be set up, in the order they are reported.
@@ -63,7 +63,9 @@ def runner_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check build runner setup requests for required arguments and name the missing ones."""
     requests = of_kind(read_table(spark, data_dir, "job_requests"), "runner")
     arguments = requests.select("request_id", "runner.*")
-    return validation.check_required_fields(arguments, "request_id", RUNNER_ARGUMENTS)
+    return validation.check_required_fields(
+        arguments, "request_id", RUNNER_ARGUMENTS, lists=["subnet_ids"]
+    )
 
 
 def build_parameter_rows(

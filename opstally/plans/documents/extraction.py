@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opstally.operators import certificates, documents
 from opstally.operators.documents import DEFAULT_SUITE
-from opstally.sinks.store import save_table
+from opstally.sinks.tables import save_table
 from opstally.sources.objects import read_objects
 from opstally.sources.tables import of_kind, read_table
 

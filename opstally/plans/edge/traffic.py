@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opstally.functions.dates import utc_date
 from opstally.functions.paths import project_key
 from opstally.operators import access, certificates, downloads, sketches
-from opstally.sinks.store import save_table
+from opstally.sinks.tables import save_table
 from opstally.sources.tables import of_kind, read_table
 
 DEFAULT_BUCKET = "pki-files"
@@ -144,8 +144,8 @@ def expired_certificate_downloads(
     """The certificates that clients downloaded outside their validity period."""
     requests = _read_http_requests(spark, data_dir, "ts", "source_ip")
     keyed = requests.withColumn("object_key", project_key("path", root_folder)).drop("path")
-    stored = certificates.inventory(_read_files(spark, data_dir, bucket))
-    return certificates.invalid_downloads(keyed, stored)
+    files = downloads.requested(_read_files(spark, data_dir, bucket), keyed.select("object_key"))
+    return certificates.invalid_downloads(keyed, certificates.inventory(files))
 
 
 def approx_frequent_paths(

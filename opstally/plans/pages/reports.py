@@ -1,7 +1,8 @@
-"""Reports from saved pages, filed as ``<account>/fetch-<id>/<table>.parquet``.
+"""Reports from saved pages, as tables in which ``fetch_id`` keeps the fetches apart.
 
-What cannot be used goes to a ``quarantine`` table in the same folder, with the reason and its
-place in the page. A rerun replaces the files of the fetches it is given and no others.
+What cannot be used goes to a ``quarantine`` table beside them, with the reason and its place in
+the page. Matrices hold a map from period to cost, since every fetch has periods of its own. A
+rerun replaces the rows of the fetches that it is given and keeps all others.
 """
 
 from __future__ import annotations
@@ -9,20 +10,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.basics import folder_name
 from opstally.functions.dates import month_label
-from opstally.operators import categories, costs, pages, pivots
+from opstally.operators import categories, charts, costs, fetches, kpis, pages, pivots
 from opstally.operators.costs import MEASURES
-from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.reports import Report, file_reports
+from opstally.runtime import materialize, run_together, scratch_folder
+from opstally.sinks.tables import by_account, read_back, save_tables
 from opstally.sources.pages import read_pages
+from opstally.storage import Location
 
-# A fetch can have any number of pages, so its rows are split into files of this many pages.
+# A fetch can have any number of pages, so a task writes at most this many of each.
 _PAGES_PER_FILE = 256
 _PLACE = ["page_no", "period_no", "group_no"]
+_FETCH = ["fetch_id"]
+_ACCOUNT = ["fetch_id", "account_id"]
 
 
 @dataclass(frozen=True)
@@ -31,43 +34,44 @@ class _Fetches:
 
     layout: str
     groups: DataFrame
-    folders: DataFrame
+    ids: DataFrame
 
     @classmethod
     def parse(
         cls, all_pages: DataFrame, layout: str, flatten: Callable[[DataFrame], DataFrame]
     ) -> _Fetches:
         own = pages.distinct_pages(all_pages, layout)
-        groups = materialize(flatten(pages.parse_pages(own)), "page-groups")
-        return cls(layout, groups, own.select(_fetch_folder("account_id").alias("path")).distinct())
+        return cls(layout, pages.parse_once(own, flatten), own.select("fetch_id").distinct())
 
     @property
     def usable(self) -> DataFrame:
         return self.groups.where("problem IS NULL").drop("problem")
 
-    def file(self, output: str | None, **tables: tuple[DataFrame, list[str]]) -> dict[
-        str, DataFrame
-    ]:
-        """File the tables, each given as its rows and their order, and the quarantine."""
+    def file(
+        self,
+        output: str | None,
+        tables: dict[str, DataFrame],
+        lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """File the tables and the quarantine. The first is laid out as asked, and read back."""
+        spark = self.groups.sparkSession
+        root = output or scratch_folder(spark, "fetches")
         rejected = self.groups.where("problem IS NOT NULL").selectExpr(
             "fetch_id", "page_account_id", *_PLACE, "problem AS reason"
         )
-        reports = {
-            name: Report(
-                f"{self.layout}_{name}",
-                rows,
-                _fetch_folder("page_account_id"),
-                order,
-                part=F.expr(f"page_no DIV {_PAGES_PER_FILE}") if "page_no" in order else None,
-                covers=self.folders,
-            )
-            for name, (rows, order) in {**tables, "quarantine": (rejected, _PLACE)}.items()
-        }
-        return file_reports(output or scratch_folder(rejected.sparkSession, "fetches"), reports)
+        filed = {f"{self.layout}/{name}": rows for name, rows in tables.items()}
+        filed[f"{self.layout}/quarantine"] = rejected
+        earlier = [path for path in filed if Location(spark, f"{root}/{path}").exists()]
+        for path in earlier:
+            stored = read_back(f"{root}/{path}", filed[path]).select(filed[path].columns)
+            filed[path] = filed[path].union(self._matched(stored, "left_anti"))
+        first = next(iter(filed))
+        written = save_tables(root, filed | {first: lay_out(filed[first])}, together=[self.layout])
+        return self._matched(written[0], "left_semi") if earlier else written[0]
 
-
-def _fetch_folder(account_id: str) -> Column:
-    return F.concat_ws("/fetch-", folder_name(account_id), F.expr("string(fetch_id)"))
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        given = self.ids.toDF("given_id")
+        return rows.join(given, F.col("fetch_id").eqNullSafe(F.col("given_id")), how)
 
 
 def account_reports_from_pages(
@@ -75,24 +79,27 @@ def account_reports_from_pages(
 ) -> DataFrame:
     """Turn the pages of per-account fetches into cost reports, named from the listing pages."""
     all_pages = read_pages(spark, data_dir, json_folder)
-    fetches = _Fetches.parse(all_pages, "account", pages.service_groups)
-    listed = pages.directory_entries(pages.parse_pages(all_pages.where("layout = 'dimension'")))
+    listings = all_pages.where("layout = 'dimension'")
+    parsed, listed = run_together(
+        spark,
+        [
+            lambda: _Fetches.parse(all_pages, "account", pages.service_groups),
+            lambda: pages.parse_once(listings, pages.directory_entries),
+        ],
+    )
     named = costs.with_account_names(
-        fetches.usable.selectExpr("*", "page_account_id AS account_id"),
+        parsed.usable.withColumnRenamed("page_account_id", "account_id"),
         pages.latest_entries(listed.where("problem IS NULL")),
         spread=pages.PAGE_KEY,
     )
-    written = fetches.file(output, details=(costs.with_refund(named.drop("listed")), _PLACE))
-    return written["details"].select(
-        "fetch_id",
-        "account_id",
-        "account_name",
-        "start_date",
-        "end_date",
-        "service",
-        *MEASURES,
-        "refund",
+    stretches = [F.expr(f"{name} DIV {_PAGES_PER_FILE}") for name in pages.PAGE_KEY]
+    written = parsed.file(
+        output,
+        {"details": costs.with_refund(named.drop("listed"))},
+        lambda details: by_account(details, "fetch_id", *_PLACE, spread=stretches),
     )
+    identity = ["fetch_id", "account_id", "account_name", "start_date", "end_date", "service"]
+    return written.select(*identity, *MEASURES, "refund")
 
 
 def org_reports_from_pages(
@@ -103,25 +110,19 @@ def org_reports_from_pages(
     Returns the details as written.
     """
     all_pages = read_pages(spark, data_dir, json_folder)
-    fetches = _Fetches.parse(all_pages, "organization", pages.service_groups)
-    by = ["fetch_id", "page_account_id"]
-    cells = fetches.usable.withColumn("period", F.trunc("start_date", "month"))
-    breakdown = pivots.service_by_month(cells, pivots.observed_months(cells), by)
-    written = fetches.file(
-        output,
-        service_details=(costs.with_refund(fetches.usable), _PLACE),
-        service_summary=(costs.ranked_service_summary(cells, by), ["rank"]),
-        monthly_breakdown=(breakdown, ["service"]),
+    parsed = _Fetches.parse(all_pages, "organization", pages.service_groups)
+    groups = parsed.usable.withColumnRenamed("page_account_id", "payer_id").withColumn(
+        "month", month_label("start_date")
     )
-    return written["service_details"].select(
-        "fetch_id",
-        F.col("page_account_id").alias("payer_id"),
-        month_label("start_date").alias("month"),
-        "start_date",
-        "end_date",
-        "service",
-        *MEASURES,
-        "refund",
+    by = ["fetch_id", "payer_id"]
+    cells = groups.selectExpr(*by, "service", "month AS period", "amortized_cost AS cost")
+    tables = {
+        "service_details": costs.with_refund(groups),
+        "service_summary": costs.ranked_service_summary(groups, by),
+        "monthly_breakdown": pivots.cost_by_period(cells, [*by, "service"]),
+    }
+    return parsed.file(output, tables).select(
+        *by, "month", "start_date", "end_date", "service", *MEASURES, "refund"
     )
 
 
@@ -130,7 +131,58 @@ def dashboard_rows_from_pages(
 ) -> DataFrame:
     """Turn each service-by-account fetch into a dashboard's raw rows, with its own top services."""
     all_pages = read_pages(spark, data_dir, json_folder)
-    fetches = _Fetches.parse(all_pages, "service_account", pages.service_account_groups)
-    bucketed = categories.bucket_services(fetches.usable, by=["fetch_id"])
-    written = fetches.file(output, raw_data=(bucketed, _PLACE))["raw_data"]
+    parsed = _Fetches.parse(all_pages, "service_account", pages.service_account_groups)
+    bucketed = categories.bucket_services(parsed.usable, by=_FETCH)
+    written = parsed.file(output, {"raw_data": bucketed})
     return written.select("fetch_id", "period", "account_id", "service", "category", "cost", "unit")
+
+
+def dashboard_reports_from_pages(
+    spark: SparkSession, data_dir: str, *, json_folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Build a whole dashboard from each service-by-account fetch: named rows, sheets and charts.
+
+    Accounts are named by the payer's next listing, or else go by their ids. Returns the overall
+    charts as written.
+    """
+    all_pages = read_pages(spark, data_dir, json_folder)
+    parsed, names = run_together(
+        spark,
+        [
+            lambda: _Fetches.parse(all_pages, "service_account", pages.service_account_groups),
+            lambda: fetches.listed_names(all_pages),
+        ],
+    )
+    bucketed = categories.bucket_services(parsed.usable, by=_FETCH)
+    raw = materialize(fetches.with_listed_names(bucketed, all_pages, names), "dashboard-rows")
+    named_account = [*_ACCOUNT, "account_name"]
+    cells = materialize(
+        raw.groupBy(*named_account, "period", "category").agg(F.sum("cost").alias("cost")), "cells"
+    )
+    overall = charts.stack_accounts_within(cells, _FETCH, ["account_id", "account_name"])
+    bars = charts.stack(categories.dashboard_segments(cells, _ACCOUNT), _ACCOUNT)
+    tables = {
+        "overall_chart": charts.with_bar_labels(overall),
+        "monthly_by_account": pivots.cost_by_period(overall, [*named_account, "rank"]),
+        "top_services": categories.top_category_shares(cells, by=_FETCH),
+        "summary": kpis.dashboard_sheet(cells, kpis.OVERALL_SHEET, _FETCH),
+        "raw_data": raw,
+        "account_services": pivots.cost_by_period(cells, [*_ACCOUNT, "category"]),
+        "account_summary": kpis.dashboard_sheet(cells, kpis.ACCOUNT_SHEET, _ACCOUNT),
+        "account_chart": charts.with_bar_labels(charts.flag_significant(bars, _ACCOUNT)),
+    }
+    return parsed.file(output, tables).select(
+        *_ACCOUNT, "period", "account_name", "rank", "cost", "month_label", "bar_label"
+    )
+
+
+def billing_fetch_reconciliation(
+    spark: SparkSession, data_dir: str, *, json_folder: str | None = None
+) -> DataFrame:
+    """Find where a payer's organization-wide and service-by-account fetches disagree.
+
+    There, the cost report and the dashboard would show different unblended costs.
+    """
+    all_pages = read_pages(spark, data_dir, json_folder)
+    both = pages.distinct_pages(all_pages, "organization", "service_account")
+    return fetches.reconcile(pages.parse_once(both, pages.unblended_by_service))

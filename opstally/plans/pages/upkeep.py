@@ -39,15 +39,15 @@ def page_chain_audit(
     spark: SparkSession, data_dir: str, *, json_folder: str | None = None
 ) -> DataFrame:
     """Find the fetches with lost or unreadable pages before their totals are trusted."""
-    parsed = pages.parse_pages(read_pages(spark, data_dir, json_folder))
-    return pages.audit_fetches(parsed).drop("first_page")
+    audit = pages.parse_once(read_pages(spark, data_dir, json_folder), pages.audit_fetches)
+    return audit.drop("first_page")
 
 
 def load_directory(all_pages: DataFrame, store: Store) -> None:
     """Upsert the accounts of the listing pages not loaded yet, and quarantine the unreadable."""
     unseen = all_pages.join(store.read(LOADED_PAGES), PAGE_KEY, "left_anti")
-    parsed = pages.parse_pages(pages.distinct_pages(unseen, "dimension", "account_list"))
-    entries = materialize(pages.directory_entries(parsed), "directory-entries")
+    listings = pages.distinct_pages(unseen, "dimension", "account_list")
+    entries = pages.parse_once(listings, pages.directory_entries)
     arrived = entries.where("problem IS NULL").drop("problem")
     known = store.read(DIRECTORY, keys=arrived.select(*DIRECTORY.key))
     unreadable = entries.where("problem IS NOT NULL").selectExpr(*PAGE_KEY, "problem AS reason")
@@ -77,7 +77,7 @@ def refresh_costs(all_pages: DataFrame, store: Store) -> None:
     arrived = pages.distinct_pages(_not_applied(all_pages, store), "account")
     waiting = store.read(SET_ASIDE, keys=arrived.select("fetch_id"))
     waiting = waiting.join(arrived, PAGE_KEY, "left_anti").drop("reason")
-    parsed = materialize(pages.parse_pages(arrived.unionByName(waiting)), "parsed-pages")
+    parsed = pages.parse_once(arrived.unionByName(waiting))
     verdicts = materialize(pages.refresh_verdicts(parsed), "fetch-verdicts")
     checked = lookup(parsed, verdicts, ["fetch_id"], spread=["page_no"]).withColumn(
         "reason", F.coalesce("reason", "problem")

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -36,6 +37,7 @@ _SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MIC
 _fallback_lock = threading.Lock()
 _fallback_users: Counter[tuple[int, str]] = Counter()
 _scratch_tables: weakref.WeakKeyDictionary[DataFrame, Location] = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def build_session(
@@ -49,7 +51,7 @@ def build_session(
 
 
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply, inside a ``with`` block, those of the settings that the session leaves unset.
 
     Blocks may overlap across threads; a setting goes when the last block that needs it ends.
@@ -113,11 +115,16 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+    **options: str,
 ) -> None:
-    """Write a new Parquet folder."""
+    """Write a new Parquet folder, or with ``append`` add to one."""
+    writer = rows.write.mode("append" if append else "error").options(**options)
     with fallback_settings(rows.sparkSession, _SKIPPABLE_TIMESTAMPS):
-        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder)
 
 
 def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
@@ -132,6 +139,7 @@ def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_tables[table] = Location(spark, folder)
     _scratch_tables[table].delete_on_exit()
+    _scope.get([]).append(table)
     return table
 
 
@@ -141,6 +149,18 @@ def release(*tables: DataFrame) -> None:
         _scratch_tables.pop(table).delete()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a ``with`` block, all the tables that it has materialized."""
+    made: list[DataFrame] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*[table for table in made if table in _scratch_tables])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

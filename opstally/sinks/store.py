@@ -1,4 +1,4 @@
-"""Parquet tables that change run after run, without a table format on the cluster.
+"""Upserts into Parquet tables, for the jobs that keep state from run to run.
 
 A commit writes new folders, ``<table>/commit=<id>``, and then one empty marker file. Readers
 see marked commits only, so a stopped run shows nothing, and the tables of a commit change
@@ -28,11 +28,11 @@ class Table:
     """How a stored table is read and written.
 
     Without a ``key``, commits add up. With one, the rows of the latest commit that names a key
-    replace all earlier rows of that key. ``schema`` lets a table be read before its first commit.
+    replace all earlier rows of that key.
     """
 
     name: str
-    schema: str | None = None
+    schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
@@ -47,8 +47,6 @@ class Store:
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``keys``, which holds key columns, only those that match."""
         live = self._live_commits(table)
-        if not live and not table.schema:
-            raise FileNotFoundError(f"{self.folder} holds no table {table.name}")
         if not live:
             return empty_table(self.spark, table.schema)
         if not table.key or len(live) == 1:
@@ -61,40 +59,22 @@ class Store:
         latest = later.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
         return untouched.unionByName(latest).drop("commit")
 
-    def commit(self, changes: Mapping[Table, DataFrame], label: str = "change") -> None:
-        """Add or upsert rows in several tables at once, in time proportional to the changes."""
-        self._commit(changes, label)
-        self.compact(
-            *[
-                table
-                for table in changes
-                if table.key and len(self._live_commits(table)) > _COMPACT_AFTER_COMMITS
-            ]
-        )
-
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Give several tables new contents at once."""
-        self._commit(contents, _SNAPSHOT)
-
-    def compact(self, *tables: Table) -> None:
-        """Rewrite each table's commits as one, so that reads have nothing left to merge."""
-        if tables:
-            self.replace({table: self.read(table) for table in tables})
+    def commit(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Add or upsert rows in several tables at once, in time proportional to the changes.
+
+        Now and then a keyed table is rewritten as one commit, so that reads have little to merge.
+        """
+        self._commit(changes, "change")
+        for table in changes:
+            if table.key and len(self._live_commits(table)) > _COMPACT_AFTER_COMMITS:
+                self._commit({table: self.read(table)}, _SNAPSHOT)
 
     def holds(self, table: Table) -> bool:
         """Whether any commit has written to a table."""
         return bool(self._commits_of(table))
 
-    def has_commit(self, label: str) -> bool:
-        return any(_label_of(commit) == label for commit in self._commits())
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The committed folders that readers no longer use, for a lifecycle rule to expire."""
-        commits = self._commits_of(table)
-        return [self._folder_of(table, commit) for commit in commits[: _last_snapshot(commits)]]
-
     def _scan(self, table: Table, commits: list[str], keys: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
+        reader = self.spark.read.schema(table.schema)
         folders = [self._folder_of(table, commit) for commit in commits]
         rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*folders)
         return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
@@ -129,22 +109,5 @@ class Store:
         return f"{self.folder}/{table.name}/commit={commit}"
 
 
-def _label_of(commit: str) -> str:
-    return commit.split("-", 2)[2]
-
-
 def _last_snapshot(commits: list[str]) -> int:
-    snapshots = [at for at, commit in enumerate(commits) if _label_of(commit) == _SNAPSHOT]
-    return snapshots[-1] if snapshots else 0
-
-
-def save_table(
-    rows: DataFrame, folder: str | None, name: str, quarantine: DataFrame | None = None
-) -> DataFrame:
-    """Replace a job's result, and the table ``quarantine`` beside it, and read the result back."""
-    store, table = Store(rows.sparkSession, folder), Table(name, rows.schema.toDDL())
-    contents = {table: rows}
-    if quarantine is not None:
-        contents[Table("quarantine")] = quarantine
-    store.replace(contents)
-    return store.read(table)
+    return max((at for at, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)), default=0)

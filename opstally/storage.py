@@ -37,6 +37,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -53,8 +56,15 @@ class Location:
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename to a place where nothing is yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self._path} to {target._path}")
+
     def delete(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def delete_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)

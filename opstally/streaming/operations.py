@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.functions.basics import folder_name
 from opstally.functions.dates import month_label
 from opstally.operators import access, builds, costs
-from opstally.sinks.store import Store, Table
+from opstally.runtime import materialize, scratch_folder
+from opstally.sinks.daily import DailyTable
+from opstally.sinks.store import Table
 from opstally.sources.tables import read_table, stream_table
 from opstally.streaming import runner
 
@@ -26,12 +26,9 @@ HOURLY_DECISIONS = Table(
     "site string, hour_start timestamp, allowed bigint, denied bigint, implicitly_denied bigint",
     key=("site", "hour_start"),
 )
-QUEUED_BUILDS = Table(
-    "builds",
-    """event_id bigint, target string, rule_id bigint, ts timestamp, repository string,
-       git_ref string, parameters string, queue string""",
-    partition_by=("queue",),
-)
+_BUILD_KEY = ("event_id", "target")
+_BUILD_SCHEMA = """event_id bigint, target string, rule_id bigint, ts timestamp, repository string,
+    git_ref string, parameters string, queue string"""
 
 
 def ledger_totals_stream(
@@ -64,16 +61,17 @@ def denied_request_stream(
         .where("site IS NOT NULL")
         .select("request_id", "ts", "site", "source_ip")
     )
-    decided = access.with_ip_decision(
-        runner.first_arrivals(requests, ["request_id"]), read_table(spark, data_dir, "config_rules")
-    )
-    hours = decided.groupBy("site", F.window("ts", "1 hour")).agg(
-        F.expr("count_if(decision = 'allow') AS allowed"),
-        F.expr("count_if(decision = 'deny') AS denied"),
-        F.expr("count_if(decision = 'implicit_deny') AS implicitly_denied"),
-    )
-    counts = hours.withColumn("hour_start", F.col("window.start")).drop("window")
-    return runner.upsert_into_table(counts, output, HOURLY_DECISIONS)
+    rules = read_table(spark, data_dir, "config_rules")
+
+    def count(windowed: DataFrame) -> DataFrame:
+        decided = access.with_ip_decision(windowed, rules)
+        return decided.groupBy("site", F.col("window_start").alias("hour_start")).agg(
+            F.expr("count_if(decision = 'allow') AS allowed"),
+            F.expr("count_if(decision = 'deny') AS denied"),
+            F.expr("count_if(decision = 'implicit_deny') AS implicitly_denied"),
+        )
+
+    return runner.count_in_windows(requests, "request_id", 60, count, output, HOURLY_DECISIONS)
 
 
 def build_trigger_dispatch(
@@ -84,13 +82,13 @@ def build_trigger_dispatch(
     A redelivered event starts no second build.
     """
     rules = read_table(spark, data_dir, "config_rules")
+    root = output or scratch_folder(spark, "builds")
+    queued = DailyTable(spark, root, "builds", _BUILD_SCHEMA)
 
-    def queued(events: DataFrame) -> Mapping[Table, DataFrame]:
-        matches = builds.match_event_filters(events, rules)
-        filed = matches.withColumn("queue", folder_name("target"))
-        return {QUEUED_BUILDS: filed.drop("event_name", "base_ref", "environment")}
+    def dispatch(events: DataFrame) -> None:
+        matches = materialize(builds.match_event_filters(events, rules), "matches")
+        filed = matches.drop("event_name", "base_ref", "environment")
+        queued.add(filed.withColumn("queue", folder_name("target")), _BUILD_KEY, ["queue"])
 
-    store = Store(spark, output)
-    events = runner.first_arrivals(stream_table(spark, data_dir, "repo_events"), ["event_id"])
-    runner.commit_batches(events, store, queued)
-    return store.read(QUEUED_BUILDS).drop("parameters", "queue")
+    runner.for_each_batch(stream_table(spark, data_dir, "repo_events"), root, dispatch)
+    return queued.read().drop("parameters", "queue")

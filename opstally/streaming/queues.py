@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.functions.dates import utc_date
 from opstally.operators import messages
-from opstally.sinks.store import Table
+from opstally.operators.joins import lookup
+from opstally.runtime import materialize
+from opstally.sinks.daily import DailyTable
+from opstally.sinks.store import Store, Table
 from opstally.sources.tables import stream_frames, stream_table
 from opstally.streaming import runner
 
@@ -60,26 +64,37 @@ def queue_redelivery_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Collapse repeated and redelivered frames into one record per message, with its history."""
-    message = list(DELIVERY_HISTORY.key)
-    frames = stream_table(spark, data_dir, "queue_messages")
-    # Frames of one instant count as one delivery, but each may have its own headers and body.
-    deliveries = runner.first_arrivals(frames.select(*message, "ts"), message)
-    contents = frames.selectExpr(
+    store, message = Store(spark, output), list(DELIVERY_HISTORY.key)
+    schema = "destination string, message_id bigint, ts timestamp"
+    deliveries = DailyTable(spark, store.folder, "deliveries", schema)
+
+    def merge(frames: DataFrame) -> None:
+        # Frames of one instant count as one delivery, but each may have its own headers and body.
+        deliveries.add(frames.select(*message, "ts"), [*message, "ts"])
+        stored = store.read(DELIVERY_HISTORY, keys=frames.select(message))
+        arrived = frames.selectExpr("*", "ts AS first_delivered_at", "ts AS last_delivered_at")
+        both = arrived.drop("ts").unionByName(stored.drop("deliveries")).groupBy(message)
+        history = materialize(
+            both.agg(
+                F.min("first_delivered_at").alias("first_delivered_at"),
+                F.max("last_delivered_at").alias("last_delivered_at"),
+                F.expr("count_if(redelivered) > 0 AS redelivered"),
+                F.expr("min(struct(first_delivered_at, body IS NULL, body)).body AS body"),
+            ),
+            "messages",
+        )
+        days = deliveries.days(history.agg(utc_date(F.min("first_delivered_at"))).first()[0])
+        keys = history.select(message)
+        own = lookup(deliveries.read(days), keys, message, spread=["ts"], how="left_semi")
+        counts = own.groupBy(message).agg(F.count("*").alias("deliveries"))
+        store.commit({DELIVERY_HISTORY: history.join(counts, message)})
+
+    frames = stream_table(spark, data_dir, "queue_messages").selectExpr(
         *message,
         "ts",
-        "struct(ts, body IS NULL AS no_body, body) AS frame",
+        "body",
         """exists(headers, one -> one.header_key = 'redelivered' AND one.header_value = 'true')
-           AS marked""",
-    )
-    history = (
-        contents.unionByName(deliveries, allowMissingColumns=True)
-        .groupBy(message)
-        .agg(
-            F.min("ts").alias("first_delivered_at"),
-            F.max("ts").alias("last_delivered_at"),
-            F.expr("count_if(frame IS NULL) AS deliveries"),
-            F.expr("count_if(marked) > 0 AS redelivered"),
-            F.expr("min(frame).body AS body"),
-        )
+           AS redelivered""",
     )
-    return runner.upsert_into_table(history, output, DELIVERY_HISTORY)
+    runner.for_each_batch(frames, store.folder, merge)
+    return store.read(DELIVERY_HISTORY)

@@ -1,8 +1,13 @@
-"""Starting a stream, dropping repeated events, and storing output exactly once."""
+"""Starting a stream and storing its output.
+
+After a stop, Spark replays the last batch. Every job's writes can be repeated without effect, so
+nothing is lost or doubled. No job has a watermark: events count however late they come, and the
+memory of earlier ones lies in tables filed by day, not in streaming state.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +16,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from opstally.runtime import (
     SHUFFLE_PARTITIONS,
     fallback_settings,
+    materialize,
     scratch_folder,
+    scratch_scope,
     shuffle_partitions,
 )
+from opstally.sinks.daily import DailyTable
 from opstally.sinks.store import Store, Table
 from opstally.storage import Location
 
 INTERVAL = "spark.opstally.stream.interval"
-MAX_LATENESS = "spark.opstally.stream.maxLateness"
-
-_COPY_LANES = 64
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State has an entry per event or per total, which outgrows an executor's heap.
+# State has an entry per total, which outgrows an executor's heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -39,26 +44,6 @@ _MOUNTED_CHECKPOINT = {
 }
 
 
-def first_arrivals(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each event through once, whichever batches its copies arrive in.
-
-    Streaming deduplication does not combine rows before its shuffle. A first pass in lanes
-    keeps a flood of copies of one event from landing in a single task.
-
-    Events are remembered for ever, so that any lateness is exact. Setting ``MAX_LATENESS`` to an
-    interval bounds the state, and drops the events that come later than that.
-    """
-    lateness = events.sparkSession.conf.get(MAX_LATENESS, None)
-    if lateness:
-        events = events.withWatermark("ts", lateness)
-    return (
-        events.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
-        .dropDuplicates([*key, "ts", "_lane"])
-        .drop("_lane")
-        .dropDuplicates([*key, "ts"])
-    )
-
-
 def append_to_table(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -71,31 +56,51 @@ def append_to_table(
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def commit_batches(
-    rows: DataFrame, store: Store, changes: Callable[[DataFrame], Mapping[Table, DataFrame]]
-) -> None:
-    """Commit the ``changes`` that each batch of new or updated rows makes to a store.
+def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame], object]) -> None:
+    """Hand each batch to ``apply``, stored in scratch space so that it can be read many times."""
 
-    A commit is labelled with its batch, so a batch that is replayed after a stop is not applied
-    a second time.
-    """
+    def handle(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(materialize(batch, "batch"))
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if store.has_commit(label):
-            # Spark saves a batch's state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store.commit(changes(batch), label)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(commit)
-    _run(rows.sparkSession, writer, store.folder)
+    _run(rows.sparkSession, rows.writeStream.foreachBatch(handle), folder)
 
 
 def upsert_into_table(rows: DataFrame, output: str | None, table: Table) -> DataFrame:
     """Keep a keyed table current with a streaming aggregation, and read the table back."""
     store = Store(rows.sparkSession, output)
-    commit_batches(rows, store, lambda changed: {table: changed})
+    writer = rows.writeStream.foreachBatch(lambda changed, _: store.commit({table: changed}))
+    _run(rows.sparkSession, writer.outputMode("update"), store.folder)
+    return store.read(table)
+
+
+def count_in_windows(
+    events: DataFrame,
+    event_key: str,
+    minutes: int,
+    count: Callable[[DataFrame], DataFrame],
+    output: str | None,
+    table: Table,
+) -> DataFrame:
+    """Keep a table of figures per time window current, counting repeated events once.
+
+    ``count`` gets all the events so far of the windows that a batch touches, each with its
+    ``window_start``, and gives the table's rows for them.
+    """
+    if minutes < 1 or 24 * 60 % minutes:
+        raise ValueError(f"Windows of {minutes} minutes do not divide a day")
+    spark, store = events.sparkSession, Store(events.sparkSession, output)
+    seen = DailyTable(spark, store.folder, "events", events.schema.toDDL())
+    into_window = F.pmod(F.unix_seconds("ts"), F.lit(60 * minutes))
+    window_start = F.timestamp_seconds(F.unix_seconds("ts") - into_window).alias("window_start")
+
+    def recount(batch: DataFrame) -> None:
+        same_days = seen.read(seen.add(batch, [event_key])).select("*", window_start)
+        # The calendar bounds the number of windows.
+        touched = F.broadcast(batch.select(window_start).distinct())
+        store.commit({table: count(same_days.join(touched, "window_start", "left_semi"))})
+
+    for_each_batch(events, store.folder, recount)
     return store.read(table)
 
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.functions.dates import utc_date
 from opstally.operators import connections, messages
 from opstally.operators.connections import CONNECTION
-from opstally.runtime import materialize
+from opstally.operators.joins import lookup
+from opstally.runtime import materialize, scratch_folder
+from opstally.sinks.daily import DailyTable
 from opstally.sinks.store import Store, Table
-from opstally.sources.tables import of_kind, read_table, stream_table
+from opstally.sources.tables import of_kind, stream_table
 from opstally.streaming import runner
 
 REACH = Table(
-    "reach", "event_id bigint, server string, ts timestamp, recipients bigint, sender_open boolean"
+    "reach",
+    "event_id bigint, server string, ts timestamp, recipients bigint, sender_open boolean",
+    key=("event_id",),
 )
 TRAFFIC = Table(
     "traffic",
@@ -23,8 +26,11 @@ TRAFFIC = Table(
        disconnects bigint, payload_bytes bigint""",
     key=("server", "window_start"),
 )
-MESSAGE_TIMES = Table(
-    "message_times", "server string, socket_id string, event_id bigint, ts timestamp"
+CONNECTIONS = Table(
+    "connections",
+    """server string, socket_id string, started_at timestamp,
+       closing struct<ts timestamp, event_id bigint, reason string>""",
+    key=tuple(CONNECTION),
 )
 CLOSED_SESSIONS = Table(
     "closed_sessions",
@@ -79,9 +85,11 @@ def welcome_message_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Send one system welcome message to each socket as it connects."""
-    connects = of_kind(stream_table(spark, data_dir, "socket_events"), "connect")
-    once = runner.first_arrivals(connects.drop("payload", "reason"), ["event_id"])
-    return runner.append_to_table(messages.welcomes(once), output, "welcomes")
+    welcomes = messages.welcomes(stream_table(spark, data_dir, "socket_events"))
+    root = output or scratch_folder(spark, "welcomes")
+    sent = DailyTable(spark, root, "welcomes", welcomes.schema.toDDL())
+    runner.for_each_batch(welcomes, root, lambda batch: sent.add(batch, ["event_id"]))
+    return sent.read().drop("ts")
 
 
 def server_traffic_stream(
@@ -91,38 +99,47 @@ def server_traffic_stream(
     events = stream_table(spark, data_dir, "socket_events").selectExpr(
         "event_id", "ts", "server", "kind", "octet_length(payload) AS bytes"
     )
-    windows = (
-        runner.first_arrivals(events, ["event_id"])
-        .groupBy("server", F.window("ts", f"{minutes} minutes"))
-        .agg(
+
+    def count(windowed: DataFrame) -> DataFrame:
+        return windowed.groupBy("server", "window_start").agg(
             F.expr("count_if(kind = 'connect') AS connects"),
             F.expr("count_if(kind = 'message') AS messages"),
             F.expr("count_if(kind = 'disconnect') AS disconnects"),
             F.expr("coalesce(sum(bytes) FILTER (WHERE kind = 'message'), 0) AS payload_bytes"),
         )
-    )
-    traffic = windows.withColumn("window_start", F.col("window.start")).drop("window")
-    return runner.upsert_into_table(traffic, output, TRAFFIC)
+
+    return runner.count_in_windows(events, "event_id", minutes, count, output, TRAFFIC)
 
 
 def broadcast_reach_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Count how many of the connections known when the run starts each message reaches."""
-    known = connections.lifetimes(read_table(spark, data_dir, "socket_events"))
-    known = materialize(known, "connections")
-    sent = of_kind(stream_table(spark, data_dir, "socket_events"), "message")
-
-    def counts(batch: DataFrame) -> Mapping[Table, DataFrame]:
-        batch = materialize(batch, "messages")
-        overlaps_batch = (F.col("started_at") <= batch.agg(F.max("ts")).scalar()) & (
-            F.isnull("ended_at") | (F.col("ended_at") > batch.agg(F.min("ts")).scalar())
-        )
-        return {REACH: connections.reach(batch, known.where(overlaps_batch))}
+    """Count how many connections each message reaches.
 
+    When a connect or disconnect comes late, the messages that its server has had since are
+    counted again, so the order of arrival does not matter.
+    """
     store = Store(spark, output)
-    once = runner.first_arrivals(sent.select("event_id", "ts", *CONNECTION), ["event_id"])
-    runner.commit_batches(once, store, counts)
+    times = _message_times(store)
+
+    def count(batch: DataFrame) -> None:
+        sent = of_kind(batch, "message").drop("kind", "reason")
+        times.add(sent, ["event_id"])
+        changes = batch.where("kind IN ('connect', 'disconnect')")
+        since = changes.groupBy("server").agg(F.min("ts").alias("since"))
+        recent = times.read(times.days(since.agg(utc_date(F.min("since"))).first()[0]))
+        stale = lookup(recent, since, ["server"], spread=["event_id"]).where("ts >= since")
+        due = materialize(sent.unionByName(stale.drop("since")).distinct(), "messages")
+
+        changed = _with_earlier_bounds(changes, store)
+        known = store.read(CONNECTIONS).join(changed, CONNECTION, "left_anti").unionByName(changed)
+        overlapping = known.selectExpr(*CONNECTION, "started_at", "closing.ts AS ended_at").where(
+            (F.col("started_at") <= due.agg(F.max("ts")).scalar())
+            & (F.isnull("ended_at") | (F.col("ended_at") > due.agg(F.min("ts")).scalar()))
+        )
+        store.commit({CONNECTIONS: changed, REACH: connections.reach(due, overlapping)})
+
+    runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, count)
     return store.read(REACH)
 
 
@@ -131,32 +148,45 @@ def closed_session_stream(
 ) -> DataFrame:
     """Track open connections, and record each with its message count once it has closed.
 
-    The ends of each connection are streaming state. A late event can move either, so the times
-    of messages must be kept too. They go to a table, as one chatty socket's state would have no
-    bound, and each batch counts again only the closed connections that it touches.
+    A late event can move either end of a connection, so the times of messages are kept too. Each
+    batch counts again only the closed connections that it touches, from the days that they span.
     """
-    events = stream_table(spark, data_dir, "socket_events")
-    bounds = events.groupBy(CONNECTION).agg(
-        F.expr("min(ts) FILTER (WHERE kind = 'connect') AS started_at"),
-        F.expr("min(struct(ts, event_id, reason)) FILTER (WHERE kind = 'disconnect') AS closing"),
-    )
-    sent = of_kind(events, "message").select(*CONNECTION, "event_id", "ts")
     store = Store(spark, output)
-    updates = bounds.unionByName(sent, allowMissingColumns=True)
-    runner.commit_batches(updates, store, lambda batch: _session_changes(batch, store))
+    times = _message_times(store)
+
+    def record(batch: DataFrame) -> None:
+        times.add(of_kind(batch, "message").drop("kind", "reason"), ["event_id"])
+        touched = _with_earlier_bounds(batch, store)
+        closed = touched.where("started_at IS NOT NULL AND closing IS NOT NULL").selectExpr(
+            *CONNECTION, "started_at", "closing.ts AS ended_at", "closing.reason"
+        )
+        spanned = closed.select(F.explode(F.sequence(utc_date("started_at"), utc_date("ended_at"))))
+        sent = times.read(day for (day,) in spanned.distinct().collect())
+        counted = connections.with_message_count(closed, sent)
+        store.commit({CONNECTIONS: touched, CLOSED_SESSIONS: counted})
+
+    runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, record)
     return store.read(CLOSED_SESSIONS)
 
 
-def _session_changes(batch: DataFrame, store: Store) -> Mapping[Table, DataFrame]:
-    """The changes from a batch of updated bounds and of messages, which alone have an event id."""
-    batch = materialize(batch, "session-updates")
-    closed = batch.where("started_at IS NOT NULL AND closing IS NOT NULL").selectExpr(
-        *CONNECTION, "started_at", "closing.ts AS ended_at", "closing.reason"
+def _stream_without_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "socket_events").drop("transport", "payload")
+
+
+def _message_times(store: Store) -> DailyTable:
+    schema = "event_id bigint, ts timestamp, server string, socket_id string"
+    return DailyTable(store.spark, store.folder, "message_times", schema)
+
+
+def _with_earlier_bounds(events: DataFrame, store: Store) -> DataFrame:
+    """The earliest connect and disconnect, stored or new, of each connection with an event."""
+    arrived = events.groupBy(CONNECTION).agg(
+        F.expr("min(ts) FILTER (WHERE kind = 'connect') AS started_at"),
+        F.expr("min(struct(ts, event_id, reason)) FILTER (WHERE kind = 'disconnect') AS closing"),
+    )
+    merged = (
+        arrived.unionByName(store.read(CONNECTIONS, keys=events.select(CONNECTION)))
+        .groupBy(CONNECTION)
+        .agg(F.min("started_at").alias("started_at"), F.min("closing").alias("closing"))
     )
-    sent = new_times = batch.where("event_id IS NOT NULL").select(*CONNECTION, "event_id", "ts")
-    if store.holds(MESSAGE_TIMES):
-        # A literal bound lets the scan skip the files of older messages.
-        earliest = F.lit(closed.agg(F.unix_micros(F.min("started_at"))).first()[0])
-        recent = F.col("ts") >= F.timestamp_micros(earliest.cast("bigint"))
-        sent = sent.unionByName(store.read(MESSAGE_TIMES).where(recent))
-    return {MESSAGE_TIMES: new_times, CLOSED_SESSIONS: connections.with_message_count(closed, sent)}
+    return materialize(merged, "connections")

@@ -4,12 +4,12 @@ import json
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from opstally.operators import connections, messages
 from opstally.plans.chat import socket_log
-from opstally.sinks.store import Store, Table
 from opstally.streaming import queues, runner, sockets
 from tests.support import assert_matches_sql, at, read_rows, records, session_settings, tuples
 
@@ -96,14 +96,29 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tables):
     assert tuples(consumer.result(), "message_id") == {(1,), (2,)}
 
 
-def test_a_lateness_limit_drops_only_what_comes_later(spark, tables, output):
-    with session_settings(spark, {runner.MAX_LATENESS: "1 hour"}):
-        sockets.server_traffic_stream(
-            spark, tables(socket_events=[event(1, "connect")]), output=output
+def test_late_events_count_and_a_batch_reads_only_the_days_it_touches(spark, tables, output):
+    year = 365 * 86_400
+    first = [event(1, "connect"), event(4, "connect", year)]
+    sockets.server_traffic_stream(spark, tables(socket_events=first), output=output)
+    # A deliberately corrupt file, made up for this test, in a day that the next batch leaves alone.
+    (Path(output) / "events" / "day=2026-05-25" / "broken.parquet").write_text("not parquet")
+    late = [event(1, "connect"), event(2, "connect", 299), event(3, "connect", -year)]
+    traffic = sockets.server_traffic_stream(spark, tables(socket_events=late), output=output)
+    expected = {(at(0), 2), (at(-year), 1), (at(year), 1)}
+    assert tuples(traffic, "window_start", "connects") == expected
+
+
+def test_a_late_connect_or_disconnect_corrects_the_reach(spark, tables, output):
+    def reach_after(*events):
+        counts = sockets.broadcast_reach_stream(
+            spark, tables(socket_events=list(events)), output=output
         )
-        late = [event(1, "connect"), event(2, "connect", -600), event(3, "connect", -86_400)]
-        traffic = sockets.server_traffic_stream(spark, tables(socket_events=late), output=output)
-    assert tuples(traffic, "window_start", "connects") == {(at(0), 1), (at(-600), 1)}
+        return tuples(counts, "event_id", "recipients", "sender_open")
+
+    sent = event(1, "message", 10), event(2, "message", 200_000)
+    assert reach_after(*sent) == {(1, 0, False), (2, 0, False)}
+    assert reach_after(event(3, "connect", 10)) == {(1, 1, True), (2, 1, True)}
+    assert reach_after(event(4, "disconnect", 200_000)) == {(1, 1, True), (2, 0, False)}
 
 
 def test_a_broadcast_is_whole_across_blocks_and_stretches(spark, awkward_dir, output, monkeypatch):
@@ -111,5 +126,5 @@ def test_a_broadcast_is_whole_across_blocks_and_stretches(spark, awkward_dir, ou
     monkeypatch.setattr(connections, "_BLOCKS_PER_STRETCH", 2)
     job = socket_log.chat_broadcast
     assert_matches_sql(job, job(spark, awkward_dir, output=output).toArrow(), awkward_dir)
-    rejected = tuples(Store(spark, output).read(Table("quarantine")), "rejected_payload")
+    rejected = tuples(spark.read.parquet(f"{output}/quarantine"), "rejected_payload")
     assert {("[1]",), (None,)} <= rejected and ("{ }",) not in rejected

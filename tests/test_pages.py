@@ -1,9 +1,7 @@
 """Saved pages as files, their quarantine, and reruns. The broken pages are made up."""
 
 import json
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from opstally.plans.pages import reports, upkeep
@@ -14,7 +12,7 @@ from tests.support import assert_matches_sql, at, read_rows, tuples, write_table
 def page(fetch_id, page_no, costs, month="2025-01", more=False, layout="account"):
     names = ("AmortizedCost", "UnblendedCost", "UsageQuantity")
     groups = [
-        {"Keys": [service], "Metrics": dict.fromkeys(names, {"Amount": str(cost)})}
+        {"Keys": service.split("/"), "Metrics": dict.fromkeys(names, {"Amount": str(cost)})}
         for service, cost in costs.items()
     ]
     period = {"TimePeriod": {"Start": f"{month}-01", "End": f"{month}-28"}, "Groups": groups}
@@ -58,8 +56,8 @@ def test_bad_pages_and_groups_are_quarantined_until_a_rerun_mends_them(spark, tm
         return tuples(reports.account_reports_from_pages(spark, data, output=output), "service")
 
     def filed(fetch_id, table, column):
-        file = Path(output) / f"01/fetch-{fetch_id}/account_{table}.0.parquet"
-        return pq.read_table(file)[column].to_pylist()
+        rows = spark.read.parquet(f"{output}/account/{table}").where(f"fetch_id = {fetch_id}")
+        return rows.orderBy("page_no", "group_no").toArrow()[column].to_pylist()
 
     bodies = [None, page(1, 1, {"cut": 1})["body"][:-1], '{"Error":{}}']
     broken = [{**page(1, number, {}), "body": body} for number, body in enumerate(bodies, 2)]
@@ -78,21 +76,85 @@ def test_each_organization_fetch_gets_its_own_summary_and_breakdown(spark, table
     pages = [
         page(1, 1, {"a": 1, "b": 5}, layout="organization"),
         page(1, 300, {"a": -3}, month="2025-02", layout="organization"),
-        page(2, 1, {"a": 9}, layout="organization"),
+        page(2, 1, {"a": 9}, month="2024-07", layout="organization"),
     ]
     reports.org_reports_from_pages(spark, tables(cost_pages=pages), output=output)
-    folder = Path(output) / "01" / "fetch-1"
-    summary = pq.read_table(folder / "organization_service_summary.parquet").to_pydict()
-    assert (summary["service"], summary["refund"]) == (["b", "a", "TOTAL"], [0, 3, 3])
-    breakdown = pq.read_table(folder / "organization_monthly_breakdown.parquet").to_pydict()
-    assert (breakdown["m_2025_01"], breakdown["m_2025_02"]) == ([1, 5], [-3, None])
-    assert len(list(folder.glob("organization_service_details.*.parquet"))) == 2
+    summary = spark.read.parquet(f"{output}/organization/service_summary").where("fetch_id = 1")
+    ranked = {(1, "b", 0), (2, "a", 3), (3, "TOTAL", 3)}
+    assert tuples(summary, "rank", "service", "refund") == ranked
+    breakdown = spark.read.parquet(f"{output}/organization/monthly_breakdown").collect()
+    assert {(row.fetch_id, row.service): row.costs for row in breakdown} == {
+        (1, "a"): {"2025-01": 1, "2025-02": -3},
+        (1, "b"): {"2025-01": 5},
+        (2, "a"): {"2024-07": 9},
+    }
+
+
+def test_each_fetch_gets_a_dashboard_named_by_the_payers_next_listing(spark, tables, output):
+    def listing(fetch_id, *names):
+        entries = [{"Id": account_id, "Name": name} for account_id, name in names]
+        body = json.dumps({"Accounts": entries}) if names else "{cut"
+        return {**page(fetch_id, 1, {}, layout="account_list"), "body": body}
+
+    def table(name):
+        return spark.read.parquet(f"{output}/service_account/{name}").where("fetch_id = 2")
+
+    layout = "service_account"
+    pages = [
+        listing(1, ("A", "too early")),
+        page(2, 1, {"s/B": 700.5, "s/A": 700.4}, layout=layout),
+        page(2, 2, {"t/A": 0.1, "t/C": -0.9}, month="2025-02", layout=layout),
+        {**listing(3, ("A", "another payer's")), "account_id": "02"},
+        listing(4, ("A", "old"), ("A", "Shop"), ("B", ""), ("C", "old"), ("C", None)),
+        page(5, 1, {"s/A": -5.9}, month="2024-11", layout=layout),
+        listing(6),
+        listing(7, ("A", "too late")),
+    ]
+    charts = reports.dashboard_reports_from_pages(spark, tables(cost_pages=pages), output=output)
+    shown = ["fetch_id", "account_name", "rank", "double(cost)", "month_label", "bar_label"]
+    assert tuples(charts.selectExpr(*shown)) == {
+        (2, "Shop", 1, 700.4, "Jan 2025", "$1,400"),
+        (2, "", 2, 700.5, "Jan 2025", "$1,400"),
+        (2, "C", 3, 0, "Jan 2025", "$1,400"),
+        (2, "Shop", 1, 0.1, "Feb 2025", "$0"),
+        (2, "", 2, 0, "Feb 2025", "$0"),
+        (2, "C", 3, -0.9, "Feb 2025", "$0"),
+        (5, "A", 1, -5.9, "Nov 2024", "$-5"),
+    }
+    labelled = table("overall_chart").where("above_5").selectExpr("double(bottom)", "label")
+    assert tuples(labelled) == {(0, "$700"), (700.4, "$700")}
+    figures = [value for _, value in sorted(tuples(table("summary"), "position", "value"))]
+    assert figures == ["$1,400.10", "$700.05", "3", "2"]
+    assert tuples(table("top_services"), "rank", "category") == {(1, "s"), (2, "t")}
+    own_chart = table("account_chart").where("account_id = 'B'")
+    assert tuples(own_chart, "month_label", "label", "bar_label") == {("Jan 2025", "$700", "$700")}
+    assert {len(row.costs) for row in table("monthly_by_account").collect()} == {2}
+
+
+def test_only_the_latest_fetches_of_a_period_are_reconciled(spark, tables):
+    overall, split = {"layout": "organization"}, {"layout": "service_account"}
+    pages = [
+        page(1, 1, {"dropped": 1}, **overall),
+        page(1, 2, {"alone": 2}, month="2024-12", **overall),
+        page(3, 1, {"close": 3.009, "cent": 1.01, "two/keys": 9}, **overall),
+        page(5, 1, {"unusable": "N/A"}, **overall),
+        *[page(2, 1, {"close/A": 1, "close/B": 2, "cent/A": 1, "extra/A": 4, "x": 9}, **split)] * 2,
+    ]
+    found = reports.billing_fetch_reconciliation(spark, tables(cost_pages=pages))
+    shown = ["organization_fetch_id", "accounts_fetch_id", "double(difference)", "status"]
+    assert tuples(found.selectExpr("service", *shown)) == {
+        ("alone", 1, None, 2, "unpaired"),
+        ("close", 3, 2, 0.009, "agrees"),
+        ("cent", 3, 2, 0.01, "differs"),
+        ("extra", 3, 2, -4, "differs"),
+    }
 
 
 def test_a_repeated_key_does_not_make_a_page_unreadable(spark, tables):
     twice = {**page(1, 1, {}), "body": '{"Accounts":[],"Accounts":[{"Id":"1"}]}'}
     audit = upkeep.page_chain_audit(spark, tables(cost_pages=[twice]))
     assert tuples(audit, "entries", "complete") == {(1, True)}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
 
 
 def test_a_fetch_waits_for_its_pages_and_then_replaces_only_its_months(spark, tmp_path, output):

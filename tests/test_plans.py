@@ -7,6 +7,7 @@ import pytest
 from opstally.jobs import all_jobs
 from opstally.operators import deployments, downloads, messages
 from opstally.sources.tables import read_table
+from tests.support import executed_plans
 
 
 def final_plan(frame):
@@ -30,6 +31,7 @@ def final_plan(frame):
         "account_top_services",
         "org_kpi_sheet",
         "account_cost_forecast",
+        "daily_cost_anomalies",
     ],
 )
 def test_the_ledger_is_scanned_once(spark, sample_dir, name):
@@ -58,7 +60,7 @@ def test_the_window_and_the_columns_reach_the_scan(spark, sample_dir):
     ],
 )
 def test_no_single_partition_cross_join_or_python(spark, awkward_dir, as_if_large, name):
-    plan = final_plan(all_jobs()[name](spark, awkward_dir))
+    plan = "".join(executed_plans(spark, lambda: all_jobs()[name](spark, awkward_dir).collect()))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plan)
 
 
@@ -75,6 +77,23 @@ def test_contents_are_not_read_without_bodies(spark, awkward_dir):
     assert "content:binary" not in final_plan(responses)
 
 
+def test_only_requested_files_are_encoded_or_parsed(spark, awkward_dir):
+    requests = read_table(spark, awkward_dir, "edge_requests")
+    files = read_table(spark, awkward_dir, "stored_objects")
+    for costly_step, result in {
+        "base64": downloads.project_responses(requests, files, root_folder=None),
+        "arrowevalpython": all_jobs()["expired_certificate_downloads"](spark, awkward_dir),
+    }.items():
+        plan = result._jdf.queryExecution().optimizedPlan().toString().lower()
+        after, before = plan.split("join leftsemi")
+        assert costly_step in after and costly_step not in before
+
+
+def test_the_requested_dates_reach_the_ledger_scan(spark, sample_dir):
+    plans = executed_plans(spark, lambda: all_jobs()["requested_cost_reports"](spark, sample_dir))
+    assert any("GreaterThanOrEqual(usage_date," in plan for plan in plans)
+
+
 def test_a_filter_does_not_parse_payloads_a_second_time(spark, awkward_dir):
     chat = messages.chat_messages(read_table(spark, awkward_dir, "socket_events"))
     parses = final_plan(chat).count("from_json")

@@ -9,8 +9,8 @@ from opstally.plans.chat import socket_log
 from opstally.plans.costs import inputs, ledger, summaries
 from opstally.plans.deployments import state
 from opstally.plans.pages import upkeep
-from opstally.sinks.store import Store
 from opstally.sources.tables import BYTES_PER_BATCH
+from opstally.storage import Location
 from opstally.streaming import operations, queues, sockets
 from tests.support import assert_matches_sql, at, read_rows, session_settings, tuples, write_tables
 
@@ -18,6 +18,7 @@ STREAMS = {
     sockets.chat_message_stream: "socket_events",
     sockets.welcome_message_stream: "socket_events",
     sockets.server_traffic_stream: "socket_events",
+    sockets.broadcast_reach_stream: "socket_events",
     sockets.closed_session_stream: "socket_events",
     queues.queue_consumer: "queue_messages",
     queues.notification_producer: "queue_messages",
@@ -64,7 +65,7 @@ def test_reach_does_not_depend_on_batches(spark, awkward_dir, tables, output):
     data = tables(socket_events=[row for row in rows if row["ts"] <= at(0)])
     with session_settings(spark, {BYTES_PER_BATCH: "1"}):
         job(spark, data, output=output)
-        assert Store(spark, output).has_commit("batch1")
+        assert (Path(output) / "_checkpoint" / "commits" / "1").exists()
         forget_last_commit(output)
         assert_matches_sql(job, job(spark, data, output=output).toArrow(), awkward_dir)
 
@@ -109,11 +110,29 @@ def test_ledger_loads_may_overlap_and_reports_read_only_their_months(spark, awkw
     assert "= 2024-12)]" in plan.partition("PartitionFilters")[2]
 
 
-def test_a_later_purge_leaves_exactly_the_unexpired_rows(spark, awkward_dir, output):
-    socket_log.log_retention_purge(spark, awkward_dir, days=30, output=output)
-    socket_log.log_retention_purge(
-        spark, awkward_dir, as_of="2025-05-26T08:00+02:00", days=1, output=output
-    )
-    kept = Store(spark, output).read(socket_log.RETAINED_LOG).toArrow()["event_id"].to_pylist()
-    rows = read_rows(awkward_dir, "socket_events")
-    assert sorted(kept) == sorted(row["event_id"] for row in rows if row["ts"] >= at(0))
+def test_a_purge_leaves_exactly_the_unexpired_rows_even_after_a_stop(
+    spark, tables, output, monkeypatch
+):
+    def purge(**options):
+        socket_log.log_retention_purge(spark, data, output=output, **options)
+        log = spark.read.parquet(f"{output}/log")
+        return sorted(row.event_id for row in log.collect()), max(log.inputFiles())
+
+    def stop(*_):
+        monkeypatch.undo()
+        raise KeyboardInterrupt
+
+    def move_and_stop_next_time(source, target):
+        monkeypatch.undo()
+        source.move_to(target)
+        monkeypatch.setattr(Location, "move_to", stop)
+
+    rows = [{"event_id": n, "ts": at(n), "server": "a"} for n in (-90_000, -1, 0, 0, 90_000)]
+    data = tables(socket_events=rows)
+    everything, newest_file = purge(days=30)
+    assert everything == [-90_000, -1, 0, 0, 90_000]
+    monkeypatch.setattr(Location, "move_to", move_and_stop_next_time)
+    with pytest.raises(KeyboardInterrupt):
+        purge()
+    assert purge(as_of="2025-05-26T08:00+02:00", days=1) == ([0, 0, 90_000], newest_file)
+    assert len(read_rows(data, "socket_events")) == 5

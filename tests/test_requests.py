@@ -1,6 +1,7 @@
 """Request jobs that SQL cannot state, and the options and quarantines of the others."""
 
 import base64
+import ipaddress
 from urllib.parse import unquote_plus
 
 import pytest
@@ -8,7 +9,6 @@ import pytest
 from opstally.plans.costs import backlog
 from opstally.plans.deployments import planning
 from opstally.plans.edge import traffic
-from opstally.sinks.store import Store, Table
 from tests.support import at, read_rows, tuples
 
 
@@ -22,8 +22,32 @@ def paths_by_request(data_dir):
     return {row["request_id"]: row["path"] for row in requests if row["path"] is not None}
 
 
+def lies_in(address, cidr):
+    try:
+        return ipaddress.IPv4Address(address) in ipaddress.IPv4Network(cidr, strict=False)
+    except ValueError:
+        return False
+
+
+def allowed_requests(data_dir):
+    statements = [rule for rule in read_rows(data_dir, "config_rules") if rule["kind"] == "ip"]
+
+    def effects(request):
+        for rule in statements:
+            if rule["rule_set"] == request["site"] and (ip := rule["ip"]):
+                inside = any(lies_in(request["source_ip"], cidr) for cidr in ip["cidrs"] or [])
+                if ip["operator"] in (None, "IpAddress" if inside else "NotIpAddress"):
+                    yield ip["effect"]
+
+    return {
+        request["request_id"]
+        for request in read_rows(data_dir, "edge_requests")
+        if {"Allow", "Deny"}.intersection(effects(request)) == {"Allow"}
+    }
+
+
 def quarantined(spark, output, key):
-    return tuples(Store(spark, output).read(Table("quarantine")), key, "reason")
+    return tuples(spark.read.parquet(f"{output}/quarantine"), key, "reason")
 
 
 def test_paths_become_keys_in_four_ways(spark, data_dir):
@@ -37,13 +61,13 @@ def test_paths_become_keys_in_four_ways(spark, data_dir):
 
 
 def test_the_gateway_serves_decoded_keys_to_allowed_addresses(spark, data_dir):
-    decisions = dict(tuples(traffic.source_ip_decisions(spark, data_dir), "request_id", "decision"))
+    allowed = allowed_requests(data_dir)
     objects = read_rows(data_dir, "stored_objects")
     files = {row["object_key"]: row["content"] for row in objects if row["bucket"] == "pki-files"}
     expected = set()
     for request_id, path in paths_by_request(data_dir).items():
         key = unquote_plus(path.lstrip("/"))
-        status = 403 if decisions.get(request_id) != "allow" else 200 if key in files else 404
+        status = 403 if request_id not in allowed else 200 if key in files else 404
         served = (
             "application/x-x509-ca-cert",
             f'attachment; filename="{key.split("/")[-1]}"',

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark import cloudpickle
 from opstally import cli
 from opstally.functions import certificates, manifests
 from opstally.operators import stack_order
-from opstally.runtime import fallback_settings, materialize, scratch_folder
-from opstally.sinks import reports
+from opstally.runtime import fallback_settings, materialize, release, scratch_folder, scratch_scope
+from opstally.sinks import publishing
 from opstally.sources import objects, trees
 
 
@@ -35,9 +36,8 @@ def test_task_code_loads_where_the_package_is_not_installed():
         certificates._read_batch,
         manifests._read_batch,
         objects._read_files,
-        reports._read_files,
-        reports._write_files,
-        stack_order._order_place,
+        publishing._place,
+        stack_order._release_stacks,
         trees._list_each,
     ]
     load = "import pickle, sys; sys.modules['opstally'] = None; pickle.load(sys.stdin.buffer)"
@@ -49,6 +49,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored.count() == 3 and all(shared in file for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, sample_dir):
+    with scratch_scope():
+        file = Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parent.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{sample_dir}/config_rules.parquet"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

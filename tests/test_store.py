@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opstally.runtime import run_together
 from opstally.sinks import store as store_module
-from opstally.sinks.store import Store, Table, save_table
+from opstally.sinks.store import Store, Table
 from tests.support import tuples
 
 LOG = Table("log", "id string, value int", partition_by=("id",))
@@ -26,8 +26,6 @@ def rows(spark):
 
 def test_a_new_store_is_empty(store):
     assert store.read(STATE).collect() == [] and not store.holds(STATE)
-    with pytest.raises(FileNotFoundError):
-        store.read(Table("unknown"))
 
 
 def test_commits_add_up_or_replace_their_keys(store, rows):
@@ -62,14 +60,7 @@ def test_a_commit_that_was_overtaken_is_refused(store, rows, monkeypatch):
 def test_many_commits_are_compacted_without_deleting_anything(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "_COMPACT_AFTER_COMMITS", 2)
     for number, key in enumerate("abac"):
-        store.commit({STATE: rows((key, number))}, f"batch{number}")
+        store.commit({STATE: rows((key, number))})
     assert tuples(store.read(STATE)) == {("a", 2), ("b", 1), ("c", 3)}
-    superseded = store.superseded_folders(STATE)
-    assert len(superseded) == 3 and all(Path(folder).exists() for folder in superseded)
-    assert store.has_commit("batch0") and not store.has_commit("batch4")
-
-
-def test_saving_again_replaces_result_and_quarantine(store, rows, output):
-    save_table(rows(("a", 1)), output, "result", quarantine=rows(("x", 1)))
-    assert tuples(save_table(rows(("b", 2)), output, "result", rows(("y", 2)))) == {("b", 2)}
-    assert tuples(store.read(Table("quarantine"))) == {("y", 2)}
+    in_use = {Path(file).parent for file in store.read(STATE).inputFiles()}
+    assert (len(in_use), len(list(Path(store.folder).glob("state/commit=*")))) == (2, 5)
