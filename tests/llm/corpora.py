@@ -69,16 +69,3 @@ def plain_tokenizer(name):
 
 def plain_ids(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-
-
-def executed_plans(spark, action):
-    """The physical plans of all the queries that an action runs."""
-    store = spark._jsparkSession.sharedState().statusStore()
-    bus = spark.sparkContext._jsc.sc().listenerBus()
-    bus.waitUntilEmpty()
-    known = store.executionsList()
-    first = known.last().executionId() + 1 if known.size() else 0
-    action()
-    bus.waitUntilEmpty()
-    runs = map(store.execution, range(first, store.executionsList().last().executionId() + 1))
-    return [run.get().physicalPlanDescription() for run in runs if run.isDefined()]

@@ -5,8 +5,8 @@ import pytest
 
 import corpus_pipeline
 from opstally.llm.corpus import DOCUMENT_COLUMNS
-from tests.llm.corpora import documents, executed_plans, odd_documents, prose
-from tests.support import records
+from tests.llm.corpora import documents, odd_documents, prose
+from tests.support import executed_plans, records
 
 STAGES = dict(corpus_pipeline.STAGES)
 WITHOUT_PYTHON = ["quality_rules", "line_dedup", "source_mixing"]
