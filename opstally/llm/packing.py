@@ -87,6 +87,7 @@ def pack_pieces(
     stored = materialize(
         pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")),
         "pieces",
+        compression="zstd",
     )
     sizes = stored.select("row_id", "row.doc_id", "row.piece", "row.length")
     full, short, total = sizes.agg(

@@ -64,16 +64,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packing_layout(read_corpus(spark, data_dir))
+    pieces = checksummed_pieces(read_corpus(spark, data_dir))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with their places, and a CRC-32 instead of their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs``, of at most 1024 tokens, with the CRC-32 of their ids."""
     pieces = packing.cut_pieces(
         docs, tokenizer_path(BYTE_TOKENIZER), end_id=END_ID, capacity=SEQUENCE_TOKENS
     )
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digested, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

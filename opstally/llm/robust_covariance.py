@@ -22,6 +22,8 @@ from opstally.operators.joins import lookup
 from opstally.runtime import materialize, release
 
 _SHELLS_PER_LOG_UNIT = 100
+# Shells blur distances a little, so two nearly equal estimates could alternate for ever.
+_MOST_STEPS = 50
 _REWEIGHTING_LEVEL = 0.975
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
@@ -52,7 +54,7 @@ class RobustCovariance:
 
     A feature's least spread is the standard deviation that it is granted in any case (the ridge).
     ``support`` is the share of a group that its estimate must cover. Steps end once no
-    log-determinant falls by ``tolerance``.
+    log-determinant falls by ``tolerance``, which usually takes under ten.
 
     Tables of points have ``group``, ``point_id`` and the features, all non-null. The starts take
     exact quartiles from counts per value, so features should be rounded to a grid.
@@ -73,15 +75,15 @@ class RobustCovariance:
     def fit(self, points: DataFrame) -> DataFrame:
         """Per group: its centre ``mean_i``, Cholesky factor ``factor_i_j`` and ``log_det``."""
         estimates = materialize(self._starts(points), "estimates")
-        first_step = True
-        while True:
+        for step in range(_MOST_STEPS):
             earlier = estimates
             estimates = materialize(self._concentrate(points, earlier), "estimates")
-            settled = not first_step and self._is_settled(earlier, estimates)
+            # A start covers other rows than a step does, so their determinants do not compare.
+            settled = step > 0 and self._is_settled(earlier, estimates)
             release(earlier)
             if settled:
-                return materialize(self._reweight(points, self._best(estimates)), "estimates")
-            first_step = False
+                break
+        return materialize(self._reweight(points, self._best(estimates)), "estimates")
 
     def with_distance(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Add ``squared_distance`` from the group's estimate; null if the group has none."""

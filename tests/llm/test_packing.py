@@ -91,12 +91,12 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
         return row["doc_id"], row["piece"], row["start"], row["length"], stored
 
     assert sorted(map(piece, rows)) == sorted(plain_pieces(NAMED_ODD_ROWS, 1024))
-    assert not records(queries.packing_layout(documents(spark, [])))
+    assert not records(packing.pack_pieces(queries.checksummed_pieces(documents(spark, []))))
 
 
 def test_a_document_that_just_fits_is_not_cut(spark):
     docs = documents(spark, [(1, " a" * 1023), (2, " a" * 1024), (3, " a" * 2047)])
-    found = records(queries.packing_layout(docs).orderBy("doc_id", "piece"))
+    found = records(queries.checksummed_pieces(docs).orderBy("doc_id", "piece"))
     assert [row["length"] for row in found] == [1024, 1, 1024, 1024, 1024]
 
 
