@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.llm import line_dedup, mixing, quality_rules, queries, simhash
+from opstally.llm import line_dedup, mixing, packing, quality_rules, queries, simhash
 from opstally.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from opstally.runtime import materialize, release
 
@@ -48,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 1024 tokens."""
-    return queries.packing_layout(docs)
+    """Give the token ids of every row, repeats included, their places in sequences of 1024.
+
+    An empty text is its end id. ``packing.assemble_sequences`` turns the result into sequences.
+    """
+    packed = packing.pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
