@@ -3,7 +3,8 @@
 Unless an operator says otherwise, it treats odd input as follows:
 
 - A row without ``doc_id`` cannot be referred to and takes no part.
-- A null text is an empty text. Texts of any length are processed whole.
+- A null text is an empty text, and bytes that are no UTF-8 count as U+FFFD.
+- Texts of any length are processed whole.
 - A null ``lang`` or ``source`` is one more language or source.
 - Columns that an operator does not name are never read, whatever they are called.
 - An empty table gives an empty result with the usual columns.

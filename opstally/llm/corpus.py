@@ -20,12 +20,17 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 
 def texts(docs: DataFrame, *others: ColumnOrName) -> DataFrame:
-    """``doc_id``, ``text`` (never null) and ``others``, of the rows that have an id."""
+    """``doc_id``, the ``readable`` text and ``others``, of the rows that have an id."""
     return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *others
+        F.col("doc_id").cast("long"), readable("text").alias("text"), *others
     )
 
 
+def readable(text: ColumnOrName) -> Column:
+    """The text, empty if it is null, and with U+FFFD in place of bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -41,6 +46,16 @@ def group_key(*values: ColumnOrName) -> Column:
     return F.to_json(F.array(*values).cast("array<string>"))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their unique ``key``, which is added as ``lot``.
+
+    Nearly all rows are ruled out where they lie, so what meets in one task does not grow.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    return rows.withColumn("lot", lot).where(lot < share * 2**63).orderBy("lot", key).limit(size)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if it is used inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from opstally.llm.batches import in_portions
 from opstally.llm.byte_cnn import ByteNetwork, train_network
-from opstally.llm.corpus import texts
+from opstally.llm.corpus import hash_sample, texts
 from opstally.runtime import materialize, release
 
 _PORTION_BYTES = 2 << 20
@@ -34,14 +34,13 @@ def fit_classifier(
     once, and of conflicting labels 0 holds. Without any example, the network scores all texts 0.5.
     Set ``scrambled_share`` to 0 for labels that are about a text's words rather than its form.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
-    chosen = (
-        known.agg(F.min("label").alias("label"))
+    known = (
+        labels.where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-        .orderBy("lot")
-        .limit(max_examples)
     )
+    chosen = hash_sample(known, "doc_id", max_examples, seed)
     examples = materialize(
         _as_bytes(docs)
         .join(F.broadcast(chosen), "doc_id")

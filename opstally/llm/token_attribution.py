@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from opstally.functions.basics import ColumnOrName
 from opstally.llm.batches import in_portions, offsets_of, ranges
-from opstally.llm.corpus import let, lines
+from opstally.llm.corpus import let, lines, readable
 from opstally.llm.tokenizing import PORTION_BYTES, Encoder, SharedEncoder
 from opstally.runtime import ship_with_tasks
 
@@ -40,7 +40,7 @@ def line_sections(text: ColumnOrName) -> Column:
 
         return F.transform(parts, section)
 
-    return let(lines(F.coalesce(text, F.lit(""))), sections)
+    return let(lines(readable(text)), sections)
 
 
 def field_sections(fields: Sequence[str], separator: str = "\n\n") -> Column:
@@ -92,7 +92,7 @@ def attribute_tokens(
 
 
 def _section(name: Column, text: Column) -> Column:
-    return F.struct(name.alias("name"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(name.alias("name"), readable(text).alias("text"))
 
 
 def _attribute(portion: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.RecordBatch:

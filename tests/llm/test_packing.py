@@ -107,3 +107,10 @@ def test_the_job_comes_within_a_percent_of_the_lower_bound(spark, sample_dir):
     assert sorted(tuple(row.values())[:5] for row in found) == expected
     fewest = math.ceil(sum(row["length"] for row in found) / 1024)
     assert sequence_count(found, 1024) <= 1.01 * fewest
+
+
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # Deliberately corrupt text, made up for this test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    (piece,) = records(queries.checksummed_pieces(docs))
+    assert piece["ids"] == next(plain_pieces([(1, "a\ufffdb")], 1024))[-1]
