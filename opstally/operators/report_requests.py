@@ -109,8 +109,7 @@ def _monthly_digests(ledger: DataFrame) -> DataFrame:
     )
     previous_use = F.lag("last_use").over(Window.partitionBy("scope", "service").orderBy("period"))
     return (
-        sums.repartition("scope")
-        .withColumn("previous_use", previous_use)
+        sums.withColumn("previous_use", previous_use)
         .groupBy("scope", "period")
         .agg(
             F.expr("collect_list(struct(day, cost)) FILTER (WHERE day IS NOT NULL) AS costs"),

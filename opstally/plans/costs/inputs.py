@@ -7,22 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from opstally.functions.dates import month_label
 from opstally.operators import costs
 from opstally.periods import ReportWindow
-from opstally.plans.costs.ledger import LEDGER
-from opstally.sinks.store import Store
+from opstally.plans.costs.ledger import read_stored_ledger
 from opstally.sources.tables import read_table
 
 STORED_LEDGER = "spark.opstally.storedLedger"
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All billing lines: from the store that ``STORED_LEDGER`` names, or else from the table."""
+    """All billing lines: from the folder that ``STORED_LEDGER`` names, or else from the table."""
     folder = spark.conf.get(STORED_LEDGER, None)
-    if not folder:
-        return read_table(spark, data_dir, "cost_ledger")
-    store = Store(spark, folder)
-    if not store.holds(LEDGER):
-        raise FileNotFoundError(f"No ledger has been loaded into {folder}")
-    return store.read(LEDGER)
+    if folder:
+        return read_stored_ledger(spark, folder)
+    return read_table(spark, data_dir, "cost_ledger")
 
 
 def read_lines(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:

@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.functions.dates import instant, month_label
-from opstally.sinks.store import Store, Table
+from opstally.runtime import scratch_folder, write_parquet
 from opstally.sources.tables import SCHEMAS, read_table
+from opstally.storage import Location
 
-LEDGER = Table(
-    "ledger", f"{SCHEMAS['cost_ledger']}, usage_month string", partition_by=("usage_month",)
-)
+
+def read_stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that have been loaded into a folder, with their ``usage_month``."""
+    schema = f"{SCHEMAS['cost_ledger']}, usage_month string"
+    return spark.read.schema(schema).parquet(f"{folder}/ledger")
 
 
 def load_lines(
     lines: DataFrame,
-    store: Store,
+    folder: str,
     delivered_from: str | None = None,
     delivered_before: str | None = None,
 ) -> None:
     """Add the lines delivered in a range to the stored ledger, each under its usage month.
 
     Lines have no id and equal lines are separate charges, so a load adds each line as often as
-    the store still lacks it. Ranges may therefore be repeated, overlap or come in any order.
+    the ledger still lacks it. Loads may therefore stop, repeat, overlap or come in any order.
     """
     in_range = F.lit(True)
     if delivered_from:
         in_range &= F.col("delivered_at") >= instant(delivered_from)
     if delivered_before:
         in_range &= F.col("delivered_at") < instant(delivered_before)
-    missing = lines.where(in_range)
-    stored = store.read(LEDGER).where(in_range).select(lines.columns)
-    if not stored.isEmpty():
-        missing = missing.exceptAll(stored)
+    spark, missing = lines.sparkSession, lines.where(in_range)
+    if Location(spark, f"{folder}/ledger").exists():
+        stored = read_stored_ledger(spark, folder).where(in_range).select(lines.columns)
+        if not stored.isEmpty():
+            missing = missing.exceptAll(stored)
     # No shuffle: each task writes the few months that its lines have, however busy a month is.
-    store.commit({LEDGER: missing.withColumn("usage_month", month_label("usage_date"))})
+    filed = missing.withColumn("usage_month", month_label("usage_date"))
+    write_parquet(filed, f"{folder}/ledger", ["usage_month"], append=True)
 
 
 def ledger_month_load(
@@ -47,9 +52,9 @@ def ledger_month_load(
     output: str | None = None,
 ) -> DataFrame:
     """Load a range of deliveries into the stored ledger, and return its totals by month."""
-    store = Store(spark, output)
-    load_lines(read_table(spark, data_dir, "cost_ledger"), store, delivered_from, delivered_before)
-    months = store.read(LEDGER).groupBy(F.col("usage_month").alias("month"))
+    folder = output or scratch_folder(spark, "ledger")
+    load_lines(read_table(spark, data_dir, "cost_ledger"), folder, delivered_from, delivered_before)
+    months = read_stored_ledger(spark, folder).groupBy(F.col("usage_month").alias("month"))
     return months.agg(
         F.count("*").alias("line_count"),
         F.count_distinct("account_id").alias("account_count"),

@@ -21,8 +21,8 @@ from opstally.sinks.tables import by_account, read_back, save_tables
 from opstally.sources.pages import read_pages
 from opstally.storage import Location
 
-# A fetch can have any number of pages, so a task writes at most this many of each.
-_PAGES_PER_FILE = 256
+# An account can have any number of fetches and pages, so a task writes only a stretch of each.
+_STRETCHES = ("fetch_id DIV 16384", "page_no DIV 256")
 _PLACE = ["page_no", "period_no", "group_no"]
 _FETCH = ["fetch_id"]
 _ACCOUNT = ["fetch_id", "account_id"]
@@ -92,7 +92,7 @@ def account_reports_from_pages(
         pages.latest_entries(listed.where("problem IS NULL")),
         spread=pages.PAGE_KEY,
     )
-    stretches = [F.expr(f"{name} DIV {_PAGES_PER_FILE}") for name in pages.PAGE_KEY]
+    stretches = [F.expr(stretch) for stretch in _STRETCHES]
     written = parsed.file(
         output,
         {"details": costs.with_refund(named.drop("listed"))},

@@ -122,6 +122,9 @@ def write_parquet(
     **options: str,
 ) -> None:
     """Write a new Parquet folder, or with ``append`` add to one."""
+    if append:
+        # Otherwise Hadoop would also commit the task files that a killed run has left there.
+        options["mapreduce.job.application.attempt.id"] = str(uuid.uuid4().int % 2**31)
     writer = rows.write.mode("append" if append else "error").options(**options)
     with fallback_settings(rows.sparkSession, _SKIPPABLE_TIMESTAMPS):
         writer.partitionBy(*partition_by).parquet(folder)

@@ -66,7 +66,7 @@ class DailyTable:
         if days:
             differing = _digests(events) ^ _digests(self.read().select(events.columns))
             days = sorted({day for day, *_ in differing})
-            events = events.where(utc_date("ts").isin(days))
+            events = events.where(utc_date("ts").cast("string").isin(list(map(str, days))))
             folders = [f"{self.name}/{_DAY}={day}" for day in days]
         else:
             folders = [self.name]

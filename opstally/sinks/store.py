@@ -34,7 +34,6 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
 
 
 class Store:
@@ -84,9 +83,7 @@ class Store:
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         commit = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
         writes = [
-            functools.partial(
-                write_parquet, rows, self._folder_of(table, commit), table.partition_by
-            )
+            functools.partial(write_parquet, rows, self._folder_of(table, commit))
             for table, rows in tables.items()
         ]
         run_together(self.spark, writes)

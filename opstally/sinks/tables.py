@@ -54,11 +54,12 @@ def replacing(spark: SparkSession, root: str, folders: Iterable[str]) -> Iterato
     """
     with staging_folder(spark, root) as staging:
         yield staging
-        archive = f"{root}/{REPLACED}/{new_run_name()}"
+        current, staged = Location(spark, root), Location(spark, staging)
+        archive = current / REPLACED / new_run_name()
         for folder in folders:
-            for source, target in (root, archive), (staging, root):
-                if (found := Location(spark, f"{source}/{folder}")).exists():
-                    found.move_to(Location(spark, f"{target}/{folder}"))
+            for source, target in (current, archive), (staged, current):
+                if (source / folder).exists():
+                    (source / folder).move_to(target / folder)
 
 
 def in_one_file(rows: DataFrame, *order: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ class Location:
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
 
+    def __truediv__(self, relative: str) -> Location:
+        inner = copy.copy(self)
+        inner._path = self._path.suffix(f"/{relative}")
+        return inner
+
     @property
     def scheme(self) -> str:
         return self._path.toUri().getScheme()

@@ -9,6 +9,7 @@ from opstally.plans.chat import socket_log
 from opstally.plans.costs import inputs, ledger, summaries
 from opstally.plans.deployments import state
 from opstally.plans.pages import upkeep
+from opstally.sinks.daily import DailyTable
 from opstally.sources.tables import BYTES_PER_BATCH
 from opstally.storage import Location
 from opstally.streaming import operations, queues, sockets
@@ -136,3 +137,11 @@ def test_a_purge_leaves_exactly_the_unexpired_rows_even_after_a_stop(
         purge()
     assert purge(as_of="2025-05-26T08:00+02:00", days=1) == ([0, 0, 90_000], newest_file)
     assert len(read_rows(data, "socket_events")) == 5
+
+
+def test_what_a_killed_append_left_behind_is_never_committed(spark, output):
+    events = spark.sql("SELECT 1L AS event_id, TIMESTAMP '2025-05-25 06:00:00Z' AS ts")
+    events.write.parquet(f"{output}/events/_temporary/0/task_1_0001_m_000000/day=2025-05-25")
+    table = DailyTable(spark, output, "events", events.schema.toDDL())
+    table.add(events, ["event_id"])
+    assert table.read().count() == 1

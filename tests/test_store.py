@@ -10,7 +10,7 @@ from opstally.sinks import store as store_module
 from opstally.sinks.store import Store, Table
 from tests.support import tuples
 
-LOG = Table("log", "id string, value int", partition_by=("id",))
+LOG = Table("log", "id string, value int")
 STATE = Table("state", "id string, value int", key=("id",))
 
 
