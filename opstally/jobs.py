@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,10 +53,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of a session and a data folder in the job modules, by name."""
+    """Every cost and operations job, by name."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of a session and a data folder in some modules, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
