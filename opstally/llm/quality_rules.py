@@ -54,7 +54,8 @@ def judge_quality(
     candidates = points.where(~F.col("base_failed"))
     scopes = materialize(_scopes(candidates, min_peers), "peer-groups")
     peers = scopes.where("group = peers").select("cell", "group")
-    in_use = scopes.select("cell", "group").join(peers.select("group").distinct(), "group")
+    fitted = peers.select("group").distinct()
+    in_use = lookup(scopes.drop("peers"), fitted, ["group"], spread=["cell"], how="left_semi")
     members = lookup(candidates, in_use, ["cell"], spread=["doc_id"], how="inner")
 
     estimator = RobustCovariance({name: spread for name, (_, spread) in FEATURES.items()}, support)
@@ -85,15 +86,12 @@ def _statistics(docs: DataFrame) -> DataFrame:
 def _scopes(candidates: DataFrame, min_peers: int) -> DataFrame:
     """Each ``cell`` of language and source, the three groups around it, and its ``peers``."""
     around = F.array("cell", group_key("lang"), group_key())
-    scopes = (
-        candidates.groupBy("cell", "lang")
-        .count()
-        .select("cell", "count", F.posexplode(around).alias("width", "group"))
-    )
+    cells = materialize(candidates.groupBy("cell", "lang").count(), "cells")
+    scopes = cells.select("cell", "count", F.posexplode(around).alias("width", "group"))
     sizes = scopes.groupBy("group").agg(F.sum("count").alias("size"))
     usable = (F.col("size") >= min_peers) | (F.col("group") == group_key())
     return (
-        scopes.join(sizes, "group")
+        lookup(scopes, sizes, ["group"], spread=["cell"])
         .groupBy("cell")
         .agg(
             F.min_by("group", F.when(usable, F.col("width"))).alias("peers"),

@@ -91,7 +91,7 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stored_token_ids(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the corpus as Huffman-coded ids, and give each document's place and CRC-32 as read."""
     folder = output or scratch_folder(spark, "token-files")
     docs = read_corpus(spark, data_dir)
