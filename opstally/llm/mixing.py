@@ -18,8 +18,6 @@ from opstally.operators.joins import lookup
 from opstally.operators.ordering import with_rank, with_running_totals
 from opstally.runtime import materialize
 
-_POINTS_PER_CELL = 256
-
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, stored. A null text has size 0.
@@ -134,22 +132,25 @@ def _schedule(quotas: DataFrame, block_size: int) -> DataFrame:
 
     The first 2^m van der Corput points are the multiples of 2^-m, each once. With cumulative
     weights counted in blocks, each source thus gets exactly its blocks; later points stay idle.
+    Points meet intervals in as many equal cells as there are sources, so the join compares at
+    most two pairs per point in all, and its small side does not grow with the corpus.
     """
     counted = quotas.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) DIV {block_size}"))
-    all_blocks = counted.agg(F.sum("blocks")).first()[0] or 0
-    bits = max(all_blocks - 1, 1).bit_length()
+    all_blocks, sources = counted.selectExpr("coalesce(sum(blocks), 0)", "count(*)").first()
+    bits, cell_width = max(all_blocks - 1, 1).bit_length(), all_blocks // max(sources, 1) + 1
     points = (
         quotas.sparkSession.range(1 << bits)
         .select(F.col("id").alias("slot"), _radical_inverse("id", bits).alias("point"))
         .where(F.col("point") < all_blocks)
-        .withColumn("cell", F.expr(f"point DIV {_POINTS_PER_CELL}"))
+        .withColumn("cell", F.expr(f"point DIV {cell_width}"))
     )
     intervals = (
         with_running_totals(counted, [], ["key"], {"upper": F.col("blocks")})
         .withColumn("lower", F.col("upper") - F.col("blocks"))
-        .withColumn("cell", _cells_touched("lower", "upper", _POINTS_PER_CELL))
+        .withColumn("cell", _cells_touched("lower", "upper", cell_width))
     )
-    owned = points.join(intervals, "cell").where("lower <= point AND point < upper")
+    compared = lookup(points, intervals, ["cell"], spread=["slot"], how="inner")
+    owned = compared.where("lower <= point AND point < upper")
     return with_rank(owned.select("key", "source_size", "slot"), ["key"], ["slot"])
 
 
