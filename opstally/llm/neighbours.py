@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.llm.batches import list_column, offsets_of, ranges
+from opstally.llm.corpus import hash_sample
 from opstally.llm.routing import Router, learn_router
 from opstally.runtime import materialize, ship_with_tasks, shuffle_partitions
 
@@ -166,7 +167,7 @@ def _queries_for(index: PartitionIndex, queries: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(size).toArrow()
+    return hash_sample(vectors, "vec_id", size, seed).toArrow()
 
 
 def _count_by_partition(rows: DataFrame, partitions: int) -> np.ndarray:
