@@ -83,10 +83,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of every heading and paragraph, from one encoding of each whole document."""
+    """The tokens of every lead and paragraph, from one encoding of each whole document."""
     return token_attribution.attribute_tokens(
         read_corpus(spark, data_dir),
-        token_attribution.line_sections("text"),
+        token_attribution.prose_sections("text"),
         tokenizer_path(BYTE_TOKENIZER),
     )
 

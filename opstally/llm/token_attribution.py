@@ -17,30 +17,33 @@ from pyspark.sql import functions as F
 
 from opstally.functions.basics import ColumnOrName
 from opstally.llm.batches import in_portions, offsets_of, ranges
-from opstally.llm.corpus import let, lines, readable
+from opstally.llm.corpus import let, readable
 from opstally.llm.tokenizing import PORTION_BYTES, Encoder, SharedEncoder
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RULES = ("largest_overlap", "first_character", "last_character", "proportional")
+_FIRST_SENTENCE = r"\A[^\n]*?(?:[.!?] ++\n*+|\n++|\z)"
+_PARAGRAPH = r"[^\n]++\n*+"
 _SCHEMA = """
     doc_id long, section long, name string, start long, end long, tokens double,
     n_crossing long, doc_tokens long"""
 
 
-def line_sections(text: ColumnOrName) -> Column:
-    """A text's lines with their line feeds: a ``heading``, then each ``paragraph`` or ``blank``."""
+def prose_sections(text: ColumnOrName) -> Column:
+    """A text's first sentence as its ``lead``, and then each ``paragraph`` or what is left of it.
 
-    def sections(parts: Column) -> Column:
-        def section(line: Column, number: Column) -> Column:
-            name = F.when(F.trim(line) == "", "blank").when(number == 0, "heading")
-            ending = F.when(number < F.size(parts) - 1, "\n").otherwise("")
-            return _section(name.otherwise("paragraph"), F.concat(line, ending))
+    The blanks and line feeds between two sections belong to the earlier one.
+    """
+    text = readable(text)
 
-        return F.transform(parts, section)
+    def sections(lead: Column) -> Column:
+        rest = F.regexp_extract_all(F.substr(text, F.length(lead) + 1), F.lit(_PARAGRAPH), 0)
+        paragraphs = F.transform(rest, lambda part: _section(F.lit("paragraph"), part))
+        return F.array_prepend(paragraphs, _section(F.lit("lead"), lead))
 
-    return let(lines(readable(text)), sections)
+    return let(F.regexp_extract(text, _FIRST_SENTENCE, 0), sections)
 
 
 def field_sections(fields: Sequence[str], separator: str = "\n\n") -> Column:

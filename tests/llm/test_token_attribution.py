@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opstally.llm import queries
-from opstally.llm.token_attribution import attribute_tokens, field_sections, line_sections
+from opstally.llm.token_attribution import attribute_tokens, field_sections, prose_sections
 from opstally.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import NAMED_ODD_ROWS, documents, odd_documents, plain_ids, plain_tokenizer
 from tests.support import read_rows, records
@@ -55,9 +55,19 @@ def test_fields_are_measured_in_characters_not_bytes(spark):
     ]
 
 
+def test_a_word_takes_the_blank_before_it_out_of_the_lead(spark):
+    docs = documents(spark, [(1, "Version 1.5 is out. It works\n\nGet it")])
+    found = attributed(docs, prose_sections("text"))
+    assert [(row["name"], row["end"], row["tokens"], row["n_crossing"]) for row in found] == [
+        ("lead", 20, 7, 1),
+        ("paragraph", 30, 4, 1),
+        ("paragraph", 36, 2, 0),
+    ]
+
+
 def test_odd_rows(spark):
-    assert_totals(attributed(odd_documents(spark), line_sections("text")), NAMED_ODD_ROWS)
-    assert not attributed(documents(spark, []), line_sections("text"))
+    assert_totals(attributed(odd_documents(spark), prose_sections("text")), NAMED_ODD_ROWS)
+    assert not attributed(documents(spark, []), prose_sections("text"))
 
 
 def test_the_jobs_sections_add_up_to_whole_documents(spark, sample_dir):
