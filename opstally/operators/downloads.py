@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.functions import paths
+from opstally.functions.basics import evaluated_once
 from opstally.operators.joins import lookup
 
 # How each plain mode turns a path into an object key.
@@ -36,28 +37,28 @@ def path_keys(requests: DataFrame) -> DataFrame:
 
 
 def _respond(
-    keyed: DataFrame,
+    requests: DataFrame,
     files: DataFrame,
-    identity: Sequence[str],
+    with_key: Callable[[DataFrame], DataFrame],
     content_type: Column,
     disposition: str,
     bodies: bool,
 ) -> DataFrame:
-    """Look up each ``object_key``, unless a ``refusal`` status has settled the request.
+    """Look up the ``object_key`` that ``with_key`` adds, unless its ``refusal`` is a status.
 
     Only the files that are asked for are encoded, each once however often it is asked for.
     Without ``bodies`` their contents are not read at all.
     """
-    asking = keyed.selectExpr(
-        *identity, "object_key", "refusal", "if(refusal IS NULL, object_key, NULL) AS sought"
-    )
+    sought = F.expr("if(refusal IS NULL, object_key, NULL)")
+    wanted = with_key(requests.drop("request_id").distinct()).select(evaluated_once(sought))
     body = paths.unbroken_base64("content") if bodies else F.lit(None).cast("string")
-    stored = requested(files, asking.select("sought")).select(
+    stored = requested(files, wanted).select(
         F.col("object_key").alias("sought"), F.lit(200).alias("found"), body.alias("body")
     )
+    asking = with_key(requests).withColumn("sought", sought)
     served = F.isnotnull("found")
     return lookup(asking, stored, ["sought"], spread=["request_id"]).select(
-        *identity,
+        *[name for name in ("request_id", "mode") if name in asking.columns],
         F.expr("coalesce(refusal, found, 404) AS status"),
         "object_key",
         F.when(served, content_type).alias("content_type"),
@@ -70,10 +71,14 @@ def project_responses(
     requests: DataFrame, files: DataFrame, root_folder: str | None, bodies: bool = True
 ) -> DataFrame:
     """Serve ``/pki/<project>/<file>`` inline, typed by extension; any other path is a 400."""
-    keyed = requests.withColumn("object_key", paths.project_key("path", root_folder)).withColumn(
-        "refusal", F.expr("if(object_key IS NULL, 400, NULL)")
-    )
-    return _respond(keyed, files, ["request_id"], paths.media_type("object_key"), "inline", bodies)
+    key = paths.project_key("path", root_folder)
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        refusal = F.expr("if(object_key IS NULL, 400, NULL)")
+        return rows.withColumn("object_key", key).withColumn("refusal", refusal)
+
+    asked = requests.select("request_id", "path")
+    return _respond(asked, files, with_key, paths.media_type("object_key"), "inline", bodies)
 
 
 def certificate_responses(
@@ -86,22 +91,24 @@ def certificate_responses(
         F.struct(F.lit(mode).alias("mode"), PATH_MODES[mode]("path").alias("object_key"))
         for mode in dict.fromkeys(modes)
     ]
-    keyed = requests.select("request_id", F.inline(F.array(*keys)), F.expr("int(NULL) AS refusal"))
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(F.array(*keys)), F.expr("int(NULL) AS refusal"))
+
     is_pem = F.expr("mode = 'prefix' AND endswith(object_key, '.pem')")
     content_type = F.when(is_pem, paths.PEM_TYPE).otherwise(paths.CERTIFICATE_TYPE)
-    return _respond(keyed, files, ["request_id", "mode"], content_type, "attachment", bodies)
+    asked = requests.select("request_id", "path")
+    return _respond(asked, files, with_key, content_type, "attachment", bodies)
 
 
 def gateway_responses(decided: DataFrame, files: DataFrame, bodies: bool = True) -> DataFrame:
     """Serve the URL-decoded key to requests whose ``decision`` is ``allow``; the rest get a 403."""
-    keyed = decided.withColumns(
-        {
-            "object_key": paths.decoded_key("path"),
-            "refusal": F.expr("if(decision = 'allow', NULL, 403)"),
-        }
-    )
-    content_type = F.lit(paths.CERTIFICATE_TYPE)
-    return _respond(keyed, files, ["request_id"], content_type, "attachment", bodies)
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("object_key", paths.decoded_key("path"))
+
+    asked = decided.selectExpr("request_id", "path", "if(decision = 'allow', NULL, 403) AS refusal")
+    return _respond(asked, files, with_key, F.lit(paths.CERTIFICATE_TYPE), "attachment", bodies)
 
 
 def daily_outcomes(
