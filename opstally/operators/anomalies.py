@@ -27,7 +27,7 @@ def score_days(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
     sums first, so a task holds one row per day of a service, however many lines that has.
     """
     service = Window.partitionBy("service")
-    weekly_changes = "zip_with(slice(costs, 8, size(costs)), costs, (now, before) -> now - before)"
+    weekly_changes = "array_compact(transform(costs, (cost, at) -> cost - get(costs, at - 7)))"
     same_weekday = """filter(transform(costs, (cost, at) -> cost + (place - at) / 7 * change),
                              (cost, at) -> at % 7 = place % 7)"""
     fitted = (

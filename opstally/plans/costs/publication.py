@@ -11,7 +11,8 @@ from opstally.functions import money
 from opstally.operators import pivots
 from opstally.operators.costs import ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
-from opstally.plans.costs.reports import account_details, organization_tables, stored_cells
+from opstally.plans.costs.inputs import stored_cells
+from opstally.plans.costs.reports import account_details, organization_tables
 from opstally.runtime import materialize, scratch_folder
 from opstally.sinks.publishing import check_writable, place_files
 from opstally.sinks.tables import ACCOUNT_FOLDER, read_back, staging_folder, write_tables

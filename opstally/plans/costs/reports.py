@@ -16,7 +16,7 @@ from opstally.functions.basics import constant_key, folder_name
 from opstally.operators import categories, charts, costs, kpis, pivots
 from opstally.operators.costs import MEASURES, ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
-from opstally.plans.costs.inputs import read_cells, read_ledger, with_month
+from opstally.plans.costs.inputs import read_cells, stored_cells, with_month
 from opstally.runtime import materialize
 from opstally.sinks.tables import ACCOUNT_FOLDER, by_account, in_one_file, save_tables
 from opstally.sources.tables import read_table
@@ -155,19 +155,6 @@ def charted_cost_reports(
     return organization["chart"].union(accounts["chart"])
 
 
-def stored_cells(
-    spark: SparkSession, data_dir: str, window: ReportWindow, account_id: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The monthly cells of the organization, and of one account or all, from one ledger scan."""
-    ledger = read_ledger(spark, data_dir)
-    if account_id:
-        # The other accounts matter only as a sum, so they merge before the shuffle.
-        asked_for = F.when(F.col("account_id") == account_id, account_id)
-        ledger = ledger.withColumn("account_id", asked_for)
-    cells = materialize(costs.monthly_costs(ledger, window, ["account_id"]), "cells")
-    return costs.roll_up(cells), costs.for_account(cells, account_id)
-
-
 def organization_tables(cells: DataFrame, window: ReportWindow) -> Tables:
     """The three tables of the organization's report, from its monthly cells."""
     details = with_month(costs.with_refund(costs.with_period_bounds(cells, window))).select(
