@@ -34,10 +34,10 @@ def deduplicated(spark, rows):
 
 def test_keys_ignore_only_ascii_case_and_ascii_white_space(spark):
     first = "ten letter\nnine char\nÉcole de nuit\nten letter"
-    second = " \tTEN Letter\r\nnine char\nécole de nuit\nÉCOLE DE NUIT\n ten letter\n"
+    second = " \tTEN Letter\r\nnine char\nécole de nuit\nÉCOLE DE NUIT\n\u00a0ten letter\n"
     assert deduplicated(spark, [(9, second), (7, first)]) == {
         (7, first, 4, 0),
-        (9, "nine char\nécole de nuit\n ten letter\n", 6, 2),
+        (9, "nine char\nécole de nuit\n\u00a0ten letter\n", 6, 2),
     }
 
 

@@ -26,7 +26,7 @@ def plain_statistics(text):
 
 def test_statistics_match_brute_force(spark):
     draw = random.Random(1)
-    pieces = ["a ", "a ", "a ", "a ", "a ", "É# ", "\n", " \n", "\x0b", " ", "😀|"]
+    pieces = ["a ", "a ", "a ", "a ", "a ", "É# ", "\n", " \n", "\x0b", "\u00a0", "😀|"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(300)]
     texts += ["", "x " * 8, "x " * 9, "1 2 3 4 5 6 7 8 - 1 2 3 4 5 6 7 8"]
     found = evaluate(spark, text_statistics, texts)

@@ -47,7 +47,7 @@ def test_finer_masks_cover_the_bits_that_are_left_and_always_gain_some():
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = ["One", "one\x0bTWO", "a b c d", "a b c a b c a", "É é x y", prose(1, 500)]
+    texts = ["One", "one\x0bTWO", "a b c d", "a b c a b c a", "É\u00a0é x y", prose(1, 500)]
     found = dict(tuples(simhash.fingerprints(documents(spark, list(enumerate(texts))))))
     assert [found[at] % 2**64 for at in range(len(texts))] == list(map(plain_fingerprint, texts))
 

@@ -10,8 +10,8 @@ from opstally.llm.tokenizing import SharedEncoder, tokenizer_path
 from tests.llm.corpora import plain_ids, plain_tokenizer
 from tests.support import examples
 
-SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["᠎", "﻿"]
-TRICKY = [*SPACES, *[" ", "\n"] * 12, *"aZs'.,!09@_Σßİÿ̸́—\x00中😀<=", "'ll", "Word"]
+SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\ufeff"]
+TRICKY = [*SPACES, *[" ", "\n"] * 12, *"aZs'.,!09@_Σßİÿ\u0301\u0338—\x00中😀<=", "'ll", "Word"]
 
 
 def tricky_texts():
