@@ -162,7 +162,7 @@ def test_a_line_goes_once_to_its_instances_first_project(spark, tables):
 
 
 def test_report_dates_are_cleaned_defaulted_and_clipped(spark, tables):
-    typed = [(None, None), ("2023-1-31", "2024-2-29​"), ("2024-01-01", "2025-01-01")]
+    typed = [(None, None), ("2023-1-31", "2024-2-29\u200b"), ("2024-01-01", "2025-01-01")]
     typed += [("", "x"), ("2025-01-01", "2025-02-29"), ("2025-01-01", "2025-1-1")]
     asked = {"requested_at": datetime(2025, 3, 31, 0, 1, tzinfo=UTC), "kind": "report"}
     requests = [
