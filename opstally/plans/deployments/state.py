@@ -56,7 +56,7 @@ def upsert_stacks(requests: DataFrame, rules: DataFrame, store: Store) -> None:
     )
     stacks = deployments.merge_spans(days.unionByName(other_days), STACK_KEY)
     state = stacks.withColumn("target", F.col("last_arguments.target"))
-    store.commit(
+    store.upsert(
         {
             HISTORY: arrived,
             STACK_DAYS: days,

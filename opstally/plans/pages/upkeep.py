@@ -51,7 +51,7 @@ def load_directory(all_pages: DataFrame, store: Store) -> None:
     arrived = entries.where("problem IS NULL").drop("problem")
     known = store.read(DIRECTORY, keys=arrived.select(*DIRECTORY.key))
     unreadable = entries.where("problem IS NOT NULL").selectExpr(*PAGE_KEY, "problem AS reason")
-    store.commit(
+    store.upsert(
         {
             DIRECTORY: pages.latest_entries(arrived.unionByName(known)),
             LOADED_PAGES: arrived.select(PAGE_KEY).distinct(),
@@ -83,7 +83,7 @@ def refresh_costs(all_pages: DataFrame, store: Store) -> None:
         "reason", F.coalesce("reason", "problem")
     )
     fetched = pages.whole_month_costs(checked.where("reason IS NULL"))
-    store.commit(
+    store.upsert(
         {
             MONTHLY_COSTS: _newest_months(fetched, store),
             APPLIED_FETCHES: verdicts.where("reason IS NULL").select("fetch_id"),

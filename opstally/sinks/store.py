@@ -1,35 +1,32 @@
-"""Upserts into Parquet tables, for the jobs that keep state from run to run.
+"""Upserts into plain Parquet tables, for the jobs that keep state from run to run.
 
-A commit writes new folders, ``<table>/commit=<id>``, and then one empty marker file. Readers
-see marked commits only, so a stopped run shows nothing, and the tables of a commit change
-together. Nothing is overwritten or deleted. A store has one writer at a time.
+A table is a folder of Parquet files that hold each row once, so any reader can use it. An upsert
+rewrites only the files in which a changed key stands. Spark writes all new files before the first
+is moved into place, and those that leave a table are kept under ``_replaced``.
 """
 
 from __future__ import annotations
 
 import functools
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opstally.runtime import run_together, scratch_folder, write_parquet
+from opstally.sinks.tables import REPLACED, new_run_name, staging_folder
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
-_SNAPSHOT = "snapshot"
-_COMPACT_AFTER_COMMITS = 32
+# The name that a staging folder takes once all its files are complete.
+_READY = "_ready"
 
 
 @dataclass(frozen=True)
 class Table:
-    """How a stored table is read and written.
-
-    Without a ``key``, commits add up. With one, the rows of the latest commit that names a key
-    replace all earlier rows of that key.
-    """
+    """A stored table. New rows replace all earlier ones of their ``key``, or without one add up."""
 
     name: str
     schema: str
@@ -37,74 +34,83 @@ class Table:
 
 
 class Store:
-    """The tables under one folder; a new scratch folder if none is given."""
+    """The tables under one folder; a new scratch folder if none is given.
+
+    Only one run at a time may open a folder. It first finishes the moves of a run that stopped, so
+    it finds all tables as they were either before an upsert or after it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "store")
+        self._root = Location(spark, self.folder)
+        if (self._root / _READY).exists():
+            self._move_into_place()
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """A table's current rows; with ``keys``, which holds key columns, only those that match."""
-        live = self._live_commits(table)
-        if not live:
+        """A table's rows; with ``keys``, which holds key columns, only those that match."""
+        if not self.holds(table):
             return empty_table(self.spark, table.schema)
-        if not table.key or len(live) == 1:
-            return self._scan(table, live, keys).drop("commit")
-        # The first commit is the bulk of the table, so only the later ones are sorted by key.
-        base, later = self._scan(table, live[:1], keys), self._scan(table, live[1:], keys)
-        same_key = [base[name].eqNullSafe(later[name]) for name in table.key]
-        untouched = base.join(later, same_key, "left_anti")
-        recency = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
-        latest = later.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-        return untouched.unionByName(latest).drop("commit")
-
-    def commit(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Add or upsert rows in several tables at once, in time proportional to the changes.
-
-        Now and then a keyed table is rewritten as one commit, so that reads have little to merge.
-        """
-        self._commit(changes, "change")
-        for table in changes:
-            if table.key and len(self._live_commits(table)) > _COMPACT_AFTER_COMMITS:
-                self._commit({table: self.read(table)}, _SNAPSHOT)
+        rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
+        return rows if keys is None else _matching(rows, keys)
+
+    def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Add or replace rows in several tables. If any write fails, no table changes."""
+        earlier = [_parquet_files(self._root / table.name) for table in changes]
+        with staging_folder(self.spark, self.folder) as staging:
+            writes = [functools.partial(self._stage, staging, *each) for each in changes.items()]
+            run_together(self.spark, writes)
+            if [_parquet_files(self._root / table.name) for table in changes] != earlier:
+                raise RuntimeError(f"Another run wrote to {self.folder}; run this one again")
+            Location(self.spark, staging).move_to(self._root / _READY)
+        self._move_into_place()
 
     def holds(self, table: Table) -> bool:
-        """Whether any commit has written to a table."""
-        return bool(self._commits_of(table))
-
-    def _scan(self, table: Table, commits: list[str], keys: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        folders = [self._folder_of(table, commit) for commit in commits]
-        rows = reader.option("basePath", f"{self.folder}/{table.name}").parquet(*folders)
-        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
-
-    def _commit(self, tables: Mapping[Table, DataFrame], label: str) -> None:
-        earlier = self._commits()
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        commit = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
-        writes = [
-            functools.partial(write_parquet, rows, self._folder_of(table, commit))
-            for table, rows in tables.items()
-        ]
-        run_together(self.spark, writes)
-        if self._commits() != earlier:
-            raise RuntimeError(f"Another run committed to {self.folder}; run this one again")
-        Location(self.spark, f"{self.folder}/_commits/{commit}").create_empty_file()
-
-    def _commits(self) -> list[str]:
-        return Location(self.spark, f"{self.folder}/_commits").children()
-
-    def _commits_of(self, table: Table) -> list[str]:
-        written = set(Location(self.spark, f"{self.folder}/{table.name}").children())
-        return [commit for commit in self._commits() if f"commit={commit}" in written]
-
-    def _live_commits(self, table: Table) -> list[str]:
-        commits = self._commits_of(table)
-        return commits[_last_snapshot(commits) :]
-
-    def _folder_of(self, table: Table, commit: str) -> str:
-        return f"{self.folder}/{table.name}/commit={commit}"
-
-
-def _last_snapshot(commits: list[str]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)), default=0)
+        """Whether a table has been written to."""
+        return bool(_parquet_files(self._root / table.name))
+
+    def _stage(self, staging: str, table: Table, rows: DataFrame) -> None:
+        """Write a table's ``new`` files, and name under ``outdated`` those that they replace."""
+        folder, reader = f"{staging}/{table.name}", self.spark.read.schema(table.schema)
+        write_parquet(rows.to(StructType.fromDDL(table.schema)), f"{folder}/new")
+        if not table.key or not self.holds(table):
+            return
+        keys = reader.parquet(f"{folder}/new").select(*table.key)
+        replaced = _matching(self.read(table).select(*table.key, "_metadata.file_name"), keys)
+        outdated = [name for (name,) in replaced.select("file_name").distinct().collect()]
+        if not outdated:
+            return
+        old = reader.parquet(*[f"{self.folder}/{table.name}/{name}" for name in outdated])
+        # Unchanged rows get files of their own, so busy keys do not drag them along next time.
+        unchanged = old.join(keys.distinct(), _same_key(old, keys), "left_anti")
+        write_parquet(unchanged, f"{folder}/new", append=True)
+        markers = Location(self.spark, f"{folder}/outdated")
+        for name in outdated:
+            (markers / name).create_empty_file()
+
+    def _move_into_place(self) -> None:
+        """Old files leave before new ones come, so no row ever shows twice. Safe to repeat."""
+        ready = self._root / _READY
+        for name in ready.children():
+            staged, table = ready / name, self._root / name
+            for file in set(_parquet_files(staged / "outdated")).intersection(table.children()):
+                (table / file).move_to(staged / "old" / file)
+            for file in _parquet_files(staged / "new"):
+                (staged / "new" / file).move_to(table / file)
+        ready.move_to(self._root / REPLACED / new_run_name())
+
+
+def _parquet_files(folder: Location) -> list[str]:
+    return [name for name in folder.children() if name.endswith(".parquet")]
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Bounds as literals let the scan skip the files of other times and ids."""
+    for name in [name for name, kind in keys.dtypes if kind in ("bigint", "date", "timestamp")]:
+        bounds = [ends[0].as_py() for ends in keys.agg(F.min(name), F.max(name)).toArrow().columns]
+        rows = rows.where(F.isnull(name) | F.col(name).between(*bounds))
+    return rows.join(keys.distinct(), _same_key(rows, keys), "left_semi")
+
+
+def _same_key(rows: DataFrame, keys: DataFrame) -> list[Column]:
+    return [rows[name].eqNullSafe(keys[name]) for name in keys.columns]

@@ -87,7 +87,7 @@ def queue_redelivery_stream(
         keys = history.select(message)
         own = lookup(deliveries.read(days), keys, message, spread=["ts"], how="left_semi")
         counts = own.groupBy(message).agg(F.count("*").alias("deliveries"))
-        store.commit({DELIVERY_HISTORY: history.join(counts, message)})
+        store.upsert({DELIVERY_HISTORY: history.join(counts, message)})
 
     frames = stream_table(spark, data_dir, "queue_messages").selectExpr(
         *message,

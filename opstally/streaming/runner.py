@@ -69,7 +69,7 @@ def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame], ob
 def upsert_into_table(rows: DataFrame, output: str | None, table: Table) -> DataFrame:
     """Keep a keyed table current with a streaming aggregation, and read the table back."""
     store = Store(rows.sparkSession, output)
-    writer = rows.writeStream.foreachBatch(lambda changed, _: store.commit({table: changed}))
+    writer = rows.writeStream.foreachBatch(lambda changed, _: store.upsert({table: changed}))
     _run(rows.sparkSession, writer.outputMode("update"), store.folder)
     return store.read(table)
 
@@ -98,7 +98,7 @@ def count_in_windows(
         same_days = seen.read(seen.add(batch, [event_key])).select("*", window_start)
         # The calendar bounds the number of windows.
         touched = F.broadcast(batch.select(window_start).distinct())
-        store.commit({table: count(same_days.join(touched, "window_start", "left_semi"))})
+        store.upsert({table: count(same_days.join(touched, "window_start", "left_semi"))})
 
     for_each_batch(events, store.folder, recount)
     return store.read(table)

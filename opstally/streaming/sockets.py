@@ -137,7 +137,7 @@ def broadcast_reach_stream(
             (F.col("started_at") <= due.agg(F.max("ts")).scalar())
             & (F.isnull("ended_at") | (F.col("ended_at") > due.agg(F.min("ts")).scalar()))
         )
-        store.commit({CONNECTIONS: changed, REACH: connections.reach(due, overlapping)})
+        store.upsert({CONNECTIONS: changed, REACH: connections.reach(due, overlapping)})
 
     runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, count)
     return store.read(REACH)
@@ -163,7 +163,7 @@ def closed_session_stream(
         spanned = closed.select(F.explode(F.sequence(utc_date("started_at"), utc_date("ended_at"))))
         sent = times.read(day for (day,) in spanned.distinct().collect())
         counted = connections.with_message_count(closed, sent)
-        store.commit({CONNECTIONS: touched, CLOSED_SESSIONS: counted})
+        store.upsert({CONNECTIONS: touched, CLOSED_SESSIONS: counted})
 
     runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, record)
     return store.read(CLOSED_SESSIONS)

@@ -30,6 +30,12 @@ STREAMS = {
 }
 
 
+def as_any_reader_sees_it(result):
+    """The rows of the whole folder that a job's result comes from, read without the library."""
+    (folder,) = {file.rpartition("/")[0] for file in result.inputFiles()}
+    return result.sparkSession.read.parquet(folder).select(result.columns).toArrow()
+
+
 def forget_last_commit(output):
     """Leave a stream as if it had stopped after writing a batch but before noting that it had."""
     commits = Path(output) / "_checkpoint" / "commits"
@@ -68,7 +74,9 @@ def test_reach_does_not_depend_on_batches(spark, awkward_dir, tables, output):
         job(spark, data, output=output)
         assert (Path(output) / "_checkpoint" / "commits" / "1").exists()
         forget_last_commit(output)
-        assert_matches_sql(job, job(spark, data, output=output).toArrow(), awkward_dir)
+        result = job(spark, data, output=output)
+    assert_matches_sql(job, result.toArrow(), awkward_dir)
+    assert_matches_sql(job, as_any_reader_sees_it(result), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -88,6 +96,7 @@ def test_loads_may_overlap_and_come_in_any_order(
         data = write_tables(tmp_path / f"load{number}", config_rules=rules, **{table: arrived})
         result = job(spark, data, output=output)
     assert_matches_sql(job, result.toArrow(), awkward_dir)
+    assert_matches_sql(job, as_any_reader_sees_it(result), awkward_dir)
 
 
 def test_a_run_without_requests_changes_no_stack(spark, awkward_dir, empty_dir, output):

@@ -1,3 +1,4 @@
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from opstally.runtime import run_together
 from opstally.sinks import store as store_module
 from opstally.sinks.store import Store, Table
-from tests.support import tuples
+from opstally.storage import Location
+from tests.support import session_settings, tuples
 
-LOG = Table("log", "id string, value int")
+LOG = Table("log", "id string, value bigint")
 STATE = Table("state", "id string, value int", key=("id",))
 
 
@@ -24,43 +26,84 @@ def rows(spark):
     return lambda *pairs: spark.sql(f"FROM VALUES {', '.join(map(str, pairs))} AS t(id, value)")
 
 
+def read_plainly(store, table):
+    return sorted(map(tuple, store.spark.read.parquet(f"{store.folder}/{table.name}").collect()))
+
+
 def test_a_new_store_is_empty(store):
     assert store.read(STATE).collect() == [] and not store.holds(STATE)
 
 
-def test_commits_add_up_or_replace_their_keys(store, rows):
-    first, second = rows(("01", 1), ("01", 2), ("02", 3)), rows(("01", 4))
-    store.commit({LOG: first, STATE: first})
-    store.commit({LOG: second, STATE: second})
-    assert tuples(store.read(LOG), "id", "value") == {("01", 1), ("01", 2), ("02", 3), ("01", 4)}
+def test_rows_add_up_or_replace_their_keys_for_any_reader(store, rows):
+    first, second = rows(("01", 1), ("01", 2), ("02", 3)).coalesce(1), rows(("01", 4))
+    store.upsert({LOG: first, STATE: first})
+    store.upsert({LOG: second, STATE: second.select("value", "id")})
+    assert read_plainly(store, LOG) == [("01", 1), ("01", 2), ("01", 4), ("02", 3)]
+    assert read_plainly(store, STATE) == [("01", 4), ("02", 3)]
     assert tuples(store.read(STATE)) == {("01", 4), ("02", 3)}
     assert tuples(store.read(STATE, keys=second.select("id"))) == {("01", 4)}
 
 
-def test_a_failed_commit_changes_no_table(store, rows):
-    store.commit({STATE: rows(("a", 1))})
+def test_null_is_a_key_and_no_rows_change_nothing(store, rows):
+    for value in 1, 2:
+        store.upsert({STATE: rows(("", value), (str(value), value)).replace("", None)})
+    store.upsert({STATE: rows(("1", 9)).limit(0)})
+    assert tuples(store.read(STATE)) == {(None, 2), ("1", 1), ("2", 2)}
+
+
+def test_a_failed_upsert_changes_no_table(store, rows):
+    store.upsert({STATE: rows(("a", 1))})
     failing = rows(("a", 2)).withColumn("value", F.raise_error("disk full").cast("int"))
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        store.commit({STATE: rows(("a", 2)), LOG: failing})
+        store.upsert({STATE: rows(("a", 2)), LOG: failing})
     assert tuples(store.read(STATE)) == {("a", 1)} and not store.holds(LOG)
 
 
-def test_a_commit_that_was_overtaken_is_refused(store, rows, monkeypatch):
+def test_an_upsert_that_was_overtaken_is_refused(store, rows, monkeypatch):
     def write_and_be_overtaken(spark, writes):
         monkeypatch.undo()
         run_together(spark, writes)
-        store.commit({STATE: rows(("a", 2))})
+        store.upsert({STATE: rows(("a", 2))})
 
     monkeypatch.setattr(store_module, "run_together", write_and_be_overtaken)
     with pytest.raises(RuntimeError, match="Another run"):
-        store.commit({STATE: rows(("a", 1))})
+        store.upsert({STATE: rows(("a", 1))})
     assert tuples(store.read(STATE)) == {("a", 2)}
 
 
-def test_many_commits_are_compacted_without_deleting_anything(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "_COMPACT_AFTER_COMMITS", 2)
-    for number, key in enumerate("abac"):
-        store.commit({STATE: rows((key, number))})
-    assert tuples(store.read(STATE)) == {("a", 2), ("b", 1), ("c", 3)}
-    in_use = {Path(file).parent for file in store.read(STATE).inputFiles()}
-    assert (len(in_use), len(list(Path(store.folder).glob("state/commit=*")))) == (2, 5)
+@pytest.mark.parametrize("moves", range(6))
+def test_after_a_stop_at_any_move_the_tables_agree(spark, store, rows, monkeypatch, moves):
+    def move_or_stop(source, target):
+        if next(made) == moves:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    first, made, move = rows(("a", 1), ("b", 1)).coalesce(1), count(), Location.move_to
+    store.upsert({LOG: first, STATE: first})
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.upsert({LOG: rows(("a", 2)), STATE: rows(("a", 2))})
+
+    reopened = Store(spark, store.folder)
+    assert read_plainly(reopened, STATE) == [("a", 2 if moves else 1), ("b", 1)]
+    assert len(read_plainly(reopened, LOG)) == (3 if moves else 2)
+
+
+def test_only_files_with_a_changed_key_are_replaced_and_none_is_deleted(spark, store, rows):
+    store.upsert({STATE: rows(("a", 1), ("z", 1)).coalesce(1)})
+    untouched = set(store.read(STATE).inputFiles())
+    for value in 1, 2:
+        store.upsert({STATE: rows(("b", value))})
+    assert untouched < set(store.read(STATE).inputFiles())
+    (kept,) = Path(store.folder).glob("_replaced/*/state/old")
+    assert tuples(spark.read.parquet(str(kept))) == {("b", 1)}
+
+
+def test_files_outside_the_bounds_of_the_keys_are_skipped(spark, store, rows):
+    for value in 10, 20, 30:
+        store.upsert({LOG: rows(("a", value), ("b", value + 1)).coalesce(1)})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = store.read(LOG, keys=spark.sql("SELECT 21L AS value"))
+        assert found.collect() == [("b", 21)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
