@@ -13,19 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opstally.llm.batches import list_column, offsets_of, ranges
 from opstally.llm.corpus import hash_sample
-from opstally.llm.routing import Router, learn_router
+from opstally.llm.routing import Router, directions, learn_router, nearest_points
 from opstally.runtime import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 _FOUND = "query_id long, vec_id array<long>, score array<double>"
 _TILE = ["partition", "vector_block", "query_block"]
+_SAMPLE_PER_PARTITION = 128
 _LEAST_SAMPLE_PER_PARTITION = 32
+_GRAPH_ROWS_PER_TASK = 2048
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -47,28 +49,35 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 def build_index(
     rows: DataFrame,
-    partitions: int = 64,
-    sample_size: int = 8192,
+    partition_rows: int = 4096,
+    least_partitions: int = 64,
+    sample_size: int = 65_536,
     graph_neighbours: int = 10,
     seed: int = 0,
 ) -> PartitionIndex:
     """Learn the partitions on at most ``sample_size`` vectors, and file all vectors under them.
 
+    There is a partition for every ``partition_rows`` vectors, so that a probe costs the same in a
+    table of any size, as long as the sample has 32 vectors for each; beyond that, they get larger.
+
     Only ``usable_vectors`` of the commonest length take part. Of rows that share a ``vec_id``,
     the smallest vector counts. A small table gets fewer partitions; an empty one, an empty index.
     """
     vectors = usable_vectors(rows)
     lengths = vectors.groupBy(F.size("embedding").alias("width")).count()
     commonest = lengths.orderBy(F.desc("count"), "width").first()
-    width = commonest.width if commonest else 1
+    width, count = commonest or (1, 0)
     vectors = _once_each(vectors, width)
 
-    sample = _matrix(_sample(vectors, sample_size, seed)) if commonest else np.ones((1, width))
-    partitions = max(1, min(partitions, len(sample) // _LEAST_SAMPLE_PER_PARTITION))
-    router = learn_router(sample, partitions, graph_neighbours, seed)
+    wanted = max(least_partitions, count // partition_rows)
+    sample = _sample(vectors, min(sample_size, wanted * _SAMPLE_PER_PARTITION), seed)
+    points = directions(_matrix(sample) if count else np.ones((1, width)))
+    partitions = max(1, min(wanted, len(points) // _LEAST_SAMPLE_PER_PARTITION))
+    graph = _neighbour_graph(rows.sparkSession, points, min(graph_neighbours + 1, len(points)))
+    router = learn_router(points, graph, partitions, seed)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _routable(batches, router):
             yield batch.append_column("partition", pa.array(router.home(_matrix(batch))))
 
     schema = f"{vectors.schema.toDDL()}, partition long"
@@ -111,7 +120,7 @@ def search(
     router, sizes = index.router, index.sizes
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _routable(batches, router):
             ranking = router.ranking(_matrix(batch))
             seen_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
             wanted = (np.arange(router.partitions) < probes) | (seen_before <= k)
@@ -170,6 +179,29 @@ def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
     return hash_sample(vectors, "vec_id", size, seed).toArrow()
 
 
+def _neighbour_graph(spark: SparkSession, points: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest points to each point of the bounded sample, found by many tasks."""
+    shared = spark.sparkContext.broadcast(points)
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = nearest_points(shared.value[batch["id"].to_numpy()], shared.value, count)
+            yield batch.append_column("nearest", pa.array(list(nearest)))
+
+    nodes = spark.range(len(points), numPartitions=-(-len(points) // _GRAPH_ROWS_PER_TASK))
+    links = nodes.mapInArrow(link, "id long, nearest array<long>").toArrow().sort_by("id")
+    shared.unpersist()
+    return np.stack(links["nearest"].to_numpy())
+
+
+def _routable(batches: Iterable[pa.RecordBatch], router: Router) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a score for every row and partition takes bounded memory."""
+    step = _SCORES_AT_ONCE // router.partitions + 1
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def _count_by_partition(rows: DataFrame, partitions: int) -> np.ndarray:
     counts = dict(rows.groupBy("partition").count().collect())
     return np.array([counts.get(partition, 0) for partition in range(partitions)])

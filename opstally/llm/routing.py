@@ -15,7 +15,7 @@ from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_GRAPH_ROWS_AT_ONCE = 256
+_SIMILARITIES_AT_ONCE = 1 << 21
 _SMOOTHING_STEPS = 40
 _REFINEMENT_PASSES = 12
 _IMBALANCE = 1.05
@@ -54,21 +54,21 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-def learn_router(sample: np.ndarray, partitions: int, neighbours: int, seed: int) -> Router:
-    """Partition the neighbour graph of a non-empty sample, and train a router on the result."""
-    random, points = np.random.default_rng(seed), directions(sample)
-    graph = neighbour_graph(points, min(neighbours + 1, len(points)))
+def learn_router(points: np.ndarray, graph: np.ndarray, partitions: int, seed: int) -> Router:
+    """Partition the neighbour ``graph`` of some unit vectors, and train a router on the result."""
+    random = np.random.default_rng(seed)
     parts = balanced_partition(graph, partitions, random)
     return _train(points, parts[graph], partitions, random)
 
 
-def neighbour_graph(points: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest points to each, which may include itself."""
-    graph = np.empty((len(points), count), np.int64)
-    for start in range(0, len(points), _GRAPH_ROWS_AT_ONCE):
-        rows = slice(start, start + _GRAPH_ROWS_AT_ONCE)
-        graph[rows] = np.argpartition(points[rows] @ points.T, -count, axis=1)[:, -count:]
-    return graph
+def nearest_points(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` nearest points to each query, which may be among them."""
+    nearest = np.empty((len(queries), count), np.int64)
+    step = _SIMILARITIES_AT_ONCE // len(points) + 1
+    for start in range(0, len(queries), step):
+        rows = slice(start, start + step)
+        nearest[rows] = np.argpartition(queries[rows] @ points.T, -count, axis=1)[:, -count:]
+    return nearest
 
 
 def balanced_partition(graph: np.ndarray, parts: int, random: np.random.Generator) -> np.ndarray:
@@ -100,14 +100,12 @@ def _refine(
     labels: np.ndarray, edges: np.ndarray, parts: int, random: np.random.Generator
 ) -> np.ndarray:
     """Move nodes to the part that holds most of their neighbours, as far as it has room."""
-    nodes = np.arange(len(labels))
     capacity = np.ceil(_IMBALANCE * len(labels) / parts)
     for _ in range(_REFINEMENT_PASSES):
-        ties = np.bincount(edges[0] * parts + labels[edges[1]], minlength=len(labels) * parts)
-        ties = ties.reshape(-1, parts)
-        wanted, sizes = ties.argmax(axis=1), np.bincount(labels, minlength=parts)
+        wanted, gain = _best_moves(labels, edges, parts)
+        sizes = np.bincount(labels, minlength=parts)
         # Only half may move in a pass, or neighbours would keep trading places.
-        gain = (ties[nodes, wanted] - ties[nodes, labels]) * random.integers(2, size=len(labels))
+        gain *= random.integers(2, size=len(labels))
         for node in np.argsort(-gain, kind="stable")[: np.count_nonzero(gain)]:
             if sizes[wanted[node]] < capacity:
                 sizes[labels[node]] -= 1
@@ -116,17 +114,29 @@ def _refine(
     return labels
 
 
+def _best_moves(labels: np.ndarray, edges: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part with most of each node's neighbours, and how many more it has than its own."""
+    cells, ties = np.unique(edges[0] * parts + labels[edges[1]], return_counts=True)
+    node, part = np.divmod(cells, parts)
+    strongest = np.lexsort((-ties, node))[np.diff(node, prepend=-1) > 0]
+    wanted, gain, is_own = labels.copy(), np.zeros_like(labels), part == labels[node]
+    wanted[node[strongest]], gain[node[strongest]] = part[strongest], ties[strongest]
+    gain[node[is_own]] -= ties[is_own]
+    return wanted, gain
+
+
 def _train(
     points: np.ndarray,
     neighbour_parts: np.ndarray,
     partitions: int,
     random: np.random.Generator,
     hidden_units: int = 32,
-    steps: int = 400,
+    epochs: int = 25,
+    least_steps: int = 400,
     batch_size: int = 512,
 ) -> Router:
     """Minimize the cross-entropy against the shares of a point's neighbours in each part."""
-    width = points.shape[1]
+    width, steps = points.shape[1], max(least_steps, epochs * len(points) // batch_size)
     router = Router(
         direct=np.zeros((width, partitions), np.float32),
         into_hidden=random.normal(size=(width, hidden_units)).astype(np.float32),

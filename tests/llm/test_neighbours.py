@@ -28,7 +28,8 @@ def recall(found, expected):
 
 
 def test_the_graph_is_cut_evenly_and_between_clusters():
-    graph = routing.neighbour_graph(routing.directions(clustered(1_600)), 8)
+    points = routing.directions(clustered(1_600))
+    graph = routing.nearest_points(points, points, 8)
     parts = routing.balanced_partition(graph, 4, np.random.default_rng(0))
     assert np.bincount(parts).max() <= 1.05 * 400
     assert (parts[graph] == parts[:, None]).mean() > 0.9
@@ -42,6 +43,15 @@ def test_clustered_vectors_of_any_length_need_few_probes(spark):
     assert found.first().probes <= 12
 
 
+def test_partitions_multiply_with_the_table_as_far_as_the_sample_allows(spark):
+    rows = spark.createDataFrame(enumerate(clustered(2_000).tolist()), SCHEMA)
+    for count, sample_size, partitions in (500, 4_000, 5), (2_000, 4_000, 20), (2_000, 320, 10):
+        index = neighbours.build_index(
+            rows.where(f"vec_id < {count}"), 100, least_partitions=2, sample_size=sample_size
+        )
+        assert (len(index.sizes), index.sizes.sum()) == (partitions, count)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_with_all_probes_blocks_and_copies_give_exactly_brute_force(spark):
     vectors = clustered(400)
