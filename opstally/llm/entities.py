@@ -9,13 +9,11 @@ from typing import NamedTuple
 
 import regex
 
-from opstally.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from opstally.llm.person_names import GENDERED_ENDINGS, GENDERS, INTRODUCTIONS, PARTICLES, TITLES
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NAME = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:Ma?c|O['’])?\p{Lu}\p{Ll}++"
 
@@ -23,12 +21,15 @@ _NAME = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:Ma?c|O['’])?\p{Lu}\p{Ll}++"
 _DETECTORS = [
     (regex.compile(sign), regex.compile(pattern, regex.VERBOSE))
     for sign, pattern in {
-        "@": r"(?<![\w.%+-]) [.%+-]*+ (?P<email> \w[\w.%+-]*+ @ [\w-]++ (?:\.[\w-]++)++ )",
+        "@": r"""
+            :// [^\s/:@]*+ : (?P<secret> [^\s/@]++ ) @
+            | (?<![\w.%+-]) [.%+-]*+ (?P<email> \w[\w.%+-]*+ @ [\w-]++ (?:\.[\w-]++)++ )""",
         "[:=]": r"""
             (?i: token | secret | passw(?:or)?d | (?:api|access|secret)[_-]?key )
             ["']? [ ]? [:=] [ ]? (?: ["'] | (?=\S{0,200}?[0-9]) ) (?P<secret> [\w+/.-]{7,}\w )
             | (?<![\w:]) (?P<ipv6> (?:[0-9A-Fa-f]{0,4}:){3,7} [0-9A-Fa-f]{1,4} ) (?![\w:])""",
         "AKIA": r"\b AKIA (?P<secret> [A-Z0-9]{16} ) \b",
+        "Bearer": r"\b Bearer [ ] (?=\S{0,200}?[0-9]) (?P<secret> [\w+/.~-]{15,}\w )",
         "[_-]": r"\b (?: gh[pousr]_ | sk- | sk_live_ | xox[abp]- ) (?P<secret> [\w-]{20,} )",
         r"\d": rf"""(?=[\dA-Z+(]) (?<!\w) (?:
               (?P<iban> [A-Z]{{2}}[0-9]{{2}} (?:[ ]?[A-Z0-9]{{4}}){{2,7}} (?:[ ]?[A-Z0-9]{{1,3}})? )
@@ -38,30 +39,47 @@ _DETECTORS = [
             | (?P<ssn> \d{{3}}-\d\d-\d{{4}} )
             | (?P<phone> (?:\+\d{{1,3}}[ .-]?)? (?: \(\d{{2,4}}\)[ .-]? | \d{{3}}[.-] )
                   \d{{3,4}} [ .-] \d{{4}}
+                | (?<!\d[ ]) \d{{3}} [ ] \d{{3,4}} [ ] \d{{4}} (?![ ]\d)
                 | \+\d (?:[ .-]?\d){{7,14}} )
+            | (?P<street> [0-9]{{1,5}} (?:[ ]{_NAME}){{1,3}} )
+                (?=[ ] (?: Street | Road | Avenue | Boulevard | Lane | Drive ) \b)
             ) (?!\w)""",
     }.items()
 ]
 _NAME_OPENERS = frozenset([*TITLES, *map(str.capitalize, GENDERS)])
 _INITIALS = "".join(sorted({word[0] for word in _NAME_OPENERS}))
-_BEFORE_CAPITAL = regex.compile(rf"[{_INITIALS}]\p{{Ll}}++(?=\.? \p{{Lu}})")
+_INTRODUCTIONS = [*INTRODUCTIONS, *map(str.capitalize, INTRODUCTIONS)]
+_BEFORE_CAPITAL = regex.compile(
+    rf"[{_INITIALS}]\p{{Ll}}{{1,15}}+(?=\.? (?:\L<particles> ){{0,2}}\p{{Lu}})", particles=PARTICLES
+)
 _PERSON = regex.compile(
-    rf"\b(?:\L<titles>\.? (?:(?P<given>\L<given>)[ -])*|(?:(?P<given>\L<given>)[ -])+)"
-    rf"(?:\p{{Lu}}\. )?(?P<family>{_NAME})(?:-(?P<family>{_NAME}))?\b",
-    titles=TITLES,
+    rf"""\b (?: (?: (?P<title>\L<titles>) \.?[ ] ){{1,3}}+
+              | \L<introductions> [ ]
+              | (?P<given>\L<given>) [ -] )
+        (?: (?P<given>\L<given>) [ -] ){{0,3}} (?: (?P<given>{_NAME}) [ ] )? (?: \p{{Lu}} \.[ ] )?
+        (?: \L<particles> [ ] ){{0,2}} (?! \L<titles> \b )
+        (?P<family>{_NAME}) (?: - (?P<family>{_NAME}) )? \b""",
+    regex.VERBOSE,
+    titles=list(TITLES),
+    introductions=_INTRODUCTIONS,
     given=[name.capitalize() for name in GENDERS],
+    particles=PARTICLES,
 )
 _CAPITALIZED = regex.compile(r"\b(?:O['’])?\p{Lu}\p{L}++")
 _COUNTRY_CODE = regex.compile(r"\+(?:\d{1,3}\b|[17]|\d\d)")
 
 
 class Mention(NamedTuple):
-    """A span of a text. All spellings of one entity have the same ``kind`` and ``value``."""
+    """A span of a text. All spellings of one entity have the same ``kind`` and ``value``.
+
+    ``gender`` is what a title in the text shows about an uncommon given name.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None = None
 
 
 def find_mentions(text: str) -> list[Mention]:
@@ -94,6 +112,8 @@ def _canonical(kind: str, written: str) -> str | None:
             return written if any(map(str.isalnum, written)) else None
         case "email":
             return written.lower() if written[-1].isalpha() else None
+        case "street":
+            return written.lower()
         case "iban":
             number = written.replace(" ", "")
             return number if iban_remainder(number) == 1 else None
@@ -109,18 +129,23 @@ def _canonical(kind: str, written: str) -> str | None:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Names after a title or a known given name, and then wherever else those words stand."""
-    if _NAME_OPENERS.isdisjoint(_BEFORE_CAPITAL.findall(text)):
+    """Names after a title, an introduction or a common given name, and wherever else they stand."""
+    is_introduced = any(phrase in text for phrase in _INTRODUCTIONS)
+    if not is_introduced and _NAME_OPENERS.isdisjoint(_BEFORE_CAPITAL.findall(text)):
         return
-    kinds = {}
+    kinds, genders = {}, {}
     for match in _PERSON.finditer(text):
-        if set(match.captures("given")).isdisjoint(match.captures("family")):
-            kinds |= {_stem(name.lower()): "family_name" for name in match.captures("family")}
-            kinds |= {name.lower(): "given_name" for name in match.captures("given")}
+        given = {name.lower() for name in match.captures("given")}
+        family = {name.lower() for name in match.captures("family")}
+        if given.isdisjoint(family):
+            kinds |= dict.fromkeys(map(_stem, family), "family_name")
+            kinds |= dict.fromkeys(given, "given_name")
+            for gender in filter(None, map(TITLES.get, match.captures("title"))):
+                genders |= dict.fromkeys(given.difference(GENDERS), gender)
     for match in _CAPITALIZED.finditer(text) if kinds else ():
         name, stem = match[0].lower(), _stem(match[0].lower())
         if kinds.get(name) == "given_name":
-            yield Mention(*match.span(), "given_name", name)
+            yield Mention(*match.span(), "given_name", name, genders.get(name))
         elif stem in kinds:
             yield Mention(*match.span(), "family_name", stem)
 

@@ -7,8 +7,8 @@ import string
 import unicodedata
 from random import Random
 
-from opstally.llm.entities import GENDERS, iban_remainder
-from opstally.llm.person_names import invent_name, script_of
+from opstally.llm.entities import iban_remainder
+from opstally.llm.person_names import gender_of, invent_name, script_of
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,13 +23,16 @@ _ALPHABETS = {
 }
 
 
-def shape_of(kind: str, value: str) -> str:
+def shape_of(kind: str, value: str, gender: str | None = None) -> str:
     """All that a lookalike keeps of a value: layout, script, gender, card network or country."""
     match kind:
         case "given_name":
-            return f"{script_of(value[0])} {GENDERS[value]}"
+            return f"{script_of(value[0])} {gender or gender_of(value)}"
         case "family_name":
             return script_of(value[0])
+        case "street":
+            number, *names = value.split()
+            return " ".join([_layout(number), *[script_of(name[0]) for name in names]])
         case "email":
             address, dot, top_level = value.rpartition(".")
             return _layout(address) + dot + top_level
@@ -51,6 +54,10 @@ def invent(kind: str, shape: str, attempt: int, random: Random) -> str:
         case "given_name" | "family_name":
             script, _, gender = shape.partition(" ")
             return invent_name(script, gender, attempt, random)
+        case "street":
+            digits, *scripts = shape.split()
+            number = str(random.randrange(10 ** (len(digits) - 1), 10 ** len(digits)))
+            return " ".join([number, *[invent_name(each, "", attempt, random) for each in scripts]])
         case "email":
             address, dot, top_level = shape.rpartition(".")
             return _fill(address.replace("@", f"{widening}@"), random) + dot + top_level
@@ -81,6 +88,8 @@ def spell_like(written: str, kind: str, value: str, lookalike: str) -> str:
             zero = ord(signs[at]) - unicodedata.decimal(signs[at], 0)
             signs[at] = chr(zero + int(new)) if signs[at].isdecimal() else new
         return "".join(signs) + lookalike[len(value) :]
+    if kind == "street":
+        return lookalike.title()
     if kind == "family_name":
         lookalike += written.lower().removeprefix(value)
     if kind != "secret" and written.isupper():

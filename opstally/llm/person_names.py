@@ -29,10 +29,24 @@ GIVEN_NAMES = {
     ("GREEK", "male"): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης".split(),
 }
 
-# Titles that announce a family name.
-TITLES = """
-    Mr Mrs Ms Miss Dr Prof Monsieur Madame Mme Mlle Herr Herrn Frau Señor Señora Sr Sra Srta
-    Господин господин Госпожа госпожа Κύριος κύριος Κυρία κυρία""".split()
+GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
+
+# Titles that announce a name, and the gender that they show.
+TITLES = {
+    title: gender
+    for gender, titles in {
+        "female": "Mrs Ms Miss Madame Mme Mlle Frau Señora Sra Srta Госпожа госпожа Κυρία κυρία",
+        "male": "Mr Monsieur Herr Herrn Señor Sr Господин господин Κύριος κύριος",
+        None: "Dr Prof",
+    }.items()
+    for title in titles.split()
+}
+
+# Phrases with which people give their name.
+INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "me llamo", "меня зовут")
+
+# Words that may stand before a family name. They stay as they are.
+PARTICLES = "al bin da de del den der di du la le van von".split()
 
 # Endings of family names that show the bearer's gender. They stay when the stem is replaced.
 GENDERED_ENDINGS = "ская ский ова ева ина ов ев ин ος ου ης ας η α".split()
@@ -44,6 +58,7 @@ _SOUNDS = {
     "GREEK": ("βγδθκλμνπρστφ", "αειου", {"female": "ία", "male": "ιος"}),
 }
 _ATTEMPTS_AT_COMMON_NAMES = 2
+_FEMALE_ENDINGS = ("a", "e", "а", "я", "α", "η")
 
 
 def script_of(letter: str) -> str:
@@ -51,12 +66,17 @@ def script_of(letter: str) -> str:
     return unicodedata.name(letter, "UNKNOWN").split()[0]
 
 
+def gender_of(given_name: str) -> str:
+    """The gender of a common lower-case given name; for any other, a guess from its ending."""
+    return GENDERS.get(given_name, "female" if given_name.endswith(_FEMALE_ENDINGS) else "male")
+
+
 def invent_name(script: str, gender: str, attempt: int, random: Random) -> str:
     """A lower-case given name of that gender, or without a gender the stem of a family name.
 
     Names get longer with further attempts, so there are always enough of them.
     """
-    if gender and attempt < _ATTEMPTS_AT_COMMON_NAMES:
+    if (script, gender) in GIVEN_NAMES and attempt < _ATTEMPTS_AT_COMMON_NAMES:
         return random.choice(GIVEN_NAMES[script, gender])
     consonants, vowels, endings = _SOUNDS.get(script, _SOUNDS["LATIN"])
     syllables = [random.choice(consonants) + random.choice(vowels) for _ in range(2 + attempt // 2)]

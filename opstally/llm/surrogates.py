@@ -1,9 +1,10 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
 A surrogate is drawn from the key, the entity and an attempt number. A first pass gathers all
-entities, and those whose draw collides with a real value or another surrogate draw again. Only
-these exceptions are joined to the texts for the second pass, which rewrites them. Stored tables
-hold keyed digests and shapes, never the personal data itself.
+entities. The titles of the whole corpus vote on the gender of each uncommon given name, and any
+entity whose draw collides with a real value or another surrogate draws again. Only these exceptions
+are joined to the texts for the second pass, which rewrites them. Stored tables hold keyed digests
+and shapes, never the personal data itself.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from opstally.llm.batches import in_portions
 from opstally.llm.corpus import texts
@@ -28,7 +30,16 @@ from opstally.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _PORTION_BYTES = 2 << 20
-_MENTION_SCHEMA = "row_key long, entity binary, spelling binary, kind string, shape string"
+_MENTION_SCHEMA = pa.schema(
+    {
+        "row_key": pa.int64(),
+        "entity": pa.binary(),
+        "spelling": pa.binary(),
+        "kind": pa.string(),
+        "shape": pa.string(),
+        "vote": pa.string(),
+    }
+)
 _SPANS_SCHEMA = "array<struct<kind string, start long, end long>>"
 
 
@@ -44,12 +55,16 @@ class Surrogator:
     def draw(self, entity: bytes, kind: str, shape: str, attempt: int) -> str:
         return invent(kind, shape, attempt, Random(self.digest("draw", entity.hex(), str(attempt))))
 
-    def rewrite(self, text: str, attempts: Mapping[bytes, int]) -> tuple[str, list[tuple]]:
-        """The text with surrogates, and the kind, start and end of each in the new text."""
+    def rewrite(self, text: str, exceptions: Mapping[bytes, Mapping]) -> tuple[str, list[tuple]]:
+        """The text with surrogates, and the kind, start and end of each in the new text.
+
+        ``exceptions`` has the ``shape`` and ``attempt`` of the entities that the corpus decided.
+        """
         parts, spans, read, written = [], [], 0, 0
-        for start, end, kind, value in find_mentions(text):
+        for start, end, kind, value, _ in find_mentions(text):
             entity = self.digest(kind, value)
-            drawn = self.draw(entity, kind, shape_of(kind, value), attempts.get(entity, 0))
+            terms = exceptions.get(entity) or {"shape": shape_of(kind, value), "attempt": 0}
+            drawn = self.draw(entity, kind, **terms)
             surrogate = spell_like(text[start:end], kind, value, drawn)
             parts += [text[read:start], surrogate]
             read, written = end, written + start - read + len(surrogate)
@@ -60,8 +75,8 @@ class Surrogator:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row of ``docs`` that has an id, with surrogates in ``text`` and their ``spans``.
 
-    Names, e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    secrets are replaced by values of the same kind, format, script and gender. One entity gets
+    Names, street, e-mail and IP addresses, phone, card, bank account and social security numbers,
+    and secrets are replaced by values of the same kind, format, script and gender. One entity gets
     one surrogate in all its spellings and documents. No two entities share one, and none is a real
     value of the corpus. The same key and corpus give the same result.
 
@@ -74,19 +89,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     surrogator = Surrogator(key)
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
     mentions = materialize(_mentions(texts(docs, row_key), surrogator), "mentions")
-    redrawn = _redrawn(mentions.drop("row_key").distinct(), surrogator)
+    decided = materialize(_exceptions(_entities(mentions), surrogator), "exceptions")
+    entry = F.struct("entity", F.struct("shape", "attempt"))
     exceptions = materialize(
-        lookup(mentions, redrawn, ["entity"], spread=["row_key"], how="inner")
+        lookup(mentions.drop("shape"), decided, ["entity"], spread=["row_key"], how="inner")
         .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")),
-        "redrawn-mentions",
+        .agg(F.map_from_entries(F.collect_set(entry)).alias("terms")),
+        "exceptional-mentions",
     )
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for portion in in_portions(batches, "text", _PORTION_BYTES):
-            pairs = zip(portion["text"].to_pylist(), portion["attempts"].to_pylist())
-            results = [surrogator.rewrite(text, dict(attempts or ())) for text, attempts in pairs]
+            pairs = zip(portion["text"].to_pylist(), portion["terms"].to_pylist())
+            results = [surrogator.rewrite(text, dict(terms or ())) for text, terms in pairs]
             new, spans = zip(*results)
             yield (
                 portion.select(["row", "has_text"])
@@ -106,7 +122,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _mentions(rows: DataFrame, surrogator: Surrogator) -> DataFrame:
-    """One row per text and entity. ``spelling`` digests the value regardless of its kind."""
+    """One row per text and entity.
+
+    ``spelling`` digests the value regardless of its kind, and ``vote`` is the shape that a title
+    in the text speaks for.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, "text", _PORTION_BYTES):
@@ -117,19 +137,31 @@ def _mentions(rows: DataFrame, surrogator: Surrogator) -> DataFrame:
                     "spelling": surrogator.digest(value),
                     "kind": kind,
                     "shape": shape_of(kind, value),
+                    "vote": gender and shape_of(kind, value, gender),
                 }
                 for row in portion.to_pylist()
-                for kind, value in {(each.kind, each.value) for each in find_mentions(row["text"])}
+                for kind, value, gender in {
+                    (each.kind, each.value, each.gender) for each in find_mentions(row["text"])
+                }
             ]
             if found:
-                yield pa.RecordBatch.from_pylist(found)
+                yield pa.RecordBatch.from_pylist(found, _MENTION_SCHEMA)
 
-    return rows.select("row_key", "text").mapInArrow(find, _MENTION_SCHEMA)
+    return rows.select("row_key", "text").mapInArrow(find, from_arrow_schema(_MENTION_SCHEMA))
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each entity once, with the shape most voted for, and whether its own was ``outvoted``."""
+    return (
+        mentions.groupBy("entity", "spelling", "kind", "shape")
+        .agg(F.coalesce(F.mode("vote", deterministic=True), F.col("shape")).alias("winner"))
+        .selectExpr("entity", "spelling", "kind", "winner AS shape", "winner != shape AS outvoted")
+    )
 
 
-def _redrawn(entities: DataFrame, surrogator: Surrogator) -> DataFrame:
-    """``entity`` and the ``attempt`` that succeeded, for those whose first draw collided."""
-    pending = materialize(entities, "entities")
+def _exceptions(entities: DataFrame, surrogator: Surrogator) -> DataFrame:
+    """``entity``, ``shape`` and successful ``attempt`` of those that were outvoted or collided."""
+    entities = pending = materialize(entities, "entities")
     taken, settled = pending.select("spelling"), None
     for attempt in count():
         winners = materialize(
@@ -140,9 +172,10 @@ def _redrawn(entities: DataFrame, surrogator: Surrogator) -> DataFrame:
             "surrogates",
         )
         won = winners.select("entity", F.lit(attempt).alias("attempt"))
-        settled = settled.unionByName(won) if attempt else won.limit(0)
+        settled = settled.unionByName(won) if attempt else won
         if winners.count() == pending.count():
-            return settled
+            unusual = settled.join(entities, "entity").where("attempt > 0 OR outvoted")
+            return unusual.select("entity", "shape", "attempt")
         pending = materialize(pending.join(winners, "entity", "left_anti"), "entities")
         taken = taken.unionByName(winners.select("spelling"))
 

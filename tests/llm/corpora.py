@@ -19,7 +19,7 @@ SCHEMA = pa.schema(
 # Names that the operators use for columns of their own.
 CLASHING = """
     row key count size position keep_runs n_lines fingerprint component_id group cell kept
-    row_key spans attempts has_text rank shard offset parts ids label score times lot""".split()
+    row_key spans terms has_text rank shard offset parts ids label score times lot""".split()
 
 
 def prose(seed, words, line_words=12):

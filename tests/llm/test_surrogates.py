@@ -6,8 +6,9 @@ import re
 import pytest
 
 from opstally.llm import queries
-from opstally.llm.entities import GENDERS, find_mentions, iban_remainder
+from opstally.llm.entities import find_mentions, iban_remainder
 from opstally.llm.lookalikes import luhn_remainder
+from opstally.llm.person_names import GENDERS
 from opstally.llm.surrogates import Surrogator, replace_personal_data
 from tests.llm.corpora import LONG_TEXT, NAMED_ODD_ROWS, documents, odd_documents
 from tests.support import read_rows, records, session_settings, tuples
@@ -36,6 +37,10 @@ def surrogates(text, key=KEY):
         ('token = "00ff00ff00ff00ff"', r"[0-9a-f]{16}"),
         ("password: Madeup-2024", r"[A-Z][a-z]{5}-\d{4}"),
         ("Dr. Quill", r"[A-Z][a-z]+"),
+        ("call 202 555 0143 today", r"\d{3} \d{3} \d{4}"),
+        ("Authorization: Bearer madeup0123456789", r"[a-z]{6}\d{10}"),
+        ("postgres://admin:Made!up7@db.example.org/x", r"[A-Z][a-z]{3}![a-z]{2}\d"),
+        ("at 12 Old Quill Street, upstairs", r"[1-9]\d [A-Z][a-z]+ [A-Z][a-z]+"),
     ],
 )
 def test_surrogates_keep_format_and_script_and_depend_on_the_key(text, expected):
@@ -49,6 +54,7 @@ def test_surrogates_keep_format_and_script_and_depend_on_the_key(text, expected)
     [
         "Version 1.2.3.4.5 came on 2024-11-05 at 10:15:30:00, for 1,234.50.",
         "Pi is 3.14159265358979323, says the General Public License.",
+        "Sums: 17 202 555 1043 88. The Bearer instruments-and-bonds lie 3 Streets away.",
         "Mary had a little lamb. The secret: patience. Meet @ noon, std::vector.",
     ],
 )
@@ -75,6 +81,31 @@ def test_names_keep_gender_script_and_coreference():
     assert re.fullmatch("[А-Я][а-я]+ов", his_name) and her_name == his_name + "а"
 
 
+@pytest.mark.parametrize(
+    ("text", "given", "family"),
+    [
+        ("Dr. Zuri Quill met us. Quill left, Zuri stayed.", ["Zuri"] * 2, ["Quill"] * 2),
+        ("Prof. Dr. Quill", [], ["Quill"]),
+        ("Mary Zuri Quill", ["Mary", "Zuri"], ["Quill"]),
+        ("Peter van der Quill", ["Peter"], ["Quill"]),
+        ("Hello, my name is Zuri Quill.", ["Zuri"], ["Quill"]),
+        ("Mr. Quill Mrs. Tarn", [], ["Quill", "Tarn"]),
+    ],
+)
+def test_no_part_of_a_name_is_left(text, given, family):
+    found = [(each.kind, text[each.start : each.end]) for each in find_mentions(text)]
+    assert [name for kind, name in found if kind == "given_name"] == given
+    assert [name for kind, name in found if kind == "family_name"] == family
+
+
+def test_the_titles_of_the_corpus_decide_the_gender_of_an_uncommon_name(spark):
+    texts = ["Ms Zuri Quill", "Mrs Zuri Tarn", "Mr Zuri Tarn", "Dr Zuri Quill", "Mr Kuma Quill"]
+    found = replace_personal_data(documents(spark, list(enumerate(texts))), KEY)
+    names = [text.split()[1].lower() for _, text in sorted(tuples(found, "doc_id", "text"))]
+    assert len(set(names[:4])) == 1
+    assert (GENDERS[names[0]], GENDERS[names[4]]) == ("female", "male")
+
+
 def test_spellings_of_one_entity_get_one_surrogate():
     first, second = surrogates("+1 (202) 555-0143 or 202.555.0143")
     assert re.sub(r"\D", "", first)[1:] == second.replace(".", "")
