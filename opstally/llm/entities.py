@@ -66,6 +66,12 @@ _PERSON = regex.compile(
     particles=PARTICLES,
 )
 _CAPITALIZED = regex.compile(r"\b(?:O['’])?\p{Lu}\p{L}++")
+_NAMED_MAILBOX = regex.compile(
+    r"""(?P<given_name> \L<given> ) [._-]
+        (?P<family_name> [\p{Latin}\p{Cyrillic}\p{Greek}]{2,}+ ) (?= [\d._-]*+ [@+] )""",
+    regex.VERBOSE | regex.IGNORECASE,
+    given=list(GENDERS),
+)
 _COUNTRY_CODE = regex.compile(r"\+(?:\d{1,3}\b|[17]|\d\d)")
 
 
@@ -84,14 +90,21 @@ class Mention(NamedTuple):
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order. Of two that overlap, the earlier, then longer, holds."""
+    matched = list(_patterns(text))
+    in_mailboxes = {m.value: m.kind for m in matched if m.kind in _NAMED_MAILBOX.groupindex}
     mentions, reached = [], 0
-    for found in sorted([*_patterns(text), *_names(text)], key=lambda m: (m.start, -m.end)):
+    for found in sorted([*matched, *_names(text, in_mailboxes)], key=lambda m: (m.start, -m.end)):
         if found.start >= reached:
             mentions.append(found)
             reached = found.end
     return mentions
 
 
+def spells_name(address: str) -> bool:
+    """Whether an e-mail address starts with a common given name and a family name."""
+    return bool(_NAMED_MAILBOX.match(address))
+
+
 def iban_remainder(number: str) -> int:
     """What ISO 7064 leaves of an account number without blanks: 1 if it is valid."""
     return int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97
@@ -102,7 +115,19 @@ def _patterns(text: str) -> Iterator[Mention]:
         for match in pattern.finditer(text) if sign.search(text) else ():
             kind = match.lastgroup
             if value := _canonical(kind, match[kind]):
-                yield Mention(*match.span(kind), kind, value)
+                yield from _parts(Mention(*match.span(kind), kind, value), text)
+
+
+def _parts(whole: Mention, text: str) -> list[Mention]:
+    """An e-mail address that spells a name mentions that person; only the rest is an address."""
+    named = whole.kind == "email" and _NAMED_MAILBOX.match(text, whole.start, whole.end)
+    if not named:
+        return [whole]
+    return [
+        Mention(*named.span("given_name"), "given_name", named["given_name"].lower()),
+        Mention(*named.span("family_name"), "family_name", _stem(named["family_name"].lower())),
+        Mention(named.end(), whole.end, "email", text[named.end() : whole.end].lower()),
+    ]
 
 
 def _canonical(kind: str, written: str) -> str | None:
@@ -128,12 +153,15 @@ def _canonical(kind: str, written: str) -> str | None:
     return "".join(str(unicodedata.decimal(sign)) for sign in national if sign.isdecimal())
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names after a title, an introduction or a common given name, and wherever else they stand."""
-    is_introduced = any(phrase in text for phrase in _INTRODUCTIONS)
+def _names(text: str, known: dict[str, str]) -> Iterator[Mention]:
+    """Names after a title, an introduction or a common given name, and wherever else they stand.
+
+    ``known`` gives the kinds of the names that the text has shown in another way.
+    """
+    is_introduced = known or any(phrase in text for phrase in _INTRODUCTIONS)
     if not is_introduced and _NAME_OPENERS.isdisjoint(_BEFORE_CAPITAL.findall(text)):
         return
-    kinds, genders = {}, {}
+    kinds, genders = dict(known), {}
     for match in _PERSON.finditer(text):
         given = {name.lower() for name in match.captures("given")}
         family = {name.lower() for name in match.captures("family")}

@@ -7,7 +7,7 @@ import string
 import unicodedata
 from random import Random
 
-from opstally.llm.entities import iban_remainder
+from opstally.llm.entities import iban_remainder, spells_name
 from opstally.llm.person_names import gender_of, invent_name, script_of
 from opstally.runtime import ship_with_tasks
 
@@ -60,7 +60,9 @@ def invent(kind: str, shape: str, attempt: int, random: Random) -> str:
             return " ".join([number, *[invent_name(each, "", attempt, random) for each in scripts]])
         case "email":
             address, dot, top_level = shape.rpartition(".")
-            return _fill(address.replace("@", f"{widening}@"), random) + dot + top_level
+            drawn = _fill(address.replace("@", f"{widening}@"), random) + dot + top_level
+            # Addresses that spell a name are put together from parts, and must not meet this one.
+            return invent(kind, shape, attempt, random) if spells_name(drawn) else drawn
         case "card":
             layout, _, valid = shape.partition(" ")
             body = layout[0] + _fill(layout[2:] + widening, random)

@@ -74,10 +74,12 @@ def gender_of(given_name: str) -> str:
 def invent_name(script: str, gender: str, attempt: int, random: Random) -> str:
     """A lower-case given name of that gender, or without a gender the stem of a family name.
 
-    Names get longer with further attempts, so there are always enough of them.
+    Names get longer with further attempts, so there are always enough of them. Latin ones have no
+    accents, so they can also stand in an e-mail address.
     """
     if (script, gender) in GIVEN_NAMES and attempt < _ATTEMPTS_AT_COMMON_NAMES:
-        return random.choice(GIVEN_NAMES[script, gender])
+        common = GIVEN_NAMES[script, gender]
+        return random.choice([name for name in common if name.isascii()] or common)
     consonants, vowels, endings = _SOUNDS.get(script, _SOUNDS["LATIN"])
     syllables = [random.choice(consonants) + random.choice(vowels) for _ in range(2 + attempt // 2)]
     return "".join([*syllables, random.choice(consonants), endings.get(gender, "")])

@@ -78,7 +78,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Names, street, e-mail and IP addresses, phone, card, bank account and social security numbers,
     and secrets are replaced by values of the same kind, format, script and gender. One entity gets
     one surrogate in all its spellings and documents. No two entities share one, and none is a real
-    value of the corpus. The same key and corpus give the same result.
+    value of the corpus. The same key and corpus give the same result. An address such as
+    ``given.family@host`` with a common given name spells that person's surrogate afterwards.
 
     ``spans`` lists ``kind``, ``start`` and ``end`` in characters of the new text, and takes the
     place of any column of that name. Other columns, null texts and texts without personal data

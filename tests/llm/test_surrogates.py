@@ -2,12 +2,13 @@
 
 import ipaddress
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from opstally.llm import queries
 from opstally.llm.entities import find_mentions, iban_remainder
-from opstally.llm.lookalikes import luhn_remainder
+from opstally.llm.lookalikes import invent, luhn_remainder, shape_of
 from opstally.llm.person_names import GENDERS
 from opstally.llm.surrogates import Surrogator, replace_personal_data
 from tests.llm.corpora import LONG_TEXT, NAMED_ODD_ROWS, documents, odd_documents
@@ -113,6 +114,30 @@ def test_spellings_of_one_entity_get_one_surrogate():
     assert lower.upper() == upper
 
 
+def test_an_address_that_spells_a_name_follows_that_person(spark):
+    texts = [
+        "Mary Quill",
+        "mary.quill@example.org",
+        "PETER_QUILL7@EXAMPLE.ORG",
+        "Tarn <peter-tarn@example.org>",
+    ]
+    found = replace_personal_data(documents(spark, list(enumerate(texts))), KEY)
+    name, own, relative, colleague = (text for _, text in sorted(tuples(found, "doc_id", "text")))
+    given, family = name.lower().split()
+    host = re.fullmatch(rf"{given}\.{family}@([a-z]{{7}}\.org)", own)[1]
+    other = re.fullmatch(rf"([A-Z]+)_{family.upper()}\d@[A-Z]{{7}}\.ORG", relative)[1].lower()
+    shown = colleague.split()[0]
+    assert colleague == f"{shown} <{other}-{shown.lower()}@{host}>"
+    assert (GENDERS[given], GENDERS[other]) == ("female", "male")
+    assert not re.search("(?i)mary|peter|quill|tarn|example", name + own + relative + colleague)
+
+
+def test_a_drawn_address_never_spells_a_name():
+    letters = iter("anna.bc@d" + "wxyz.bc@d")
+    rigged = SimpleNamespace(choice=lambda _: next(letters))
+    assert invent("email", shape_of("email", "info.eu@x.org"), 0, rigged) == "wxyz.bc@d.org"
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_entities_stay_distinct_where_their_format_is_crowded(spark):
     addresses = [f"1.{n // 81 + 1}.{n // 9 % 9 + 1}.{n % 9 + 1}" for n in range(500)]
