@@ -82,9 +82,14 @@ def group_fingerprints(prints: DataFrame, radius: int = 3, bucket_size: int = 10
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group, unchanged, and once if it is repeated."""
+    """The row with the smallest ``doc_id`` of each group, unchanged, and once if it is repeated.
+
+    Among different rows with that id, a hash of their content decides, so retries and reruns agree.
+    """
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
 def covering_masks(radius: int, agreed: int = 0) -> list[int]:

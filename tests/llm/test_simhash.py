@@ -88,6 +88,17 @@ def test_odd_rows(spark):
     assert not records(simhash.near_duplicate_groups(documents(spark, [])))
 
 
+def test_the_row_kept_for_a_shared_id_does_not_depend_on_their_order(spark):
+    def kept(*sources):
+        rows = [(1, "one and the same text", source) for source in sources]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+        return records(simhash.keep_one_per_group(docs, groups))
+
+    groups = spark.sql("SELECT 1L AS doc_id, 1L AS component_id")
+    [row] = kept("web", "books", None)
+    assert kept(None, "books", "web") == [row]
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = read_rows(sample_dir, "documents")
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
