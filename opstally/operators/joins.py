@@ -1,10 +1,10 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows, or that skip files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.runtime import rows_per_task, shuffle_partitions
@@ -58,6 +58,26 @@ def lookup(
     return dealt.join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane", "_lanes")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, null equalling null.
+
+    Bounds as literals let the scan skip the files of other times and ids.
+    """
+    for name in [name for name, kind in keys.dtypes if kind in ("bigint", "date", "timestamp")]:
+        bounds = [ends[0].as_py() for ends in keys.agg(F.min(name), F.max(name)).toArrow().columns]
+        rows = rows.where(F.isnull(name) | F.col(name).between(*bounds))
+    return rows.join(keys.distinct(), _same_key(rows, keys), "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return rows.join(keys.distinct(), _same_key(rows, keys), "left_anti")
+
+
+def _same_key(rows: DataFrame, keys: DataFrame) -> list[Column]:
+    return [rows[name].eqNullSafe(keys[name]) for name in keys.columns]
+
+
 def _is_small(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -1,12 +1,15 @@
 """Reports from saved pages, as tables in which ``fetch_id`` keeps the fetches apart.
 
 What cannot be used goes to a ``quarantine`` table beside them, with the reason and its place in
-the page. Matrices hold a map from period to cost, since every fetch has periods of its own. A
-rerun replaces the rows of the fetches that it is given and keeps all others.
+the page. Matrices hold a map from period to cost, since every fetch has periods of its own.
+
+New fetches are appended, which leaves the stored files alone. A run that is given a fetch again,
+as after a stop, writes the tables anew: it replaces that fetch's rows and keeps all others.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from opstally.functions.dates import month_label
 from opstally.operators import categories, charts, costs, fetches, kpis, pages, pivots
 from opstally.operators.costs import MEASURES
+from opstally.operators.joins import matching, not_matching
 from opstally.runtime import materialize, run_together, scratch_folder
-from opstally.sinks.tables import by_account, read_back, save_tables
+from opstally.sinks.tables import by_account, extend_tables, read_back, save_tables
 from opstally.sources.pages import read_pages
 from opstally.storage import Location
 
@@ -61,17 +65,26 @@ class _Fetches:
         )
         filed = {f"{self.layout}/{name}": rows for name, rows in tables.items()}
         filed[f"{self.layout}/quarantine"] = rejected
-        earlier = [path for path in filed if Location(spark, f"{root}/{path}").exists()]
-        for path in earlier:
-            stored = read_back(f"{root}/{path}", filed[path]).select(filed[path].columns)
-            filed[path] = filed[path].union(self._matched(stored, "left_anti"))
         first = next(iter(filed))
-        written = save_tables(root, filed | {first: lay_out(filed[first])}, together=[self.layout])
-        return self._matched(written[0], "left_semi") if earlier else written[0]
 
-    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
-        given = self.ids.toDF("given_id")
-        return rows.join(given, F.col("fetch_id").eqNullSafe(F.col("given_id")), how)
+        def laid_out(contents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            return contents | {first: lay_out(contents[first])}
+
+        earlier = {
+            path: read_back(f"{root}/{path}", rows).select(rows.columns)
+            for path, rows in filed.items()
+            if Location(spark, f"{root}/{path}").exists()
+        }
+        if not earlier:
+            return save_tables(root, laid_out(filed), together=[self.layout])[0]
+
+        given = materialize(self.ids, "fetch-ids")
+        known = [stored.select(_FETCH).distinct() for stored in earlier.values()]
+        if matching(functools.reduce(DataFrame.union, known), given).isEmpty():
+            return matching(extend_tables(root, laid_out(filed)), given)
+        for path, stored in earlier.items():
+            filed[path] = filed[path].union(not_matching(stored, given))
+        return matching(save_tables(root, laid_out(filed), together=[self.layout])[0], given)
 
 
 def account_reports_from_pages(

@@ -11,10 +11,10 @@ import functools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from opstally.operators.joins import matching, not_matching
 from opstally.runtime import run_together, scratch_folder, write_parquet
 from opstally.sinks.tables import REPLACED, new_run_name, staging_folder
 from opstally.sources.tables import empty_table
@@ -52,7 +52,7 @@ class Store:
         if not self.holds(table):
             return empty_table(self.spark, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
-        return rows if keys is None else _matching(rows, keys)
+        return rows if keys is None else matching(rows, keys)
 
     def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
         """Add or replace rows in several tables. If any write fails, no table changes."""
@@ -76,14 +76,13 @@ class Store:
         if not table.key or not self.holds(table):
             return
         keys = reader.parquet(f"{folder}/new").select(*table.key)
-        replaced = _matching(self.read(table).select(*table.key, "_metadata.file_name"), keys)
+        replaced = matching(self.read(table).select(*table.key, "_metadata.file_name"), keys)
         outdated = [name for (name,) in replaced.select("file_name").distinct().collect()]
         if not outdated:
             return
         old = reader.parquet(*[f"{self.folder}/{table.name}/{name}" for name in outdated])
         # Unchanged rows get files of their own, so busy keys do not drag them along next time.
-        unchanged = old.join(keys.distinct(), _same_key(old, keys), "left_anti")
-        write_parquet(unchanged, f"{folder}/new", append=True)
+        write_parquet(not_matching(old, keys), f"{folder}/new", append=True)
         markers = Location(self.spark, f"{folder}/outdated")
         for name in outdated:
             (markers / name).create_empty_file()
@@ -102,15 +101,3 @@ class Store:
 
 def _parquet_files(folder: Location) -> list[str]:
     return [name for name in folder.children() if name.endswith(".parquet")]
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Bounds as literals let the scan skip the files of other times and ids."""
-    for name in [name for name, kind in keys.dtypes if kind in ("bigint", "date", "timestamp")]:
-        bounds = [ends[0].as_py() for ends in keys.agg(F.min(name), F.max(name)).toArrow().columns]
-        rows = rows.where(F.isnull(name) | F.col(name).between(*bounds))
-    return rows.join(keys.distinct(), _same_key(rows, keys), "left_semi")
-
-
-def _same_key(rows: DataFrame, keys: DataFrame) -> list[Column]:
-    return [rows[name].eqNullSafe(keys[name]) for name in keys.columns]

@@ -84,10 +84,9 @@ def write_tables(root: str, tables: Mapping[str, DataFrame], csv: bool = False)
     """Write new tables side by side. With ``csv``, each gets a copy named ``<table>.csv``."""
 
     def write(name: str, rows: DataFrame) -> None:
-        folders = [ACCOUNT_FOLDER] if ACCOUNT_FOLDER in rows.columns else []
-        write_parquet(rows, f"{root}/{name}", folders)
+        write_parquet(rows, f"{root}/{name}", _folders(rows))
         if csv:
-            rows.write.partitionBy(folders).csv(
+            rows.write.partitionBy(_folders(rows)).csv(
                 f"{root}/{_csv_name(name)}",
                 header=True,
                 escape='"',
@@ -135,6 +134,25 @@ def save_table(
     return save_tables(root, {name: rows, **beside})[0]
 
 
+def extend_tables(root: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add rows to tables under ``root``, and read the first one back whole.
+
+    The first is written last, so whatever a reader finds in it is complete in the others.
+    """
+
+    def append(name: str) -> None:
+        write_parquet(tables[name], f"{root}/{name}", _folders(tables[name]), append=True)
+
+    first, *others = tables
+    run_together(tables[first].sparkSession, [functools.partial(append, name) for name in others])
+    append(first)
+    return read_back(f"{root}/{first}", tables[first]).drop(ACCOUNT_FOLDER)
+
+
+def _folders(rows: DataFrame) -> list[str]:
+    return [ACCOUNT_FOLDER] if ACCOUNT_FOLDER in rows.columns else []
+
+
 def _csv_name(path: str) -> str:
     table, *account = path.partition(f"/{ACCOUNT_FOLDER}=")
     return "".join([table, ".csv", *account])

@@ -1,10 +1,12 @@
 """Saved pages as files, their quarantine, and reruns. The broken pages are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from opstally.plans.pages import reports, upkeep
+from opstally.sinks import tables as table_sink
 from opstally.sinks.store import Store
 from tests.support import assert_matches_sql, at, read_rows, tuples, write_tables
 
@@ -72,6 +74,46 @@ def test_bad_pages_and_groups_are_quarantined_until_a_rerun_mends_them(spark, tm
     assert filed(2, "details", "service") == ["c"]
 
 
+def test_new_fetches_are_added_without_copying_the_stored_ones(spark, tmp_path, output):
+    def run(fetch_id):
+        pages = [page(fetch_id, 1, {"a": 1, "b": "N/A"})]
+        data = write_tables(tmp_path / str(fetch_id), cost_pages=pages)
+        return tuples(reports.account_reports_from_pages(spark, data, output=output), "fetch_id")
+
+    run(1)
+    stored = set(Path(output).rglob("*.parquet"))
+    assert run(2) == {(2,)}
+    assert stored < set(Path(output).rglob("*.parquet")) and not Path(output, "_replaced").exists()
+    for table in "details/account=01", "quarantine":
+        rows = spark.read.parquet(f"{output}/account/{table}").collect()
+        assert sorted(row.fetch_id for row in rows) == [1, 2]
+
+
+def test_a_stop_while_a_fetch_is_added_doubles_nothing(spark, tmp_path, output, monkeypatch):
+    def write_or_stop(rows, folder, *others, **options):
+        if folder.endswith("service_details"):
+            raise KeyboardInterrupt
+        write(rows, folder, *others, **options)
+
+    def filed(table):
+        rows = spark.read.parquet(f"{output}/organization/{table}").collect()
+        return sorted(row.fetch_id for row in rows)
+
+    write = table_sink.write_parquet
+    first, second = (
+        write_tables(tmp_path / str(n), cost_pages=[page(n, 1, {"a": n}, layout="organization")])
+        for n in (1, 2)
+    )
+    reports.org_reports_from_pages(spark, first, output=output)
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(table_sink, "write_parquet", write_or_stop)
+        reports.org_reports_from_pages(spark, second, output=output)
+    assert (filed("service_details"), filed("monthly_breakdown")) == ([1], [1, 2])
+
+    reports.org_reports_from_pages(spark, second, output=output)
+    assert filed("service_details") == filed("monthly_breakdown") == [1, 2]
+
+
 def test_each_organization_fetch_gets_its_own_summary_and_breakdown(spark, tables, output):
     pages = [
         page(1, 1, {"a": 1, "b": 5}, layout="organization"),
