@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from opstally.functions import paths
 from opstally.functions.basics import evaluated_once
 from opstally.operators.joins import lookup
+from opstally.runtime import materialize
 
 # How each plain mode turns a path into an object key.
 PATH_MODES = {"raw": paths.raw_key, "prefix": paths.prefix_key}
@@ -114,16 +115,18 @@ def gateway_responses(decided: DataFrame, files: DataFrame, bodies: bool = True)
 def daily_outcomes(
     routed: DataFrame, files: DataFrame, root_folder: str | None, file_target: str
 ) -> DataFrame:
-    """Requests, clients and bytes per site, ``request_date`` and what became of the request."""
+    """Requests, clients and bytes per site, ``request_date`` and what became of the request.
+
+    A client's requests for one file are counted and stored first, so routes are matched only once.
+    """
     for_files = F.col("target") == file_target
-    keyed = routed.select(
-        "request_id",
-        "site",
-        "request_date",
-        "source_ip",
+    client_day = ["site", "request_date", "source_ip"]
+    alike = routed.groupBy(
+        *client_day,
         for_files.alias("for_files"),
         F.when(for_files, paths.project_key("path", root_folder)).alias("object_key"),
     )
+    counted = materialize(alike.agg(F.count("*").alias("requests")), "routed-requests")
     sizes = files.selectExpr("object_key", "length(content) AS size")
     outcome = """CASE WHEN for_files IS NULL THEN 'no_route'
                       WHEN NOT for_files THEN 'forwarded'
@@ -131,11 +134,11 @@ def daily_outcomes(
                       WHEN size IS NULL THEN 'not_found'
                       ELSE 'served' END AS outcome"""
     return (
-        lookup(keyed, sizes, ["object_key"], spread=["request_id"])
+        lookup(counted, sizes, ["object_key"], spread=client_day)
         .groupBy("site", "request_date", F.expr(outcome))
         .agg(
-            F.count("*").alias("requests"),
+            F.sum("requests").alias("requests"),
             F.count_distinct("source_ip").alias("clients"),
-            F.expr("coalesce(sum(size), 0) AS bytes_served"),
+            F.expr("coalesce(sum(requests * size), 0) AS bytes_served"),
         )
     )

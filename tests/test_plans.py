@@ -89,6 +89,11 @@ def test_only_requested_files_are_encoded_or_parsed(spark, awkward_dir):
         assert costly_step in after and costly_step not in before
 
 
+def test_files_are_looked_up_without_routing_the_requests_again(spark, awkward_dir, as_if_large):
+    outcomes = all_jobs()["edge_request_outcomes"](spark, awkward_dir)
+    assert not any("edge_requests" in file for file in outcomes.inputFiles())
+
+
 def test_the_requested_dates_reach_the_ledger_scan(spark, sample_dir):
     plans = executed_plans(spark, lambda: all_jobs()["requested_cost_reports"](spark, sample_dir))
     assert any("GreaterThanOrEqual(usage_date," in plan for plan in plans)
