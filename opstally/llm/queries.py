@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.llm import (
+    collocations,
+    filter_audit,
+    license_scan,
     line_dedup,
     mixing,
     neighbours,
@@ -19,7 +22,7 @@ from opstally.llm import (
     token_attribution,
     token_files,
 )
-from opstally.llm.corpus import group_key, read_corpus, texts
+from opstally.llm.corpus import group_key, read_corpus, texts, words
 from opstally.llm.tokenizing import tokenizer_path
 from opstally.operators.joins import lookup
 from opstally.runtime import scratch_folder
@@ -29,6 +32,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 QUALITY_THRESHOLD = 0.3
+COLLOCATIONS_LISTED = 2000
 SURROGATE_SECRET = "spark.opstally.llm.surrogateSecret"
 
 
@@ -134,5 +138,52 @@ def mixed_amounts(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source, at every step of all their 120 orders.
+
+    A is failed by short texts, B by repetitive ones, C by too many capitals, D by markup symbols
+    and E by copies of an earlier document.
+    """
+    text, all_words = F.col("text"), words("text")
+    failures = {
+        "A": F.size(all_words) < 200,
+        "B": 2 * F.size(F.array_distinct(all_words)) < F.size(all_words),
+        "C": 50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    source = F.coalesce(F.col("source"), F.lit(""))
+    verdicts = filter_audit.filter_verdicts(read_corpus(spark, data_dir), failures, source, "E")
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labelled = filter_audit.with_labels(verdicts, read_corpus(spark, data_dir, "labels"), marks)
+    return filter_audit.audit_orders(labelled, "ABCDE", list(marks))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it has a plain license phrase, and all licenses that templates find."""
+    scanned = license_scan.scan_licenses(read_corpus(spark, data_dir))
+    phrases = F.filter("matches", lambda match: match["kind"] == "phrase")
+    return scanned.withColumn("phrases", phrases).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start_word").alias("first_word"),
+        F.array_max("phrases.start_word").alias("last_word"),
+        F.array_join(license_scan.labels_of(F.col("phrases")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    ranked = collocations.mine_collocations(read_corpus(spark, data_dir))
+    counts = ["count AS a", "first_count AS l", "rest_count AS r", "language_words AS n"]
+    listed = ranked.where(F.col("rank") <= COLLOCATIONS_LISTED)
+    return listed.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from opstally.jobs import equivalent_sql
 from opstally.llm.tokenizing import tokenizer_path
 
 SCHEMA = pa.schema(
@@ -19,7 +21,8 @@ SCHEMA = pa.schema(
 # Names that the operators use for columns of their own.
 CLASHING = """
     row key count size position keep_runs n_lines fingerprint component_id group cell kept
-    row_key spans terms has_text rank shard offset parts ids label score times lot""".split()
+    row_key spans terms has_text rank shard offset parts ids label score times lot part mask A
+    matches labels n_words phrase fan_out bucket""".split()
 
 
 def prose(seed, words, line_words=12):
@@ -69,3 +72,11 @@ def plain_tokenizer(name):
 
 def plain_ids(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def sql_result(job, data_dir):
+    """The rows that a job's SQL gives for the corpus in a folder."""
+    database = duckdb.connect()
+    for table in "documents", "labels":
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return set(database.sql(equivalent_sql(job)).fetchall())

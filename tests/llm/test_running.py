@@ -5,9 +5,12 @@ from pyspark import cloudpickle
 
 from opstally.llm import (
     byte_cnn,
+    filter_audit,
     huffman,
+    license_scan,
     neighbours,
     packing,
+    phrase_counts,
     routing,
     simhash,
     surrogates,
@@ -19,9 +22,13 @@ from opstally.llm import (
 def test_task_code_loads_where_the_package_is_not_installed():
     tasks = [
         byte_cnn.ByteNetwork,
+        filter_audit.PackedCounters("AB"),
         huffman.HuffmanCode,
+        license_scan.LicenseMatcher(license_scan.TEMPLATES),
         neighbours._nearest,
         packing._epoch(0, 8, packing.Evolution()),
+        phrase_counts._index_shards,
+        phrase_counts._sum_buckets,
         routing.Router,
         simhash._near_pairs,
         simhash.contracted,
