@@ -130,13 +130,15 @@ def write_parquet(
         writer.partitionBy(*partition_by).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and continue from there.
+def materialize(
+    rows: DataFrame, purpose: str, session: SparkSession | None = None, **options: str
+) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space and continue from there, in ``session``.
 
     This cuts the lineage, outlives any executor, and tells Spark the table's true size.
     The table lasts until it is released or the application ends.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark, purpose)
     write_parquet(rows, folder, **options)
     table = spark.read.schema(rows.schema).parquet(folder)
@@ -164,6 +166,15 @@ def scratch_scope() -> Iterator[None]:
         release(*[table for table in made if table in _scratch_tables])
 
 
+def materialize_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` gives, and release all the tables that it made on the way."""
+    with scratch_scope():
+        result = materialize(build(), purpose)
+        _scope.get().pop()
+    _scope.get([]).append(result)
+    return result
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

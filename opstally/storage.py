@@ -23,6 +23,9 @@ class Location:
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def __truediv__(self, relative: str) -> Location:
         inner = copy.copy(self)
         inner._path = self._path.suffix(f"/{relative}")
