@@ -55,15 +55,68 @@ def lifetimes(events: DataFrame) -> DataFrame:
     )
 
 
-def with_message_count(closed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add how many of the distinct ``messages`` each closed connection sent, ends included."""
-    counts = (
-        lookup(messages, closed, CONNECTION, spread=["event_id"], how="inner")
-        .where("ts BETWEEN started_at AND ended_at")
+def moved_by(connections: DataFrame, events: DataFrame) -> DataFrame:
+    """The started connections that owe a bound to one of ``events``, and ``since`` when.
+
+    A later connect of a socket id that has come back, or a second disconnect, moves nothing.
+    """
+    arrived = events.groupBy(CONNECTION).agg(
+        F.expr("min(ts) FILTER (WHERE kind = 'connect') AS new_start"),
+        F.expr("min(ts) FILTER (WHERE kind = 'disconnect') AS new_end"),
+    )
+    since = """least(if(new_start = started_at, started_at, NULL),
+                     if(new_end = ended_at, ended_at, NULL)) AS since"""
+    compared = connections.join(arrived, CONNECTION).selectExpr(*connections.columns, since)
+    return compared.where("started_at IS NOT NULL AND since IS NOT NULL")
+
+
+def open_around(connections: DataFrame, messages: DataFrame) -> DataFrame:
+    """The connections that are open at some time between the first and the last message."""
+    first, last = (messages.agg(end("ts")).scalar() for end in (F.min, F.max))
+    return connections.where(
+        (F.col("started_at") <= last) & (F.isnull("ended_at") | (F.col("ended_at") > first))
+    )
+
+
+def with_message_tally(
+    connections: DataFrame, new_messages: DataFrame, earlier: DataFrame
+) -> DataFrame:
+    """Add the number of ``all_messages``, and the first and last one's time, to earlier ones."""
+    each = new_messages.selectExpr(
+        *CONNECTION, "1L AS all_messages", "ts AS first_message_at", "ts AS last_message_at"
+    )
+    tallies = (
+        each.unionByName(earlier.select(each.columns))
+        .groupBy(CONNECTION)
+        .agg(
+            F.sum("all_messages").alias("all_messages"),
+            F.min("first_message_at").alias("first_message_at"),
+            F.max("last_message_at").alias("last_message_at"),
+        )
+    )
+    return connections.join(tallies, CONNECTION, "left").fillna({"all_messages": 0})
+
+
+def stretches_outside(tallied: DataFrame) -> DataFrame:
+    """From ``first`` to ``last``: the times at which connections sent messages while not open."""
+    ends = "stack(2, first_message_at, started_at, ended_at, last_message_at) AS (first, last)"
+    return tallied.selectExpr(ends).where("first < last")
+
+
+def with_message_count(tallied: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add how many messages each connection sent while open, ends included; null until it closed.
+
+    ``messages`` must be distinct, and hold at least those of the ``stretches_outside``.
+    """
+    strays = (
+        lookup(messages, tallied, CONNECTION, spread=["event_id"], how="inner")
+        .where("ts < started_at OR ts > ended_at")
         .groupBy(CONNECTION)
-        .agg(F.count("*").alias("message_count"))
+        .agg(F.count("*").alias("strays"))
     )
-    return closed.join(counts, CONNECTION, "left").fillna({"message_count": 0})
+    inside = "if(started_at IS NULL OR ended_at IS NULL, NULL, all_messages - coalesce(strays, 0))"
+    counted = tallied.join(strays, CONNECTION, "left")
+    return counted.withColumn("message_count", F.expr(inside)).drop("strays")
 
 
 def _steps(connections: DataFrame) -> DataFrame:

@@ -63,9 +63,10 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Bounds as literals let the scan skip the files of other times and ids.
     """
-    for name in [name for name, kind in keys.dtypes if kind in ("bigint", "date", "timestamp")]:
-        bounds = [ends[0].as_py() for ends in keys.agg(F.min(name), F.max(name)).toArrow().columns]
-        rows = rows.where(F.isnull(name) | F.col(name).between(*bounds))
+    if ordered := [name for name, kind in keys.dtypes if kind in ("bigint", "date", "timestamp")]:
+        ends = keys.agg(*[F.array(F.min(name), F.max(name)) for name in ordered]).toArrow()
+        for name, bounds in zip(ordered, ends.columns):
+            rows = rows.where(F.isnull(name) | F.col(name).between(*bounds[0].as_py()))
     return rows.join(keys.distinct(), _same_key(rows, keys), "left_semi")
 
 

@@ -15,7 +15,8 @@ from opstally.operators import deployments
 from opstally.operators.deployments import STACK_KEY
 from opstally.operators.joins import lookup
 from opstally.runtime import materialize
-from opstally.sinks.store import Store, Table
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.store import Store
 from opstally.sources.tables import read_table
 
 _ARGUMENTS = "struct<target string, docker_tag string, git_ref string>"
@@ -28,7 +29,10 @@ HISTORY = Table(
         arguments {_ARGUMENTS}""",
 )
 STACK_DAYS = Table(
-    "stack_days", f"profile string, stack_name string, day date, {_SPAN}", key=(*STACK_KEY, "day")
+    "stack_days",
+    f"profile string, stack_name string, day date, {_SPAN}",
+    key=(*STACK_KEY, "day"),
+    position="xxhash64(profile, stack_name)",
 )
 STACKS = Table(
     "stacks",

@@ -9,7 +9,8 @@ from opstally.operators import costs, pages
 from opstally.operators.joins import lookup
 from opstally.operators.pages import PAGE_KEY
 from opstally.runtime import materialize
-from opstally.sinks.store import Store, Table
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.store import Store
 from opstally.sources.pages import read_pages
 from opstally.sources.tables import SCHEMAS
 
@@ -18,21 +19,22 @@ DIRECTORY = Table(
     """layout string, account_id string, account_name string, payer_id string, fetch_id bigint,
        page_no int, position int, first_seen timestamp""",
     key=("layout", "account_id"),
+    position="xxhash64(account_id)",
 )
-LOADED_PAGES = Table("loaded_pages", "fetch_id bigint, page_no int")
-UNREADABLE_PAGES = Table(
-    "quarantine", "fetch_id bigint, page_no int, reason string", key=("fetch_id", "page_no")
-)
+_BY_PAGE = {"key": tuple(PAGE_KEY), "position": "fetch_id"}
+LOADED_PAGES = Table("loaded_pages", "fetch_id bigint, page_no int", **_BY_PAGE)
+UNREADABLE_PAGES = Table("quarantine", "fetch_id bigint, page_no int, reason string", **_BY_PAGE)
 MONTHLY_COSTS = Table(
     "monthly_costs",
     """account_id string, period date, service string, amortized_cost decimal(38,10),
        refund decimal(38,10), fetch_id bigint""",
     key=("account_id", "period"),
+    partition="period",
+    position="xxhash64(account_id)",
+    rows_per_key=40,
 )
-APPLIED_FETCHES = Table("applied_fetches", "fetch_id bigint")
-SET_ASIDE = Table(
-    "set_aside", f"{SCHEMAS['cost_pages']}, reason string", key=("fetch_id", "page_no")
-)
+APPLIED_FETCHES = Table("applied_fetches", "fetch_id bigint", ("fetch_id",), position="fetch_id")
+SET_ASIDE = Table("set_aside", f"{SCHEMAS['cost_pages']}, reason string", **_BY_PAGE)
 
 
 def page_chain_audit(
@@ -45,17 +47,21 @@ def page_chain_audit(
 
 def load_directory(all_pages: DataFrame, store: Store) -> None:
     """Upsert the accounts of the listing pages not loaded yet, and quarantine the unreadable."""
-    unseen = all_pages.join(store.read(LOADED_PAGES), PAGE_KEY, "left_anti")
-    listings = pages.distinct_pages(unseen, "dimension", "account_list")
-    entries = pages.parse_once(listings, pages.directory_entries)
+    listings = pages.distinct_pages(all_pages, "dimension", "account_list")
+    loaded = store.read(LOADED_PAGES, keys=listings.select(PAGE_KEY))
+    unseen = listings.join(loaded, PAGE_KEY, "left_anti")
+    entries = pages.parse_once(unseen, pages.directory_entries)
     arrived = entries.where("problem IS NULL").drop("problem")
     known = store.read(DIRECTORY, keys=arrived.select(*DIRECTORY.key))
+    latest = pages.latest_entries(arrived.unionByName(known)).select(known.columns)
     unreadable = entries.where("problem IS NOT NULL").selectExpr(*PAGE_KEY, "problem AS reason")
+    quarantined = store.read(UNREADABLE_PAGES, keys=unreadable.select(PAGE_KEY))
+    # Rows that come out as they are stored, as from a late and older listing, outdate no file.
     store.upsert(
         {
-            DIRECTORY: pages.latest_entries(arrived.unionByName(known)),
+            DIRECTORY: latest.subtract(known),
             LOADED_PAGES: arrived.select(PAGE_KEY).distinct(),
-            UNREADABLE_PAGES: unreadable,
+            UNREADABLE_PAGES: unreadable.subtract(quarantined),
         }
     )
 
@@ -98,7 +104,7 @@ def waiting_pages(store: Store) -> DataFrame:
 
 
 def _not_applied(some_pages: DataFrame, store: Store) -> DataFrame:
-    applied = store.read(APPLIED_FETCHES)
+    applied = store.read(APPLIED_FETCHES, keys=some_pages.select("fetch_id"))
     return lookup(some_pages, applied, ["fetch_id"], spread=["page_no"], how="left_anti")
 
 

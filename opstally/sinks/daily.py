@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +19,52 @@ from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
 _DAY = "day"
+_EPOCH = date(1970, 1, 1)
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
+_MOST_PUSHED_SPANS = 32
 
 
-def days_of(events: DataFrame) -> list[date]:
-    """The days on which there are events. The calendar bounds their number."""
-    return [day for (day,) in events.select(utc_date("ts")).distinct().collect()]
+class Span(NamedTuple):
+    """A stretch of time in microseconds since 1970, both ends included."""
+
+    first: int
+    last: int
+
+
+def time_spans(rows: DataFrame, first: str = "ts", last: str = "ts") -> list[Span]:
+    """Sorted, separate spans that cover each row's time, or its stretch from ``first`` to ``last``.
+
+    There is at most one for each hour, so the calendar bounds their number.
+    """
+    start, end = F.unix_micros(first), F.unix_micros(last)
+    hours = rows.groupBy(F.floor(start / _MICROS_PER_HOUR)).agg(F.min(start), F.max(end))
+    spans: list[Span] = []
+    for _, low, high in sorted(hours.dropna().collect()):
+        if spans and low <= spans[-1].last:
+            low, high = spans[-1].first, max(high, spans.pop().last)
+        spans.append(Span(low, high))
+    return spans
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """The table ``<root>/<name>``. Nothing opens, or even lists, a day that it does not need."""
+    """The table ``<root>/<name>``. Nothing opens, or even lists, a day that it does not need.
+
+    Each day has a folder for every value of ``subfolders``. Files are sorted by ``ts``, so bounds
+    on it skip files, row groups and pages.
+    """
 
     spark: SparkSession
     root: str
     name: str
     schema: str
+    subfolders: tuple[str, ...] = ()
 
-    def days(self, since: date | None = date.min) -> list[date]:
-        """The stored days from ``since`` on; none if that is None."""
+    def days(self) -> list[date]:
+        """The stored days."""
         names = Location(self.spark, self._folder).children()
-        stored = [date.fromisoformat(name[-10:]) for name in names if name.startswith(_DAY)]
-        return [day for day in stored if since and day >= since]
+        return [date.fromisoformat(name[-10:]) for name in names if name.startswith(_DAY)]
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The events of some days, or of all."""
@@ -46,19 +74,42 @@ class DailyTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self._folder)
         return reader.parquet(*[f"{self._folder}/{_DAY}={day}" for day in wanted]).drop(_DAY)
 
-    def add(
-        self, events: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> list[date]:
-        """Append each event whose key is new, once, and return the days of all that were given.
+    def during(self, spans: Sequence[Span]) -> DataFrame:
+        """The events within sorted, separate spans, and maybe some from the gaps between them."""
 
-        Copies of an event share its ``ts``, so only those days are searched, however late a copy
-        comes. Adding the same events again, as after a stop, changes nothing.
+        def is_touched(day: date) -> bool:
+            midnight = (day - _EPOCH).days * _MICROS_PER_DAY
+            at = bisect_left(spans, midnight, key=lambda span: span.last)
+            return at < len(spans) and spans[at].first < midnight + _MICROS_PER_DAY
+
+        bounds = [
+            f"ts >= timestamp_micros({first}) AND ts <= timestamp_micros({last})"
+            for first, last in _bridged(spans)
+        ]
+        return self.read(filter(is_touched, self.days())).where(" OR ".join(bounds) or "false")
+
+    def unseen(self, events: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each event whose key is not stored yet, once.
+
+        Copies of an event share its ``ts``, so only the times of these events are searched,
+        however late a copy comes.
         """
-        days = days_of(events)
-        new = events.dropDuplicates(list(key)).join(self.read(days), list(key), "left_anti")
-        dated = new.withColumn(_DAY, utc_date("ts"))
-        write_parquet(dated, self._folder, [_DAY, *partition_by], append=True)
-        return days
+        key = list(key)
+        distinct = events.dropDuplicates(key)
+        if not self.days():
+            return distinct
+        seen = self.during(time_spans(events)).join(distinct, key, "left_semi")
+        return distinct.join(seen, key, "left_anti")
+
+    def add(self, events: DataFrame, key: Sequence[str]) -> None:
+        """Append the ``unseen`` events. Adding them again, as after a stop, changes nothing."""
+        self.write(self.unseen(events, key), self._folder)
+
+    def write(self, events: DataFrame, folder: str) -> None:
+        """Add events to a folder of this layout, in as few files as their size allows."""
+        levels = [_DAY, *self.subfolders]
+        gathered = events.withColumn(_DAY, utc_date("ts")).hint("rebalance", *levels)
+        write_parquet(gathered.sortWithinPartitions(*levels, "ts"), folder, levels, append=True)
 
     def mirror(self, events: DataFrame) -> None:
         """Make the table hold exactly these events, writing only the days that differ."""
@@ -78,6 +129,13 @@ class DailyTable:
         return f"{self.root}/{self.name}"
 
 
+def _bridged(spans: Sequence[Span]) -> list[Span]:
+    """Join the spans across all but their widest gaps, which keeps a filter short."""
+    gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1].last - spans[at].first)
+    cuts = [0, *sorted(gaps[: _MOST_PUSHED_SPANS - 1]), len(spans)]
+    return [Span(spans[start].first, spans[end - 1].last) for start, end in pairwise(cuts) if spans]
+
+
 def _digests(events: DataFrame) -> set[tuple]:
     checksum = F.sum(F.xxhash64(*events.columns).cast("decimal(28,0)"))
     return set(map(tuple, events.groupBy(utc_date("ts")).agg(F.count("*"), checksum).collect()))

@@ -1,36 +1,34 @@
 """Upserts into plain Parquet tables, for the jobs that keep state from run to run.
 
 A table is a folder of Parquet files that hold each row once, so any reader can use it. An upsert
-rewrites only the files in which a changed key stands. Spark writes all new files before the first
-is moved into place, and those that leave a table are kept under ``_replaced``.
+lists and opens only the key ranges of its own keys, and rewrites only the files in which one of
+them stands. Spark writes all new files before the first is moved into place, and those that leave
+a table are kept under ``_replaced``.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
-from dataclasses import dataclass
+import posixpath
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opstally.operators.joins import matching, not_matching
-from opstally.runtime import run_together, scratch_folder, write_parquet
-from opstally.sinks.tables import REPLACED, new_run_name, staging_folder
+from opstally.runtime import materialize, run_together, scratch_folder, scratch_scope, write_parquet
+from opstally.sinks import key_ranges
+from opstally.sinks.daily import DailyTable
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.tables import REPLACED, new_run_name, read_folders, staging_folder
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
 # The name that a staging folder takes once all its files are complete.
 _READY = "_ready"
-
-
-@dataclass(frozen=True)
-class Table:
-    """A stored table. New rows replace all earlier ones of their ``key``, or without one add up."""
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
+# A file in a staging folder whose rows were worked out from tables that have changed since.
+_OVERTAKEN = "_overtaken"
 
 
 class Store:
@@ -47,57 +45,153 @@ class Store:
         if (self._root / _READY).exists():
             self._move_into_place()
 
+    def holds(self, table: Table) -> bool:
+        """Whether a table has been written to."""
+        return (self._root / table.name).exists()
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """A table's rows; with ``keys``, which holds key columns, only those that match."""
-        if not self.holds(table):
-            return empty_table(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
-        return rows if keys is None else matching(rows, keys)
+        """A table's rows, or only those that match a row of ``keys`` in its columns.
 
-    def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Add or replace rows in several tables. If any write fails, no table changes."""
-        earlier = [_parquet_files(self._root / table.name) for table in changes]
+        ``keys`` must have the columns that the table's partition and position are made of.
+        """
+        if not self.holds(table):
+            return self._scan(table, [])
+        if keys is None:
+            return self._scan(table, [""])
+        keys = table.typed(keys)
+        if not table.key:
+            return matching(self._scan(table, [""]), keys)
+        firsts = key_ranges.ranges_begun_by(table, keys, splitting=False)
+        stored = self._ranges_beside(table, firsts)
+        return matching(self._scan(table, _ranges_of(table, keys, stored)), keys)
+
+    def read_since(self, table: Table, first: object) -> DataFrame:
+        """The rows of the partitions from ``first`` on. No earlier one is even listed."""
+        partitions = _folders(self._root / table.name)
+        wanted = [name for name in partitions if name >= f"{table.partition}={first}"]
+        return self._scan(table, wanted)
+
+    def upsert(
+        self,
+        changes: Mapping[Table | DailyTable, DataFrame],
+        keys: Mapping[Table, DataFrame] | None = None,
+    ) -> None:
+        """Add or replace rows in several tables. If any write fails, no table changes.
+
+        ``keys`` may give, for a table, all the keys to replace. Those without a new row are then
+        removed. A ``DailyTable`` in this folder has its rows appended.
+        """
         with staging_folder(self.spark, self.folder) as staging:
-            writes = [functools.partial(self._stage, staging, *each) for each in changes.items()]
-            run_together(self.spark, writes)
-            if [_parquet_files(self._root / table.name) for table in changes] != earlier:
+            stage = functools.partial(self._stage, staging, keys or {})
+            run_together(self.spark, [functools.partial(stage, *each) for each in changes.items()])
+            own = Location(self.spark, staging)
+            if (own / _OVERTAKEN).exists():
                 raise RuntimeError(f"Another run wrote to {self.folder}; run this one again")
-            Location(self.spark, staging).move_to(self._root / _READY)
+            own.move_to(self._root / _READY)
         self._move_into_place()
 
-    def holds(self, table: Table) -> bool:
-        """Whether a table has been written to."""
-        return bool(_parquet_files(self._root / table.name))
-
-    def _stage(self, staging: str, table: Table, rows: DataFrame) -> None:
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        schema, folder = StructType.fromDDL(table.schema), f"{self.folder}/{table.name}"
+        return read_folders(self.spark, folder, sorted(paths), schema).select(schema.names)
+
+    def _ranges_beside(self, table: Table, ranges: Iterable[str]) -> set[str]:
+        """The stored ranges of the partitions that these ranges lie in."""
+        folder = self._root / table.name
+        if not table.partition:
+            return set(_folders(folder))
+        partitions = set(map(posixpath.dirname, ranges)).intersection(_folders(folder))
+        return {f"{each}/{name}" for each in partitions for name in _folders(folder / each)}
+
+    def _stage(
+        self,
+        staging: str,
+        keys: Mapping[Table, DataFrame],
+        table: Table | DailyTable,
+        rows: DataFrame,
+    ) -> None:
         """Write a table's ``new`` files, and name under ``outdated`` those that they replace."""
-        folder, reader = f"{staging}/{table.name}", self.spark.read.schema(table.schema)
-        write_parquet(rows.to(StructType.fromDDL(table.schema)), f"{folder}/new")
-        if not table.key or not self.holds(table):
-            return
-        keys = reader.parquet(f"{folder}/new").select(*table.key)
-        replaced = matching(self.read(table).select(*table.key, "_metadata.file_name"), keys)
-        outdated = [name for (name,) in replaced.select("file_name").distinct().collect()]
-        if not outdated:
-            return
-        old = reader.parquet(*[f"{self.folder}/{table.name}/{name}" for name in outdated])
-        # Unchanged rows get files of their own, so busy keys do not drag them along next time.
-        write_parquet(not_matching(old, keys), f"{folder}/new", append=True)
-        markers = Location(self.spark, f"{folder}/outdated")
-        for name in outdated:
-            (markers / name).create_empty_file()
+        new = f"{staging}/{table.name}/new"
+        if isinstance(table, DailyTable):
+            table.write(rows, new)
+        elif not table.key:
+            write_parquet(table.typed(rows), new)
+        else:
+            with scratch_scope():
+                rows = table.typed(rows if table in keys else materialize(rows, "changed-rows"))
+                replaced = table.typed(keys.get(table, rows).select(*table.key))
+                outdated = self._write_replacements(table, rows, replaced, new)
+            markers = Location(self.spark, f"{staging}/{table.name}/outdated")
+            for path in outdated:
+                (markers / path.replace("/", ",")).create_empty_file()
+
+    def _write_replacements(
+        self, table: Table, rows: DataFrame, keys: DataFrame, folder: str
+    ) -> list[str]:
+        """Write the new rows and the others of the files that they outdate, and give those."""
+        begun = key_ranges.ranges_begun_by(table, keys)
+        stored = self._ranges_beside(table, begun)
+        ranges, outdated = begun | stored, []
+        if touched := _ranges_of(table, keys, stored):
+            depth = 2 + bool(table.partition) + bool(table.subfolder)
+            path = F.substring_index("_metadata.file_path", "/", -depth).alias("_path")
+            earlier = self._scan(table, touched).select(*table.key, path)
+            stale = matching(earlier, keys)
+            if begun - stored:
+                stays = F.col("_path").startswith(key_ranges.range_of_row(table, ranges))
+                stale = stale.union(earlier.where(~stays))
+            # These are some of the files that the scan has just listed.
+            outdated = [path for (path,) in stale.select("_path").distinct().collect()]
+        key_ranges.write_in_ranges(table, rows, ranges, folder)
+        if outdated:
+            # Unchanged rows get files of their own, so busy keys do not drag them along next time.
+            unchanged = not_matching(self._scan(table, outdated), keys)
+            key_ranges.write_in_ranges(table, unchanged, ranges, folder)
+        if (outdated or not self.holds(table)) and not _folders(Location(self.spark, folder)):
+            key_ranges.write_no_rows(table, rows, folder)
+        return outdated
 
     def _move_into_place(self) -> None:
         """Old files leave before new ones come, so no row ever shows twice. Safe to repeat."""
         ready = self._root / _READY
+        for name in self._root.children():
+            if name.startswith("_staging") and not (self._root / name / _OVERTAKEN).exists():
+                (self._root / name / _OVERTAKEN).create_empty_file()
         for name in ready.children():
-            staged, table = ready / name, self._root / name
-            for file in set(_parquet_files(staged / "outdated")).intersection(table.children()):
-                (table / file).move_to(staged / "old" / file)
-            for file in _parquet_files(staged / "new"):
-                (staged / "new" / file).move_to(table / file)
+            for marker in _contents(ready / name / "outdated"):
+                path = marker.replace(",", "/")
+                if (self._root / name / path).exists():
+                    (self._root / name / path).move_to(ready / name / "old" / path)
+        for name in ready.children():
+            if (ready / name / "new").exists():
+                _merge(ready / name / "new", self._root / name)
         ready.move_to(self._root / REPLACED / new_run_name())
 
 
-def _parquet_files(folder: Location) -> list[str]:
-    return [name for name in folder.children() if name.endswith(".parquet")]
+def _ranges_of(table: Table, keys: DataFrame, stored: set[str]) -> set[str]:
+    """Those of the stored ranges of the keys' partitions in which a key can stand."""
+    if len(stored) == len(set(map(posixpath.dirname, stored))):
+        return stored
+    found = keys.select(key_ranges.range_of_row(table, stored)).distinct().collect()
+    return stored.intersection(path for (path,) in found)
+
+
+def _merge(source: Location, target: Location) -> None:
+    """Move a tree's files into another, with one rename for each part that is new there."""
+    if not target.exists():
+        source.move_to(target)
+        return
+    for name in _contents(source):
+        _merge(source / name, target / name)
+
+
+def _contents(folder: Location) -> list[str]:
+    return [name for name in folder.children() if not name.startswith(("_", "."))]
+
+
+def _folders(folder: Location) -> list[str]:
+    names = _contents(folder)
+    if any("=" not in name for name in names):
+        raise ValueError(f"A keyed table holds only folders of keys, but {folder} has other files")
+    return names

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from opstally.functions.basics import folder_name
 from opstally.runtime import (
@@ -47,17 +48,18 @@ def staging_folder(spark: SparkSession, root: str) -> Iterator[str]:
 
 
 @contextmanager
-def replacing(spark: SparkSession, root: str, folders: Iterable[str]) -> Iterator[str]:
+def replacing(spark: SparkSession, root: str, folders: Sequence[str]) -> Iterator[str]:
     """Give a stand-in for ``root``. If the block succeeds, its ``folders`` replace the real ones.
 
-    A folder that the block does not write is gone from ``root`` afterwards.
+    A folder that the block does not write is gone from ``root`` afterwards. All old folders leave
+    before the first new one comes, so even a stop leaves no old one beside a new one.
     """
     with staging_folder(spark, root) as staging:
         yield staging
         current, staged = Location(spark, root), Location(spark, staging)
         archive = current / REPLACED / new_run_name()
-        for folder in folders:
-            for source, target in (current, archive), (staged, current):
+        for source, target in (current, archive), (staged, current):
+            for folder in folders:
                 if (source / folder).exists():
                     (source / folder).move_to(target / folder)
 
@@ -100,10 +102,17 @@ def write_tables(root: str, tables: Mapping[str, DataFrame], csv: bool = False)
 
 def read_back(folder: str, written: DataFrame) -> DataFrame:
     """The table in a folder, with the columns and types of the rows that were written there."""
-    spark = written.sparkSession
+    return read_folders(written.sparkSession, folder, [""], written.schema)
+
+
+def read_folders(
+    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Some folders or files of a table, given by their paths within it."""
+    reader = spark.read.schema(schema).option("basePath", table)
     # Left alone, Spark would start a task to list each account's folder.
     with fallback_settings(spark, {_LISTING_TASKS: shuffle_partitions(spark)}):
-        return spark.read.schema(written.schema).parquet(folder)
+        return reader.parquet(*[f"{table}/{path}" for path in paths])
 
 
 def save_tables(
@@ -134,21 +143,6 @@ def save_table(
     return save_tables(root, {name: rows, **beside})[0]
 
 
-def extend_tables(root: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add rows to tables under ``root``, and read the first one back whole.
-
-    The first is written last, so whatever a reader finds in it is complete in the others.
-    """
-
-    def append(name: str) -> None:
-        write_parquet(tables[name], f"{root}/{name}", _folders(tables[name]), append=True)
-
-    first, *others = tables
-    run_together(tables[first].sparkSession, [functools.partial(append, name) for name in others])
-    append(first)
-    return read_back(f"{root}/{first}", tables[first]).drop(ACCOUNT_FOLDER)
-
-
 def _folders(rows: DataFrame) -> list[str]:
     return [ACCOUNT_FOLDER] if ACCOUNT_FOLDER in rows.columns else []
 

@@ -10,7 +10,7 @@ from opstally.functions.dates import month_label
 from opstally.operators import access, builds, costs
 from opstally.runtime import materialize, scratch_folder
 from opstally.sinks.daily import DailyTable
-from opstally.sinks.store import Table
+from opstally.sinks.key_ranges import Table
 from opstally.sources.tables import read_table, stream_table
 from opstally.streaming import runner
 
@@ -20,11 +20,16 @@ LEDGER_TOTALS = Table(
        unblended_cost decimal(38,10), refund decimal(38,10), line_count bigint,
        last_delivered_at timestamp""",
     key=("account_id", "month", "service"),
+    partition="month",
+    position="xxhash64(account_id)",
 )
 HOURLY_DECISIONS = Table(
     "decisions",
-    "site string, hour_start timestamp, allowed bigint, denied bigint, implicitly_denied bigint",
-    key=("site", "hour_start"),
+    """site string, hour_start timestamp, allowed bigint, denied bigint, implicitly_denied bigint,
+       day date""",
+    key=("site", "hour_start", "day"),
+    partition="day",
+    position="unix_seconds(hour_start)",
 )
 _BUILD_KEY = ("event_id", "target")
 _BUILD_SCHEMA = """event_id bigint, target string, rule_id bigint, ts timestamp, repository string,
@@ -65,7 +70,7 @@ def denied_request_stream(
 
     def count(windowed: DataFrame) -> DataFrame:
         decided = access.with_ip_decision(windowed, rules)
-        return decided.groupBy("site", F.col("window_start").alias("hour_start")).agg(
+        return decided.groupBy("site", "day", F.col("window_start").alias("hour_start")).agg(
             F.expr("count_if(decision = 'allow') AS allowed"),
             F.expr("count_if(decision = 'deny') AS denied"),
             F.expr("count_if(decision = 'implicit_deny') AS implicitly_denied"),
@@ -83,12 +88,12 @@ def build_trigger_dispatch(
     """
     rules = read_table(spark, data_dir, "config_rules")
     root = output or scratch_folder(spark, "builds")
-    queued = DailyTable(spark, root, "builds", _BUILD_SCHEMA)
+    queued = DailyTable(spark, root, "builds", _BUILD_SCHEMA, subfolders=("queue",))
 
     def dispatch(events: DataFrame) -> None:
         matches = materialize(builds.match_event_filters(events, rules), "matches")
         filed = matches.drop("event_name", "base_ref", "environment")
-        queued.add(filed.withColumn("queue", folder_name("target")), _BUILD_KEY, ["queue"])
+        queued.add(filed.withColumn("queue", folder_name("target")), _BUILD_KEY)
 
     runner.for_each_batch(stream_table(spark, data_dir, "repo_events"), root, dispatch)
     return queued.read().drop("parameters", "queue")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.dates import utc_date
 from opstally.operators import messages
-from opstally.operators.joins import lookup
 from opstally.runtime import materialize
 from opstally.sinks.daily import DailyTable
-from opstally.sinks.store import Store, Table
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.store import Store
 from opstally.sources.tables import stream_frames, stream_table
 from opstally.streaming import runner
 
@@ -19,7 +18,9 @@ DELIVERY_HISTORY = Table(
     """destination string, message_id bigint, first_delivered_at timestamp,
        last_delivered_at timestamp, deliveries bigint, redelivered boolean, body string""",
     key=("destination", "message_id"),
+    position="message_id",
 )
+_FIRST_BODY = "struct(first_delivered_at, body IS NULL, body)"
 
 
 def queue_consumer(
@@ -70,24 +71,23 @@ def queue_redelivery_stream(
 
     def merge(frames: DataFrame) -> None:
         # Frames of one instant count as one delivery, but each may have its own headers and body.
-        deliveries.add(frames.select(*message, "ts"), [*message, "ts"])
+        delivery = [*message, "ts"]
+        new = materialize(deliveries.unseen(frames.select(delivery), delivery), "new-deliveries")
         stored = store.read(DELIVERY_HISTORY, keys=frames.select(message))
-        arrived = frames.selectExpr("*", "ts AS first_delivered_at", "ts AS last_delivered_at")
-        both = arrived.drop("ts").unionByName(stored.drop("deliveries")).groupBy(message)
-        history = materialize(
-            both.agg(
+        history = (
+            frames.selectExpr("*", "ts AS first_delivered_at", "ts AS last_delivered_at")
+            .unionByName(new.selectExpr(*message, "1L AS deliveries"), allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(message)
+            .agg(
                 F.min("first_delivered_at").alias("first_delivered_at"),
                 F.max("last_delivered_at").alias("last_delivered_at"),
+                F.sum("deliveries").alias("deliveries"),
                 F.expr("count_if(redelivered) > 0 AS redelivered"),
-                F.expr("min(struct(first_delivered_at, body IS NULL, body)).body AS body"),
-            ),
-            "messages",
+                F.expr(f"min(if(first_delivered_at IS NULL, NULL, {_FIRST_BODY})).body AS body"),
+            )
         )
-        days = deliveries.days(history.agg(utc_date(F.min("first_delivered_at"))).first()[0])
-        keys = history.select(message)
-        own = lookup(deliveries.read(days), keys, message, spread=["ts"], how="left_semi")
-        counts = own.groupBy(message).agg(F.count("*").alias("deliveries"))
-        store.upsert({DELIVERY_HISTORY: history.join(counts, message)})
+        store.upsert({DELIVERY_HISTORY: history, deliveries: new})
 
     frames = stream_table(spark, data_dir, "queue_messages").selectExpr(
         *message,

@@ -2,7 +2,8 @@
 
 After a stop, Spark replays the last batch. Every job's writes can be repeated without effect, so
 nothing is lost or doubled. No job has a watermark: events count however late they come, and the
-memory of earlier ones lies in tables filed by day, not in streaming state.
+memory of earlier ones lies in tables filed by day. Streaming state holds only one small entry for
+each total or connection.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from opstally.functions.dates import utc_date
 from opstally.runtime import (
     SHUFFLE_PARTITIONS,
     fallback_settings,
@@ -22,13 +24,14 @@ from opstally.runtime import (
     shuffle_partitions,
 )
 from opstally.sinks.daily import DailyTable
-from opstally.sinks.store import Store, Table
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.store import Store
 from opstally.storage import Location
 
 INTERVAL = "spark.opstally.stream.interval"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# State has an entry per total, which outgrows an executor's heap.
+# State has an entry per total or connection, which outgrows an executor's heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -56,21 +59,28 @@ def append_to_table(
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame], object]) -> None:
+def for_each_batch(
+    rows: DataFrame, folder: str, apply: Callable[[DataFrame], object], mode: str = "append"
+) -> None:
     """Hand each batch to ``apply``, stored in scratch space so that it can be read many times."""
+    # A stream's own session lacks adaptive execution, which sizes the files and joins of a batch.
+    spark = rows.sparkSession
 
     def handle(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            apply(materialize(batch, "batch"))
+            apply(materialize(batch, "batch", spark))
 
-    _run(rows.sparkSession, rows.writeStream.foreachBatch(handle), folder)
+    _run(spark, rows.writeStream.foreachBatch(handle).outputMode(mode), folder)
 
 
 def upsert_into_table(rows: DataFrame, output: str | None, table: Table) -> DataFrame:
     """Keep a keyed table current with a streaming aggregation, and read the table back."""
     store = Store(rows.sparkSession, output)
-    writer = rows.writeStream.foreachBatch(lambda changed, _: store.upsert({table: changed}))
-    _run(rows.sparkSession, writer.outputMode("update"), store.folder)
+
+    def upsert(changed: DataFrame) -> None:
+        store.upsert({table: changed}, keys={table: changed})
+
+    for_each_batch(rows, store.folder, upsert, "update")
     return store.read(table)
 
 
@@ -82,26 +92,31 @@ def count_in_windows(
     output: str | None,
     table: Table,
 ) -> DataFrame:
-    """Keep a table of figures per time window current, counting repeated events once.
+    """Keep a table of sums per time window current, counting repeated events once.
 
-    ``count`` gets all the events so far of the windows that a batch touches, each with its
-    ``window_start``, and gives the table's rows for them.
+    ``count`` gets a batch's new events, each with its ``window_start`` and that window's ``day``,
+    and gives the table's rows for them. These are added to the stored ones in the same upsert that
+    remembers the events, so a replayed batch adds nothing.
     """
     if minutes < 1 or 24 * 60 % minutes:
         raise ValueError(f"Windows of {minutes} minutes do not divide a day")
     spark, store = events.sparkSession, Store(events.sparkSession, output)
     seen = DailyTable(spark, store.folder, "events", events.schema.toDDL())
     into_window = F.pmod(F.unix_seconds("ts"), F.lit(60 * minutes))
-    window_start = F.timestamp_seconds(F.unix_seconds("ts") - into_window).alias("window_start")
+    window_start = F.timestamp_seconds(F.unix_seconds("ts") - into_window)
 
-    def recount(batch: DataFrame) -> None:
-        same_days = seen.read(seen.add(batch, [event_key])).select("*", window_start)
-        # The calendar bounds the number of windows.
-        touched = F.broadcast(batch.select(window_start).distinct())
-        store.upsert({table: count(same_days.join(touched, "window_start", "left_semi"))})
+    def add_up(batch: DataFrame) -> None:
+        new = materialize(seen.unseen(batch, [event_key]), "new-events")
+        totals = count(new.withColumns({"window_start": window_start, "day": utc_date("ts")}))
+        if store.holds(table):
+            arrived = materialize(totals, "new-counts")
+            both = arrived.unionByName(store.read(table, arrived.select(*table.key)))
+            sums = [F.sum(name).alias(name) for name in both.drop(*table.key).columns]
+            totals = both.groupBy(*table.key).agg(*sums)
+        store.upsert({table: totals, seen: new})
 
-    for_each_batch(events, store.folder, recount)
-    return store.read(table)
+    for_each_batch(events, store.folder, add_up)
+    return store.read(table).drop("day")
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -113,7 +128,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     with fallback_settings(spark, _STATE_ON_DISK | mounted | partitions):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

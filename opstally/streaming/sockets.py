@@ -7,37 +7,39 @@ from pyspark.sql import functions as F
 
 from opstally.functions.dates import utc_date
 from opstally.operators import connections, messages
-from opstally.operators.connections import CONNECTION
 from opstally.operators.joins import lookup
 from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.daily import DailyTable
-from opstally.sinks.store import Store, Table
+from opstally.sinks.daily import DailyTable, Span, time_spans
+from opstally.sinks.key_ranges import Table
+from opstally.sinks.store import Store
 from opstally.sources.tables import of_kind, stream_table
 from opstally.streaming import runner
+from opstally.streaming.connection_tables import (
+    IS_CLOSED,
+    ConnectionTables,
+    split_batch,
+    with_running_bounds,
+)
 
 REACH = Table(
     "reach",
-    "event_id bigint, server string, ts timestamp, recipients bigint, sender_open boolean",
-    key=("event_id",),
+    """event_id bigint, server string, ts timestamp, recipients bigint, sender_open boolean,
+       day date""",
+    key=("event_id", "ts", "day"),
+    partition="day",
+    position="unix_micros(ts)",
 )
 TRAFFIC = Table(
     "traffic",
     """server string, window_start timestamp, connects bigint, messages bigint,
-       disconnects bigint, payload_bytes bigint""",
-    key=("server", "window_start"),
-)
-CONNECTIONS = Table(
-    "connections",
-    """server string, socket_id string, started_at timestamp,
-       closing struct<ts timestamp, event_id bigint, reason string>""",
-    key=tuple(CONNECTION),
-)
-CLOSED_SESSIONS = Table(
-    "closed_sessions",
-    """server string, socket_id string, started_at timestamp, ended_at timestamp, reason string,
-       message_count bigint""",
-    key=tuple(CONNECTION),
+       disconnects bigint, payload_bytes bigint, day date""",
+    key=("server", "window_start", "day"),
+    partition="day",
+    position="unix_seconds(window_start)",
 )
+_SESSION_COLUMNS = """reason string, message_count bigint, all_messages bigint,
+    first_message_at timestamp, last_message_at timestamp"""
+_END_OF_TIME = 253_402_300_799_999_999
 
 
 def message_relay(
@@ -101,7 +103,7 @@ def server_traffic_stream(
     )
 
     def count(windowed: DataFrame) -> DataFrame:
-        return windowed.groupBy("server", "window_start").agg(
+        return windowed.groupBy("server", "window_start", "day").agg(
             F.expr("count_if(kind = 'connect') AS connects"),
             F.expr("count_if(kind = 'message') AS messages"),
             F.expr("count_if(kind = 'disconnect') AS disconnects"),
@@ -117,30 +119,33 @@ def broadcast_reach_stream(
     """Count how many connections each message reaches.
 
     When a connect or disconnect comes late, the messages that its server has had since are
-    counted again, so the order of arrival does not matter.
+    counted again, so the order of arrival does not matter. A batch reads the open connections and
+    those that closed since the day of its earliest such message, and no others.
     """
     store = Store(spark, output)
-    times = _message_times(store)
+    times, stored = _message_times(store), ConnectionTables.named(store, "connections")
 
     def count(batch: DataFrame) -> None:
-        sent = of_kind(batch, "message").drop("kind", "reason")
-        times.add(sent, ["event_id"])
-        changes = batch.where("kind IN ('connect', 'disconnect')")
-        since = changes.groupBy("server").agg(F.min("ts").alias("since"))
-        recent = times.read(times.days(since.agg(utc_date(F.min("since"))).first()[0]))
-        stale = lookup(recent, since, ["server"], spread=["event_id"]).where("ts >= since")
-        due = materialize(sent.unionByName(stale.drop("since")).distinct(), "messages")
-
-        changed = _with_earlier_bounds(changes, store)
-        known = store.read(CONNECTIONS).join(changed, CONNECTION, "left_anti").unionByName(changed)
-        overlapping = known.selectExpr(*CONNECTION, "started_at", "closing.ts AS ended_at").where(
-            (F.col("started_at") <= due.agg(F.max("ts")).scalar())
-            & (F.isnull("ended_at") | (F.col("ended_at") > due.agg(F.min("ts")).scalar()))
-        )
-        store.upsert({CONNECTIONS: changed, REACH: connections.reach(due, overlapping)})
-
-    runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, count)
-    return store.read(REACH)
+        events, bounds = split_batch(batch)
+        new = due = _new_messages(events, times)
+        moved = materialize(connections.moved_by(bounds, events), "connections")
+        since = moved.groupBy("server").agg(F.min("since").alias("since"))
+        if times.days() and (changes := time_spans(since, "since", "since")):
+            recent = times.during([Span(changes[0].first, _END_OF_TIME)])
+            stale = lookup(recent, since, ["server"], spread=["event_id"]).where("ts >= since")
+            due = materialize(new.unionByName(stale.drop("since")), "due-messages")
+
+        known = moved
+        if first_day := due.agg(utc_date(F.min("ts"))).first()[0]:
+            others = stored.open_since(first_day).join(moved, connections.CONNECTION, "left_anti")
+            known = others.unionByName(moved.select(others.columns))
+        counts = connections.reach(due, connections.open_around(known, due))
+        stored.upsert(moved, {REACH: counts.withColumn("day", utc_date("ts")), times: new})
+
+    events = _stream_without_payloads(spark, data_dir)
+    stream = with_running_bounds(events, events.where("kind IN ('connect', 'disconnect')"))
+    runner.for_each_batch(stream, store.folder, count, "update")
+    return store.read(REACH).drop("day")
 
 
 def closed_session_stream(
@@ -148,25 +153,29 @@ def closed_session_stream(
 ) -> DataFrame:
     """Track open connections, and record each with its message count once it has closed.
 
-    A late event can move either end of a connection, so the times of messages are kept too. Each
-    batch counts again only the closed connections that it touches, from the days that they span.
+    A connection's row carries a running count of its messages, so closing it reads no earlier
+    message, however long it was open. Only if some lie before its connect or after its disconnect
+    are the stored times of those stretches read, to take them off the count.
     """
     store = Store(spark, output)
     times = _message_times(store)
+    stored = ConnectionTables.named(store, "sessions", _SESSION_COLUMNS)
 
     def record(batch: DataFrame) -> None:
-        times.add(of_kind(batch, "message").drop("kind", "reason"), ["event_id"])
-        touched = _with_earlier_bounds(batch, store)
-        closed = touched.where("started_at IS NOT NULL AND closing IS NOT NULL").selectExpr(
-            *CONNECTION, "started_at", "closing.ts AS ended_at", "closing.reason"
-        )
-        spanned = closed.select(F.explode(F.sequence(utc_date("started_at"), utc_date("ended_at"))))
-        sent = times.read(day for (day,) in spanned.distinct().collect())
-        counted = connections.with_message_count(closed, sent)
-        store.upsert({CONNECTIONS: touched, CLOSED_SESSIONS: counted})
-
-    runner.for_each_batch(_stream_without_payloads(spark, data_dir), store.folder, record)
-    return store.read(CLOSED_SESSIONS)
+        events, bounds = split_batch(batch)
+        new = _new_messages(events, times)
+        tallied = connections.with_message_tally(bounds, new, stored.rows_of(bounds))
+        touched = materialize(tallied, "connections")
+        stretches = connections.stretches_outside(touched.where(IS_CLOSED))
+        nearby = times.during(time_spans(stretches, "first", "last")).unionByName(new)
+        counted = materialize(connections.with_message_count(touched, nearby), "sessions")
+        stored.upsert(counted, {times: new})
+
+    events = _stream_without_payloads(spark, data_dir)
+    runner.for_each_batch(with_running_bounds(events, events), store.folder, record, "update")
+    return store.read(stored.closed).select(
+        *connections.CONNECTION, "started_at", "ended_at", "reason", "message_count"
+    )
 
 
 def _stream_without_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +187,6 @@ def _message_times(store: Store) -> DailyTable:
     return DailyTable(store.spark, store.folder, "message_times", schema)
 
 
-def _with_earlier_bounds(events: DataFrame, store: Store) -> DataFrame:
-    """The earliest connect and disconnect, stored or new, of each connection with an event."""
-    arrived = events.groupBy(CONNECTION).agg(
-        F.expr("min(ts) FILTER (WHERE kind = 'connect') AS started_at"),
-        F.expr("min(struct(ts, event_id, reason)) FILTER (WHERE kind = 'disconnect') AS closing"),
-    )
-    merged = (
-        arrived.unionByName(store.read(CONNECTIONS, keys=events.select(CONNECTION)))
-        .groupBy(CONNECTION)
-        .agg(F.min("started_at").alias("started_at"), F.min("closing").alias("closing"))
-    )
-    return materialize(merged, "connections")
+def _new_messages(events: DataFrame, times: DailyTable) -> DataFrame:
+    sent = of_kind(events, "message").drop("kind")
+    return materialize(times.unseen(sent, ["event_id"]), "new-messages")

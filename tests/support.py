@@ -16,14 +16,16 @@ from pyspark.sql.types import StructType
 
 from opstally.jobs import equivalent_sql
 from opstally.runtime import ROWS_PER_TASK
+from opstally.sinks.key_ranges import ROWS_PER_FILE
 from opstally.sources.tables import SCHEMAS
 
 # Settings under which a few hundred rows take the paths meant for a cluster: salted joins,
-# several slices, and passes over a graph that is too large for a task.
+# several slices and key ranges, and passes over a graph that is too large for a task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     ROWS_PER_TASK: "12",
+    ROWS_PER_FILE: "25",
 }
 
 
@@ -78,6 +80,24 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def live_files(folder):
+    """The Parquet files that a reader of a folder's tables sees."""
+    found = [path.relative_to(folder) for path in Path(folder).rglob("[!.]*.parquet")]
+    return {Path(folder, path) for path in found if not any(p.startswith("_") for p in path.parts)}
+
+
+@contextmanager
+def unreadable(files):
+    """Deliberately corrupt some files for a while, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def records(frame):
     return frame.toArrow().to_pylist()
 

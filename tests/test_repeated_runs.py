@@ -1,5 +1,6 @@
 """Stored results do not depend on how the input is cut into runs, repeated or interrupted."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -32,7 +33,7 @@ STREAMS = {
 
 def as_any_reader_sees_it(result):
     """The rows of the whole folder that a job's result comes from, read without the library."""
-    (folder,) = {file.rpartition("/")[0] for file in result.inputFiles()}
+    (folder,) = {re.sub(r"/\w+=.*", "", file) for file in result.inputFiles()}
     return result.sparkSession.read.parquet(folder).select(result.columns).toArrow()
 
 

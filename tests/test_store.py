@@ -1,6 +1,7 @@
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from opstally.runtime import run_together
 from opstally.sinks import store as store_module
-from opstally.sinks.store import Store, Table
+from opstally.sinks.key_ranges import ROWS_PER_FILE, Table
+from opstally.sinks.store import Store
 from opstally.storage import Location
-from tests.support import session_settings, tuples
+from tests.support import live_files, session_settings, tuples, unreadable
 
 LOG = Table("log", "id string, value bigint")
 STATE = Table("state", "id string, value int", key=("id",))
@@ -27,7 +29,8 @@ def rows(spark):
 
 
 def read_plainly(store, table):
-    return sorted(map(tuple, store.spark.read.parquet(f"{store.folder}/{table.name}").collect()))
+    stored = store.spark.read.parquet(f"{store.folder}/{table.name}")
+    return sorted(map(tuple, stored.select("id", "value").collect()))
 
 
 def test_a_new_store_is_empty(store):
@@ -96,7 +99,7 @@ def test_only_files_with_a_changed_key_are_replaced_and_none_is_deleted(spark, s
         store.upsert({STATE: rows(("b", value))})
     assert untouched < set(store.read(STATE).inputFiles())
     (kept,) = Path(store.folder).glob("_replaced/*/state/old")
-    assert tuples(spark.read.parquet(str(kept))) == {("b", 1)}
+    assert tuples(spark.read.parquet(str(kept)), "id", "value") == {("b", 1)}
 
 
 def test_files_outside_the_bounds_of_the_keys_are_skipped(spark, store, rows):
@@ -107,3 +110,42 @@ def test_files_outside_the_bounds_of_the_keys_are_skipped(spark, store, rows):
         assert found.collect() == [("b", 21)]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 2
+
+
+@pytest.mark.parametrize("position", [None, "bigint(id)"])
+def test_ranges_split_as_a_table_grows_and_one_key_costs_one_bounded_file(spark, store, position):
+    table = Table("state", STATE.schema, key=("id",), position=position)
+
+    def numbers(start, end, step, value):
+        return spark.range(start, end, step).selectExpr("string(id) AS id", f"{value} AS value")
+
+    with session_settings(spark, {ROWS_PER_FILE: "40"}):
+        store.upsert({table: numbers(-100, 500, 6, 1)})
+        first_ranges = {file.parent for file in live_files(store.folder)}
+        store.upsert({table: numbers(0, 700, 1, 2)})
+        files = live_files(store.folder)
+        assert len({file.parent for file in files}) > 2 * len(first_ranges)
+        assert max(pq.read_metadata(file).num_rows for file in files) <= 40
+
+        (own,) = [file for file in files if "123" in pq.read_table(file)["id"].to_pylist()]
+        with unreadable(file for file in files if file.parent != own.parent):
+            changed = numbers(123, 124, 1, 3)
+            assert tuples(store.read(table, keys=changed.select("id"))) == {("123", 2)}
+            store.upsert({table: changed})
+    assert files - live_files(store.folder) == {own}
+    expected = dict.fromkeys(range(-100, 500, 6), 1) | dict.fromkeys(range(700), 2) | {123: 3}
+    assert read_plainly(store, table) == sorted((str(key), n) for key, n in expected.items())
+
+
+def test_keys_without_a_new_row_are_removed_and_an_emptied_table_stays_readable(store, rows):
+    store.upsert({STATE: rows(("a", 1), ("b", 1))})
+    store.upsert({STATE: rows(("a", 2))}, keys={STATE: rows(("a", 0), ("b", 0))})
+    assert read_plainly(store, STATE) == [("a", 2)]
+    store.upsert({STATE: rows(("a", 2)).limit(0)}, keys={STATE: rows(("a", 0))})
+    assert read_plainly(store, STATE) == []
+
+
+def test_a_table_of_another_layout_is_refused(store, rows):
+    rows(("a", 1)).write.parquet(f"{store.folder}/{STATE.name}")
+    with pytest.raises(ValueError, match="only folders of keys"):
+        store.upsert({STATE: rows(("a", 2))})
