@@ -61,7 +61,7 @@ def object_members(text: ColumnOrName) -> Column:
     plain = F.zip_with(keys, values, lambda key, value: _member(_strip_quotes(key), key, value))
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     return F.when(column(text).rlike(_PLAIN_OBJECT), plain).when(
-        _is_one_object(text), _using(tokens, _members_of_tokens)
+        is_one_object(text), _using(tokens, _members_of_tokens)
     )
 
 
@@ -69,8 +69,9 @@ def _member(key: Column, key_json: Column, value_json: Column) -> Column:
     return F.struct(key.alias("key"), key_json.alias("key_json"), value_json.alias("value_json"))
 
 
-def _is_one_object(text: ColumnOrName) -> Column:
-    """Spark's parser checks the structure, with all strings emptied so that no key is too long."""
+def is_one_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON object, of any depth and length."""
+    # Spark's parser checks the structure, with all strings emptied so that no key is too long.
     skeleton = F.regexp_replace(text, _STRING_OR_BROKEN_TAIL, '""')
     # The parser ignores what follows a complete value. The skeleton has no named key, so finding
     # ``last`` in second place proves that the text held exactly one value.
@@ -152,6 +153,8 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 
     A part of the wrong type becomes null on its own and leaves its neighbours alone. Broken
     JSON gives no value at all, where ``from_json`` would keep the part before the break.
+    Spark's parser also refuses a thousand levels of nesting, keys of over 50,000 characters,
+    numbers of over 1,000 digits and strings of over 20 million characters.
     """
     # A text cannot contain its own hash, so finding that in second place rules out leftovers.
     seal = F.xxhash64(text).cast("string")

@@ -14,22 +14,20 @@ _PERIOD = ["payer_id", "start_date", "end_date"]
 _SIDES = {"organization": "organization", "service_account": "accounts"}
 
 
-def listed_names(all_pages: DataFrame) -> DataFrame:
-    """Per ``listing_id`` and ``account_id``, the name in the account list's last entry for it."""
+def page_digests(all_pages: DataFrame) -> DataFrame:
+    """Each page with a ``digest`` of its content in place of its body, which is not parsed."""
+    digest = F.xxhash64("page_no", "layout", "account_id", F.isnull("body"), "body")
+    return all_pages.select(*pages.PAGE_KEY, "account_id", digest.alias("digest"))
 
-    def last_names(parsed: DataFrame) -> DataFrame:
-        return (
-            pages.directory_entries(parsed)
-            .where("problem IS NULL")
-            .groupBy(F.col("fetch_id").alias("listing_id"), "account_id")
-            .agg(F.max_by("account_name", F.struct("page_no", "position")).alias("account_name"))
-        )
 
-    return pages.parse_once(all_pages.where("layout = 'account_list'"), last_names)
+def fetch_digests(parts: DataFrame, *others: str) -> DataFrame:
+    """Per ``fetch_id``, one ``digest`` of its parts' digests and ``others``, repeats aside."""
+    distinct = parts.select("fetch_id", F.xxhash64("digest", *others).alias("digest")).distinct()
+    return distinct.groupBy("fetch_id").agg(F.bit_xor("digest").alias("digest"))
 
 
-def with_listed_names(groups: DataFrame, all_pages: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``account_name`` from the account list that the payer fetched next, or else the id.
+def next_listings(all_pages: DataFrame) -> DataFrame:
+    """Per service-by-account fetch, the ``listing_id`` of the payer's next account list, if any.
 
     An unreadable list is not passed over for a later one, whose names may belong to another time.
     """
@@ -38,15 +36,24 @@ def with_listed_names(groups: DataFrame, all_pages: DataFrame, names: DataFrame)
         .orderBy(F.desc("fetch_id"), F.desc("layout"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    listings = (
+    return (
         all_pages.where("layout IN ('service_account', 'account_list')")
         .groupBy("fetch_id", "layout")
         .agg(F.min("account_id").alias("payer_id"))
         .withColumn("listing_id", F.expr("if(layout = 'account_list', fetch_id, NULL)"))
         .withColumn("listing_id", F.min("listing_id").over(later))
-        .where("layout = 'service_account'")
+        .where("layout = 'service_account' AND listing_id IS NOT NULL")
         .select("fetch_id", "listing_id")
     )
+
+
+def with_listed_names(groups: DataFrame, listings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``account_name``: that of the last entry in the fetch's listing, or else the id."""
+    names = (
+        entries.where("problem IS NULL")
+        .groupBy(F.col("fetch_id").alias("listing_id"), "account_id")
+        .agg(F.max_by("account_name", F.struct("page_no", "position")).alias("account_name"))
+    )
     spread = ["fetch_id", "page_no", "group_no"]
     listed = lookup(groups, listings, ["fetch_id"], spread=spread)
     named = lookup(listed, names, ["listing_id", "account_id"], spread=spread)

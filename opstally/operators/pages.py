@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opstally.functions.basics import evaluated_once
 from opstally.functions.dates import padded_date
-from opstally.functions.json_objects import parse_document
+from opstally.functions.json_objects import is_one_object, parse_document
 from opstally.functions.money import parse_amount
 from opstally.runtime import fallback_settings, materialize
 
@@ -40,10 +40,14 @@ _RESPONSE = """struct<
     Accounts array<struct<Id string, Name string>>>"""
 
 
+def of_layouts(pages: DataFrame, *layouts: str) -> DataFrame:
+    """The pages of the given layouts, and the records too broken to name one."""
+    return pages.where(F.col("layout").isin(*layouts) | F.isnull("layout"))
+
+
 def distinct_pages(pages: DataFrame, *layouts: str) -> DataFrame:
-    """One copy of each page of the given layouts, and of each record too broken to name one."""
-    own = pages.where(F.col("layout").isin(*layouts) | F.isnull("layout"))
-    return own.dropDuplicates([*PAGE_KEY, "layout"])
+    """One copy of each of the pages ``of_layouts``."""
+    return of_layouts(pages, *layouts).dropDuplicates([*PAGE_KEY, "layout"])
 
 
 def parse_once(
@@ -60,14 +64,15 @@ def parse_once(
 
 def _parsed(pages: DataFrame) -> DataFrame:
     parsed = pages.withColumn("parsed", evaluated_once(parse_document("body", _RESPONSE)))
-    return parsed.selectExpr(
-        *pages.columns,
-        "parsed.value AS response",
-        """CASE WHEN fetch_id IS NULL OR page_no IS NULL OR layout IS NULL OR account_id IS NULL
-                    THEN 'malformed_record'
-                WHEN body IS NULL THEN 'missing_body'
-                WHEN NOT parsed.valid THEN 'invalid_json' END AS problem""",
+    unnamed = F.expr("fetch_id IS NULL OR page_no IS NULL OR layout IS NULL OR account_id IS NULL")
+    refusal = F.when(is_one_object("body"), "beyond_parser_limits").otherwise("invalid_json")
+    problem = (
+        F.when(unnamed, "malformed_record")
+        .when(F.isnull("body"), "missing_body")
+        .when(~F.col("parsed.valid"), refusal)
     )
+    response = F.col("parsed.value").alias("response")
+    return parsed.select(*pages.columns, response, problem.alias("problem"))
 
 
 def _with_required_list(parsed: DataFrame, items: str, problem: str) -> DataFrame:

@@ -3,116 +3,59 @@
 What cannot be used goes to a ``quarantine`` table beside them, with the reason and its place in
 the page. Matrices hold a map from period to cost, since every fetch has periods of its own.
 
-New fetches are appended, which leaves the stored files alone. A run that is given a fetch again,
-as after a stop, writes the tables anew: it replaces that fetch's rows and keeps all others.
+A fetch whose pages and names are as they were is neither parsed nor written again. Any other has
+its rows replaced in all of a job's tables at once, and the files of the rest stay as they are.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.functions.basics import folder_name
 from opstally.functions.dates import month_label
+from opstally.functions.money import AMOUNT
 from opstally.operators import categories, charts, costs, fetches, kpis, pages, pivots
 from opstally.operators.costs import MEASURES
-from opstally.operators.joins import matching, not_matching
-from opstally.runtime import materialize, run_together, scratch_folder
-from opstally.sinks.tables import by_account, extend_tables, read_back, save_tables
+from opstally.operators.joins import lookup, matching
+from opstally.plans.pages.filing import Tables, file_changed_fetches
+from opstally.runtime import materialize, run_together
+from opstally.sinks.tables import ACCOUNT_FOLDER
 from opstally.sources.pages import read_pages
-from opstally.storage import Location
 
-# An account can have any number of fetches and pages, so a task writes only a stretch of each.
-_STRETCHES = ("fetch_id DIV 16384", "page_no DIV 256")
-_PLACE = ["page_no", "period_no", "group_no"]
 _FETCH = ["fetch_id"]
 _ACCOUNT = ["fetch_id", "account_id"]
 
-
-@dataclass(frozen=True)
-class _Fetches:
-    """The groups of the fetches of one layout, parsed once, and how their tables are filed."""
-
-    layout: str
-    groups: DataFrame
-    ids: DataFrame
-
-    @classmethod
-    def parse(
-        cls, all_pages: DataFrame, layout: str, flatten: Callable[[DataFrame], DataFrame]
-    ) -> _Fetches:
-        own = pages.distinct_pages(all_pages, layout)
-        return cls(layout, pages.parse_once(own, flatten), own.select("fetch_id").distinct())
-
-    @property
-    def usable(self) -> DataFrame:
-        return self.groups.where("problem IS NULL").drop("problem")
-
-    def file(
-        self,
-        output: str | None,
-        tables: dict[str, DataFrame],
-        lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """File the tables and the quarantine. The first is laid out as asked, and read back."""
-        spark = self.groups.sparkSession
-        root = output or scratch_folder(spark, "fetches")
-        rejected = self.groups.where("problem IS NOT NULL").selectExpr(
-            "fetch_id", "page_account_id", *_PLACE, "problem AS reason"
-        )
-        filed = {f"{self.layout}/{name}": rows for name, rows in tables.items()}
-        filed[f"{self.layout}/quarantine"] = rejected
-        first = next(iter(filed))
-
-        def laid_out(contents: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            return contents | {first: lay_out(contents[first])}
-
-        earlier = {
-            path: read_back(f"{root}/{path}", rows).select(rows.columns)
-            for path, rows in filed.items()
-            if Location(spark, f"{root}/{path}").exists()
-        }
-        if not earlier:
-            return save_tables(root, laid_out(filed), together=[self.layout])[0]
-
-        given = materialize(self.ids, "fetch-ids")
-        known = [stored.select(_FETCH).distinct() for stored in earlier.values()]
-        if matching(functools.reduce(DataFrame.union, known), given).isEmpty():
-            return matching(extend_tables(root, laid_out(filed)), given)
-        for path, stored in earlier.items():
-            filed[path] = filed[path].union(not_matching(stored, given))
-        return matching(save_tables(root, laid_out(filed), together=[self.layout])[0], given)
+_AMOUNTS = ", ".join(f"{name} {AMOUNT}" for name in [*MEASURES, "refund"])
+_GROUP = f"start_date date, end_date date, service string, {_AMOUNTS}"
+_ACCOUNT_DETAILS = f"fetch_id bigint, account_id string, account_name string, {_GROUP}"
+_SERVICE_DETAILS = f"fetch_id bigint, payer_id string, month string, {_GROUP}"
+_RAW_ROWS = f"""fetch_id bigint, period date, account_id string, service string, category string,
+    cost {AMOUNT}, unit string"""
+_OVERALL_CHART = """fetch_id bigint, account_id string, period date, account_name string,
+    rank bigint, cost decimal(38,10), month_label string, bar_label string"""
 
 
 def account_reports_from_pages(
     spark: SparkSession, data_dir: str, *, json_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn the pages of per-account fetches into cost reports, named from the listing pages."""
-    all_pages = read_pages(spark, data_dir, json_folder)
-    listings = all_pages.where("layout = 'dimension'")
-    parsed, listed = run_together(
-        spark,
-        [
-            lambda: _Fetches.parse(all_pages, "account", pages.service_groups),
-            lambda: pages.parse_once(listings, pages.directory_entries),
-        ],
-    )
-    named = costs.with_account_names(
-        parsed.usable.withColumnRenamed("page_account_id", "account_id"),
-        pages.latest_entries(listed.where("problem IS NULL")),
-        spread=pages.PAGE_KEY,
-    )
-    stretches = [F.expr(stretch) for stretch in _STRETCHES]
-    written = parsed.file(
-        output,
-        {"details": costs.with_refund(named.drop("listed"))},
-        lambda details: by_account(details, "fetch_id", *_PLACE, spread=stretches),
-    )
-    identity = ["fetch_id", "account_id", "account_name", "start_date", "end_date", "service"]
-    return written.select(*identity, *MEASURES, "refund")
+    given = pages.of_layouts(read_pages(spark, data_dir, json_folder), "account", "dimension")
+    entries = pages.parse_once(given.where("layout = 'dimension'"), pages.directory_entries)
+    directory = pages.latest_entries(entries.where("problem IS NULL"))
+
+    def named(rows: DataFrame) -> DataFrame:
+        return costs.with_account_names(rows, directory, spread=pages.PAGE_KEY).drop("listed")
+
+    def build(changed: DataFrame) -> Tables:
+        groups = pages.parse_once(pages.distinct_pages(changed, "account"), pages.service_groups)
+        own = _usable(groups).withColumnRenamed("page_account_id", "account_id")
+        details = named(own).withColumn(ACCOUNT_FOLDER, folder_name("account_id"))
+        return {"details": costs.with_refund(details), "quarantine": _rejected(groups, entries)}
+
+    digests = fetches.fetch_digests(named(fetches.page_digests(given)), "account_name")
+    folder = output and f"{output}/account"
+    return file_changed_fetches(given, digests, build, folder, "details", _ACCOUNT_DETAILS)
 
 
 def org_reports_from_pages(
@@ -122,32 +65,40 @@ def org_reports_from_pages(
 
     Returns the details as written.
     """
-    all_pages = read_pages(spark, data_dir, json_folder)
-    parsed = _Fetches.parse(all_pages, "organization", pages.service_groups)
-    groups = parsed.usable.withColumnRenamed("page_account_id", "payer_id").withColumn(
-        "month", month_label("start_date")
-    )
-    by = ["fetch_id", "payer_id"]
-    cells = groups.selectExpr(*by, "service", "month AS period", "amortized_cost AS cost")
-    tables = {
-        "service_details": costs.with_refund(groups),
-        "service_summary": costs.ranked_service_summary(groups, by),
-        "monthly_breakdown": pivots.cost_by_period(cells, [*by, "service"]),
-    }
-    return parsed.file(output, tables).select(
-        *by, "month", "start_date", "end_date", "service", *MEASURES, "refund"
-    )
+    layout, by = "organization", ["fetch_id", "payer_id"]
+    given = pages.of_layouts(read_pages(spark, data_dir, json_folder), layout)
+
+    def build(changed: DataFrame) -> Tables:
+        groups = pages.parse_once(pages.distinct_pages(changed, layout), pages.service_groups)
+        own = _usable(groups).withColumnRenamed("page_account_id", "payer_id")
+        details = own.withColumn("month", month_label("start_date"))
+        cells = details.selectExpr(*by, "service", "month AS period", "amortized_cost AS cost")
+        return {
+            "service_details": costs.with_refund(details),
+            "service_summary": costs.ranked_service_summary(details, by),
+            "monthly_breakdown": pivots.cost_by_period(cells, [*by, "service"]),
+            "quarantine": _rejected(groups),
+        }
+
+    digests = fetches.fetch_digests(fetches.page_digests(given))
+    folder = output and f"{output}/{layout}"
+    return file_changed_fetches(given, digests, build, folder, "service_details", _SERVICE_DETAILS)
 
 
 def dashboard_rows_from_pages(
     spark: SparkSession, data_dir: str, *, json_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn each service-by-account fetch into a dashboard's raw rows, with its own top services."""
-    all_pages = read_pages(spark, data_dir, json_folder)
-    parsed = _Fetches.parse(all_pages, "service_account", pages.service_account_groups)
-    bucketed = categories.bucket_services(parsed.usable, by=_FETCH)
-    written = parsed.file(output, {"raw_data": bucketed})
-    return written.select("fetch_id", "period", "account_id", "service", "category", "cost", "unit")
+    given = pages.of_layouts(read_pages(spark, data_dir, json_folder), "service_account")
+
+    def build(changed: DataFrame) -> Tables:
+        groups = _service_account_groups(changed)
+        bucketed = categories.bucket_services(_usable(groups), by=_FETCH)
+        return {"raw_data": bucketed, "quarantine": _rejected(groups)}
+
+    digests = fetches.fetch_digests(fetches.page_digests(given))
+    folder = output and f"{output}/service_account"
+    return file_changed_fetches(given, digests, build, folder, "raw_data", _RAW_ROWS)
 
 
 def dashboard_reports_from_pages(
@@ -155,26 +106,47 @@ def dashboard_reports_from_pages(
 ) -> DataFrame:
     """Build a whole dashboard from each service-by-account fetch: named rows, sheets and charts.
 
-    Accounts are named by the payer's next listing, or else go by their ids. Returns the overall
-    charts as written.
+    Accounts are named by the payer's next listing, or else go by their ids. A fetch is built again
+    when that listing changes too. Returns the overall charts as written.
     """
     all_pages = read_pages(spark, data_dir, json_folder)
-    parsed, names = run_together(
-        spark,
-        [
-            lambda: _Fetches.parse(all_pages, "service_account", pages.service_account_groups),
-            lambda: fetches.listed_names(all_pages),
-        ],
-    )
-    bucketed = categories.bucket_services(parsed.usable, by=_FETCH)
-    raw = materialize(fetches.with_listed_names(bucketed, all_pages, names), "dashboard-rows")
+    given = pages.of_layouts(all_pages, "service_account", "account_list")
+    listings = materialize(fetches.next_listings(given), "listings")
+
+    def needed_entries(changed: DataFrame) -> DataFrame:
+        ids = changed.select(_FETCH).distinct()
+        needed = ids.union(ids.join(listings, _FETCH).select("listing_id"))
+        lists = matching(given.where("layout = 'account_list'"), materialize(needed, "fetch-ids"))
+        return pages.parse_once(lists, pages.directory_entries)
+
+    def build(changed: DataFrame) -> Tables:
+        parses = [lambda: _service_account_groups(changed), lambda: needed_entries(changed)]
+        groups, entries = run_together(spark, parses)
+        bucketed = categories.bucket_services(_usable(groups), by=_FETCH)
+        raw = materialize(fetches.with_listed_names(bucketed, listings, entries), "dashboard-rows")
+        return {**_dashboard_tables(raw), "quarantine": _rejected(groups, entries)}
+
+    own = fetches.fetch_digests(fetches.page_digests(given))
+    of_listing = own.selectExpr("fetch_id AS listing_id", "digest AS listing_digest")
+    used = lookup(listings, of_listing, ["listing_id"], spread=_FETCH)
+    digests = fetches.fetch_digests(own.join(used, _FETCH, "left"), "listing_digest")
+    folder = output and f"{output}/service_account"
+    return file_changed_fetches(given, digests, build, folder, "overall_chart", _OVERALL_CHART)
+
+
+def _service_account_groups(some_pages: DataFrame) -> DataFrame:
+    own = pages.distinct_pages(some_pages, "service_account")
+    return pages.parse_once(own, pages.service_account_groups)
+
+
+def _dashboard_tables(raw: DataFrame) -> Tables:
     named_account = [*_ACCOUNT, "account_name"]
     cells = materialize(
         raw.groupBy(*named_account, "period", "category").agg(F.sum("cost").alias("cost")), "cells"
     )
     overall = charts.stack_accounts_within(cells, _FETCH, ["account_id", "account_name"])
     bars = charts.stack(categories.dashboard_segments(cells, _ACCOUNT), _ACCOUNT)
-    tables = {
+    return {
         "overall_chart": charts.with_bar_labels(overall),
         "monthly_by_account": pivots.cost_by_period(overall, [*named_account, "rank"]),
         "top_services": categories.top_category_shares(cells, by=_FETCH),
@@ -184,9 +156,23 @@ def dashboard_reports_from_pages(
         "account_summary": kpis.dashboard_sheet(cells, kpis.ACCOUNT_SHEET, _ACCOUNT),
         "account_chart": charts.with_bar_labels(charts.flag_significant(bars, _ACCOUNT)),
     }
-    return parsed.file(output, tables).select(
-        *_ACCOUNT, "period", "account_name", "rank", "cost", "month_label", "bar_label"
+
+
+def _usable(groups: DataFrame) -> DataFrame:
+    return groups.where("problem IS NULL").drop("problem")
+
+
+def _rejected(groups: DataFrame, listing_entries: DataFrame | None = None) -> DataFrame:
+    """The bad groups and unreadable pages, and the unreadable pages of the listings."""
+    rejected = groups.where("problem IS NOT NULL").selectExpr(
+        "fetch_id", "page_account_id", "page_no", "period_no", "group_no", "problem AS reason"
+    )
+    if listing_entries is None:
+        return rejected
+    listings = listing_entries.where("problem IS NOT NULL").selectExpr(
+        *pages.PAGE_KEY, "payer_id AS page_account_id", "problem AS reason"
     )
+    return rejected.unionByName(listings.distinct(), allowMissingColumns=True)
 
 
 def billing_fetch_reconciliation(

@@ -1,14 +1,26 @@
 """Saved pages as files, their quarantine, and reruns. The broken pages are made up."""
 
 import json
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from opstally.plans.pages import reports, upkeep
-from opstally.sinks import tables as table_sink
+from opstally.sinks.key_ranges import ROWS_PER_FILE
 from opstally.sinks.store import Store
-from tests.support import assert_matches_sql, at, read_rows, tuples, write_tables
+from opstally.storage import Location
+from tests.support import (
+    assert_matches_sql,
+    at,
+    executed_plans,
+    live_files,
+    read_rows,
+    session_settings,
+    tuples,
+    unreadable,
+    write_tables,
+)
 
 
 def page(fetch_id, page_no, costs, month="2025-01", more=False, layout="account"):
@@ -23,6 +35,26 @@ def page(fetch_id, page_no, costs, month="2025-01", more=False, layout="account"
     return {**keys, "fetched_at": at(0), "body": body}
 
 
+def listing(fetch_id, *names, layout="account_list"):
+    """A listing page that both layouts can read, or without names a broken one."""
+    accounts = [{"Id": key, "Name": name} for key, name in names]
+    values = [{"Value": key, "Attributes": {"description": name}} for key, name in names]
+    body = json.dumps({"Accounts": accounts, "DimensionValues": values}) if names else "{cut"
+    return {**page(fetch_id, 1, {}, layout=layout), "body": body}
+
+
+@pytest.fixture
+def run_on(spark, tmp_path, output):
+    """Run a job on just the given pages, always into the same output folder."""
+    numbers = count()
+
+    def run(job, *pages):
+        data = write_tables(tmp_path / f"run{next(numbers)}", cost_pages=list(pages))
+        return job(spark, data, output=output)
+
+    return run
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -83,35 +115,98 @@ def test_new_fetches_are_added_without_copying_the_stored_ones(spark, tmp_path,
     run(1)
     stored = set(Path(output).rglob("*.parquet"))
     assert run(2) == {(2,)}
-    assert stored < set(Path(output).rglob("*.parquet")) and not Path(output, "_replaced").exists()
-    for table in "details/account=01", "quarantine":
+    assert stored < live_files(output) == set(Path(output).rglob("*.parquet"))
+    for table in "details/*/account=01", "quarantine":
         rows = spark.read.parquet(f"{output}/account/{table}").collect()
         assert sorted(row.fetch_id for row in rows) == [1, 2]
 
 
-def test_a_stop_while_a_fetch_is_added_doubles_nothing(spark, tmp_path, output, monkeypatch):
-    def write_or_stop(rows, folder, *others, **options):
-        if folder.endswith("service_details"):
-            raise KeyboardInterrupt
-        write(rows, folder, *others, **options)
+def test_an_identical_rerun_parses_and_writes_nothing(spark, run_on, output):
+    pages = [page(n, 1, {"a": n}, layout="organization") for n in (1, 2)]
+    job, results = reports.org_reports_from_pages, []
 
-    def filed(table):
-        rows = spark.read.parquet(f"{output}/organization/{table}").collect()
-        return sorted(row.fetch_id for row in rows)
+    def parses(*given):
+        plans = executed_plans(spark, lambda: results.append(tuples(run_on(job, *given))))
+        return any("ResultsByTime" in plan for plan in plans)
 
-    write = table_sink.write_parquet
-    first, second = (
-        write_tables(tmp_path / str(n), cost_pages=[page(n, 1, {"a": n}, layout="organization")])
-        for n in (1, 2)
-    )
-    reports.org_reports_from_pages(spark, first, output=output)
-    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
-        stopping.setattr(table_sink, "write_parquet", write_or_stop)
-        reports.org_reports_from_pages(spark, second, output=output)
-    assert (filed("service_details"), filed("monthly_breakdown")) == ([1], [1, 2])
+    assert parses(*pages)
+    stored = set(Path(output).rglob("*"))
+    assert not parses(*reversed(pages), pages[0])
+    assert results[0] == results[1] and set(Path(output).rglob("*")) == stored
 
-    reports.org_reports_from_pages(spark, second, output=output)
-    assert filed("service_details") == filed("monthly_breakdown") == [1, 2]
+
+def test_a_changed_fetch_opens_no_other_range_and_a_new_name_is_a_change(spark, run_on, output):
+    job, pages = reports.account_reports_from_pages, [page(n, 1, {"a": n}) for n in range(1, 13)]
+    with session_settings(spark, {ROWS_PER_FILE: "750"}):
+        run_on(job, *pages, listing(20, layout="dimension"))
+        quarantine = spark.read.parquet(f"{output}/account/quarantine")
+        assert tuples(quarantine, "fetch_id", "reason") == {(20, "invalid_json")}
+
+        details = spark.read.parquet(f"{output}/account/details").where("fetch_id = 12")
+        own_range = f"keys_from={details.first().keys_from:019}"
+        others = {f for f in live_files(f"{output}/account/details") if own_range not in f.parts}
+        with unreadable(others):
+            renamed = run_on(job, pages[-1], listing(20, ("01", "Shop"), layout="dimension"))
+    assert tuples(renamed, "fetch_id", "account_name") == {(12, "Shop")}
+    assert others < live_files(output)
+    details = spark.read.parquet(f"{output}/account/details").collect()
+    assert sorted(row.fetch_id for row in details) == list(range(1, 13))
+    assert spark.read.parquet(f"{output}/account/quarantine").isEmpty()
+
+
+def test_all_dashboard_tables_agree_after_a_stop_and_a_rerun(spark, run_on, output, monkeypatch):
+    def move_or_stop(source, target):
+        if next(made) == 14:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    def table(name, *columns):
+        return sorted(spark.read.parquet(f"{output}/{layout}/{name}").select(*columns).collect())
+
+    job, layout = reports.dashboard_reports_from_pages, "service_account"
+    same = [listing(2, ("A", "Old")), *[page(n, 1, {"s/A": n}, layout=layout) for n in (1, 5)]]
+    run_on(job, *same, page(3, 1, {"s/A": 3}, layout=layout), listing(6))
+    assert table("quarantine", "fetch_id", "reason") == [(6, "invalid_json")]
+
+    second = [*same, page(3, 1, {"s/A": "N/A"}, layout=layout), listing(6, ("A", "New"))]
+    made, move = count(), Location.move_to
+    monkeypatch.setattr(Location, "move_to", move_or_stop)
+    with pytest.raises(KeyboardInterrupt):
+        run_on(job, *second)
+    assert tuples(run_on(job, *second), "fetch_id", "account_name") == {(1, "Old"), (5, "New")}
+    assert table("quarantine", "fetch_id", "reason") == [(3, "bad_amount")]
+    names = {path.name for path in Path(output, layout).glob("[a-z]*")} - {"fetches", "quarantine"}
+    assert len(names) == 8
+    for name in names:
+        rows = table(name, "fetch_id")
+        assert rows and rows == [(1,)] * (len(rows) // 2) + [(5,)] * (len(rows) // 2), name
+
+
+def test_one_renamed_account_rewrites_one_file_of_the_directory(spark, run_on, output):
+    job, names = upkeep.account_directory_load, [(str(n), "old") for n in range(200)]
+    with session_settings(spark, {ROWS_PER_FILE: "20"}):
+        run_on(job, listing(5, *names))
+        files = live_files(output)
+        directory = run_on(job, listing(6, ("7", "new")), listing(4, *names))
+    assert len(files) > 10 and len(files - live_files(output)) == 1
+    assert tuples(directory, "account_id", "account_name") == {*names, ("7", "new")} - {names[7]}
+
+
+def test_valid_pages_beyond_the_parsers_limits_have_a_reason_of_their_own(spark, run_on, output):
+    def with_extra(fetch_id, key, value):
+        plain = page(fetch_id, 1, {"a/A": 1}, layout="service_account")
+        return {**plain, "body": f'{{"{key}":{value},{plain["body"][1:]}'}
+
+    pages = [
+        with_extra(1, "k" * 50_000, "[" * 990 + "]" * 990),
+        with_extra(2, "k" * 50_001, "0"),
+        with_extra(3, "k", "[" * 1000 + "]" * 1000),
+        with_extra(4, "k", "[" * 1000 + "]" * 999),
+    ]
+    assert tuples(run_on(reports.dashboard_rows_from_pages, *pages), "fetch_id") == {(1,)}
+    rejected = spark.read.parquet(f"{output}/service_account/quarantine")
+    reasons = {2: "beyond_parser_limits", 3: "beyond_parser_limits", 4: "invalid_json"}
+    assert dict(tuples(rejected, "fetch_id", "reason")) == reasons
 
 
 def test_each_organization_fetch_gets_its_own_summary_and_breakdown(spark, tables, output):
@@ -133,11 +228,6 @@ def test_each_organization_fetch_gets_its_own_summary_and_breakdown(spark, table
 
 
 def test_each_fetch_gets_a_dashboard_named_by_the_payers_next_listing(spark, tables, output):
-    def listing(fetch_id, *names):
-        entries = [{"Id": account_id, "Name": name} for account_id, name in names]
-        body = json.dumps({"Accounts": entries}) if names else "{cut"
-        return {**page(fetch_id, 1, {}, layout="account_list"), "body": body}
-
     def table(name):
         return spark.read.parquet(f"{output}/service_account/{name}").where("fetch_id = 2")
 
