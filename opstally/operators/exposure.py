@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opstally.operators.joins import lookup
-from opstally.runtime import materialize
+from opstally.runtime import materialize, release
 
 ANYWHERE = "0.0.0.0/0"
 
@@ -31,7 +31,7 @@ def hops_from_internet(groups: DataFrame) -> DataFrame:
     frontier = reached = known.where("is_public").selectExpr(
         "group_id", "0 AS hops", "group_id AS entry_group"
     )
-    shortcuts = _one_step_into_each(steps)
+    shortcuts, spent = _one_step_into_each(steps), []
     for passes in itertools.count():
         for _ in range(_HOPS_PER_PASS):
             frontier = _hop(frontier, steps)
@@ -40,6 +40,8 @@ def hops_from_internet(groups: DataFrame) -> DataFrame:
             shortcuts = materialize(_doubled(shortcuts), "group-shortcuts")
             routes = routes.unionByName(_hop(reached, shortcuts))
         reached = materialize(_nearest(routes), "reached-groups")
+        release(*spent)
+        spent = [reached, shortcuts] if passes >= _PASSES_BEFORE_SHORTCUTS else [reached]
         frontier = reached.where("is_open")
         if frontier.isEmpty():
             break

@@ -1,8 +1,4 @@
-"""The order in which stacks can be deployed, given that some take others' outputs as parameters.
-
-One value that many stacks give and many take would make the number of pairs of stacks quadratic.
-So the graph is kept as links between a stack and a value, which it ``gives``, ``takes`` or both.
-"""
+"""The order in which stacks can be deployed, given that some take the outputs of others."""
 
 from __future__ import annotations
 
@@ -14,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.operators.joins import lookup
+from opstally.operators.stack_links import PART, PLACE, VALUE, in_parts, links_of
 from opstally.runtime import (
     materialize,
     release,
@@ -28,19 +25,17 @@ ship_with_tasks(__name__)
 # A value with more givers than this is crowded: its givers are counted, not listed.
 MOST_LISTED_GIVERS = 64
 
-_PLACE = ["account_id", "region_name"]
-_VALUE = [*_PLACE, "value"]
 _WAVES = "stack_id bigint, wave int"
 
 
 def deploy_waves(stacks: DataFrame, most_listed: int = MOST_LISTED_GIVERS) -> DataFrame:
     """Each stack's number of direct ``dependencies`` and its ``wave``, unless a cycle blocks it."""
-    links = materialize(_links(stacks), "stack-links")
+    links = materialize(links_of(stacks), "stack-links")
     parts = [
         stacks.select("stack_id", "stack_name"),
         links.selectExpr("stack_id", "true AS linked"),
         *_dependency_counts(links, most_listed),
-        _waves(links),
+        _waves(in_parts(links)),
     ]
     merged = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     figures = merged.groupBy("stack_id").agg(
@@ -51,29 +46,6 @@ def deploy_waves(stacks: DataFrame, most_listed: int = MOST_LISTED_GIVERS) -> Da
     return figures.selectExpr("*", "wave IS NULL AS blocked")
 
 
-def _links(stacks: DataFrame) -> DataFrame:
-    """The links to values that are both given and taken, with each value's number of ``givers``."""
-    values = stacks.selectExpr(
-        *_PLACE,
-        "stack_id",
-        "coalesce(filter(outputs.output_value, value -> value != ''), array()) AS given",
-        "coalesce(filter(parameters.parameter_value, value -> value != ''), array()) AS taken",
-    )
-    links = values.selectExpr(
-        *_PLACE,
-        "stack_id",
-        """stack(3, array_except(given, taken), true, false,
-                    array_except(taken, given), false, true,
-                    array_intersect(given, taken), true, true) AS (values, gives, takes)""",
-    ).selectExpr(*_PLACE, "stack_id", "explode(values) AS value", "gives", "takes")
-    shared = (
-        links.groupBy(_VALUE)
-        .agg(F.count_if("gives").alias("givers"), F.bool_or("takes").alias("is_taken"))
-        .where("givers > 0 AND is_taken")
-    )
-    return lookup(links, shared.drop("is_taken"), _VALUE, spread=["stack_id"], how="inner")
-
-
 def _dependency_counts(links: DataFrame, most_listed: int) -> list[DataFrame]:
     """Counts per stack that add up to the number of distinct other stacks it takes from."""
     stack = Window.partitionBy("stack_id")
@@ -86,10 +58,10 @@ def _dependency_counts(links: DataFrame, most_listed: int) -> list[DataFrame]:
         {"crowded_given": crowded("gives"), "crowded_taken": crowded("takes")}
     )
     listed = links.where(F.col("givers") <= most_listed)
-    givers = listed.where("gives").selectExpr(*_VALUE, "stack_id AS giver", "crowded_given")
-    takers = listed.where("takes").select(*_VALUE, "stack_id", "crowded_taken")
+    givers = listed.where("gives").selectExpr(*VALUE, "stack_id AS giver", "crowded_given")
+    takers = listed.where("takes").select(*VALUE, "stack_id", "crowded_taken")
     through_listed = (
-        lookup(takers, givers, _VALUE, spread=["stack_id"], how="inner")
+        lookup(takers, givers, VALUE, spread=["stack_id"], how="inner")
         .where("giver != stack_id AND NOT arrays_overlap(crowded_given, crowded_taken)")
         .groupBy("stack_id")
         .agg(F.count_distinct("giver").alias("dependencies"))
@@ -99,13 +71,13 @@ def _dependency_counts(links: DataFrame, most_listed: int) -> list[DataFrame]:
 
 def _through_crowded(links: DataFrame) -> DataFrame:
     """Count the givers of crowded values by kind: stacks that give the same ones count together."""
-    stacks = links.select(*_PLACE, "stack_id", "crowded_given", "crowded_taken").distinct()
-    need = [*_PLACE, "crowded_taken"]
-    kinds = stacks.groupBy(*_PLACE, "crowded_given").count()
+    stacks = links.select(*PLACE, "stack_id", "crowded_given", "crowded_taken").distinct()
+    need = [*PLACE, "crowded_taken"]
+    kinds = stacks.groupBy(*PLACE, "crowded_given").count()
     offered = kinds.withColumn("value", F.explode("crowded_given"))
     needed = stacks.select(need).distinct().withColumn("value", F.explode("crowded_taken"))
     givers_by_need = (
-        lookup(needed, offered, _VALUE, spread=["crowded_taken"], how="inner")
+        lookup(needed, offered, VALUE, spread=["crowded_taken"], how="inner")
         .drop("value")
         .distinct()
         .groupBy(need)
@@ -119,7 +91,7 @@ def _through_crowded(links: DataFrame) -> DataFrame:
 def _waves(links: DataFrame) -> DataFrame:
     """The wave of every linked stack that no cycle blocks.
 
-    Links stay within an account and region, whose stacks are dealt into blocks of bounded size.
+    A part of the graph is one block, unless it is oversized and its stacks are dealt into several.
     In a pass, every block releases all that it can by itself, to any depth. Between passes, the
     values of the released stacks tell the other blocks how many ``givers`` are left, and the
     ``earliest`` wave that they now allow.
@@ -129,11 +101,12 @@ def _waves(links: DataFrame) -> DataFrame:
     pending = links.withColumn("earliest", F.lit(0))
     while True:
         blocks = F.ceil(F.count("*") / rows_per_task(spark)).alias("blocks")
-        dealt = lookup(pending, pending.groupBy(_PLACE).agg(blocks), _PLACE, spread=["stack_id"])
-        grouped = dealt.groupBy(*_PLACE, F.pmod(F.xxhash64("stack_id"), "blocks"))
+        sizes = pending.where("oversized").groupBy(PART).agg(blocks)
+        dealt = lookup(pending, sizes, PART, spread=["stack_id"]).fillna({"blocks": 1})
+        grouped = dealt.groupBy(*PART, F.pmod(F.xxhash64("stack_id"), "blocks"))
         released = materialize(grouped.applyInArrow(_release_stacks, _WAVES), "released-stacks")
         write_parquet(released, folder, append=True)
-        # A place that is one block has nothing to learn from another pass.
+        # A part that is one block has nothing to learn from another pass.
         shared = dealt.where("blocks > 1").drop("blocks")
         if not released.count() or not shared.count():
             return spark.read.schema(_WAVES).parquet(folder)
@@ -146,13 +119,13 @@ def _after_release(links: DataFrame, released: DataFrame) -> DataFrame:
     frontier = (
         links.where("gives")
         .join(released, "stack_id")
-        .groupBy(_VALUE)
+        .groupBy(VALUE)
         .agg(F.count("*").alias("gone"), F.max("wave").alias("wave"))
     )
     waiting = links.join(released, "stack_id", "left_anti")
     news = {"givers": "givers - coalesce(gone, 0)", "earliest": "greatest(earliest, wave + 1)"}
     return (
-        lookup(waiting, frontier, _VALUE, spread=["stack_id"])
+        lookup(waiting, frontier, VALUE, spread=["stack_id"])
         .withColumns({name: F.expr(value) for name, value in news.items()})
         .drop("gone", "wave")
     )

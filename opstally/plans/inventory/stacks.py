@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opstally.operators import stack_order, stacks, validation
+from opstally.operators import stack_impact, stack_order, stacks, validation
 from opstally.sources.tables import read_table
 
 # The outputs through which a stack hands its security groups to the stacks that follow.
@@ -55,3 +55,8 @@ def stack_parameter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_deploy_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order stacks into waves, each after the stacks whose outputs it takes as parameters."""
     return stack_order.deploy_waves(read_table(spark, data_dir, "stack_inventory"))
+
+
+def stack_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stacks a change to each stack would affect, directly and through any chain."""
+    return stack_impact.change_impact(read_table(spark, data_dir, "stack_inventory"))

@@ -6,8 +6,9 @@ import pytest
 
 from opstally.operators import stack_order
 from opstally.plans.inventory import resources, stacks
+from opstally.runtime import ROWS_PER_TASK
 from opstally.sources.tables import read_table
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, executed_plans, session_settings, tuples
 
 
 def stack(stack_id, takes, gives):
@@ -77,6 +78,51 @@ def test_a_deep_chain_and_a_value_shared_by_thousands(spark, tables):
     }
 
 
+def test_impact_has_no_limit_on_depth_or_on_the_stacks_that_share_a_value(spark, tables):
+    rows = [stack(n, [n - 1], [n, "shared"]) for n in range(1100)]
+    rows += [stack(n, ["shared"], []) for n in range(3000, 6000)]
+    impact = stacks.stack_change_impact(spark, tables(stack_inventory=rows)).drop("stack_name")
+    assert tuples(impact.where("stack_id IN (0, 500, 1099, 3000)")) == {
+        (0, 3001, 4099, 1099, False),
+        (500, 3001, 3599, 599, False),
+        (1099, 3000, 3000, 1, False),
+        (3000, 0, 0, 0, False),
+    }
+
+
+def test_separate_chains_of_one_large_account_take_a_single_pass(spark, tables):
+    rows = [stack(n, [n - 1] * (n % 15 > 0), [n]) for n in range(600)]
+    data, found = tables(stack_inventory=rows), set()
+    with session_settings(spark, {ROWS_PER_TASK: "100"}):
+        plans = executed_plans(
+            spark, lambda: found.update(tuples(stacks.stack_deploy_waves(spark, data)))
+        )
+    assert {(row[0], row[3]) for row in found} == {(n, n % 15) for n in range(600)}
+    assert sum("_release_stacks" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("rows_per_task", ["1000", "8"])
+def test_impact_follows_shortest_chains_in_a_task_and_by_joins(spark, tables, rows_per_task):
+    rows = [
+        stack(-1, ["own"], ["a", "own"]),
+        stack(63, ["a", "c"], ["b"]),
+        stack(64, ["a", "b"], ["c"]),
+        stack(2**62, ["c", ""], ["d"]),
+        stack(5, ["d"], [""]),
+        {**stack(6, ["a"], ["d"]), "region_name": "south"},
+    ]
+    with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        impact = stacks.stack_change_impact(spark, tables(stack_inventory=rows))
+    assert tuples(impact.drop("stack_name")) == {
+        (-1, 2, 4, 3, False),
+        (63, 1, 3, 3, True),
+        (64, 2, 3, 2, True),
+        (2**62, 1, 1, 1, False),
+        (5, 0, 0, 0, False),
+        (6, 0, 0, 0, False),
+    }
+
+
 def security_groups(sources, public):
     return [
         {

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from opstally import cli
 from opstally.functions import certificates, manifests
-from opstally.operators import stack_order
+from opstally.operators import components, stack_impact, stack_order
 from opstally.runtime import fallback_settings, materialize, release, scratch_folder, scratch_scope
 from opstally.sinks import publishing
 from opstally.sources import objects, trees
@@ -34,9 +34,11 @@ def test_a_job_runs_from_the_command_line(spark, awkward_dir, output, monkeypatc
 def test_task_code_loads_where_the_package_is_not_installed():
     tasks = [
         certificates._read_batch,
+        components._small_star,
         manifests._read_batch,
         objects._read_files,
         publishing._place,
+        stack_impact._search_part,
         stack_order._release_stacks,
         trees._list_each,
     ]
