@@ -23,6 +23,7 @@ _OPTION_HELP = {
     "as_of": "the day or time that counts as now",
     "bodies": "include the files' contents",
     "bucket": "the bucket that files are served from",
+    "charts": "also publish each report's chart and headline",
     "csv": "also write copies for spreadsheets",
     "days": "the number of days to keep",
     "delivered_before": "load the lines delivered before this time",
@@ -53,6 +54,7 @@ _OPTION_HELP = {
     "segments": "the number of peer groups",
     "sender": "the sender named in envelopes",
     "share": "the share of requests from which a path is frequent",
+    "sheets_by_account": "give each account a folder in its services and summary too",
     "stack_name": "the name of the stacks to look at",
     "start": "the window's first day",
     "suite": "the test suite to look for",

@@ -73,6 +73,13 @@ def bucket_services(
     return _with_dashboard_category(ranked, is_refund_service())
 
 
+def bucket_services_once(cells: DataFrame, n: int = DASHBOARD_TOP) -> DataFrame:
+    """As ``bucket_services``, but finds the ``n`` names now, so no reader of the result has to."""
+    (names,) = _largest(cells, "service", n).select("top.service").first()
+    top = F.lit(names).cast("array<string>")
+    return _with_dashboard_category(cells.withColumn("top", top), is_refund_service())
+
+
 def bucket_non_refund_services(cells: DataFrame, n: int = DASHBOARD_TOP) -> DataFrame:
     """As ``bucket_services``, but names that start with exactly ``Refund`` take no top place."""
     refund = is_refund_service(case_sensitive=True)

@@ -26,13 +26,15 @@ def cost_dashboard_report(
     end: str | None = None,
     output: str | None = None,
     csv: bool = False,
+    sheets_by_account: bool = False,
 ) -> DataFrame:
     """Write the dashboard's raw rows, three tables per account and three overall.
 
     The dates default to the six months up to ``as_of``. Accounts go by their ids if the
     directory cannot be read; a ledger that cannot be read fails the run. The tables lie in
     ``cost_data_<start month>_to_<end month>``, where an account's folder of ``raw_data`` is its
-    own sheet. With ``csv``, they get copies for spreadsheets. Returns the raw rows.
+    own sheet. With ``sheets_by_account`` its services and its summary have such folders too, and
+    with ``csv`` all tables get copies for spreadsheets. Returns the raw rows.
     """
     window = ReportWindow.up_to(as_of, start, end)
     if window.whole_months > LONGEST_USUAL_MONTHS:
@@ -44,18 +46,27 @@ def cost_dashboard_report(
             lambda: _directory_or_empty(spark, data_dir),
         ],
     )
-    bucketed = categories.bucket_services(cells)
+
+    def bucket() -> tuple[DataFrame, DataFrame]:
+        bucketed = categories.bucket_services_once(cells)
+        sums = bucketed.groupBy("account_id", "period", "category").agg(F.sum("cost").alias("cost"))
+        return bucketed, materialize(sums, "dashboard-categories")
+
+    (bucketed, by_category), ranked_accounts = run_together(
+        spark, [bucket, lambda: _ranked_accounts(cells, directory, window)]
+    )
     raw = costs.with_account_names(bucketed, directory, prefix="").select(
         "account_id", "period", "service", "category", "cost", "unit", "account_name"
     )
-    services = pivots.category_by_month(bucketed, window.months)
+    matrix = pivots.category_by_month(by_category, window.months)
+    services, sheets = pivots.with_month_titles(matrix, window.months), _account_sheets(by_category)
     tables = {
         "raw_data": by_account(raw, "period", "service"),
-        "account_services": pivots.with_month_titles(services, window.months),
-        "account_summary": _account_sheets(bucketed),
-        "monthly_by_account": _ranked_accounts(cells, directory, window),
-        "top_services": categories.top_category_shares(bucketed),
-        "summary": _overall_sheet(bucketed),
+        "account_services": by_account(services, "rank") if sheets_by_account else services,
+        "account_summary": by_account(sheets, "position") if sheets_by_account else sheets,
+        "monthly_by_account": ranked_accounts,
+        "top_services": categories.top_category_shares(by_category),
+        "summary": _overall_sheet(by_category),
     }
     folder = f"cost_data_{window.start:%Y%m}_to_{window.end:%Y%m}"
     filed = {f"{folder}/{name}": rows for name, rows in tables.items()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opstally.functions import money
@@ -12,7 +12,12 @@ from opstally.operators import pivots
 from opstally.operators.costs import ORGANIZATION
 from opstally.periods import DEFAULT_END, DEFAULT_START, ReportWindow
 from opstally.plans.costs.inputs import stored_cells
-from opstally.plans.costs.reports import account_details, organization_tables
+from opstally.plans.costs.reports import (
+    DRAWN_TABLES,
+    account_details,
+    charted_tables,
+    organization_tables,
+)
 from opstally.runtime import materialize, scratch_folder
 from opstally.sinks.publishing import check_writable, place_files
 from opstally.sinks.tables import ACCOUNT_FOLDER, read_back, staging_folder, write_tables
@@ -20,6 +25,9 @@ from opstally.sources.tables import read_table
 from opstally.sources.trees import list_folders
 from opstally.storage import Location
 
+# Keeps the accounts' tables apart from the organization's of the same name until they are placed.
+_OF_ACCOUNTS = "accounts-"
+
 
 def publish_cost_reports(
     spark: SparkSession,
@@ -31,12 +39,15 @@ def publish_cost_reports(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     csv: bool = False,
+    charts: bool = False,
 ) -> DataFrame:
     """Publish the organization's and the accounts' reports under a prefix of an object store.
 
     A table's key is ``<prefix>/<scope>/<year>/<month>/<table>_<start>_to_<end>.parquet``. The
     destination is checked before any other work. The returned listing has one row per table, is
-    counted from the written files, and is given only once all of them are in place.
+    counted from the written files, and is given only once all of them are in place. With
+    ``charts``, every report also gets its ``chart`` and that chart's ``headline``; without, any
+    that an earlier run published are withdrawn.
     """
     if destination is None:
         destination = scratch_folder(spark, "published")
@@ -44,25 +55,31 @@ def publish_cost_reports(
     check_writable(spark, destination)
     window = ReportWindow.parse(start, end)
     overall, own = stored_cells(spark, data_dir, window, account_id)
-    details = account_details(own, read_table(spark, data_dir, "linked_accounts"), window)
-    tables = {"details": details, **organization_tables(overall, window)}
+    directory = read_table(spark, data_dir, "linked_accounts")
+    if charts:
+        tables, accounts = charted_tables(overall, own, directory, window)
+    else:
+        tables = organization_tables(overall, window)
+        accounts = {"details": account_details(own, directory, window)}
+    tables |= {f"{_OF_ACCOUNTS}{name}": rows for name, rows in accounts.items()}
 
     prefix = prefix.strip("/")
     root = f"{destination}/{prefix}"
     with staging_folder(spark, root) as staging:
         write_tables(staging, tables, csv)
         counted = [
-            _counted(read_back(f"{staging}/{name}", tables[name]), name, cost)
-            for name, cost in _cost_per_row(window).items()
+            _counted(read_back(f"{staging}/{folder}", rows), folder, window)
+            for folder, rows in tables.items()
         ]
         listing = materialize(functools.reduce(DataFrame.unionByName, counted), "listing")
         place_files(root, _moves(listing, root, staging, window, account_id))
 
     leading = [F.lit(prefix)] if prefix else []
+    owner = Window.partitionBy("scope", F.col("folder").startswith(_OF_ACCOUNTS))
     return listing.select(
         "scope",
         "table_name",
-        "account_name",
+        F.max("account_name").over(owner).alias("account_name"),
         F.concat_ws("/", *leading, _scope_folder(window)).alias("key_prefix"),
         "row_count",
         "amortized_total",
@@ -89,18 +106,25 @@ def _cost_per_row(window: ReportWindow) -> dict[str, Column]:
         "service_details": F.col("amortized_cost"),
         "service_summary": F.expr("if(is_total, 0, amortized_cost)"),
         "monthly_breakdown": money.total_of(months),
+        "chart": F.expr("if(kind = 'total', cost, 0)"),
+        "headline": F.lit(None).cast(money.AMOUNT),
     }
 
 
-def _counted(staged: DataFrame, name: str, cost: Column) -> DataFrame:
+def _counted(staged: DataFrame, folder: str, window: ReportWindow) -> DataFrame:
     """One row for each file of a table, with the ``folder`` in which it was written."""
+    name = folder.removeprefix(_OF_ACCOUNTS)
+    cost = _cost_per_row(window)[name]
     if ACCOUNT_FOLDER in staged.columns:
-        owner = ["account_id AS scope", f"'{name}/{ACCOUNT_FOLDER}=' || {ACCOUNT_FOLDER} AS folder"]
+        own_folder = f"'{folder}/{ACCOUNT_FOLDER}=' || {ACCOUNT_FOLDER}"
+        owner = ["account_id AS scope", f"{own_folder} AS folder"]
     else:
+        owner = [f"'{ORGANIZATION}' AS scope", f"'{folder}' AS folder"]
+    if "account_name" not in staged.columns:
         staged = staged.withColumn("account_name", F.lit(None).cast("string"))
-        owner = [f"'{ORGANIZATION}' AS scope", f"'{name}' AS folder"]
     return (
-        staged.selectExpr("*", *owner)
+        staged.drop("scope")
+        .selectExpr("*", *owner)
         .groupBy("scope", "account_name", "folder", F.lit(name).alias("table_name"))
         .agg(F.count("*").alias("row_count"), F.sum(cost).alias("amortized_total"))
     )
@@ -126,7 +150,9 @@ def _moves(
     else:
         accounts = list_folders(spark, root).where("NOT is_file")
     earlier = (
-        accounts.selectExpr("path AS scope", "'details' AS table_name")
+        accounts.selectExpr("path AS scope")
+        .union(listing.select("scope"))
+        .withColumn("table_name", F.explode(F.lit(["details", *DRAWN_TABLES])))
         .union(listing.select("scope", "table_name"))
         .withColumn("extension", F.explode(F.lit(["parquet", "csv"])))
         .select(_key(window, F.col("extension")).alias("path"))

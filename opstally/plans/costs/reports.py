@@ -4,7 +4,8 @@
     accounts/<year>/<month>/<start>_to_<end>/<table>/account=<id>/
 
 A rerun replaces its own window and leaves every other alone; a run for one account leaves the
-other accounts alone too. With ``csv``, each table gets a copy that a spreadsheet can open.
+other accounts alone too. A report is replaced as a whole, so a chart never outlives the details it
+was drawn from. With ``csv``, each table gets a copy that a spreadsheet can open.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from opstally.sinks.tables import ACCOUNT_FOLDER, by_account, in_one_file, save_
 from opstally.sources.tables import read_table
 
 DEFAULT_ACCOUNT = "004817263550"
+DRAWN_TABLES = ("chart", "headline")
 
 Tables = dict[str, DataFrame]
 
@@ -128,7 +130,15 @@ def charted_cost_reports(
     window = ReportWindow.parse(start, end)
     directory = read_table(spark, data_dir, "linked_accounts")
     overall, own = stored_cells(spark, data_dir, window, account_id)
+    organization, accounts = charted_tables(overall, own, directory, window)
+    organization, accounts = _file(organization, accounts, window, output, csv, account_id)
+    return organization["chart"].union(accounts["chart"])
+
 
+def charted_tables(
+    overall: DataFrame, own: DataFrame, directory: DataFrame, window: ReportWindow
+) -> tuple[Tables, Tables]:
+    """The organization's and the accounts' tables with charts and headlines, from their cells."""
     # The organization is reduced to its top services first, so its one chart has only a few rows.
     bars = categories.monthly_breakdown(overall.withColumnRenamed("amortized_cost", "cost"))
     scope = constant_key(ORGANIZATION).alias("scope")
@@ -151,8 +161,7 @@ def charted_cost_reports(
         "chart": by_account(with_month(chart), *_CHART_ORDER),
         "headline": by_account(headline, "position"),
     }
-    organization, accounts = _file(organization, accounts, window, output, csv, account_id)
-    return organization["chart"].union(accounts["chart"])
+    return organization, accounts
 
 
 def organization_tables(cells: DataFrame, window: ReportWindow) -> Tables:
@@ -207,6 +216,9 @@ def _file(
         folder = f"{ACCOUNT_FOLDER}={only.select(folder_name(F.lit(account_id))).first()[0]}"
         for name, rows in accounts.items():
             tables[f"{accounts_folder}/{name}/{folder}"] = rows.drop(ACCOUNT_FOLDER)
+        outlived = [name for name in DRAWN_TABLES if name not in accounts]
+        for name in [*outlived, *[f"{name}.csv" for name in outlived]]:
+            together.append(f"{accounts_folder}/{name}/{folder}")
     elif accounts:
         tables |= {f"{accounts_folder}/{name}": rows for name, rows in accounts.items()}
         together.append(accounts_folder)
