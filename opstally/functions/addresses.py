@@ -36,3 +36,12 @@ def address_range(cidr: ColumnOrName) -> Column:
         cidr.rlike(rf"\A{_ADDRESS}(?:/{_PREFIX_LENGTH})?\z"),
         F.struct((high - host_mask).alias("low"), high.alias("high")),
     )
+
+
+def covering_block(low: ColumnOrName, high: ColumnOrName) -> Column:
+    """The smallest range that holds two address numbers, like ``10.0.4.0/22``."""
+    differing = column(low).bitwiseXOR(column(high))
+    host_bits = F.length(F.ltrim(F.bin(differing), F.lit("0")))
+    first = column(low) - column(low) % F.call_function("shiftleft", F.expr("1L"), host_bits)
+    octets = [(F.shiftright(first, bits) % 256).cast("string") for bits in (24, 16, 8, 0)]
+    return F.concat(F.concat_ws(".", *octets), F.lit("/"), (32 - host_bits).cast("string"))

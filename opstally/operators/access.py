@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opstally.functions.addresses import address_number, address_range
+from opstally.functions.addresses import address_number, address_range, covering_block
+from opstally.functions.basics import evaluated_once
 from opstally.operators.joins import lookup
 from opstally.sources.tables import of_kind
 
@@ -85,6 +86,55 @@ def with_route(requests: DataFrame, rules: DataFrame) -> DataFrame:
 
 def ingress_decisions(flows: DataFrame, groups: DataFrame) -> DataFrame:
     """Whether a rule of its security group admits each flow, and the first that does."""
+    return _with_first_rule(flows, groups).selectExpr(
+        "request_id",
+        "group_id",
+        """CASE WHEN known IS NULL THEN 'unknown_group'
+                WHEN rule_no IS NULL THEN 'rejected' ELSE 'admitted' END AS decision""",
+        "rule_no",
+    )
+
+
+def narrowed_ingress(flows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ingress rule as ``old_rule``, its number of ``flows``, and the least that admits them.
+
+    A flow belongs to the first rule that admits it, so the narrowed rules admit the same flows as
+    the old ones. A narrowed rule spans the ports seen, and the smallest block around the addresses
+    seen inside its old range. It keeps its source group only if a flow came from there. For a rule
+    without flows all of this is null.
+    """
+    admitted = _with_first_rule(flows, groups).where("rule_no IS NOT NULL")
+    seen = admitted.selectExpr("*", "rules[rule_no - 1] AS rule").selectExpr(
+        "group_id",
+        "rule_no",
+        "port",
+        "if(address BETWEEN rule.cidr.low AND rule.cidr.high, address, NULL) AS address",
+        "rule.source_group = source_group AS from_group",
+    )
+    used = seen.groupBy("group_id", "rule_no").agg(
+        F.count("*").alias("flows"),
+        F.min("port").alias("from_port"),
+        F.max("port").alias("to_port"),
+        covering_block(F.min("address"), F.max("address")).alias("cidr"),
+        F.bool_or("from_group").alias("from_group"),
+    )
+    listed = groups.selectExpr("resource_id AS group_id", "posexplode(ingress) AS (at, old_rule)")
+    rules = listed.selectExpr("group_id", "at + 1 AS rule_no", "old_rule")
+    return rules.join(used, ["group_id", "rule_no"], "left").selectExpr(
+        "group_id",
+        "rule_no",
+        "coalesce(flows, 0) AS flows",
+        "if(flows > 0, old_rule.protocol, NULL) AS protocol",
+        "from_port",
+        "to_port",
+        "cidr",
+        "if(from_group, old_rule.source_group, NULL) AS source_group",
+        "old_rule",
+    )
+
+
+def _with_first_rule(flows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each flow's ``address``, its group's ``rules`` if that is ``known``, and ``rule_no``."""
     rules = groups.select(
         F.expr("resource_id AS group_id"),
         F.lit(True).alias("known"),
@@ -96,14 +146,6 @@ def ingress_decisions(flows: DataFrame, groups: DataFrame) -> DataFrame:
         AND (address BETWEEN rule.cidr.low AND rule.cidr.high
              OR rule.source_group = source_group)"""
     addressed = flows.withColumn("address", address_number("source_ip"))
-    return (
-        lookup(addressed, rules, ["group_id"], spread=["request_id"])
-        .withColumn("place", F.expr(f"array_position(transform(rules, rule -> {admits}), true)"))
-        .selectExpr(
-            "request_id",
-            "group_id",
-            """CASE WHEN known IS NULL THEN 'unknown_group'
-                    WHEN place > 0 THEN 'admitted' ELSE 'rejected' END AS decision""",
-            "if(place > 0, int(place), NULL) AS rule_no",
-        )
-    )
+    place = F.expr(f"int(array_position(transform(rules, rule -> {admits}), true))")
+    with_rules = lookup(addressed, rules, ["group_id"], spread=["request_id"])
+    return with_rules.withColumn("rule_no", evaluated_once(F.nullif(place, F.lit(0))))

@@ -30,6 +30,12 @@ def _read_files(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
     return downloads.in_bucket(read_table(spark, data_dir, "stored_objects"), bucket)
 
 
+def _read_flows_and_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    columns = "group_id", "protocol", "port", "source_ip", "source_group"
+    groups = of_kind(read_table(spark, data_dir, "resource_inventory"), "security_group")
+    return _read_requests(spark, data_dir, *columns), groups
+
+
 def request_path_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request path's object key under all four path modes."""
     return downloads.path_keys(_read_http_requests(spark, data_dir))
@@ -63,11 +69,19 @@ def route_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingress_flow_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an ingress rule of its security group admits each inbound flow."""
-    flows = _read_requests(
-        spark, data_dir, "group_id", "protocol", "port", "source_ip", "source_group"
-    )
-    groups = of_kind(read_table(spark, data_dir, "resource_inventory"), "security_group")
-    return access.ingress_decisions(flows, groups)
+    return access.ingress_decisions(*_read_flows_and_groups(spark, data_dir))
+
+
+def least_privilege_ingress(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Narrow every ingress rule to the ports and sources that flows used, and find unused rules.
+
+    Writes the table ``proposed_rules``, in which each proposal stands beside its ``old_rule``. The
+    inventory itself is never changed.
+    """
+    proposals = access.narrowed_ingress(*_read_flows_and_groups(spark, data_dir))
+    return save_table(proposals, output, "proposed_rules").drop("old_rule")
 
 
 def project_file_responses(
