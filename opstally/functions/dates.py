@@ -11,6 +11,7 @@ from opstally.functions.basics import ColumnOrName, column
 from opstally.periods import TYPED_DATE
 
 _PADDED_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -41,6 +42,12 @@ def iso_timestamp(moment: ColumnOrName) -> Column:
     return F.concat(seconds, F.lit("."), millis, F.lit("Z"))
 
 
+def parse_iso_timestamp(text: ColumnOrName) -> Column:
+    """The instant if the text names a real one exactly as ``iso_timestamp`` would, else null."""
+    text = column(text)
+    return F.when(text.rlike(rf"\A(?!0000){_PADDED_DATE}T{_CLOCK}Z\z"), text.try_cast("timestamp"))
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The month of a date as ``yyyy-MM``."""
     return F.substring(column(day).cast("string"), 1, 7)

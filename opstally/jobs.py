@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from opstally.plans.broker import delivery
 from opstally.plans.chat import socket_log
 from opstally.plans.costs import (
     backlog,
@@ -46,6 +47,7 @@ _MODULES = (
     state,
     traffic,
     socket_log,
+    delivery,
     sockets,
     queues,
     operations,
