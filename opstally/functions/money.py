@@ -11,6 +11,8 @@ from opstally.functions.basics import ColumnOrName, column
 
 AMOUNT = "decimal(28,10)"
 
+_INTEGER = "decimal(38,0)"
+_DIGITS_AT_ONCE = 7
 _NUMBER = r"\A[-+]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?0*[0-9]{1,4})?\z"
 
 
@@ -77,6 +79,40 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     return rounded.cast(f"decimal(38,{places})")
 
 
+def prorated(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """Exactly ``amount * part / whole``, rounded half away from zero. ``whole`` must be positive.
+
+    The product can have more digits than a decimal holds, where Spark would round it. So the
+    amount is multiplied in a few digits at a time, and only a remainder is carried on.
+    """
+
+    def units(value: ColumnOrName) -> Column:
+        return (F.abs(value) * F.lit(10**10)).cast(_INTEGER)
+
+    def long_division(terms: Column) -> Column:
+        divisor = terms["whole"]
+
+        def step(so_far: Column, digits: Column) -> Column:
+            carried = so_far["rest"] * 10**_DIGITS_AT_ONCE + digits.cast(_INTEGER) * terms["part"]
+            more = ((carried - carried % divisor) / divisor).cast(_INTEGER)
+            return state(so_far["quotient"] * 10**_DIGITS_AT_ONCE + more, carried % divisor)
+
+        def rounded(done: Column) -> Column:
+            return done["quotient"] + (2 * done["rest"] >= divisor).cast("int")
+
+        groups = F.split(terms["amount"], rf"(?<=\d)(?=(\d{{{_DIGITS_AT_ONCE}}})+\z)")
+        return F.aggregate(groups, state(F.lit(0), F.lit(0)), step, rounded)
+
+    def state(quotient: Column, rest: Column) -> Column:
+        return F.struct(quotient, rest).cast(f"struct<quotient {_INTEGER}, rest {_INTEGER}>")
+
+    named = {"amount": units(amount).cast("string"), "part": units(part), "whole": units(whole)}
+    terms = F.struct(*[value.alias(name) for name, value in named.items()])
+    magnitude = F.transform(F.array(terms), long_division)[0].cast("string")
+    sign = F.when(F.signum(amount) * F.signum(part) < 0, "-").otherwise("")
+    return F.concat(sign, magnitude, F.lit("E-10")).cast("decimal(38,10)")
+
+
 def dollars_and_cents(amount: ColumnOrName) -> Column:
     """Like ``$1,234.50`` or ``$-5.00``, rounded half to even."""
     return F.concat(F.lit("$"), F.format_number(F.bround(amount, 2), 2))

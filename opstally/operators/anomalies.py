@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.runtime import shuffle_partitions
+from opstally.runtime import materialize, shuffle_partitions
 
 SHORTEST_HISTORY_DAYS = 28
 BASELINE_DAYS = 42
@@ -17,21 +19,29 @@ _UPPER_QUARTILE_DEVIATION = 1.1503
 _SMALLEST_SIGMA = 0.01
 
 
-def score_days(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """One row per service and day, from its first to the table's last, with how unusual it is.
+def score_days(lines: DataFrame, threshold: float = 5.0, as_of: date | None = None) -> DataFrame:
+    """One row per service and day, from its first up to ``as_of``, with how unusual it is.
 
     A day's ``expected_cost`` is the median of the same weekday in the six weeks before, carried
     forward by their median weekly change; the first six weeks are their own baseline. So a spike
     bends nothing, and a stop or a new level stands out for about three weeks before it counts as
     usual. ``score`` is the departure in robust standard deviations. Lines are reduced to daily
     sums first, so a task holds one row per day of a service, however many lines that has.
+
+    ``as_of`` defaults to the last day of regular billing. Billed days after it, or long before
+    regular billing began, are most likely mistyped. They keep their rows, but without a score.
     """
+    by_day = lines.groupBy("service", "usage_date").agg(F.sum("amortized_cost").alias("cost"))
+    sums = materialize(by_day, "daily-costs")
+    first_day, last_day = _regular_billing(sums)
+    last_day = F.lit(as_of) if as_of else last_day
+    is_scored = F.col("usage_date").between(first_day, last_day)
     service = Window.partitionBy("service")
     weekly_changes = "array_compact(transform(costs, (cost, at) -> cost - get(costs, at - 7)))"
     same_weekday = """filter(transform(costs, (cost, at) -> cost + (place - at) / 7 * change),
                              (cost, at) -> at % 7 = place % 7)"""
     fitted = (
-        _daily_series(lines)
+        _daily_series(sums.where(is_scored), last_day)
         .withColumn("day_no", F.datediff("usage_date", F.min("usage_date").over(service)))
         .withColumn("costs", _baseline(F.col("cost").cast("double")))
         .withColumn("place", F.least("day_no", F.lit(BASELINE_DAYS)))
@@ -48,9 +58,10 @@ def score_days(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
     scored = fitted.withColumn("score", F.expr("double(cost) - expected_cost") / sigma)
     unusual = (F.abs("score") > threshold) & (F.count("*").over(service) >= SHORTEST_HISTORY_DAYS)
+    unscored = sums.where(~is_scored).withColumn("is_anomaly", F.lit(False))
     return scored.select(
         "service", "usage_date", "cost", "expected_cost", "score", unusual.alias("is_anomaly")
-    )
+    ).unionByName(unscored, allowMissingColumns=True)
 
 
 def incidents(scored: DataFrame) -> DataFrame:
@@ -79,17 +90,26 @@ def incidents(scored: DataFrame) -> DataFrame:
     return runs.selectExpr("service", "first_day", "last_day", kind, "days", "cost", "excess_cost")
 
 
-def _daily_series(lines: DataFrame) -> DataFrame:
+def _regular_billing(sums: DataFrame) -> list[Column]:
+    """The first and last billed day, leaving out a few days that lie far from all others."""
+    stretches: list[list[int]] = []
+    # The calendar bounds the number of days.
+    for (day,) in sorted(sums.select(F.unix_date("usage_date")).distinct().collect()):
+        if not stretches or day - stretches[-1][-1] > BASELINE_DAYS:
+            stretches.append([])
+        stretches[-1].append(day)
+    enough = min(max(map(len, stretches), default=0), SHORTEST_HISTORY_DAYS)
+    days = [day for stretch in stretches if len(stretch) >= enough for day in stretch] or [0]
+    return [F.date_from_unix_date(F.lit(day)) for day in (days[0], days[-1])]
+
+
+def _daily_series(sums: DataFrame, last_day: Column) -> DataFrame:
     """Daily sums per service, with 0 for the days without lines after its first."""
-    sums = lines.groupBy("service", F.col("usage_date").alias("billed_on")).agg(
-        F.sum("amortized_cost").alias("cost")
-    )
-    # Asking for the cost too lets Spark reuse the sums instead of scanning the lines again.
-    last_day = sums.where("cost IS NOT NULL").agg(F.max("billed_on")).scalar()
     billed_next = F.lead("billed_on").over(Window.partitionBy("service").orderBy("billed_on"))
     return (
         # Few rows become many here, so Spark must not merge the tasks by size.
-        sums.repartition(shuffle_partitions(lines.sparkSession), "service")
+        sums.repartition(shuffle_partitions(sums.sparkSession), "service")
+        .withColumnRenamed("usage_date", "billed_on")
         .withColumn("billed_next", billed_next)
         .withColumn("quiet_until", F.coalesce(F.date_sub("billed_next", 1), last_day))
         .withColumn("usage_date", F.explode(F.sequence("billed_on", "quiet_until")))
@@ -99,13 +119,10 @@ def _daily_series(lines: DataFrame) -> DataFrame:
 
 def _baseline(value: Column) -> Column:
     """The non-null values of the weeks before a day, or else of the service's first weeks."""
-    series = (
-        Window.partitionBy("service")
-        .orderBy("usage_date")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    first = F.greatest(F.col("day_no") - BASELINE_DAYS, F.lit(0))
-    return F.slice(F.collect_list(value).over(series), first + 1, BASELINE_DAYS)
+    days = Window.partitionBy("service").orderBy("usage_date")
+    # In the first weeks the frame starts with the series, and so reaches on past the day itself.
+    around = days.rowsBetween(-BASELINE_DAYS, BASELINE_DAYS - 1)
+    return F.slice(F.collect_list(value).over(around), 1, BASELINE_DAYS)
 
 
 def _median(values: str) -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.functions import dates, money
+from opstally.functions.basics import ColumnOrName
 from opstally.operators.costs import period_of_line
 from opstally.periods import ReportWindow
 
@@ -71,6 +72,53 @@ def largest_changes(account_cells: DataFrame, window: ReportWindow, n: int = 3)
     ).where(F.col("rank") <= n)
 
 
+def change_drivers(lines: DataFrame, window: ReportWindow) -> DataFrame:
+    """Per account and month, its ``cost_change`` since the month before, split into five effects.
+
+    A service is used in a month if its lines there have a positive quantity in all. For one used in
+    both months, ``usage_effect`` is the change in quantity at the earlier unit rate, and
+    ``rate_effect`` the rest of the change in its metered cost. ``started_effect`` and
+    ``stopped_effect`` come from those used in only one of them. ``other_effect`` holds fees,
+    credits and whatever else is left, so the five add up exactly.
+    """
+    cells = lines.groupBy("account_id", "service", period_of_line()).agg(
+        F.sum("amortized_cost").alias("total"),
+        F.sum("usage_quantity").alias("quantity"),
+        money.sum_where(F.isnotnull("usage_quantity"), "amortized_cost").alias("metered"),
+    )
+    cell = "struct(total, quantity, if(quantity > 0, metered, NULL) AS used)"
+    both_months = cells.repartition("account_id").selectExpr(
+        "account_id",
+        "service",
+        f"""stack(2, period, {cell}, NULL, add_months(period, 1), NULL, {cell})
+            AS (period, now, past)""",
+    )
+    pairs = (
+        both_months.where(f"period > DATE '{window.start}' AND period < DATE '{window.end}'")
+        .groupBy("account_id", "period", "service")
+        .agg(F.max("now").alias("now"), F.max("past").alias("past"))
+    )
+    more_used = money.subtract("now.quantity", "past.quantity")
+    continued = F.isnotnull("now.used") & F.isnotnull("past.used")
+    usage = F.when(continued, money.prorated("past.used", more_used, "past.quantity"))
+
+    def total(amount: ColumnOrName) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0))
+
+    change = money.subtract(total("now.total"), total("past.total"))
+    of_used = money.subtract(total("now.used"), total("past.used"))
+    effects = {
+        "cost_change": change,
+        "usage_effect": total("usage"),
+        "rate_effect": total(money.subtract(money.subtract("now.used", "past.used"), "usage")),
+        "started_effect": money.sum_where(F.isnull("past.used"), "now.used"),
+        "stopped_effect": -money.sum_where(F.isnull("now.used"), "past.used"),
+        "other_effect": money.subtract(change, of_used),
+    }
+    months = pairs.withColumn("usage", usage).groupBy("account_id", "period")
+    return months.agg(*[effect.alias(name) for name, effect in effects.items()])
+
+
 def allocate_to_projects(lines: DataFrame, instance_projects: DataFrame) -> DataFrame:
     """Monthly cost by the project of the billed instance, and what cannot be allocated.
 

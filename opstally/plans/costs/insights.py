@@ -47,6 +47,14 @@ def monthly_cost_movers(
     return with_month(reconciliation.largest_changes(cells, window, top))
 
 
+def cost_change_drivers(
+    spark: SparkSession, data_dir: str, *, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Explain each account's monthly cost change by usage, rates, starts, stops and credits."""
+    window = ReportWindow.parse(start, end)
+    return with_month(reconciliation.change_drivers(read_lines(spark, data_dir, window), window))
+
+
 def cost_by_project_tag(
     spark: SparkSession, data_dir: str, *, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
@@ -88,15 +96,17 @@ def account_spend_segments(
 
 
 def daily_cost_anomalies(
-    spark: SparkSession, data_dir: str, *, threshold: float = 5.0
+    spark: SparkSession, data_dir: str, *, threshold: float = 5.0, as_of: str | None = None
 ) -> DataFrame:
     """Score every day of every service against its trend and weekly rhythm, and flag outliers."""
-    return anomalies.score_days(read_ledger(spark, data_dir), threshold)
+    last_day = parse_day(as_of, "as-of date") if as_of else None
+    return anomalies.score_days(read_ledger(spark, data_dir), threshold, last_day)
 
 
 def metered_cost_incidents(
-    spark: SparkSession, data_dir: str, *, threshold: float = 5.0
+    spark: SparkSession, data_dir: str, *, threshold: float = 5.0, as_of: str | None = None
 ) -> DataFrame:
     """List the spikes, gaps, stops and level shifts of daily metered services, and their cost."""
-    days = anomalies.score_days(read_table(spark, data_dir, "metered_costs"), threshold)
+    last_day = parse_day(as_of, "as-of date") if as_of else None
+    days = anomalies.score_days(read_table(spark, data_dir, "metered_costs"), threshold, last_day)
     return anomalies.incidents(days)
