@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +11,39 @@ from opstally.llm.corpus import group_key, texts
 from opstally.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from opstally.llm.text_statistics import text_statistics
 from opstally.operators.joins import lookup
-from opstally.runtime import materialize
+from opstally.runtime import materialize, release
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Each transformed statistic, and the spread that even the most uniform source is granted in it.
-# Length is left out on purpose: a very long text is unusual, but not bad.
+# Statistics that vary in all prose, transformed to be roughly normal there. None depends on the
+# text's length: a very long text is unusual, but not bad.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbol_rate": ("log1p(n_symbols / n_words)", 0.03),
-    "capital_rate": ("log1p(n_capitals / word_chars)", 0.05),
-    "dup_line_rate": ("log1p(n_dup_lines / n_lines)", 0.1),
-    "repeat_rate": ("log1p(n_repeat_words / n_words)", 0.1),
-    "richness": ("ln(n_distinct_words) / ln(n_words)", 0.05),
+    "word_length": "ln(word_chars / n_words)",
+    "mark_rate": "sqrt(n_marks / word_chars)",
+    "capital_rate": "sqrt(n_capitals / word_chars)",
+    "reuse_rate": "sqrt(1 - n_fresh_words / n_words)",
 }
 # On a binary grid, sums of features do not depend on the order in which tasks add them.
 _GRID = 1024
+# As a share of a feature's spread in the corpus; it adds a thousandth to the variance.
+_RIDGE = 1 / 32
+# A step that lowers the determinant by less changes each spread by about a hundredth.
+_TOLERANCE = 0.1
+_NORMAL_MEDIAN_DEVIATION = 0.6745
+
+
+class _Corpus(NamedTuple):
+    """The number of distinct texts, their median length, and each feature's median and spread."""
+
+    size: int
+    typical_words: float
+    medians: list[float]
+    spreads: list[float]
 
 
 def judge_quality(
-    docs: DataFrame, confidence: float = 0.9999, min_peers: int = 50, support: float = 0.5
+    docs: DataFrame, confidence: float = 0.9999, support: float = 0.5, prior_texts: float = 30
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept`` and the grounds.
 
@@ -37,35 +51,42 @@ def judge_quality(
     over 30% of their words in repeated passages. They are not kept and shape no estimate.
     Any other text is kept unless its ``distance`` (Mahalanobis) from the minimum covariance
     determinant estimate of its ``peers`` exceeds the chi-square quantile of ``confidence``.
-
-    The peers are the documents of the same language and source, null being a value like any
-    other. Fewer than ``min_peers`` are too few to estimate from, and give way to the whole
-    language, and then to the whole corpus. Repeated rows each count and each get a verdict;
-    equal texts among the same peers always get the same one.
+    The rates of a short text are noisy, so for a text of n words the covariance is widened by
+    1 + m / n, where m is the median length.
+
+    The peers are always the texts of the same language and source, null being a value like any
+    other. Their language's estimate joins them with the weight of up to ``prior_texts`` texts, as
+    the corpus joins each language, so a small source leans on it and a large one hardly does.
+    Equal texts among the same peers count once in the estimates, so that a crowd of copies does
+    not become the norm. They, and repeated rows, each get a verdict, and always the same one.
     """
+    if prior_texts <= 0:
+        raise ValueError("The prior must have a positive weight")
     statistics = materialize(_statistics(docs), "text-statistics")
     points = statistics.withColumns(
         {
             name: F.expr(f"IF(base_failed, NULL, rint({formula} * {_GRID}) / {_GRID})")
-            for name, (formula, _) in FEATURES.items()
+            for name, formula in FEATURES.items()
         }
-        | {"point_id": F.col("doc_id"), "cell": group_key("lang", "source")}
+        | {"language": group_key("lang"), "group": group_key("lang", "source")}
     )
-    candidates = points.where(~F.col("base_failed"))
-    scopes = materialize(_scopes(candidates, min_peers), "peer-groups")
-    peers = scopes.where("group = peers").select("cell", "group")
-    fitted = peers.select("group").distinct()
-    in_use = lookup(scopes.drop("peers"), fitted, ["group"], spread=["cell"], how="left_semi")
-    members = lookup(candidates, in_use, ["cell"], spread=["doc_id"], how="inner")
-
-    estimator = RobustCovariance({name: spread for name, (_, spread) in FEATURES.items()}, support)
-    estimates = estimator.fit(materialize(members.select("group", "point_id", *FEATURES), "points"))
-    placed = lookup(points, peers, ["cell"], spread=["doc_id"])
-    near = F.col("squared_distance") <= chi_square_quantile(confidence, len(FEATURES))
-    return estimator.with_distance(placed, estimates).select(
-        *statistics.drop("lang", "source").columns,
+    usable = points.where("NOT base_failed").select(
+        "language", "group", "point_id", "n_words", *FEATURES
+    )
+    distinct = materialize(usable.distinct(), "points")
+    corpus = _summary(distinct)
+    ridges = {name: _RIDGE * spread for name, spread in zip(FEATURES, corpus.spreads)}
+    estimator = RobustCovariance(ridges, support, _TOLERANCE)
+    estimates = _fit_peers(distinct, estimator, corpus, prior_texts)
+    release(distinct)
+
+    noise = 1 + F.try_divide(F.lit(corpus.typical_words), "n_words")
+    squared = F.col("squared_distance") / noise
+    near = squared <= chi_square_quantile(confidence, len(FEATURES))
+    return estimator.with_distance(points, estimates).select(
+        *statistics.drop("lang", "source", "point_id").columns,
         (~F.col("base_failed") & near).alias("kept"),
-        F.sqrt("squared_distance").alias("distance"),
+        F.sqrt(squared).alias("distance"),
         F.col("group").alias("peers"),
     )
 
@@ -76,26 +97,46 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _statistics(docs: DataFrame) -> DataFrame:
+    counts = F.inline_outer(F.array(text_statistics(F.col("text"))))
     counted = texts(docs, "lang", "source").select(
-        "doc_id", "lang", "source", F.inline_outer(F.array(text_statistics(F.col("text"))))
+        "doc_id", "lang", "source", F.xxhash64("text").alias("point_id"), counts
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def _scopes(candidates: DataFrame, min_peers: int) -> DataFrame:
-    """Each ``cell`` of language and source, the three groups around it, and its ``peers``."""
-    around = F.array("cell", group_key("lang"), group_key())
-    cells = materialize(candidates.groupBy("cell", "lang").count(), "cells")
-    scopes = cells.select("cell", "count", F.posexplode(around).alias("width", "group"))
-    sizes = scopes.groupBy("group").agg(F.sum("count").alias("size"))
-    usable = (F.col("size") >= min_peers) | (F.col("group") == group_key())
-    return (
-        lookup(scopes, sizes, ["group"], spread=["cell"])
-        .groupBy("cell")
-        .agg(
-            F.min_by("group", F.when(usable, F.col("width"))).alias("peers"),
-            F.collect_list("group").alias("groups"),
-        )
-        .select("cell", "peers", F.explode("groups").alias("group"))
-    )
+def _summary(points: DataFrame) -> _Corpus:
+    """A spread is the median deviation from the median or, if most texts agree, the mean one."""
+    size, typical_words, *medians = points.selectExpr(
+        "count(*)",
+        f"coalesce(exp(median(rint(ln(n_words) * {_GRID})) / {_GRID}), 0D)",
+        *[f"coalesce(median({name}), 0D)" for name in FEATURES],
+    ).first()
+    deviations = [f"abs({name} - {median}D)" for name, median in zip(FEATURES, medians)]
+    spreads = points.selectExpr(
+        *[f"greatest(nvl(nullif(median({d}), 0), avg({d})), 1 / {_GRID})" for d in deviations]
+    ).first()
+    return _Corpus(size, typical_words, medians, [s / _NORMAL_MEDIAN_DEVIATION for s in spreads])
+
+
+def _fit_peers(
+    points: DataFrame, estimator: RobustCovariance, corpus: _Corpus, prior_texts: float
+) -> DataFrame:
+    """Fit each language with the corpus as its prior, and then each source with its language."""
+
+    def weight(texts_behind: str | int) -> str:
+        # A prior never weighs more than the texts that it was fitted to.
+        return f"1 / (1 / {prior_texts}D + 1 / greatest({texts_behind}, 1))"
+
+    peers = materialize(points.select("language", "group").distinct(), "peer-groups")
+    overall = estimator.prior(weight(corpus.size), corpus.medians, corpus.spreads)
+    priors = peers.selectExpr("language AS group").distinct().select("group", overall)
+    of_corpus = materialize(priors, "priors")
+    languages = estimator.fit(points.withColumn("group", F.col("language")), of_corpus)
+
+    own = estimator.fitted_prior(weight(f"n + {weight(corpus.size)}"))
+    priors = languages.select(F.col("group").alias("language"), own)
+    of_language = materialize(lookup(peers, priors, ["language"], spread=["group"]), "priors")
+    estimates = estimator.fit(points, of_language)
+    release(peers, of_corpus, languages, of_language)
+    return estimates

@@ -1,31 +1,29 @@
 """Minimum covariance determinant (MCD) estimates for many groups at once, in Spark SQL.
 
-The method is that of Rousseeuw and Van Driessen (1999): concentration steps refit each estimate
-to the half of the rows nearest to it, which can only lower its determinant. It runs from two
-deterministic starts, and adds a ridge as in Boudt et al. (2020), so that a feature on which
-most rows agree leaves the matrix invertible.
+The method is that of Rousseeuw and Van Driessen (1999): from two deterministic starts,
+concentration steps refit each estimate to the share of the rows nearest to it. A step is kept only
+if it lowers the determinant, so every fit comes to an end by itself.
 
-Every step reads all rows. It sums their moments by group and by thin shells of distance before
-the shuffle, so a group of any size costs at most a few thousand rows there.
+A step reads all rows of the groups that are still moving. It sums their moments by group and by
+thin shells of distance before the shuffle, so a group of any size costs a few thousand rows there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.operators.joins import lookup
 from opstally.runtime import materialize, release
 
 _SHELLS_PER_LOG_UNIT = 100
-# Shells blur distances a little, so two nearly equal estimates could alternate for ever.
-_MOST_STEPS = 50
 _REWEIGHTING_LEVEL = 0.975
 _NORMAL_INTERQUARTILE_RANGE = 1.349
+_FIT = ["group", "start"]
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -50,40 +48,55 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class RobustCovariance:
-    """Fits and applies MCD estimates over the feature columns named in ``least_spreads``.
+    """Fits and applies MCD estimates over the feature columns named in ``ridges``.
 
-    A feature's least spread is the standard deviation that it is granted in any case (the ridge).
-    ``support`` is the share of a group that its estimate must cover. Steps end once no
-    log-determinant falls by ``tolerance``, which usually takes under ten.
+    A feature's ridge is a small standard deviation that keeps every matrix invertible.
+    ``support`` is the share of a group that its estimate must cover, and a step must lower the
+    log-determinant by ``tolerance`` to be kept.
 
     Tables of points have ``group``, ``point_id`` and the features, all non-null. The starts take
     exact quartiles from counts per value, so features should be rounded to a grid.
+
+    A table of priors gives each ``group`` a ``prior``: imaginary rows that are part of every
+    subset, as in Boudt et al. (2020). They steady a small group, and fade as it grows.
     """
 
-    def __init__(
-        self, least_spreads: Mapping[str, float], support: float = 0.5, tolerance: float = 0.01
-    ):
-        if not 0.5 <= support < 1 or tolerance <= 0 or min(least_spreads.values()) <= 0:
-            raise ValueError("Support must lie in [0.5, 1); spreads and tolerance must be positive")
-        self._features = list(least_spreads)
-        self._ridges = [spread**2 for spread in least_spreads.values()]
-        self._axes = range(len(least_spreads))
+    def __init__(self, ridges: Mapping[str, float], support: float = 0.5, tolerance: float = 0.01):
+        if not 0.5 <= support < 1 or tolerance <= 0 or min(ridges.values()) <= 0:
+            raise ValueError("Support must lie in [0.5, 1); ridges and tolerance must be positive")
+        self._features = list(ridges)
+        self._ridges = [ridge**2 for ridge in ridges.values()]
+        self._axes = range(len(ridges))
         self._pairs = [(i, j) for j, i in combinations_with_replacement(self._axes, 2)]
         self._support = support
         self._tolerance = tolerance
 
-    def fit(self, points: DataFrame) -> DataFrame:
-        """Per group: its centre ``mean_i``, Cholesky factor ``factor_i_j`` and ``log_det``."""
-        estimates = materialize(self._starts(points), "estimates")
-        for step in range(_MOST_STEPS):
-            earlier = estimates
-            estimates = materialize(self._concentrate(points, earlier), "estimates")
-            # A start covers other rows than a step does, so their determinants do not compare.
-            settled = step > 0 and self._is_settled(earlier, estimates)
+    def fit(self, points: DataFrame, priors: DataFrame | None = None) -> DataFrame:
+        """The raw estimate of each group, refitted to all ``n`` rows that it finds unremarkable."""
+        raw = self.fit_raw(points, priors)
+        limit = chi_square_quantile(_REWEIGHTING_LEVEL, len(self._axes))
+        inliers = self._moments(f"squared_distance <= {limit}D")
+        moments = self._distances(points, raw, "inner").groupBy(_FIT).agg(*inliers)
+        refitted = self._estimate(moments, _REWEIGHTING_LEVEL, priors)
+        estimates = materialize(refitted.drop("start"), "estimates")
+        release(raw)
+        return estimates
+
+    def fit_raw(self, points: DataFrame, priors: DataFrame | None = None) -> DataFrame:
+        """Per group: the centre ``mean_i``, Cholesky factor ``factor_i_j`` and ``log_det``."""
+        starts = materialize(self._starts(points, priors), "estimates")
+        # A start covers other rows than a step does, so their determinants do not compare.
+        estimates = materialize(self._concentrate(points, starts, priors), "estimates")
+        release(starts)
+        while not (moving := estimates.where("moved")).isEmpty():
+            earlier, trials = estimates, self._concentrate(points, moving, priors)
+            both = earlier.withColumn("moved", F.lit(False)).unionByName(trials)
+            handicapped = F.expr(f"log_det + if(moved, {self._tolerance}D, 0)")
+            estimates = materialize(_first(both, _FIT, handicapped, "moved"), "estimates")
             release(earlier)
-            if settled:
-                break
-        return materialize(self._reweight(points, self._best(estimates)), "estimates")
+        best = materialize(_first(estimates, ["group"], "log_det", "start"), "estimates")
+        release(estimates)
+        return best
 
     def with_distance(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Add ``squared_distance`` from the group's estimate; null if the group has none."""
@@ -91,6 +104,28 @@ class RobustCovariance:
             *points.columns, "squared_distance"
         )
 
+    def prior(self, rows: str, means: Sequence[float], spreads: Sequence[float]) -> Column:
+        """A prior of uncorrelated features. ``rows`` is an expression for its weight."""
+        covariances = [f"{spreads[i] ** 2 if i == j else 0}D" for i, j in self._pairs]
+        return self._as_prior(rows, [f"{mean}D" for mean in means], covariances)
+
+    def fitted_prior(self, rows: str) -> Column:
+        """The estimate in each row of a fitted table, as a prior with the weight ``rows``."""
+        covariances = [
+            " + ".join(f"factor_{i}_{k} * factor_{j}_{k}" for k in range(j + 1))
+            for i, j in self._pairs
+        ]
+        return self._as_prior(rows, [f"mean_{i}" for i in self._axes], covariances)
+
+    def _as_prior(self, rows: str, means: Sequence[str], covariances: Sequence[str]) -> Column:
+        fields = ", ".join(self._named(means, covariances))
+        return F.expr(f"struct(double({rows}) AS n, {fields}) AS prior")
+
+    def _named(self, means: Sequence[str], covariances: Sequence[str]) -> list[str]:
+        return [f"{mean} AS mean_{i}" for i, mean in enumerate(means)] + [
+            f"{covariance} AS cov_{i}_{j}" for (i, j), covariance in zip(self._pairs, covariances)
+        ]
+
     def _distances(self, points: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
         rows = lookup(points, estimates, ["group"], spread=["point_id"], how=how)
         for i, feature in enumerate(self._features):
@@ -100,84 +135,83 @@ class RobustCovariance:
         squares = " + ".join(f"white_{i} * white_{i}" for i in self._axes)
         return rows.selectExpr("*", f"{squares} AS squared_distance")
 
-    def _starts(self, points: DataFrame) -> DataFrame:
+    def _starts(self, points: DataFrame, priors: DataFrame | None) -> DataFrame:
         """The classical estimate of the whole group, and its medians with their spreads."""
         summary = points.groupBy("group").agg(
-            *map(F.expr, self._moments()),
+            *self._moments(),
             *[
                 F.expr(f"percentile({feature}, array(0.25, 0.5, 0.75)) AS quartiles_{i}")
                 for i, feature in enumerate(self._features)
             ],
         )
-        classical = ["'classical' AS start", *self._mean_and_covariance(1.0)]
         spreads = [
             f"(quartiles_{i}[2] - quartiles_{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}D"
             for i in self._axes
         ]
-        medians = [
-            "'medians' AS start",
-            *[f"quartiles_{i}[1] AS mean_{i}" for i in self._axes],
-            *[f"pow({spreads[i] if i == j else 0}, 2) AS cov_{i}_{j}" for i, j in self._pairs],
-        ]
-        both = f"inline(array(struct({', '.join(classical)}), struct({', '.join(medians)})))"
-        return self._factorize(summary.selectExpr("group", both))
-
-    def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
+        medians = self._named(
+            [f"quartiles_{i}[1]" for i in self._axes],
+            [f"pow({spreads[i]}, 2)" if i == j else "0D" for i, j in self._pairs],
+        )
+        both = f"""inline(array(
+            struct('classical' AS start, {", ".join(self._mean_and_covariance(1.0))}),
+            struct('medians' AS start, {", ".join(medians)})))"""
+        return self._factorize(self._pooled(summary.selectExpr("group", "n", both), priors))
+
+    def _concentrate(
+        self, points: DataFrame, estimates: DataFrame, priors: DataFrame | None
+    ) -> DataFrame:
         """Refit to the nearest rows. The shell in which they end counts in proportion."""
         shell = F.floor(F.log1p("squared_distance") * _SHELLS_PER_LOG_UNIT).alias("shell")
-        shells = (
-            self._distances(points, estimates, "inner")
-            .groupBy("group", "start", shell)
-            .agg(*map(F.expr, self._moments()))
-        )
-        whole = Window.partitionBy("group", "start")
+        measured = self._distances(points, estimates, "inner")
+        shells = measured.groupBy(*_FIT, shell).agg(*self._moments())
+        whole = Window.partitionBy(_FIT)
         size, nearer = F.sum("n").over(whole), F.sum("n").over(whole.orderBy("shell")) - F.col("n")
-        wanted = F.floor(self._support * size + (1 - self._support) * (len(self._axes) + 1))
+        wanted = F.ceil(self._support * size)
         share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (wanted - nearer) / F.col("n")))
         nearest = (
             shells.withColumn("share", share)
-            .groupBy("group", "start")
+            .groupBy(_FIT)
             .agg(*[F.expr(f"sum(share * {name}) AS {name}") for name in shells.columns[3:]])
         )
-        return self._estimate(nearest, self._support)
+        return self._estimate(nearest, self._support, priors).withColumn("moved", F.lit(True))
 
-    def _is_settled(self, earlier: DataFrame, later: DataFrame) -> bool:
-        before = earlier.select("group", "start", F.col("log_det").alias("before"))
-        gains = later.join(before, ["group", "start"])
-        return not gains.where(F.col("before") - F.col("log_det") > self._tolerance).count()
-
-    def _best(self, estimates: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
-        return estimates.withColumn("place", place).where("place = 1").drop("place")
-
-    def _reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        """Refit to every row that the raw estimate finds unremarkable, for efficiency."""
-        limit = chi_square_quantile(_REWEIGHTING_LEVEL, len(self._axes))
-        inliers = self._distances(points, estimates, "inner").where(f"squared_distance <= {limit}D")
-        moments = inliers.groupBy("group", "start").agg(*map(F.expr, self._moments()))
-        return self._estimate(moments, _REWEIGHTING_LEVEL).drop("start")
-
-    def _moments(self) -> list[str]:
+    def _moments(self, counted: str = "true") -> list[Column]:
         x = self._features
-        return [
-            "count(*) AS n",
-            *[f"sum({x[i]}) AS sum_{i}" for i in self._axes],
-            *[f"sum({x[i]} * {x[j]}) AS sum_{i}_{j}" for i, j in self._pairs],
-        ]
-
-    def _estimate(self, moments: DataFrame, coverage: float) -> DataFrame:
+        terms = {
+            "n": "1D",
+            **{f"sum_{i}": x[i] for i in self._axes},
+            **{f"sum_{i}_{j}": f"{x[i]} * {x[j]}" for i, j in self._pairs},
+        }
+        return [F.expr(f"sum(if({counted}, {term}, 0D)) AS {name}") for name, term in terms.items()]
+
+    def _estimate(self, moments: DataFrame, coverage: float, priors: DataFrame | None) -> DataFrame:
         """An estimate from the inner rows, widened to be consistent at the normal distribution."""
         degrees = len(self._axes)
         widening = coverage / chi_square_cdf(chi_square_quantile(coverage, degrees), degrees + 2)
-        return self._factorize(
-            moments.selectExpr("group", "start", *self._mean_and_covariance(widening))
-        )
+        own = moments.selectExpr(*_FIT, "n", *self._mean_and_covariance(widening))
+        return self._factorize(self._pooled(own, priors))
 
     def _mean_and_covariance(self, widening: float) -> list[str]:
-        return [f"sum_{i} / n AS mean_{i}" for i in self._axes] + [
-            f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n AS cov_{i}_{j}"
-            for i, j in self._pairs
-        ]
+        n = "greatest(n, 1)"
+        scatter = [f"(sum_{i}_{j} - sum_{i} * sum_{j} / {n})" for i, j in self._pairs]
+        means = [f"sum_{i} / {n}" for i in self._axes]
+        return self._named(means, [f"{widening}D * {entry} / {n}" for entry in scatter])
+
+    def _pooled(self, own: DataFrame, priors: DataFrame | None) -> DataFrame:
+        """The mean and covariance of a group's own rows and its prior's together."""
+        if priors is None:
+            return own
+        gap = [f"(mean_{i} - prior.mean_{i})" for i in self._axes]
+        pooled = self._named(
+            [f"prior.mean_{i} + share * {gap[i]}" for i in self._axes],
+            [
+                f"""share * cov_{i}_{j}
+                    + (1 - share) * (prior.cov_{i}_{j} + share * {gap[i]} * {gap[j]})"""
+                for i, j in self._pairs
+            ],
+        )
+        weighed = own.join(priors, "group").selectExpr("*", "n / (n + prior.n) AS share")
+        return weighed.selectExpr(*_FIT, "n", *pooled)
 
     def _factorize(self, rows: DataFrame) -> DataFrame:
         """Replace the covariances by the Cholesky factor of the matrix with its ridge."""
@@ -190,9 +224,14 @@ class RobustCovariance:
             below = [f"({residual(i, j)}) / {pivot} AS factor_{i}_{j}" for i in self._axes[j + 1 :]]
             rows = rows.selectExpr("*", f"{pivot} AS factor_{j}_{j}", *below)
         return rows.selectExpr(
-            "group",
-            "start",
+            *_FIT,
+            "n",
             *[f"mean_{i}" for i in self._axes],
             *[f"factor_{i}_{j}" for i, j in self._pairs],
             f"2 * ({' + '.join(f'ln(factor_{i}_{i})' for i in self._axes)}) AS log_det",
         )
+
+
+def _first(rows: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")

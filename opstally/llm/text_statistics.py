@@ -9,13 +9,16 @@ from opstally.llm.corpus import WHITE_SPACE, let, lines, words
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
+FRESH_STRETCH = 100
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole, non-null text; all are 0 for an empty one.
 
-    - ``n_words``, ``n_distinct_words``, and ``word_chars``, the characters in words.
-    - ``n_symbols`` and ``n_capitals``: characters of ``SYMBOL``, and capital letters.
+    - ``n_words``, and ``word_chars``, the characters in words.
+    - ``n_fresh_words``: the distinct words of each stretch of a hundred, summed.
+    - ``n_symbols``: characters of ``SYMBOL``. ``n_marks``: all punctuation and symbols.
+    - ``n_capitals``: capital letters.
     - ``n_lines``: lines with a word. ``n_dup_lines``: those equal to an earlier line.
     - ``n_repeat_words``: words in any eight-word window that occurs more than once.
     """
@@ -29,7 +32,8 @@ def text_statistics(text: Column) -> Column:
             "n_dup_lines": F.size(all_lines) - F.size(F.array_distinct(all_lines)),
             "n_repeat_words": let(_window_hashes(hashes), _words_in_repeats),
             "n_lines": F.size(all_lines),
-            "n_distinct_words": F.size(F.array_distinct(hashes)),
+            "n_fresh_words": F.size(F.array_distinct(F.transform(hashes, _within_stretch))),
+            "n_marks": F.regexp_count(text, F.lit(r"[\p{P}\p{S}]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in fields.items()])
@@ -43,6 +47,10 @@ def text_statistics(text: Column) -> Column:
     )
 
 
+def _within_stretch(word_hash: Column, at: Column) -> Column:
+    return word_hash.bitwiseXOR(at - at % FRESH_STRETCH)
+
+
 def _window_hashes(hashes: Column) -> Column:
     starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
     return F.transform(

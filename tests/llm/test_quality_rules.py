@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from opstally.llm import quality_rules, queries
 from opstally.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from opstally.llm.text_statistics import text_statistics
 from tests.llm.corpora import documents, odd_documents, prose
-from tests.support import evaluate, read_rows, records
+from tests.support import evaluate, read_rows, records, tuples
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -65,6 +66,53 @@ def test_estimates_withstand_a_third_of_outliers_and_see_correlation(spark):
     assert min(distances[0], *distances[-1_000:]) > chi_square_quantile(0.9999, 2)
 
 
+def as_points(spark, clouds):
+    rows = [(str(n), at, *point) for n, each in enumerate(clouds) for at, point in enumerate(each)]
+    return spark.createDataFrame(rows, "group string, point_id long, x double, y double")
+
+
+def test_small_groups_reach_the_subset_that_an_exhaustive_search_finds(spark):
+    draw = np.random.default_rng(4)
+    clouds = draw.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], (6, 13))
+    clouds[:, :2] += draw.normal([3, -3], 1, (6, 2, 2))
+    # With a third outlier, one subset is clearly the best.
+    clouds = np.vstack([clouds + (np.arange(13) == 2)[:, None] * [-3, 3], clouds[:4]])
+    estimator = RobustCovariance({"x": 1e-6, "y": 1e-6}, support=0.75, tolerance=1e-9)
+    found = records(estimator.fit_raw(as_points(spark, clouds.tolist())).orderBy("group"))
+    places = []
+    for cloud, estimate in zip(clouds, found, strict=True):
+        subsets = np.array(list(combinations(cloud, 10)))
+        subsets = sorted(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        centre = pytest.approx([estimate["mean_0"], estimate["mean_1"]])
+        places.append([list(np.mean(subset, axis=0)) for subset in subsets].index(centre))
+    # Among nearly equal subsets, concentration may stop at a local minimum of the 286.
+    assert places[:6] == [0] * 6 and max(places) < 3
+
+
+def test_a_prior_steadies_a_small_group_and_fades_in_a_large_one(spark):
+    square = [[1.0, 0.0], [1.0, 2.0], [3.0, 0.0], [3.0, 2.0]]
+    estimator = RobustCovariance({"x": 0.01, "y": 0.01}, support=0.95)
+    points = as_points(spark, [square, square * 5, square * 500])
+    prior = estimator.prior("20", [0.0, 0.0], [2.0, 2.0])
+    estimates = estimator.fit(points, points.select("group").distinct().select("group", prior))
+    centres = [row["mean_0"] for row in records(estimates.orderBy("group"))]
+    assert centres == pytest.approx([2 * n / (n + 20) for n in (4, 20, 2_000)])
+
+
+def test_a_text_that_is_odd_only_in_how_two_statistics_combine_is_rejected(spark):
+    def sentences(seed, capital_every, stop_every):
+        words = [word.strip("äé") + "ba" for word in prose(seed, 600).split()]
+        words[::capital_every] = map(str.capitalize, words[::capital_every])
+        words[::-stop_every] = [f"{word[:-1]}." for word in words[::-stop_every]]
+        return " ".join(words)
+
+    rows = [(n, sentences(n, 6 + n % 10, 6 + n % 10)) for n in range(120)]
+    rows += [(n, rows[0][1]) for n in range(120, 400)]
+    rows += [(500, sentences(500, 7, 14)), (501, sentences(501, 14, 7))]
+    verdicts = quality_rules.judge_quality(documents(spark, rows), prior_texts=5)
+    assert tuples(verdicts.where("NOT kept"), "doc_id") == {(500,), (501,)}
+
+
 def test_a_text_is_judged_among_its_own_language_and_source(spark):
     def table(seed):
         return prose(seed, 100).replace(" ", " | ")
@@ -76,7 +124,7 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
     verdicts = records(quality_rules.judge_quality(documents(spark, rows)))
     found = {row["doc_id"]: row for row in verdicts}
     assert {doc_id for doc_id, row in found.items() if not row["kept"]} == {300, 301, 302, 303}
-    assert [found[at]["peers"] for at in (300, 301, 302)] == ['["en","news"]', '["en"]', "[]"]
+    assert all(found[n]["peers"] == f'["{lang}","{source}"]' for n, _, lang, source in rows)
     assert [doc_id for doc_id, row in found.items() if row["base_failed"]] == [303]
 
 
