@@ -1,9 +1,10 @@
 """Mixing sources to target weights on a low-discrepancy schedule, with DataFrame functions only.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of equal size. The
-slots of the mix are handed to the sources by the van der Corput sequence, so every stretch of
-the mix, not only the whole, holds the sources in proportion. A source's n-th slot gets its n-th
-block in shuffled order. Ranks and offsets are computed in slices, so no source meets in one task.
+Each source's documents are shuffled, laid end to end and cut into blocks of equal size. Slot i of
+the mix falls to the source in whose stretch of the cumulative weights the i-th van der Corput
+point lies, so every part of the mix, not only the whole, holds the sources in proportion. A source
+gives one block for each slot that it wins, and nothing else. Ranks and offsets are computed in
+slices, so no source meets in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from opstally.operators.joins import lookup
 from opstally.operators.ordering import with_rank, with_running_totals
 from opstally.runtime import materialize
 
+# A source wins at most a few slots more or less than its share, which this makes about 1% of it.
+_SLOTS_FOR_SMALLEST_TARGET = 512
+_SLOTS_WORTH_SMALLER_BLOCKS = 1 << 20
+
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, stored. A null text has size 0.
@@ -38,7 +43,7 @@ def cycling_weights(sizes: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Dat
 def source_targets(
     sizes: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 3
 ) -> DataFrame:
-    """``source``, ``source_size`` and ``target``, stored.
+    """``source``, ``source_size``, ``target``, and the ``cap`` on what it may give.
 
     The sources share ``budget_share`` of all sizes by weight. A target stops at ``max_epochs``
     times its source's size, and the excess is shared among the others until none is above.
@@ -68,25 +73,38 @@ def source_targets(
     weight_left = (all_weights or 0.0) - (F.col("weights") - F.col("weight"))
     level = filling.agg(F.max(F.try_divide(budget_left, weight_left))).first()[0] or 0.0
     target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select("source", "source_size", target.alias("target"), "cap")
+
+
+def fitting_block_size(targets: DataFrame, largest: int = 1024) -> int:
+    """A block size that is small beside the smallest target, unless that takes over 2^20 slots."""
+    smallest, total = targets.where("target > 0").agg(F.min("target"), F.sum("target")).first()
+    fine = (smallest or 0) / _SLOTS_FOR_SMALLEST_TARGET
+    return int(min(max(fine, (total or 0) / _SLOTS_WORTH_SMALLER_BLOCKS, 1), largest))
 
 
 def mix(sizes: DataFrame, targets: DataFrame, block_size: int = 1024, seed: int = 0) -> DataFrame:
     """The mix, as one row for each part of a document in a block.
 
-    The block in ``slot`` holds, from ``offset`` on, ``length`` units of ``doc_id`` from ``start``
-    on. ``epoch`` counts earlier passes over its ``source``. Slots give the order and have gaps.
+    The block in ``slot`` holds, from ``offset`` on, ``length`` of the ``size`` units of ``doc_id``
+    from ``start`` on. ``epoch`` counts earlier passes over its ``source``.
 
-    Each source gives exactly its rounded target; only its last block may be short. No document
-    returns before all others of its source have had their turn, and one of size 0 is never taken.
-    The result depends on the rows and the seed alone; ties fall to the smaller ``doc_id``.
+    There are as many slots as the targets fill, and each source comes within a few blocks of its
+    own. One that reaches its cap ends with a short block and leaves any further slot empty. A
+    source gives no document again before it has given all its others, and none of size 0. The
+    result depends on the rows and the seed alone; ties fall to the smaller ``doc_id``.
     """
-    quotas = targets.select(
+    sources = targets.select(
         group_key("source").alias("key"),
         "source_size",
-        F.round("target").cast("long").alias("quota"),
-    ).where("quota > 0")
-    slots = materialize(_schedule(quotas, block_size), "slots")
+        "cap",
+        F.round("target").cast("long").alias("weight"),
+    ).where("weight > 0")
+    slots = materialize(_schedule(sources, block_size), "slots").where(
+        (F.col("rank") - 1) * block_size < F.col("cap")
+    )
+    won = F.least(F.count("*") * block_size, F.min("cap")).alias("quota")
+    quotas = materialize(slots.groupBy("key", "source_size").agg(won), "quotas")
     blocks = slots.select("key", "source_size", (F.col("rank") - 1).alias("block")).withColumns(
         {
             "lap": F.floor(F.col("block") * block_size / F.col("source_size")),
@@ -98,60 +116,71 @@ def mix(sizes: DataFrame, targets: DataFrame, block_size: int = 1024, seed: int
     return (
         _block_contents(sizes, quotas, block_size, seed)
         .join(placed, ["key", "block"])
-        .select("slot", "offset", "source", "doc_id", "epoch", "start", "length")
+        .select("slot", "offset", "source", "doc_id", "size", "epoch", "start", "length")
     )
 
 
 def amounts_taken(sizes: DataFrame, mixture: DataFrame) -> DataFrame:
-    """``sizes`` with ``taken``: how much of each document the mix holds, repeats counted."""
-    parts = mixture.select("doc_id", "source", "length")
+    """``sizes`` with the amount ``taken``, repeats counted, and the ``first_slot`` that has any."""
+    parts = mixture.select("doc_id", "source", "length", "slot")
     return (
         sizes.select("doc_id", "source", "size")
         .unionByName(parts, allowMissingColumns=True)
         .groupBy("doc_id", "source")
-        .agg(F.sum("size").alias("size"), F.coalesce(F.sum("length"), F.lit(0)).alias("taken"))
+        .agg(
+            F.sum("size").alias("size"),
+            F.coalesce(F.sum("length"), F.lit(0)).alias("taken"),
+            F.min("slot").alias("first_slot"),
+        )
     )
 
 
-def repeat_as_taken(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each row of ``docs``, whole and unchanged, as many times as the mix takes it.
+def in_mixed_order(docs: DataFrame, mixture: DataFrame) -> DataFrame:
+    """Each row of ``docs``, whole and unchanged, whenever the mix takes it, in order of the slots.
 
     The one document per source in which the mix ends counts if at least half of it is taken.
     """
-    times = taken.where("size > 0 AND 2 * taken >= size").select(
-        "doc_id",
-        group_key("source").alias("key"),
-        F.expr("CAST((2 * taken + size) DIV (2 * size) AS int)").alias("times"),
+    key = group_key("source").alias("key")
+    turns = (
+        mixture.groupBy("doc_id", key, "size", "epoch")
+        .agg(F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place"))
+        .where("2 * taken >= size")
+        .select("doc_id", "key", "place.*")
     )
-    rows = docs.select("doc_id", group_key("source").alias("key"), F.struct("*").alias("row"))
-    return rows.join(times, ["doc_id", "key"]).select(F.inline(F.array_repeat("row", "times")))
+    rows = docs.select("doc_id", key, F.struct("*").alias("row"))
+    return rows.join(turns, ["doc_id", "key"]).orderBy("slot", "offset").select("row.*")
 
 
-def _schedule(quotas: DataFrame, block_size: int) -> DataFrame:
-    """Every ``slot`` that falls to a source, and its ``rank`` among that source's slots.
+def _schedule(sources: DataFrame, block_size: int) -> DataFrame:
+    """Every ``slot`` with the source that wins it, and its ``rank`` among that source's slots.
 
-    The first 2^m van der Corput points are the multiples of 2^-m, each once. With cumulative
-    weights counted in blocks, each source thus gets exactly its blocks; later points stay idle.
-    Points meet intervals in as many equal cells as there are sources, so the join compares at
-    most two pairs per point in all, and its small side does not grow with the corpus.
+    Points and cumulative weights are whole multiples of 2^-bits, so they compare exactly. They meet
+    in as many equal cells as there are sources, so the join compares at most two pairs per point
+    in all, and its small side does not grow with the corpus.
     """
-    counted = quotas.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) DIV {block_size}"))
-    all_blocks, sources = counted.selectExpr("coalesce(sum(blocks), 0)", "count(*)").first()
-    bits, cell_width = max(all_blocks - 1, 1).bit_length(), all_blocks // max(sources, 1) + 1
+    total, count = sources.selectExpr("coalesce(sum(weight), 0)", "count(*)").first()
+    slots = -(-total // block_size)
+    bits = max(slots - 1, 1).bit_length()
+    cell_width = (1 << bits) // max(count, 1) + 1
     points = (
-        quotas.sparkSession.range(1 << bits)
+        sources.sparkSession.range(slots)
         .select(F.col("id").alias("slot"), _radical_inverse("id", bits).alias("point"))
-        .where(F.col("point") < all_blocks)
         .withColumn("cell", F.expr(f"point DIV {cell_width}"))
     )
+
+    def first_point_from(weight: str) -> Column:
+        return F.expr(f"(CAST({weight} AS decimal(19)) * {1 << bits} + {total - 1}) DIV {total}")
+
+    bounds = {"lower": first_point_from("reached - weight"), "upper": first_point_from("reached")}
     intervals = (
-        with_running_totals(counted, [], ["key"], {"upper": F.col("blocks")})
-        .withColumn("lower", F.col("upper") - F.col("blocks"))
+        with_running_totals(sources, [], ["key"], {"reached": F.col("weight")})
+        .withColumns(bounds)
+        .where("lower < upper")
         .withColumn("cell", _cells_touched("lower", "upper", cell_width))
     )
     compared = lookup(points, intervals, ["cell"], spread=["slot"], how="inner")
     owned = compared.where("lower <= point AND point < upper")
-    return with_rank(owned.select("key", "source_size", "slot"), ["key"], ["slot"])
+    return with_rank(owned.select("key", "source_size", "cap", "slot"), ["key"], ["slot"])
 
 
 def _radical_inverse(index: str, bits: int) -> Column:

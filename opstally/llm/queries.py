@@ -125,17 +125,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_amounts(docs: DataFrame) -> DataFrame:
-    """Per document: its ``size``, its source's size and ``target``, and the words ``taken``."""
-    sizes = mixing.document_sizes(docs)
-    targets = mixing.source_targets(sizes, mixing.cycling_weights(sizes))
-    taken = mixing.amounts_taken(sizes, mixing.mix(sizes, targets))
+    """Per document: ``size``, its source's size and ``target``, ``taken`` and ``first_slot``."""
+    sizes, targets, mixture = cycling_mix(docs)
     key = group_key("source")
     return lookup(
-        taken.withColumn("key", key),
+        mixing.amounts_taken(sizes, mixture).withColumn("key", key),
         targets.withColumn("key", key).drop("source"),
         ["key"],
         spread=["doc_id"],
-    ).select("doc_id", "size", "source_size", "target", "taken", "source")
+    ).select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+
+
+def cycling_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes in words, the targets and the mix of sources that weigh 1, 2, 3 in turn."""
+    sizes = mixing.document_sizes(docs)
+    targets = mixing.source_targets(sizes, mixing.cycling_weights(sizes))
+    return sizes, targets, mixing.mix(sizes, targets, mixing.fitting_block_size(targets))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
+import math
 import random
+import struct
+from bisect import bisect
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import accumulate, batched
 
 import pytest
+import xxhash
 
 from opstally.llm import mixing, queries
 from tests.llm.corpora import documents, odd_documents
@@ -27,54 +33,107 @@ def test_the_excess_of_capped_sources_is_shared_again_and_again(spark):
     assert dict(tuples(targets, "source", "target")) == expected
 
 
-def test_the_mix_is_exact_even_throughout_and_the_same_on_any_cluster(spark):
+def plain_targets(totals, weights):
+    capped = {}
+    while True:
+        left = sum(totals.values()) - sum(capped.values())
+        open_weight = sum(weights[name] for name in totals if name not in capped)
+        shares = {name: left * weights[name] / open_weight for name in totals if name not in capped}
+        over = {name: 3 * totals[name] for name in shares if shares[name] > 3 * totals[name]}
+        if not over:
+            return capped | shares
+        capped |= over
+
+
+def lot(*values):
+    """Spark's ``xxhash64`` of a seed of 0 and then some packed values."""
+    digest = 42
+    for value in struct.pack("<i", 0), *values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def plain_mix(rows, targets, block):
+    """The slot and offset of every word, found by walking the van der Corput sequence."""
+    weights = {name: int(target + 0.5) for name, target in sorted(targets.items())}
+    total, won = sum(weights.values()), defaultdict(list)
+    for slot in range(math.ceil(total / block)):
+        point = sum(Fraction(int(bit), 2 << at) for at, bit in enumerate(reversed(f"{slot:b}")))
+        won[list(weights)[bisect(list(accumulate(weights.values())), point * total)]].append(slot)
+    placed = {}
+    for name, slots in won.items():
+        own, stream = [(n, size) for n, source, size in rows if source == name], []
+        for epoch in range(3):
+            own.sort(key=lambda doc: lot(struct.pack("<i", epoch), struct.pack("<q", doc[0])))
+            stream += [(name, n, epoch, at) for n, size in own for at in range(size)]
+        blocks, key = list(batched(stream, block))[: len(slots)], f'["{name}"]'.encode()
+        lots = [lot(key, struct.pack("<q", n)) for n in range(len(blocks))]
+        order = sorted(range(len(blocks)), key=lambda n: (3 * n * block // len(stream), lots[n]))
+        for slot, number in zip(slots, order):
+            placed |= {(slot, offset): word for offset, word in enumerate(blocks[number])}
+    return placed
+
+
+def word_by_word(mixture):
+    return sorted(
+        ((part.slot, part.offset + at), (part.source, part.doc_id, part.epoch, part.start + at))
+        for part in mixture.collect()
+        for at in range(part.length)
+    )
+
+
+def test_targets_and_every_words_place_match_a_plain_schedule(spark):
     draw = random.Random(1)
-    rows = [(n, draw.choice("aaaaaabbbc"), draw.randint(0, 90)) for n in range(900)]
-    sizes = spark.createDataFrame(rows, SIZES)
-    weights = spark.createDataFrame([("a", 2.0), ("b", 4.0), ("c", 2.0)], WEIGHTS)
-    targets = mixing.source_targets(sizes, weights)
-    parts = records(mixing.mix(sizes, targets, block_size=32).orderBy("slot", "offset"))
+    rows = [(n, draw.choice("a" * 12 + "bbbbbbccd"), draw.randint(0, 90)) for n in range(900)]
+    sizes, weights = spark.createDataFrame(rows, SIZES), {"a": 2.0, "b": 4.0, "c": 2.0, "d": 3.0}
+    totals = {name: sum(size for _, own, size in rows if own == name) for name in weights}
+    expected = plain_targets(totals, weights)
+    targets = mixing.source_targets(sizes, spark.createDataFrame(weights.items(), WEIGHTS))
+    assert dict(tuples(targets, "source", "target")) == pytest.approx(expected)
+
+    words = word_by_word(mixing.mix(sizes, targets, block_size=32))
+    assert words == sorted(plain_mix(rows, expected, 32).items())
     with session_settings(spark, AS_IF_LARGE):
-        again = mixing.mix(sizes.repartition(5), targets, block_size=32)
-        assert records(again.orderBy("slot", "offset")) == parts
-
-    filled, owners, by_source, uses = Counter(), {}, Counter(), defaultdict(Counter)
-    for part in parts:
-        assert part["offset"] == filled[part["slot"]]
-        assert owners.setdefault(part["slot"], part["source"]) == part["source"]
-        filled[part["slot"]] += part["length"]
-        by_source[part["source"]] += part["length"]
-        uses[part["doc_id"]].update(range(part["start"], part["start"] + part["length"]))
-    assert max(filled.values()) == 32 and sum(size < 32 for size in filled.values()) <= 3
-    assert by_source == pytest.approx(dict(tuples(targets, "source", "target")), abs=0.5)
-    for source in "abc":
-        turns = {uses[n][at] for n, own, size in rows if own == source for at in range(size)}
-        assert max(turns) <= min(min(turns) + 1, 3)
-
-    order = list(owners.values())
+        assert word_by_word(mixing.mix(sizes.repartition(5), targets, block_size=32)) == words
+
+    assert Counter(word[0] for _, word in words) == pytest.approx(expected, abs=4 * 32)
+    order = [word[0] for (_, offset), word in words if not offset]
+    share = expected["b"] / sum(totals.values())
     for length in range(len(order)):
-        assert abs(order[:length].count("b") - length / 2) < 4
+        assert abs(order[:length].count("b") - length * share) < 4
+
+
+def test_blocks_shrink_with_the_smallest_target_but_slots_stay_bounded(spark):
+    def size(*targets):
+        rows = [(float(target),) for target in targets]
+        return mixing.fitting_block_size(spark.createDataFrame(rows, "target double"))
+
+    assert [size(), size(0, 5_120, 9_000), size(3, 2**26), size(1e9, 1e12)] == [1, 10, 64, 1024]
 
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    taken = queries.mixed_amounts(docs).orderBy("doc_id")
-    found = records(taken)
+    sizes, targets, mixture = queries.cycling_mix(docs)
+    assert dict(tuples(targets, "source", "target")) == {None: 0, "web": 119_880, "books": 420}
+    found = records(mixing.amounts_taken(sizes, mixture).orderBy("doc_id"))
     assert [row["size"] for row in found] == [0, 0, 0, 120_000, 160, 70, 70]
-    assert [row["target"] for row in found] == [0, 119_880, 0, 119_880, 119_880, 420, 420]
-    assert [row["taken"] for row in found[:3] + found[5:]] == [0, 0, 0, 210, 210]
-    assert found[3]["taken"] + found[4]["taken"] == 119_880
-    times = Counter(row["doc_id"] for row in records(mixing.repeat_as_taken(docs, taken)))
-    assert times - Counter({4: 2}) == {3: 1, 6: 3, 2**62: 3}
+    assert [(row["taken"], row["first_slot"]) for row in found[:3]] == [(0, None)] * 3
+    assert found[3]["taken"] + found[4]["taken"] == pytest.approx(119_880, abs=4)
+    assert all(206 <= row["taken"] <= 210 for row in found[5:])
+    order = [row["doc_id"] for row in records(mixing.in_mixed_order(docs, mixture))]
+    assert Counter(order) - Counter({4: 2}) == {3: 1, 6: 3, 2**62: 3}
+    first_slots = {row["doc_id"]: row["first_slot"] for row in found}
+    assert list(dict.fromkeys(order)) == sorted(set(order), key=first_slots.get)
     assert not records(queries.mixed_amounts(documents(spark, [])))
 
 
-def test_the_job_meets_every_target(spark, sample_dir):
+def test_the_job_comes_near_every_target(spark, sample_dir):
     taken, targets, total = Counter(), {}, 0
     for row in records(queries.source_mix(spark, sample_dir)):
         assert 0 <= row["taken"] <= 3 * row["size"]
+        assert (row["first_slot"] is None) == (row["taken"] == 0)
         taken[row["source"]] += row["taken"]
         targets[row["source"]] = row["target"]
         total += row["size"]
-    assert taken == pytest.approx(targets, abs=0.5)
+    assert taken == pytest.approx(targets, rel=0.01)
     assert sum(targets.values()) == pytest.approx(total)

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -37,7 +38,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids("line_dedup") - ids("simhash_near_dedup") == {21: 1}
     assert ids("source_mixing")[20] == 3 and ids("source_mixing").total() == 10
     assert ids("best_fit_packing") == ids("source_mixing")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("*/*"))
     whole = records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert len(set(scratch.glob("*/*")) - earlier) == 1
     assert sorted(map(str, whole)) == sorted(map(str, seen["best_fit_packing"]))
 
 
