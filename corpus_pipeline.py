@@ -8,18 +8,21 @@ is a value like any other, texts are taken whole, and no documents give no rows.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.llm import line_dedup, mixing, packing, quality_rules, queries, simhash
 from opstally.llm.corpus import DOCUMENT_COLUMNS, read_corpus
-from opstally.runtime import materialize, release
+from opstally.runtime import materialize_result, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, empty and repetitive texts, and outliers among their language and source.
 
-    Repeated rows stay or go together.
+    Repeated rows, and equal texts of one language and source, stay or go together. A text exactly
+    on the limit stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return quality_rules.drop_rejected(docs, quality_rules.judge_quality(docs))
@@ -41,16 +44,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row zero to three times, under its own id, so that sources meet their weights.
 
-    Texts without words are never taken, and repeated rows are taken equally often.
+    Rows come in the order of their slots. Texts without words are never taken, repeated rows are
+    taken equally often, and documents that tie in the shuffle go by their ids.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return mixing.repeat_as_taken(docs, queries.mixed_amounts(docs))
+    *_, mixture = queries.cycling_mix(docs)
+    return mixing.in_mixed_order(docs, mixture)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every row, repeats included, their places in sequences of 1024.
 
-    An empty text is its end id. ``packing.assemble_sequences`` turns the result into sequences.
+    An empty text is its end id, and pieces of equal length take the same places in every run.
+    ``packing.assemble_sequences`` turns the result into sequences.
     """
     packed = packing.pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
@@ -69,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_corpus(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES):
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        earlier = docs
+        docs = materialize_result(functools.partial(stage, spark, earlier, sf_dir), name)
         if number:
             release(earlier)
     return docs
