@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import ipaddress
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import regex
 
-from opstally.llm.person_names import GENDERED_ENDINGS, GENDERS, INTRODUCTIONS, PARTICLES, TITLES
+from opstally.llm.name_finding import NAME, SURE, Sighting, name_spans, sightings, stem
+from opstally.llm.person_names import GENDERS
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_NAME = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:Ma?c|O['’])?\p{Lu}\p{Ll}++"
 
 # Patterns with one named group per kind, each behind a cheap sign that it could match at all.
 _DETECTORS = [
@@ -41,31 +42,11 @@ _DETECTORS = [
                   \d{{3,4}} [ .-] \d{{4}}
                 | (?<!\d[ ]) \d{{3}} [ ] \d{{3,4}} [ ] \d{{4}} (?![ ]\d)
                 | \+\d (?:[ .-]?\d){{7,14}} )
-            | (?P<street> [0-9]{{1,5}} (?:[ ]{_NAME}){{1,3}} )
+            | (?P<street> [0-9]{{1,5}} (?:[ ]{NAME}){{1,3}} )
                 (?=[ ] (?: Street | Road | Avenue | Boulevard | Lane | Drive ) \b)
             ) (?!\w)""",
     }.items()
 ]
-_NAME_OPENERS = frozenset([*TITLES, *map(str.capitalize, GENDERS)])
-_INITIALS = "".join(sorted({word[0] for word in _NAME_OPENERS}))
-_INTRODUCTIONS = [*INTRODUCTIONS, *map(str.capitalize, INTRODUCTIONS)]
-_BEFORE_CAPITAL = regex.compile(
-    rf"[{_INITIALS}]\p{{Ll}}{{1,15}}+(?=\.? (?:\L<particles> ){{0,2}}\p{{Lu}})", particles=PARTICLES
-)
-_PERSON = regex.compile(
-    rf"""\b (?: (?: (?P<title>\L<titles>) \.?[ ] ){{1,3}}+
-              | \L<introductions> [ ]
-              | (?P<given>\L<given>) [ -] )
-        (?: (?P<given>\L<given>) [ -] ){{0,3}} (?: (?P<given>{_NAME}) [ ] )? (?: \p{{Lu}} \.[ ] )?
-        (?: \L<particles> [ ] ){{0,2}} (?! \L<titles> \b )
-        (?P<family>{_NAME}) (?: - (?P<family>{_NAME}) )? \b""",
-    regex.VERBOSE,
-    titles=list(TITLES),
-    introductions=_INTRODUCTIONS,
-    given=[name.capitalize() for name in GENDERS],
-    particles=PARTICLES,
-)
-_CAPITALIZED = regex.compile(r"\b(?:O['’])?\p{Lu}\p{L}++")
 _NAMED_MAILBOX = regex.compile(
     r"""(?P<given_name> \L<given> ) [._-]
         (?P<family_name> [\p{Latin}\p{Cyrillic}\p{Greek}]{2,}+ ) (?= [\d._-]*+ [@+] )""",
@@ -73,6 +54,10 @@ _NAMED_MAILBOX = regex.compile(
     given=list(GENDERS),
 )
 _COUNTRY_CODE = regex.compile(r"\+(?:\d{1,3}\b|[17]|\d\d)")
+# The first digits and lengths that card networks issue, and words that announce a card's number.
+_ISSUED = regex.compile(r"2[2-7]\d{14}|3\d{13,15}|4\d{12}(?:\d{3}){0,2}|[56]\d{15,18}")
+_CARD_WORD = regex.compile(r"(?i)\b(?:cards?|visa|mastercard|amex|carte|\w*karte|tarjeta)\b")
+_CARD_WORD_REACH = 40
 
 
 class Mention(NamedTuple):
@@ -88,12 +73,22 @@ class Mention(NamedTuple):
     gender: str | None = None
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order. Of two that overlap, the earlier, then longer, holds."""
+def find_mentions(text: str, people: Iterable[Sighting] | None = None) -> list[Mention]:
+    """The mentions in a text, in order. Of two that overlap, the earlier, then longer, holds.
+
+    ``people`` are those of the text's sightings that are names; by default, the sure ones.
+    """
     matched = list(_patterns(text))
-    in_mailboxes = {m.value: m.kind for m in matched if m.kind in _NAMED_MAILBOX.groupindex}
+    in_mailboxes = [
+        Sighting((given.value,), (family.value,), SURE)
+        for given, family in pairwise(matched)
+        if given.kind == "given_name"
+    ]
+    if people is None:
+        people = [one for one in sightings(text) if one.evidence == SURE]
+    names = starmap(Mention, name_spans(text, [*in_mailboxes, *people]))
     mentions, reached = [], 0
-    for found in sorted([*matched, *_names(text, in_mailboxes)], key=lambda m: (m.start, -m.end)):
+    for found in sorted([*matched, *names], key=lambda m: (m.start, -m.end)):
         if found.start >= reached:
             mentions.append(found)
             reached = found.end
@@ -110,14 +105,28 @@ def iban_remainder(number: str) -> int:
     return int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97
 
 
+def luhn_remainder(digits: str) -> int:
+    """0 for a valid card number."""
+    doubled = [sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2]]
+    return (sum(doubled) + sum(map(int, digits[::-2]))) % 10
+
+
 def _patterns(text: str) -> Iterator[Mention]:
     for sign, pattern in _DETECTORS:
         for match in pattern.finditer(text) if sign.search(text) else ():
             kind = match.lastgroup
-            if value := _canonical(kind, match[kind]):
+            value = _canonical(kind, match[kind])
+            if value and (kind != "card" or _is_card(value, match)):
                 yield from _parts(Mention(*match.span(kind), kind, value), text)
 
 
+def _is_card(digits: str, match: regex.Match) -> bool:
+    """Timestamps, ISBNs and order numbers are not. A mistyped card is, if it is written as one."""
+    before = match.string[max(match.start() - _CARD_WORD_REACH, 0) : match.start()]
+    written_as_card = not match["card"].isdecimal() or _CARD_WORD.search(before)
+    return bool(_ISSUED.fullmatch(digits) and (written_as_card or not luhn_remainder(digits)))
+
+
 def _parts(whole: Mention, text: str) -> list[Mention]:
     """An e-mail address that spells a name mentions that person; only the rest is an address."""
     named = whole.kind == "email" and _NAMED_MAILBOX.match(text, whole.start, whole.end)
@@ -125,7 +134,7 @@ def _parts(whole: Mention, text: str) -> list[Mention]:
         return [whole]
     return [
         Mention(*named.span("given_name"), "given_name", named["given_name"].lower()),
-        Mention(*named.span("family_name"), "family_name", _stem(named["family_name"].lower())),
+        Mention(*named.span("family_name"), "family_name", stem(named["family_name"].lower())),
         Mention(named.end(), whole.end, "email", text[named.end() : whole.end].lower()),
     ]
 
@@ -151,35 +160,3 @@ def _canonical(kind: str, written: str) -> str | None:
                 return None
     national = _COUNTRY_CODE.sub("", written)
     return "".join(str(unicodedata.decimal(sign)) for sign in national if sign.isdecimal())
-
-
-def _names(text: str, known: dict[str, str]) -> Iterator[Mention]:
-    """Names after a title, an introduction or a common given name, and wherever else they stand.
-
-    ``known`` gives the kinds of the names that the text has shown in another way.
-    """
-    is_introduced = known or any(phrase in text for phrase in _INTRODUCTIONS)
-    if not is_introduced and _NAME_OPENERS.isdisjoint(_BEFORE_CAPITAL.findall(text)):
-        return
-    kinds, genders = dict(known), {}
-    for match in _PERSON.finditer(text):
-        given = {name.lower() for name in match.captures("given")}
-        family = {name.lower() for name in match.captures("family")}
-        if given.isdisjoint(family):
-            kinds |= dict.fromkeys(map(_stem, family), "family_name")
-            kinds |= dict.fromkeys(given, "given_name")
-            for gender in filter(None, map(TITLES.get, match.captures("title"))):
-                genders |= dict.fromkeys(given.difference(GENDERS), gender)
-    for match in _CAPITALIZED.finditer(text) if kinds else ():
-        name, stem = match[0].lower(), _stem(match[0].lower())
-        if kinds.get(name) == "given_name":
-            yield Mention(*match.span(), "given_name", name, genders.get(name))
-        elif stem in kinds:
-            yield Mention(*match.span(), "family_name", stem)
-
-
-def _stem(family_name: str) -> str:
-    for ending in GENDERED_ENDINGS:
-        if family_name.endswith(ending) and len(family_name) > len(ending) + 1:
-            return family_name.removesuffix(ending)
-    return family_name

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import hmac
 import ipaddress
 import string
 import unicodedata
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from random import Random
 
-from opstally.llm.entities import iban_remainder, spells_name
-from opstally.llm.person_names import gender_of, invent_name, script_of
+from opstally.llm.entities import iban_remainder, luhn_remainder, spells_name
+from opstally.llm.person_names import Choose, gender_of, invent_name, least_length, script_of
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A format whose values are nearly used up is widened after this many collisions, again and again.
-_ATTEMPTS_PER_WIDTH = 6
+# Kinds that have no fixed length, so that a longer value has the same format.
+NAME_KINDS = ("given_name", "family_name", "street")
+
+_MOST_VALUES = 1 << 62
+_ANY_ADDRESS = "*.*.*.*"
+_OCTETS = {"0": range(10), "00": range(10, 100), "000": range(100, 256), "*": range(256)}
 _HEX_DIGIT = "#"
 _ALPHABETS = {
     "LATIN": string.ascii_lowercase,
@@ -23,21 +30,62 @@ _ALPHABETS = {
 }
 
 
+@dataclass(frozen=True)
+class Surrogator:
+    """Everything that needs the key."""
+
+    key: bytes = field(repr=False)
+
+    def digest(self, *parts: str) -> bytes:
+        return hmac.digest(self.key, "\0".join(parts).encode(), "sha256")[:16]
+
+    def draw(self, entity: bytes, kind: str, shape: str, attempt: int) -> str:
+        """Attempt 0 is the entity's own draw. Attempts 1 to ``capacity`` run through all values."""
+        if not attempt:
+            return invent(kind, shape, Random(self.digest("draw", entity.hex(), "0")).choice)
+        number = self._permuted(attempt - 1, capacity(kind, shape), f"{kind} {shape}")
+        return invent(kind, shape, _Dial(number).choose)
+
+    def _permuted(self, number: int, size: int, context: str) -> int:
+        """A keyed permutation below ``size``: a Feistel network, repeated until it lands there."""
+        side = 1 << (size.bit_length() + 1) // 2
+        while True:
+            left, right = divmod(number, side)
+            for step in "1234":
+                mask = int.from_bytes(self.digest("order", context, step, str(right))) % side
+                left, right = right, left ^ mask
+            if (number := left * side + right) < size:
+                return number
+
+
+@dataclass
+class _Dial:
+    """Reads a series of choices off one number, like the wheels of a counter."""
+
+    number: int
+    positions: int = 1
+
+    def choose(self, options: Sequence) -> object:
+        self.number, digit = divmod(self.number, len(options))
+        self.positions = min(self.positions * len(options), _MOST_VALUES)
+        return options[digit]
+
+
 def shape_of(kind: str, value: str, gender: str | None = None) -> str:
     """All that a lookalike keeps of a value: layout, script, gender, card network or country."""
     match kind:
         case "given_name":
-            return f"{script_of(value[0])} {gender or gender_of(value)}"
+            return f"{script_of(value[0])} {gender or gender_of(value)} {least_length(value)}"
         case "family_name":
-            return script_of(value[0])
+            return f"{script_of(value[0])} any {least_length(value)}"
         case "street":
             number, *names = value.split()
-            return " ".join([_layout(number), *[script_of(name[0]) for name in names]])
+            return " ".join([_layout(number), *[script_of(name[0]) for name in names], "1"])
         case "email":
             address, dot, top_level = value.rpartition(".")
             return _layout(address) + dot + top_level
         case "card":
-            return value[0] + _layout(value[1:]) + ("" if luhn_remainder(value) else " valid")
+            return value[:2] + _layout(value[2:]) + ("" if luhn_remainder(value) else " valid")
         case "iban":
             return value[:2] + _layout(value[4:])
         case "ipv6":
@@ -47,37 +95,55 @@ def shape_of(kind: str, value: str, gender: str | None = None) -> str:
     return _layout(value)
 
 
-def invent(kind: str, shape: str, attempt: int, random: Random) -> str:
+def invent(kind: str, shape: str, choose: Choose) -> str:
     """A canonical value of that kind and shape. Check digits hold where the original's did."""
-    widening = "0" * (attempt // _ATTEMPTS_PER_WIDTH)
     match kind:
         case "given_name" | "family_name":
-            script, _, gender = shape.partition(" ")
-            return invent_name(script, gender, attempt, random)
+            script, gender, length = shape.split()
+            return invent_name(script, gender, int(length), choose)
         case "street":
-            digits, *scripts = shape.split()
-            number = str(random.randrange(10 ** (len(digits) - 1), 10 ** len(digits)))
-            return " ".join([number, *[invent_name(each, "", attempt, random) for each in scripts]])
+            digits, *scripts, length = shape.split()
+            names = [invent_name(script, "any", int(length), choose) for script in scripts]
+            return " ".join([str(choose(range(10 ** len(digits[1:]), 10 ** len(digits)))), *names])
         case "email":
             address, dot, top_level = shape.rpartition(".")
-            drawn = _fill(address.replace("@", f"{widening}@"), random) + dot + top_level
+            drawn = _fill(address, choose) + dot + top_level
             # Addresses that spell a name are put together from parts, and must not meet this one.
-            return invent(kind, shape, attempt, random) if spells_name(drawn) else drawn
+            return invent(kind, shape, choose) if spells_name(drawn) else drawn
         case "card":
             layout, _, valid = shape.partition(" ")
-            body = layout[0] + _fill(layout[2:] + widening, random)
-            error = 0 if valid else random.randrange(1, 10)
+            body = layout[:2] + _fill(layout[3:], choose)
+            error = 0 if valid else choose(range(1, 10))
             return body + str((error - luhn_remainder(body + "0")) % 10)
         case "iban":
-            country, account = shape[:2], _fill(shape[2:] + widening, random)
+            country, account = shape[:2], _fill(shape[2:], choose)
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-        case "ipv4" if len(widening) < 2:
-            octets = {"0": range(1, 10), "00": range(10, 100), "000": range(100, 256)}
-            choices = [range(256) if widening else octets[part] for part in shape.split(".")]
-            return ".".join(str(random.choice(choice)) for choice in choices)
-        case "ipv4" | "ipv6":
-            return ipaddress.IPv6Network("2001:db8::/32")[random.getrandbits(96)].compressed
-    return _fill(shape + widening, random)
+        case "ipv4":
+            return ".".join(str(choose(_OCTETS[part])) for part in shape.split("."))
+        case "ipv6":
+            groups = ":".join(f"{choose(range(1 << 16)):x}" for _ in range(6))
+            return ipaddress.IPv6Address(f"2001:db8:{groups}").compressed
+    return _fill(shape, choose)
+
+
+def capacity(kind: str, shape: str) -> int:
+    """How many values a format has, or a number that no corpus can use up."""
+    invent(kind, shape, (dial := _Dial(0)).choose)
+    return dial.positions
+
+
+def wider(kind: str, shape: str) -> str:
+    """The format of the same kind to turn to when this one is used up."""
+    if kind in NAME_KINDS:
+        rest, _, length = shape.rpartition(" ")
+        return f"{rest} {int(length) + 1}"
+    if kind == "email":
+        return shape.replace("@", "0@")
+    if kind in ("phone", "secret"):
+        return f"{shape}0"
+    if kind == "ipv4" and shape != _ANY_ADDRESS:
+        return _ANY_ADDRESS
+    raise ValueError(f"Over half of all {kind} values of the form {shape} are in the corpus")
 
 
 def spell_like(written: str, kind: str, value: str, lookalike: str) -> str:
@@ -92,7 +158,7 @@ def spell_like(written: str, kind: str, value: str, lookalike: str) -> str:
         return "".join(signs) + lookalike[len(value) :]
     if kind == "street":
         return lookalike.title()
-    if kind == "family_name":
+    if kind in NAME_KINDS:
         lookalike += written.lower().removeprefix(value)
     if kind != "secret" and written.isupper():
         return lookalike.upper()
@@ -101,18 +167,12 @@ def spell_like(written: str, kind: str, value: str, lookalike: str) -> str:
     return lookalike
 
 
-def luhn_remainder(digits: str) -> int:
-    """0 for a valid card number."""
-    doubled = [sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2]]
-    return (sum(doubled) + sum(map(int, digits[::-2]))) % 10
-
-
 def _layout(value: str) -> str:
     return "".join(_peers(sign)[0] for sign in value)
 
 
-def _fill(layout: str, random: Random) -> str:
-    return "".join(random.choice(_peers(sign)) for sign in layout)
+def _fill(layout: str, choose: Choose) -> str:
+    return "".join(choose(_peers(sign)) for sign in layout)
 
 
 def _peers(sign: str) -> str:

@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import unicodedata
-from random import Random
+from collections.abc import Callable, Sequence
 
 from opstally.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Common given names by script and gender; the Latin ones are English, French, German and Spanish.
+Choose = Callable[[Sequence], object]
+
+# Common given names by script and gender.
 GIVEN_NAMES = {
     ("LATIN", "female"): """
-        alice amanda anna anne barbara camille carmen catherine charlotte claire claudia elena
-        elizabeth emily emma françoise hannah isabel isabelle jane jennifer jessica julia karen
-        laura linda lisa lucía margaret maria marie mary maría monika nathalie olivia patricia
-        petra sabine sarah sofía sophie susan ursula""".split(),
+        aisha alice amanda anna anne barbara camille carmen catherine charlotte claire claudia elena
+        elizabeth emily emma fatima françoise hannah isabel isabelle jane jennifer jessica julia
+        karen laura linda lisa lucía margaret maria marie mary maría monika nathalie olga olivia
+        patricia petra priya sabine sarah sofía sophie susan ursula""".split(),
     ("LATIN", "male"): """
-        alejandro andreas andrew antoine antonio carlos charles christopher daniel david diego
-        francisco françois george hans jacques james javier jean john joseph josé juan jürgen klaus
-        luis manuel matthew michael michel miguel nicolas paul pedro peter philippe pierre richard
-        robert stefan steven thomas william wolfgang""".split(),
+        ahmed alejandro andreas andrew antoine antonio brian carlos charles christopher daniel david
+        diego francisco françois george hans hiroshi ivan jacques james javier jean john joseph josé
+        juan jürgen kevin klaus luis manuel matthew michael michel miguel mohammed muhammad nicolas
+        omar paul pedro peter philippe pierre rahul richard robert stefan steven thomas william
+        wolfgang""".split(),
     ("CYRILLIC", "female"): """
         анастасия анна екатерина елена ирина мария наталья ольга светлана татьяна""".split(),
     ("CYRILLIC", "male"): """
         александр алексей андрей владимир дмитрий иван максим михаил николай сергей""".split(),
     ("GREEK", "female"): "αγγελική βασιλική δήμητρα ελένη κατερίνα μαρία σοφία".split(),
     ("GREEK", "male"): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης".split(),
+    ("ARABIC", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم".split(),
+    ("ARABIC", "male"): "أحمد إبراهيم خالد محمد محمود مصطفى يوسف".split(),
 }
 
 GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
@@ -35,19 +40,50 @@ GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name i
 TITLES = {
     title: gender
     for gender, titles in {
-        "female": "Mrs Ms Miss Madame Mme Mlle Frau Señora Sra Srta Госпожа госпожа Κυρία κυρία",
-        "male": "Mr Monsieur Herr Herrn Señor Sr Господин господин Κύριος κύριος",
+        "female": """Mrs Ms Miss Madame Mme Mlle Frau Señora Sra Srta Госпожа госпожа Κυρία κυρία
+            السيدة الدكتورة الأستاذة גברת श्रीमती""",
+        "male": """Mr Monsieur Herr Herrn Señor Sr Господин господин Κύριος κύριος
+            السيد الدكتور الأستاذ מר श्री""",
         None: "Dr Prof",
     }.items()
     for title in titles.split()
 }
 
+# Chinese titles, which follow the name, and the commonest family names, which begin it.
+HAN_TITLES = {"先生": "male", "女士": "female", "小姐": "female"} | dict.fromkeys(
+    ["博士", "教授", "医生", "老师"]
+)
+HAN_FAMILY_NAMES = (
+    "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许邓韩冯曹"
+    "彭曾肖田董潘袁蔡蒋余杜叶程魏苏吕丁任卢姚沈钟姜崔谭陆范汪廖石"
+)
+
 # Phrases with which people give their name.
-INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "me llamo", "меня зовут")
+INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "me llamo", "меня зовут", "اسمي")
 
 # Words that may stand before a family name. They stay as they are.
 PARTICLES = "al bin da de del den der di du la le van von".split()
 
+# Words before, and after, two capitalized ones that show them to be a person.
+CUES_BEFORE = frozenset("attn author contact dear name patient regards signed sincerely".split())
+CUES_AFTER = frozenset("< aged born jr née phd said says sagte told wrote".split())
+
+# Articles and prepositions that are followed by things and places rather than by people.
+THING_MARKERS = frozenset("a an at in near the das dem den der die im el la las le les los".split())
+
+# Words that are often capitalized without being a name, and the endings of longer such words.
+ORDINARY_WORDS = frozenset(
+    [*THING_MARKERS, *CUES_BEFORE, *map(str.lower, TITLES)]
+    + """about after all also and are as before but by for from he hello her hi his how however if
+    is it its my no not now of ok on or our please she so sorry thanks that their then there these
+    they this to today tomorrow was we well what when while who why with yes yesterday you your
+    east great new north san santa south united west
+    avenue bank center city college company corp county data group inc institute island lake
+    licence license ltd museum policy public river road school service street team version
+    """.split()
+)
+ORDINARY_ENDINGS = tuple("ally tely ntly heit ics ing ity keit ment ness ogy sion tion ung".split())
+
 # Endings of family names that show the bearer's gender. They stay when the stem is replaced.
 GENDERED_ENDINGS = "ская ский ова ева ина ов ев ин ος ου ης ας η α".split()
 
@@ -56,9 +92,14 @@ _SOUNDS = {
     "LATIN": ("bdfgklmnprstv", "aeiou", {"female": "a", "male": "o"}),
     "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", {"female": "а", "male": "ий"}),
     "GREEK": ("βγδθκλμνπρστφ", "αειου", {"female": "ία", "male": "ιος"}),
+    "ARABIC": ("بتجحدرزسفكلمن", "اوي", {"female": "ة"}),
+    "HEBREW": ("בגדזחטלסקרש", "אוי", {"female": "ה"}),
+    "DEVANAGARI": ("कगजतदनपमरलवस", "ािुेो", {"female": "ा"}),
 }
-_ATTEMPTS_AT_COMMON_NAMES = 2
-_FEMALE_ENDINGS = ("a", "e", "а", "я", "α", "η")
+# Characters that are common in the given names of women, and of men.
+_HAN_GIVEN = {"female": "芳娜敏静丽艳娟霞婷玲燕萍梅琳雪慧", "male": "伟强磊军洋勇杰涛明超刚平辉鹏飞斌"}
+_FEMALE_ENDINGS = ("a", "e", "а", "я", "α", "η", "ة", "ה", "ा", "ी", *_HAN_GIVEN["female"])
+_HAN_SCRIPT = "CJK"
 
 
 def script_of(letter: str) -> str:
@@ -71,15 +112,23 @@ def gender_of(given_name: str) -> str:
     return GENDERS.get(given_name, "female" if given_name.endswith(_FEMALE_ENDINGS) else "male")
 
 
-def invent_name(script: str, gender: str, attempt: int, random: Random) -> str:
-    """A lower-case given name of that gender, or without a gender the stem of a family name.
+def invent_name(script: str, gender: str, length: int, choose: Choose) -> str:
+    """A lower-case given name of that gender, or for any other gender the stem of a family name.
 
-    Names get longer with further attempts, so there are always enough of them. Latin ones have no
-    accents, so they can also stand in an e-mail address.
+    The greater ``length``, the more names there are; the least gives the common ones. Latin names
+    have no accents, so they can also stand in an e-mail address.
     """
-    if (script, gender) in GIVEN_NAMES and attempt < _ATTEMPTS_AT_COMMON_NAMES:
-        common = GIVEN_NAMES[script, gender]
-        return random.choice([name for name in common if name.isascii()] or common)
+    if script == _HAN_SCRIPT:
+        return "".join(choose(_HAN_GIVEN.get(gender, HAN_FAMILY_NAMES)) for _ in range(length))
+    if (script, gender) in GIVEN_NAMES:
+        common, length = GIVEN_NAMES[script, gender], length - 1
+        if not length:
+            return choose([name for name in common if name.isascii()] or common)
     consonants, vowels, endings = _SOUNDS.get(script, _SOUNDS["LATIN"])
-    syllables = [random.choice(consonants) + random.choice(vowels) for _ in range(2 + attempt // 2)]
-    return "".join([*syllables, random.choice(consonants), endings.get(gender, "")])
+    syllables = [choose(consonants) + choose(vowels) for _ in range(length + 1)]
+    return "".join([*syllables, choose(consonants), endings.get(gender, "")])
+
+
+def least_length(name: str) -> int:
+    """The ``length`` with which to start inventing a name in place of this one."""
+    return len(name) if script_of(name[0]) == _HAN_SCRIPT else 1

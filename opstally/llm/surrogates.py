@@ -1,19 +1,15 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
-A surrogate is drawn from the key, the entity and an attempt number. A first pass gathers all
-entities. The titles of the whole corpus vote on the gender of each uncommon given name, and any
-entity whose draw collides with a real value or another surrogate draws again. Only these exceptions
-are joined to the texts for the second pass, which rewrites them. Stored tables hold keyed digests
-and shapes, never the personal data itself.
+A first pass gathers all entities, and all the words that may be a person's name. The corpus then
+decides which of those are people, its titles vote on the gender of each uncommon given name, and
+an entity whose keyed draw collides with a real value or another surrogate gets a spare value. Only
+these decisions are joined to the texts for the second pass, which rewrites them. Stored tables hold
+keyed digests and shapes, never the personal data itself.
 """
 
 from __future__ import annotations
 
-import hmac
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
-from itertools import count
-from random import Random
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,14 +19,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from opstally.llm.batches import in_portions
 from opstally.llm.corpus import texts
 from opstally.llm.entities import find_mentions
-from opstally.llm.lookalikes import invent, shape_of, spell_like
+from opstally.llm.lookalikes import Surrogator, shape_of, spell_like
+from opstally.llm.name_finding import LIKELY, SURE, Sighting, sightings, stem
+from opstally.llm.spare_values import assign_spare_values
 from opstally.operators.joins import lookup
-from opstally.runtime import materialize, ship_with_tasks
+from opstally.runtime import materialize, materialize_result, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PORTION_BYTES = 2 << 20
-_MENTION_SCHEMA = pa.schema(
+# A row is an entity of a text, or the text's evidence on a ``person``. An entity that names a
+# person is one only if the corpus takes that to be a name.
+_FINDING_SCHEMA = pa.schema(
     {
         "row_key": pa.int64(),
         "entity": pa.binary(),
@@ -38,38 +38,38 @@ _MENTION_SCHEMA = pa.schema(
         "kind": pa.string(),
         "shape": pa.string(),
         "vote": pa.string(),
+        "person": pa.binary(),
+        "evidence": pa.int32(),
     }
 )
 _SPANS_SCHEMA = "array<struct<kind string, start long, end long>>"
 
 
-@dataclass(frozen=True)
-class Surrogator:
-    """Everything that needs the key."""
+def rewrite_text(
+    text: str,
+    surrogator: Surrogator,
+    exceptions: Mapping[bytes, Mapping],
+    people: Collection[bytes] = (),
+) -> tuple[str, list[tuple]]:
+    """The text with surrogates, and the kind, start and end of each in the new text.
 
-    key: bytes = field(repr=False)
-
-    def digest(self, *parts: str) -> bytes:
-        return hmac.digest(self.key, "\0".join(parts).encode(), "sha256")[:16]
-
-    def draw(self, entity: bytes, kind: str, shape: str, attempt: int) -> str:
-        return invent(kind, shape, attempt, Random(self.digest("draw", entity.hex(), str(attempt))))
-
-    def rewrite(self, text: str, exceptions: Mapping[bytes, Mapping]) -> tuple[str, list[tuple]]:
-        """The text with surrogates, and the kind, start and end of each in the new text.
-
-        ``exceptions`` has the ``shape`` and ``attempt`` of the entities that the corpus decided.
-        """
-        parts, spans, read, written = [], [], 0, 0
-        for start, end, kind, value, _ in find_mentions(text):
-            entity = self.digest(kind, value)
-            terms = exceptions.get(entity) or {"shape": shape_of(kind, value), "attempt": 0}
-            drawn = self.draw(entity, kind, **terms)
-            surrogate = spell_like(text[start:end], kind, value, drawn)
-            parts += [text[read:start], surrogate]
-            read, written = end, written + start - read + len(surrogate)
-            spans.append((kind, written - len(surrogate), written))
-        return "".join([*parts, text[read:]]), spans
+    ``exceptions`` has the ``shape`` and ``attempt`` of the entities that the corpus decided, and
+    ``people`` the digests of the names that it vouches for.
+    """
+    named = [
+        one
+        for one in sightings(text)
+        if one.evidence == SURE or (people and surrogator.digest("person", one.person) in people)
+    ]
+    parts, spans, read, written = [], [], 0, 0
+    for start, end, kind, value, _ in find_mentions(text, named):
+        entity = surrogator.digest(kind, value)
+        terms = exceptions.get(entity) or {"shape": shape_of(kind, value), "attempt": 0}
+        surrogate = spell_like(text[start:end], kind, value, surrogator.draw(entity, kind, **terms))
+        parts += [text[read:start], surrogate]
+        read, written = end, written + start - read + len(surrogate)
+        spans.append((kind, written - len(surrogate), written))
+    return "".join([*parts, text[read:]]), spans
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -81,6 +81,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     value of the corpus. The same key and corpus give the same result. An address such as
     ``given.family@host`` with a common given name spells that person's surrogate afterwards.
 
+    A full name is replaced in every text if one text is sure of it, or if more texts find it likely
+    than unlikely. Its parts alone are replaced only in the texts that have the full name. If the
+    titles tie on a given name's gender, its ending decides. Where real values fill over half of a
+    format, the rest take a wider format of the same kind, with a warning; for card, bank account
+    and social security numbers there is none, and the run fails.
+
     ``spans`` lists ``kind``, ``start`` and ``end`` in characters of the new text, and takes the
     place of any column of that name. Other columns, null texts and texts without personal data
     stay as they are. Repeated rows stay, with equal texts.
@@ -89,21 +95,17 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("The key must not be empty")
     surrogator = Surrogator(key)
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
-    mentions = materialize(_mentions(texts(docs, row_key), surrogator), "mentions")
-    decided = materialize(_exceptions(_entities(mentions), surrogator), "exceptions")
-    entry = F.struct("entity", F.struct("shape", "attempt"))
-    exceptions = materialize(
-        lookup(mentions.drop("shape"), decided, ["entity"], spread=["row_key"], how="inner")
-        .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("terms")),
-        "exceptional-mentions",
-    )
+    found = _findings(texts(docs, row_key), surrogator)
+    decisions = materialize_result(lambda: _decisions(found, surrogator), "decisions")
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for portion in in_portions(batches, "text", _PORTION_BYTES):
-            pairs = zip(portion["text"].to_pylist(), portion["terms"].to_pylist())
-            results = [surrogator.rewrite(text, dict(terms or ())) for text, terms in pairs]
+            columns = [portion[name].to_pylist() for name in ("text", "terms", "people")]
+            results = [
+                rewrite_text(text, surrogator, dict(terms or ()), set(people or ()))
+                for text, terms, people in zip(*columns)
+            ]
             new, spans = zip(*results)
             yield (
                 portion.select(["row", "has_text"])
@@ -114,7 +116,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     others = F.struct("*").dropFields("text").alias("row")
     rows = texts(docs, row_key, others, F.col("text").isNotNull().alias("has_text"))
     schema = f"{rows.select('row', 'has_text', 'text').schema.toDDL()}, spans {_SPANS_SCHEMA}"
-    rewritten = rows.join(exceptions, "row_key", "left").mapInArrow(rewrite, schema)
+    rewritten = rows.join(decisions, "row_key", "left").mapInArrow(rewrite, schema)
     new_text = F.when(F.col("has_text"), F.col("text"))
     own = [name for name in docs.columns if name.lower() != "spans"]
     return rewritten.select(
@@ -122,72 +124,110 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     )
 
 
-def _mentions(rows: DataFrame, surrogator: Surrogator) -> DataFrame:
-    """One row per text and entity.
-
-    ``spelling`` digests the value regardless of its kind, and ``vote`` is the shape that a title
-    in the text speaks for.
-    """
-
+def _findings(rows: DataFrame, surrogator: Surrogator) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(batches, "text", _PORTION_BYTES):
+        for portion in in_portions(batches, "text", _PORTION_BYTES // 8):
             found = [
-                {
-                    "row_key": row["row_key"],
-                    "entity": surrogator.digest(kind, value),
-                    "spelling": surrogator.digest(value),
-                    "kind": kind,
-                    "shape": shape_of(kind, value),
-                    "vote": gender and shape_of(kind, value, gender),
-                }
+                {"row_key": row["row_key"], **finding}
                 for row in portion.to_pylist()
-                for kind, value, gender in {
-                    (each.kind, each.value, each.gender) for each in find_mentions(row["text"])
-                }
+                for finding in _findings_in(row["text"], surrogator)
             ]
             if found:
-                yield pa.RecordBatch.from_pylist(found, _MENTION_SCHEMA)
-
-    return rows.select("row_key", "text").mapInArrow(find, from_arrow_schema(_MENTION_SCHEMA))
+                yield pa.RecordBatch.from_pylist(found, _FINDING_SCHEMA)
+
+    return rows.select("row_key", "text").mapInArrow(find, from_arrow_schema(_FINDING_SCHEMA))
+
+
+def _findings_in(text: str, surrogator: Surrogator) -> Iterator[dict]:
+    """``spelling`` digests a value whatever its kind; ``vote`` is the shape that a title shows."""
+
+    def entity(kind: str, value: str, gender: str | None = None) -> dict:
+        return {
+            "entity": surrogator.digest(kind, value),
+            "spelling": surrogator.digest(value),
+            "kind": kind,
+            "shape": shape_of(kind, value),
+            "vote": gender and shape_of(kind, value, gender),
+        }
+
+    sighted = sightings(text)
+    mentions = find_mentions(text, [one for one in sighted if one.evidence == SURE])
+    yield from (entity(*each) for each in {mention[2:] for mention in mentions})
+    for one in sighted:
+        person = {"person": surrogator.digest("person", one.person)}
+        yield person | {"evidence": one.evidence}
+        yield from (person | entity(*part) for part in _parts_to_register(one))
+
+
+def _parts_to_register(one: Sighting) -> list[tuple[str, str]]:
+    """The first two parts of an improbable name are left to the texts that speak for it."""
+    skipped = int(one.evidence < LIKELY)
+    given = [("given_name", name) for name in one.given[skipped:]]
+    return given + [("family_name", stem(name)) for name in one.family[skipped:]]
+
+
+def _decisions(findings: DataFrame, surrogator: Surrogator) -> DataFrame:
+    """Per ``row_key``: the ``people`` that only the corpus knows, and its entities' ``terms``."""
+    findings = materialize(findings, "findings")
+    sighted = findings.where("evidence IS NOT NULL").select("row_key", "person", "evidence")
+    verdict = F.expr(f"max(evidence) = {SURE} OR sum(evidence) > 0 AS is_name")
+    verdicts = sighted.groupBy("person").agg(verdict)
+    people = materialize(verdicts.where("is_name").select("person"), "people")
+    named = lookup(sighted, people, ["person"], spread=["row_key"], how="left_semi")
+    named = materialize(named, "named-people")
+
+    certain = findings.where("person IS NULL").drop("evidence")
+    claimed = findings.where("person IS NOT NULL AND entity IS NOT NULL")
+    parts = claimed.drop("row_key", "evidence").distinct().join(people, "person", "left_semi")
+    entities = materialize(_entities(certain.drop("row_key").unionByName(parts)), "entities")
+    decided = materialize(_exceptions(entities, surrogator), "exceptions")
+
+    def with_terms(rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows.select(key, "entity"), decided, ["entity"], spread=[key], how="inner")
+
+    through_people = lookup(named, with_terms(parts, "person"), ["person"], spread=["row_key"])
+    entry = F.when(F.isnotnull("entity"), F.struct("entity", F.struct("shape", "attempt")))
+    return (
+        through_people.where(f"evidence < {SURE} OR entity IS NOT NULL")
+        .unionByName(with_terms(certain, "row_key"), allowMissingColumns=True)
+        .dropDuplicates(["row_key", "entity", "person"])
+        .groupBy("row_key")
+        .agg(
+            F.map_from_entries(F.array_distinct(F.collect_list(entry))).alias("terms"),
+            F.collect_set("person").alias("people"),
+        )
+    )
 
 
 def _entities(mentions: DataFrame) -> DataFrame:
     """Each entity once, with the shape most voted for, and whether its own was ``outvoted``."""
-    return (
-        mentions.groupBy("entity", "spelling", "kind", "shape")
-        .agg(F.coalesce(F.mode("vote", deterministic=True), F.col("shape")).alias("winner"))
-        .selectExpr("entity", "spelling", "kind", "winner AS shape", "winner != shape AS outvoted")
+    voted = mentions.groupBy("entity", "spelling", "kind", "shape").agg(
+        F.expr("count_if(vote != shape) > count_if(vote = shape) AS outvoted"),
+        F.expr("max(nullif(vote, shape)) AS other"),
     )
+    return voted.withColumn("shape", F.expr("if(outvoted, other, shape)")).drop("other")
 
 
 def _exceptions(entities: DataFrame, surrogator: Surrogator) -> DataFrame:
-    """``entity``, ``shape`` and successful ``attempt`` of those that were outvoted or collided."""
-    entities = pending = materialize(entities, "entities")
-    taken, settled = pending.select("spelling"), None
-    for attempt in count():
-        winners = materialize(
-            _draws(pending, surrogator, attempt)
-            .groupBy("spelling")
-            .agg(F.min("entity").alias("entity"))
-            .join(taken, "spelling", "left_anti"),
-            "surrogates",
-        )
-        won = winners.select("entity", F.lit(attempt).alias("attempt"))
-        settled = settled.unionByName(won) if attempt else won
-        if winners.count() == pending.count():
-            unusual = settled.join(entities, "entity").where("attempt > 0 OR outvoted")
-            return unusual.select("entity", "shape", "attempt")
-        pending = materialize(pending.join(winners, "entity", "left_anti"), "entities")
-        taken = taken.unionByName(winners.select("spelling"))
+    """``entity``, ``shape`` and ``attempt`` of those that were outvoted or collided."""
 
-
-def _draws(entities: DataFrame, surrogator: Surrogator, attempt: int) -> DataFrame:
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn = [surrogator.draw(**row, attempt=attempt) for row in batch.to_pylist()]
+            drawn = [surrogator.draw(**row, attempt=0) for row in batch.to_pylist()]
             yield pa.record_batch(
                 {"entity": batch["entity"], "spelling": [surrogator.digest(each) for each in drawn]}
             )
 
-    described = entities.select("entity", "kind", "shape")
-    return described.mapInArrow(draw, "entity binary, spelling binary")
+    real = entities.select("spelling")
+    winners = materialize(
+        entities.select("entity", "kind", "shape")
+        .mapInArrow(draw, "entity binary, spelling binary")
+        .groupBy("spelling")
+        .agg(F.min("entity").alias("entity"))
+        .join(real, "spelling", "left_anti"),
+        "surrogates",
+    )
+    waiting = materialize(entities.join(winners, "entity", "left_anti"), "waiting-entities")
+    spare = assign_spare_values(waiting, real.union(winners.select("spelling")), surrogator)
+    outvoted = entities.where("outvoted").join(winners, "entity", "left_semi")
+    return spare.unionByName(outvoted.selectExpr("entity", "shape", "0L AS attempt"))

@@ -33,6 +33,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
         simhash._near_pairs,
         simhash.contracted,
         surrogates.Surrogator(b"key"),
+        surrogates.rewrite_text,
         token_attribution._attribute,
         tokenizing.SharedEncoder,
     ]

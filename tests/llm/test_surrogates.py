@@ -1,16 +1,18 @@
 """Every name, address, number and secret in this file is made up for the tests."""
 
 import ipaddress
+import random
 import re
-from types import SimpleNamespace
+from collections import Counter, defaultdict
 
 import pytest
 
 from opstally.llm import queries
-from opstally.llm.entities import find_mentions, iban_remainder
-from opstally.llm.lookalikes import invent, luhn_remainder, shape_of
-from opstally.llm.person_names import GENDERS
-from opstally.llm.surrogates import Surrogator, replace_personal_data
+from opstally.llm.entities import find_mentions, iban_remainder, luhn_remainder
+from opstally.llm.lookalikes import Surrogator, capacity, invent, shape_of, wider
+from opstally.llm.name_finding import SURE, sightings
+from opstally.llm.person_names import GENDERS, gender_of
+from opstally.llm.surrogates import replace_personal_data, rewrite_text
 from tests.llm.corpora import LONG_TEXT, NAMED_ODD_ROWS, documents, odd_documents
 from tests.support import read_rows, records, session_settings, tuples
 
@@ -18,10 +20,36 @@ KEY = b"a key for tests"
 
 
 def surrogates(text, key=KEY):
-    new, spans = Surrogator(key).rewrite(text, {})
+    new, spans = rewrite_text(text, Surrogator(key), {})
     return [new[start:end] for _, start, end in spans]
 
 
+def rewritten(spark, texts):
+    found = replace_personal_data(documents(spark, list(enumerate(texts))), KEY)
+    return [text for _, text in sorted(tuples(found, "doc_id", "text"))]
+
+
+def rewritten_in_one_process(texts):
+    keyed, evidence, shapes = Surrogator(KEY), defaultdict(list), {}
+    for one in [one for text in texts for one in sightings(text)]:
+        evidence[one.person].append(one.evidence)
+    people = {name for name, votes in evidence.items() if SURE in votes or sum(votes) > 0}
+    for text in texts:
+        for each in find_mentions(text, [one for one in sightings(text) if one.person in people]):
+            kind, value = each.kind, each.value
+            shapes[keyed.digest(kind, value), kind, value] = shape_of(kind, value)
+    taken, terms = {value for *_, value in shapes}, {}
+    for attempts in [0], range(1, 10_000):
+        for (entity, kind, _), shape in sorted(shapes.items()):
+            for attempt in () if entity in terms else attempts:
+                if (value := keyed.draw(entity, kind, shape, attempt)) not in taken:
+                    taken.add(value)
+                    terms[entity] = {"shape": shape, "attempt": attempt}
+                    break
+    known = {keyed.digest("person", name) for name in people}
+    return [rewrite_text(text, keyed, terms, known)[0] for text in texts]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -57,6 +85,8 @@ def test_surrogates_keep_format_and_script_and_depend_on_the_key(text, expected)
         "Pi is 3.14159265358979323, says the General Public License.",
         "Sums: 17 202 555 1043 88. The Bearer instruments-and-bonds lie 3 Streets away.",
         "Mary had a little lamb. The secret: patience. Meet @ noon, std::vector.",
+        "ISBN 9780306406157 at 1704067200000 or 1704067200000000, order 4111111111111112.",
+        "However, John stayed. Thanks, Mary. In Paris, Peter uses MS Word.",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
@@ -64,7 +94,7 @@ def test_ordinary_text_is_left_alone(text):
 
 
 def test_check_digits_hold_where_they_held():
-    text = "4111111111111111, 4111111111111112 and GB82WEST12345698765432"
+    text = "cards 4111111111111111, 4111111111111112 and GB82WEST12345698765432"
     valid, invalid, account = surrogates(text)
     assert not luhn_remainder(valid) and luhn_remainder(invalid)
     assert iban_remainder(account) == 1
@@ -101,10 +131,82 @@ def test_no_part_of_a_name_is_left(text, given, family):
 
 def test_the_titles_of_the_corpus_decide_the_gender_of_an_uncommon_name(spark):
     texts = ["Ms Zuri Quill", "Mrs Zuri Tarn", "Mr Zuri Tarn", "Dr Zuri Quill", "Mr Kuma Quill"]
-    found = replace_personal_data(documents(spark, list(enumerate(texts))), KEY)
-    names = [text.split()[1].lower() for _, text in sorted(tuples(found, "doc_id", "text"))]
+    texts += [f"{title} {name} Tarn" for name in ("Noor", "Sasha") for title in ("Mr", "Ms")]
+    names = [text.split()[1].lower() for text in rewritten(spark, texts)]
     assert len(set(names[:4])) == 1
     assert (GENDERS[names[0]], GENDERS[names[4]]) == ("female", "male")
+    # Where the titles tie, the ending decides.
+    assert [GENDERS[name] for name in names[5:]] == ["male", "male", "female", "female"]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Kevin Brown", "[A-Z][a-z]+ [A-Z][a-z]+"),
+        ("Mohammed Hassan", "[A-Z][a-z]+ [A-Z][a-z]+"),
+        ("JOHN SMITH", "[A-Z]+ [A-Z]+"),
+        ("Smith, John", "[A-Z][a-z]+ [A-Z][a-z]+"),
+        ("as Tunde Okafor wrote", "[A-Z][a-z]+ [A-Z][a-z]+"),
+        ("Regards,\nTUNDE OKAFOR", "[A-Z]+ [A-Z]+"),
+        ("ask Tunde K. Okafor", "[A-Z][a-z]+ [A-Z][a-z]+"),
+        ("Mr. 王伟", "[一-龥] [一-龥]"),
+        ("请找李秀英女士。", "[一-龥] [一-龥]{2}"),
+        ("قال الدكتور سمير حداد", "[ء-ي]+ [ء-ي]+"),
+        ("Dr. محمد حسن", "[ء-ي]+ [ء-ي]+"),
+    ],
+)
+def test_names_are_found_by_shape_and_context_in_any_case_or_none(text, expected):
+    parts = surrogates(text)
+    assert re.fullmatch(expected, " ".join(parts))
+
+
+def test_a_name_that_one_text_shows_is_replaced_in_all(spark):
+    pairs = [
+        ("Dr. Tunde Okafor", "Dr. {0} {1}"),
+        ("in Tunde Okafor again, and Okafor left", "in {0} {1} again, and {1} left"),
+        ("OKAFOR, TUNDE", "{3}, {2}"),
+        ("Okafor alone could be anyone", "Okafor alone could be anyone"),
+    ]
+    others = ["I met Zuri Quill.", "ZURI QUILL", "李秀英女士", "我和李秀英去李村", "السيد سمير حداد"]
+    places = ["I like Buenos Aires", "we live in Buenos Aires", "near Buenos Aires"]
+    texts = [text for text, _ in pairs] + others + ["جاء سمير حداد اليوم"] + places
+    *latin, met, shouted, titled, plain, mister, came = (found := rewritten(spark, texts))[:-3]
+    _, given, family = latin[0].split()
+    assert {given, family}.isdisjoint(["Tunde", "Okafor"])
+    assert latin == [new.format(given, family, given.upper(), family.upper()) for _, new in pairs]
+    assert met == f"I met {shouted.title()}." != others[0]
+    assert plain == f"我和{titled[:3]}去李村" != others[3] and gender_of(titled[1:3]) == "female"
+    assert came.split()[1:3] == mister.split()[1:] != others[4].split()[1:]
+    assert found[-3:] == places
+
+
+def test_the_cluster_assigns_what_one_process_would(spark):
+    draw = random.Random(5)
+    given, family = "Mary Anna Zuri Tunde Noor John Kuma Ilse Oren".split(), ["Quill", "Tarn"]
+    forms = ["Dr {} {}", "the {} {}", "near {} {}", "see {} {}", "{1}, {0}", "{} {}-Vale"]
+    names = [draw.choice(forms).format(draw.choice(given), draw.choice(family)) for _ in range(40)]
+    texts = [f"{name}: 1.{n // 10}.{n % 10}.{k}" for n, name in enumerate(names) for k in range(9)]
+    assert rewritten(spark, texts) == rewritten_in_one_process(texts)
+
+
+@pytest.mark.parametrize(("kind", "value"), [("ipv4", "1.2.3.4"), ("email", "7@b.org")])
+def test_the_spare_values_of_a_format_are_all_its_values(kind, value):
+    shape = shape_of(kind, value)
+    attempts = range(1, capacity(kind, shape) + 1)
+    values = {Surrogator(KEY).draw(b"", kind, shape, attempt) for attempt in attempts}
+    assert len(values) == len(attempts) and value in values
+    assert {shape_of(kind, each) for each in values} == {shape}
+
+
+def test_a_format_is_widened_only_when_used_up_and_never_to_another_kind(spark):
+    texts = [f"{digit}@{letter}.org" for digit in range(10) for letter in "abcdefghijklmno"]
+    with pytest.warns(UserWarning, match="email is used up; 40 values"):
+        found = rewritten(spark, texts)
+    assert len(set(found + texts)) == 300
+    assert Counter(map(len, found)) == {7: 260 - 150, 8: 40}
+    assert ipaddress.IPv4Address(Surrogator(KEY).draw(b"", "ipv4", wider("ipv4", "0.0.0.0"), 99))
+    with pytest.raises(ValueError, match="Over half"):
+        wider("ipv4", wider("ipv4", "0.0.0.0"))
 
 
 def test_spellings_of_one_entity_get_one_surrogate():
@@ -134,8 +236,8 @@ def test_an_address_that_spells_a_name_follows_that_person(spark):
 
 def test_a_drawn_address_never_spells_a_name():
     letters = iter("anna.bc@d" + "wxyz.bc@d")
-    rigged = SimpleNamespace(choice=lambda _: next(letters))
-    assert invent("email", shape_of("email", "info.eu@x.org"), 0, rigged) == "wxyz.bc@d.org"
+    shape = shape_of("email", "info.eu@x.org")
+    assert invent("email", shape, lambda _: next(letters)) == "wxyz.bc@d.org"
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -148,7 +250,7 @@ def test_entities_stay_distinct_where_their_format_is_crowded(spark):
     assert found[: len(texts)] == found[len(texts) :]
     assert len(set(found)) == len(texts)
     assert set(" ".join(found).split()).isdisjoint(" ".join(texts).split())
-    assert all(ipaddress.IPv4Address(address) for address in found[:500])
+    assert all(re.fullmatch(r"\d\.\d\.\d\.\d", address) for address in found[:500])
 
 
 def test_odd_rows(spark):
@@ -170,5 +272,7 @@ def test_the_job_leaves_no_address_or_number_and_changes_nothing_else(spark, sam
         found = dict(tuples(queries.surrogate_texts(spark, sample_dir), "doc_id", "text"))
     for row in read_rows(sample_dir, "documents"):
         new = found[row["doc_id"]]
-        assert not any(value in new for value in private.findall(row["text"]))
+        for value in private.findall(row["text"]):
+            is_no_card = len(value) == 16 and value.isdecimal() and luhn_remainder(value) > 0
+            assert (value in new) == is_no_card
         assert private.sub("", new) == private.sub("", row["text"])
