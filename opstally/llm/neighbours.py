@@ -60,14 +60,16 @@ def build_index(
     There is a partition for every ``partition_rows`` vectors, so that a probe costs the same in a
     table of any size, as long as the sample has 32 vectors for each; beyond that, they get larger.
 
-    Only ``usable_vectors`` of the commonest length take part. Of rows that share a ``vec_id``,
-    the smallest vector counts. A small table gets fewer partitions; an empty one, an empty index.
+    Only ``usable_vectors`` take part, and they must all have one length. Of rows that share a
+    ``vec_id``, the smallest vector counts. A small table gets fewer partitions; an empty one, an
+    empty index.
     """
     vectors = usable_vectors(rows)
-    lengths = vectors.groupBy(F.size("embedding").alias("width")).count()
-    commonest = lengths.orderBy(F.desc("count"), "width").first()
-    width, count = commonest or (1, 0)
-    vectors = _once_each(vectors, width)
+    widths = _count_by_width(vectors) or {1: 0}
+    if len(widths) > 1:
+        raise ValueError(f"One index cannot hold vectors of the lengths {sorted(widths)}")
+    ((width, count),) = widths.items()
+    vectors = _once_each(vectors)
 
     wanted = max(least_partitions, count // partition_rows)
     sample = _sample(vectors, min(sample_size, wanted * _SAMPLE_PER_PARTITION), seed)
@@ -156,23 +158,40 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index ``rows`` and ``search`` with the fewest probes that reach ``target_recall``.
 
-    Adds those ``probes`` and the ``sample_recall`` that was measured with them.
+    Adds those ``probes`` and the ``sample_recall`` that was measured with them. Vectors of
+    different lengths have no inner product, so each length gets an index of its own, and a query
+    finds its neighbours among all the vectors of its length.
     """
-    index = build_index(rows)
-    recalls = recall_by_probes(index, queries, k)
-    probes = int(np.searchsorted(recalls[:-1], target_recall)) + 1
-    return search(index, queries, k, probes).withColumns(
-        {"probes": F.lit(probes), "sample_recall": F.lit(float(recalls[probes - 1]))}
-    )
+    rows, queries = usable_vectors(rows), usable_vectors(queries)
+    widths = sorted(_count_by_width(rows)) or [1]
+    if len(widths) > 1:
+        # Rows that share an id must not count once in each length.
+        rows, queries = (materialize(_once_each(table), "vectors") for table in (rows, queries))
+    results = []
+    for width in widths:
+        own = F.size("embedding") == width
+        index, asking = build_index(rows.where(own)), queries.where(own)
+        recalls = recall_by_probes(index, asking, k)
+        probes = int(np.searchsorted(recalls[:-1], target_recall)) + 1
+        effort = {"probes": F.lit(probes), "sample_recall": F.lit(float(recalls[probes - 1]))}
+        results.append(search(index, asking, k, probes).withColumns(effort))
+    return functools.reduce(DataFrame.union, results)
+
+
+def _count_by_width(vectors: DataFrame) -> dict[int, int]:
+    return dict(vectors.groupBy(F.size("embedding")).count().collect())
 
 
-def _once_each(vectors: DataFrame, width: int) -> DataFrame:
-    fitting = vectors.where(F.size("embedding") == width)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _once_each(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _queries_for(index: PartitionIndex, queries: DataFrame) -> DataFrame:
-    return _once_each(usable_vectors(queries), len(index.router.direct))
+    width, asking = len(index.router.direct), _once_each(usable_vectors(queries))
+    if not index.sizes.any():
+        return asking.limit(0)
+    fits = F.assert_true(F.size("embedding") == width, f"The index takes vectors of length {width}")
+    return asking.where(fits.isNull())
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:

@@ -78,6 +78,17 @@ def test_odd_rows(spark):
         assert not records(neighbours.nearest_neighbours(few, few))
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [3.0, 1.0]), (3, [2.0]), (4, [-3.0])]
+    table = spark.createDataFrame([*rows, (1, [9.0])], SCHEMA)
+    found = neighbours.nearest_neighbours(table, table, k=1)
+    assert tuples(found, "query_id", "vec_id", "score") == {
+        (0, 2, 3.0), (1, 2, 11.0), (2, 1, 11.0), (3, 4, -6.0), (4, 3, -6.0)
+    }
+    with pytest.raises(ValueError, match=r"lengths \[1, 2\]"):
+        neighbours.build_index(table)
+
+
 def test_the_job_reaches_its_recall(spark, sample_dir):
     rows = sorted(read_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
