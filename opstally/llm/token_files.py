@@ -27,6 +27,7 @@ from opstally.llm.huffman import HuffmanCode, limited_code_lengths
 from opstally.llm.tokenizing import PORTION_BYTES, SharedEncoder
 from opstally.operators.ordering import with_running_totals
 from opstally.runtime import materialize, release, ship_with_tasks, write_parquet
+from opstally.sinks.tables import replacing
 
 ship_with_tasks(__name__)
 
@@ -49,10 +50,11 @@ def write_token_files(
     block_tokens: int = 256,
     segment_tokens: int = 1 << 18,
 ) -> None:
-    """Encode every text, append ``end_id``, and write the coded stream into a new ``folder``.
+    """Encode every text, append ``end_id``, and write the coded stream into ``folder``.
 
     A null or empty text is its end id alone. Repeated rows are each written, and rows that share a
-    ``doc_id`` are ordered by their ids. An empty table gives a valid, empty corpus.
+    ``doc_id`` are ordered by their ids. An empty table gives a valid, empty corpus. A corpus that
+    is already in the folder gives way only once the new one is complete.
     """
     spark = docs.sparkSession
     encoder = SharedEncoder(spark, tokenizer_file)
@@ -64,7 +66,6 @@ def write_token_files(
     token_ids = counts["token_id"].to_numpy()
     lengths = limited_code_lengths(counts["count"].to_numpy(), max_code_bits)
     codebook = spark.createDataFrame(counts.append_column("code_length", [lengths]))
-    write_parquet(codebook.coalesce(1), f"{folder}/codebook")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = HuffmanCode(token_ids, lengths)
@@ -87,15 +88,14 @@ def write_token_files(
         .mapInArrow(compress, _SCHEMAS["segments"])
         .withColumn("segment", F.monotonically_increasing_id())
     )
-    write_parquet(segments, f"{folder}/segments")
-    release(encoded)
-
-    sizes = _segments(spark, folder).select("segment", "n_tokens")
-    index = with_running_totals(sizes, [], ["segment"], {"end": F.col("n_tokens")})
-    write_parquet(
-        index.selectExpr("segment", "end - n_tokens AS segment_start", "n_tokens"),
-        f"{folder}/index",
-    )
+    with replacing(spark, folder, ["index", "segments", "codebook"]) as staging:
+        write_parquet(codebook.coalesce(1), f"{staging}/codebook")
+        write_parquet(segments, f"{staging}/segments")
+        release(encoded)
+        sizes = _segments(spark, staging).select("segment", "n_tokens")
+        ends = with_running_totals(sizes, [], ["segment"], {"end": F.col("n_tokens")})
+        index = ends.selectExpr("segment", "end - n_tokens AS segment_start", "n_tokens")
+        write_parquet(index, f"{staging}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,15 @@ def test_the_job_matches_the_tokenizer(spark, sample_dir):
         expected.add((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert tuples(queries.stored_token_ids(spark, sample_dir)) == expected
+
+
+def test_a_rerun_replaces_the_corpus_in_its_folder_even_after_a_stop(spark, output):
+    def write(rows):
+        path = tokenizer_path(queries.WORD_TOKENIZER)
+        token_files.write_token_files(documents(spark, rows), output, path, end_id=2)
+        return tuples(token_files.read_token_files(spark, output), "doc_id")
+
+    # Stands for what a run left that stopped while moving its tables into place.
+    spark.range(1).write.parquet(f"{output}/codebook")
+    assert write([(1, "one"), (2, "two")]) == {(1,), (2,)}
+    assert write([(3, "three")]) == {(3,)}
