@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opstally.llm.components import LINK_SCHEMA, contracted, smallest_reachable
 from opstally.llm.corpus import texts
+from opstally.operators.components import LINK_SCHEMA, contracted, smallest_reachable
 from opstally.operators.joins import lookup
 from opstally.runtime import materialize, ship_with_tasks
 

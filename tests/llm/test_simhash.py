@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from opstally.llm import components, queries, simhash
+from opstally.llm import queries, simhash
+from opstally.operators import components
 from tests.llm.corpora import NAMED_ODD_ROWS, documents, odd_documents, prose
 from tests.support import read_rows, records, tuples
 
