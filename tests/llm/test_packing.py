@@ -60,6 +60,26 @@ def test_children_hold_every_item_once_and_inherit_whole_bins():
         assert (np.ptp(child.reshape(3, 20), axis=0) == 0).any()
 
 
+def fewest_bins(lengths, capacity):
+    """For every subset, the fewest bins and the least fill of the last: the exact optimum."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(best[subset ^ 1 << at], n) for at, n in enumerate(lengths) if subset >> at & 1]
+        added = [(bins, fill + n) for (bins, fill), n in before if fill + n <= capacity]
+        best.append(min(added + [(bins + 1, n) for (bins, _), n in before]))
+    return best[-1][0]
+
+
+def test_evolution_reaches_the_exact_optimum_of_small_cases():
+    draw, beaten = np.random.default_rng(0), 0
+    for seed in range(12):
+        lengths = triplets(4, seed) if seed % 2 else draw.integers(150, 600, 12)
+        island, optimum = Island(lengths, 1000, [seed]), fewest_bins(lengths.tolist(), 1000)
+        assert island.cost(island.evolve(island.founders(8), 8, 400)[0])[0] == optimum
+        beaten += optimum < best_fit_decreasing(lengths, 1000)
+    assert beaten
+
+
 def test_islands_beat_best_fit_decreasing_and_reruns_agree(spark):
     lengths = triplets(90).tolist()
     rows = [(at, 0, length, "extra", "extra") for at, length in enumerate(lengths)]

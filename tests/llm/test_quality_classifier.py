@@ -39,6 +39,30 @@ def test_gradients_match_finite_differences():
         assert (gradient * step).sum() == pytest.approx(slope, rel=1e-3, abs=0), name
 
 
+def test_the_forward_pass_matches_plain_loops():
+    draw = np.random.default_rng(1)
+    shapes = {name: value.shape for name, value in vars(ByteNetwork.untrained(draw)).items()}
+    network = ByteNetwork(**{name: draw.normal(0, 0.2, shape) for name, shape in shapes.items()})
+
+    def traits(chunk):
+        responses = [
+            sum(network.filters[k, chunk[at + k]] for k in range(FILTER_WIDTH)) for at in range(252)
+        ]
+        front, back = np.max(responses[:126], axis=0), np.max(responses[126:], axis=0)
+        features = np.concatenate([np.maximum(front, back), np.abs(front - back)])
+        return np.tanh(features @ network.hidden + network.hidden_bias)
+
+    def probability(text):
+        text = text.ljust(256, b"\xff")
+        starts = [*range(0, len(text) - 256, 248), len(text) - 256]
+        found = [traits(text[start : start + 256]) for start in starts]
+        summary = np.concatenate([np.mean(found, axis=0), np.max(found, axis=0)])
+        return 1 / (1 + np.exp(-(summary @ network.output + network.output_bias[0])))
+
+    texts = [b"", b"short", *[prose(n, n).encode() for n in (45, 90, 700)]]
+    assert network.probabilities(texts) == pytest.approx(list(map(probability, texts)))
+
+
 def test_junk_at_the_very_end_of_a_long_text_lowers_its_score(spark):
     junk = " buy$$$ now###" * 40
     rows = [(n, prose(n, 200) + junk * (n % 2)) for n in range(60)]
@@ -73,9 +97,17 @@ def test_odd_rows(spark):
     assert not records(quality_classifier.score_documents(nothing, untrained))
 
 
-def test_the_job_is_accurate_on_held_out_labels(spark, sample_dir):
+def test_the_job_is_accurate_on_held_out_labels_and_blind_to_them(spark, sample_dir, tmp_path):
     found = {row["doc_id"]: row for row in records(queries.quality_scores(spark, sample_dir))}
     for doc_id, row in found.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
     labels = [row for row in read_rows(sample_dir, "labels") if found[row["doc_id"]]["held_out"]]
     assert np.mean([found[row["doc_id"]]["predicted"] == row["quality"] for row in labels]) > 0.96
+
+    hidden = ", ".join(str(row["doc_id"]) for row in labels)
+    flipped = f"if(doc_id IN ({hidden}), 1 - quality, quality) AS quality"
+    changed = spark.read.parquet(f"{sample_dir}/labels.parquet").selectExpr("doc_id", flipped)
+    changed.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    again = records(queries.quality_scores(spark, str(tmp_path)))
+    assert {row["doc_id"]: row for row in again} == found

@@ -1,10 +1,12 @@
+import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from opstally.llm import queries
-from opstally.llm.token_attribution import attribute_tokens, field_sections, prose_sections
+from opstally.llm.token_attribution import RULES, attribute_tokens, field_sections, prose_sections
 from opstally.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import NAMED_ODD_ROWS, documents, odd_documents, plain_ids, plain_tokenizer
 from tests.support import read_rows, records
@@ -73,3 +75,29 @@ def test_odd_rows(spark):
 def test_the_jobs_sections_add_up_to_whole_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     assert_totals(records(queries.section_token_counts(spark, sample_dir)), rows)
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_every_section_gets_what_a_walk_over_the_characters_gives_it(spark, rule):
+    draw, rows, expected = random.Random(2), [], []
+    tokenizer = plain_tokenizer(queries.BYTE_TOKENIZER)
+    for doc_id in range(40):
+        text = "".join(draw.choices([" international", " the", "é", "😀", "\n\n", "ing"], k=30))
+        cuts = [0, *sorted(draw.choices(range(len(text) + 1), k=25)), len(text)]
+        rows.append((doc_id, [("part", text[start:end]) for start, end in pairwise(cuts)]))
+        section_of = [n for n, (start, end) in enumerate(pairwise(cuts)) for _ in range(start, end)]
+        tokens = [0.0] * (len(cuts) - 1)
+        for start, end in tokenizer.encode(text, add_special_tokens=False).offsets:
+            owners = section_of[start:end]
+            chosen = {
+                "largest_overlap": [max(owners, key=owners.count)],
+                "first_character": owners[:1],
+                "last_character": owners[-1:],
+                "proportional": owners,
+            }[rule]
+            for section in chosen:
+                tokens[section] += 1 / len(chosen)
+        expected += tokens
+    docs = spark.createDataFrame(rows, "doc_id long, cut array<struct<name string, text string>>")
+    found = attributed(docs, F.col("cut"), rule)
+    assert [row["tokens"] for row in found] == pytest.approx(expected)
