@@ -31,10 +31,14 @@ class Phrases(NamedTuple):
 
 
 class _Transform:
-    """The last column of a text's sorted rotations, and its mapping to the first column."""
+    """The last column of a text's sorted rotations, and its mapping to the first column.
+
+    Rotations are sorted by their first ``depth`` words only, since no search looks further.
+    """
 
     def __init__(self, text: np.ndarray, depth: int):
-        self.last = text[_sorted_rotations(text, depth) - 1]
+        rotations = _stable_order(*[np.roll(text, -shift) for shift in range(depth)])
+        self.last = text[rotations - 1]
         self.to_first = np.empty(len(text), np.int32)
         self.to_first[_stable_order(self.last)] = np.arange(len(text))
 
@@ -44,16 +48,15 @@ class _Transform:
         Each part has the interval that it comes from, the word, its count, its start in this
         transform and its start in the mirrored one, where the parts lie in order of their words.
         """
-        rows = ranges(starts, counts)
-        parents = np.repeat(np.arange(len(counts)), counts)
-        keys = parents << 32 | self.last[rows]
-        order = np.argsort(keys)
-        runs = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        parent, top = parents[runs], np.minimum.reduceat(rows[order], runs)
+        rows = ranges(starts, counts).astype(np.int32)
+        parents = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        rows = rows[_stable_order(parents, self.last[rows])]
+        runs = np.flatnonzero(np.diff(parents, prepend=-1) | np.diff(self.last[rows], prepend=-1))
+        parent, top = parents[runs], rows[runs]
         smaller = runs - offsets_of(counts)[parent]
         sizes, word = np.diff(runs, append=len(rows)), self.last[top]
         parts = parent, word, sizes, self.to_first[top], mirrored[parent] + smaller
-        return tuple(column[word != SEPARATOR] for column in parts)
+        return tuple(column[word != SEPARATOR].astype(np.int32) for column in parts)
 
 
 class BidirectionalIndex:
@@ -92,15 +95,9 @@ class BidirectionalIndex:
             yield found
 
 
-def _sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
-    """Prefix doubling. It stops at ``depth``, since no search tells rotations apart beyond it."""
-    keys, compared = text.astype(np.int64), 1
-    while compared < depth:
-        ranks = keys if compared == 1 else np.unique(keys, return_inverse=True)[1]
-        keys, compared = ranks << 32 | np.roll(ranks, -compared), 2 * compared
-    return np.argsort(keys)
-
-
-def _stable_order(ids: np.ndarray) -> np.ndarray:
-    """What a stable ``argsort`` gives, several times faster."""
-    return np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids))) & 0xFFFFFFFF
+def _stable_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order of rows by several keys. Sorting each with its place beats ``lexsort``."""
+    order = places = np.arange(len(keys[0]), dtype=np.int32)
+    for key in reversed(keys):
+        order = order[np.sort(key[order].astype(np.int64) << 32 | places).astype(np.int32)]
+    return order

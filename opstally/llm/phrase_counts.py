@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise, repeat
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _IN_WORD = ~np.isin(np.arange(256), list(BREAKS + BLANKS))
 _PORTION_BYTES = 1 << 20
 _BUCKETS_PER_TASK = 8
+_SLICES_PER_BUCKET = 8
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # ``fan_out`` is the number of buckets into which one pass deals the phrases of that language.
 _PARCEL = pa.schema(
     {
@@ -55,6 +58,14 @@ _PARCEL = pa.schema(
 _Bucket = tuple[str, int, int]
 
 
+class _Counted(NamedTuple):
+    """Phrases as rows of ``words``, which count into ``vocabulary`` from 1 and are padded by 0."""
+
+    vocabulary: pa.Array
+    words: np.ndarray
+    counts: np.ndarray
+
+
 def count_phrases(
     docs: DataFrame,
     max_words: int = 4,
@@ -96,15 +107,14 @@ def count_phrases(
     return gathered.mapInArrow(add_up, "lang string, phrase string, count long")
 
 
-def shard_phrases(text: bytes, max_words: int) -> pa.Table:
-    """``phrase`` and ``count`` of each distinct phrase of a lower-cased text, from its index."""
+def _shard_phrases(text: bytes, max_words: int) -> _Counted:
+    """Each distinct phrase of a lower-cased text, from its index."""
     ids, vocabulary = _word_ids(np.frombuffer(text, np.uint8))
-    phrases, counts = [pa.array([b""])], [[np.count_nonzero(ids != SEPARATOR)]]
-    for found in BidirectionalIndex(ids, max_words).phrases():
-        words = [vocabulary.take(column - 1) for column in found.words.T]
-        phrases.append(pc.binary_join_element_wise(*words, b" "))
+    words, counts = [np.zeros((1, max_words), np.int32)], [[np.count_nonzero(ids != SEPARATOR)]]
+    for length, found in enumerate(BidirectionalIndex(ids, max_words).phrases(), 1):
+        words.append(np.pad(found.words, [(0, 0), (0, max_words - length)]))
         counts.append(found.counts)
-    return pa.table({"phrase": pa.chunked_array(phrases), "count": np.concatenate(counts)})
+    return _Counted(vocabulary, np.concatenate(words), np.concatenate(counts, dtype=np.int64))
 
 
 def _word_ids(text: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -123,7 +133,7 @@ def _index_shards(
     batches: Iterable[pa.RecordBatch], max_words: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for (lang, fan_out), text in _shards(batches, shard_bytes):
-        yield _parcels(shard_phrases(text.lower(), max_words), (lang, fan_out, 0), seed=0)
+        yield _parcels(_shard_phrases(text.lower(), max_words), (lang, fan_out, 0), seed=0)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[tuple, bytearray]]:
@@ -141,25 +151,37 @@ def _shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[tup
     yield from heaps.items()
 
 
-def _parcels(counted: pa.Table, bucket: _Bucket, seed: int) -> pa.RecordBatch:
-    """Deal counted phrases into the buckets below ``bucket``, as one parcel for each."""
+def _parcels(counted: _Counted, bucket: _Bucket, seed: int) -> pa.RecordBatch:
+    """Deal phrases into the buckets below ``bucket``, spelling out one parcel at a time."""
     lang, fan_out, number = bucket
-    lots = np.concatenate([_hashes(chunk, seed) % fan_out for chunk in counted["phrase"].chunks])
-    order = np.argsort(lots.astype(np.min_scalar_type(fan_out)), kind="stable")
-    counted, lots = counted.combine_chunks(), lots[order].astype(np.int64)
+    vocabulary = pa.concat_arrays([pa.array([b""]), counted.vocabulary])
+    lots = (_hashes(vocabulary, counted.words, seed) % fan_out).astype(np.min_scalar_type(fan_out))
+    order = np.argsort(lots, kind="stable")
+    # A word is spelled after a blank, or after a line feed if it starts its phrase.
+    spellings = pa.concat_arrays(
+        [pc.binary_join_element_wise(b"", vocabulary, lead) for lead in (b" ", b"\n")]
+    )
     parcels = []
-    for start, end in pairwise([*np.flatnonzero(np.diff(lots, prepend=-1)), len(lots)]):
-        own = counted.take(order[start:end])
-        lines = pc.binary_join_element_wise(own["phrase"].combine_chunks(), b"", b"\n")
-        content = flat_bytes(lines)[0][:-1], own["count"].to_numpy()
-        packed = [zstandard.compress(part.tobytes(), level=1) for part in content]
-        parcels.append((lang, fan_out, number * fan_out + int(lots[start]), *packed))
+    for lot, (start, end) in enumerate(pairwise(offsets_of(np.bincount(lots)))):
+        if start < end:
+            words = counted.words.take(order[start:end], axis=0)
+            words[:, 0] += len(vocabulary)
+            lines = flat_bytes(spellings.take(words[words > 0]))[0][1:]
+            content = lines, counted.counts[order[start:end]]
+            packed = [zstandard.compress(part.tobytes(), level=1) for part in content]
+            parcels.append((lang, fan_out, number * fan_out + lot, *packed))
     return pa.record_batch(list(zip(*parcels)), schema=_PARCEL)
 
 
-def _hashes(phrases: pa.Array, seed: int) -> np.ndarray:
-    values = phrases.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values, repeat(seed)), np.uint64, len(values))
+def _hashes(vocabulary: pa.Array, words: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each phrase that depends on its text alone, and not on the ids of a shard."""
+    spelled = vocabulary.to_numpy(zero_copy_only=False)
+    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled, repeat(seed)), np.uint64)
+    hashes = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        hashes += of_word[column]
+        hashes *= _HASH_MULTIPLIER
+    return hashes >> 32
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Bucket, Iterator[pa.Table]]]:
@@ -176,32 +198,44 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Bucket, Iterat
         yield bucket, map(unpack, own)
 
 
-def _summed(parts: Iterable[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(parts).group_by("phrase", use_threads=False)
-    return grouped.aggregate([("count", "sum")]).rename_columns(["phrase", "count"])
+def _summed(parts: Iterable[pa.Table], min_count: int = 0) -> pa.Table:
+    """Sum a bucket in slices by length of text, which keeps the hash table small."""
+    counted = pa.concat_tables(parts)
+    slices = pc.bit_wise_and(pc.binary_length(counted["phrase"]), _SLICES_PER_BUCKET - 1)
+    frequent = []
+    for number in range(_SLICES_PER_BUCKET):
+        grouped = counted.filter(pc.equal(slices, number)).group_by("phrase", use_threads=False)
+        sums = grouped.aggregate([("count", "sum")]).rename_columns(["phrase", "count"])
+        frequent.append(sums.filter(pc.greater_equal(sums["count"], min_count)))
+    return pa.concat_tables(frequent)
 
 
 def _deal_further(
     batches: Iterable[pa.RecordBatch], seed: int, held_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    def dealt(parts: list[pa.Table], bucket: _Bucket) -> pa.RecordBatch:
+        sums = _summed(parts)
+        whole = np.arange(1, len(sums) + 1).reshape(-1, 1)
+        counted = _Counted(sums["phrase"].combine_chunks(), whole, sums["count"].to_numpy())
+        return _parcels(counted, bucket, seed)
+
     for bucket, parts in _opened(batches):
         held, size = [], 0
         for part in parts:
             if size >= held_bytes:
-                yield _parcels(_summed(held), bucket, seed)
+                yield dealt(held, bucket)
                 held, size = [], 0
             held.append(part)
             size += part.nbytes
-        yield _parcels(_summed(held), bucket, seed)
+        yield dealt(held, bucket)
 
 
 def _sum_buckets(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
     for (lang, *_), parts in _opened(batches):
-        sums = _summed(parts)
-        frequent = sums.filter(pc.greater_equal(sums["count"], min_count))
+        frequent = _summed(parts, min_count)
         columns = {
             "lang": pa.repeat(lang, len(frequent)),
             "phrase": frequent["phrase"].cast(pa.string()),
             "count": frequent["count"],
         }
-        yield from pa.table(columns).to_batches()
+        yield from pa.table(columns).combine_chunks().to_batches()

@@ -57,7 +57,7 @@ def as_rows(counts):
 
 def babble(count):
     draw = random.Random(count)
-    parts = [*"a A b c É é z \U0001f600 \uffee x\x00y".split(" "), "New York", "new york z", "a a a"]
+    parts = [*"a A b c É é z \U0001f600 \uffee x\x00y".split(), "New York", "new york z", "a a a"]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\x0b", " ", "-"]
     return [
         (
