@@ -20,7 +20,7 @@ from opstally.llm.batches import in_portions
 from opstally.llm.corpus import texts
 from opstally.llm.entities import find_mentions
 from opstally.llm.lookalikes import Surrogator, shape_of, spell_like
-from opstally.llm.name_finding import LIKELY, SURE, Sighting, sightings, stem
+from opstally.llm.name_finding import LIKELY, SURE, sightings, stem
 from opstally.llm.spare_values import assign_spare_values
 from opstally.operators.joins import lookup
 from opstally.runtime import materialize, materialize_result, ship_with_tasks
@@ -29,7 +29,8 @@ ship_with_tasks(__name__)
 
 _PORTION_BYTES = 2 << 20
 # A row is an entity of a text, or the text's evidence on a ``person``. An entity that names a
-# person is one only if the corpus takes that to be a name.
+# person is one only if the corpus takes that to be a name. The first given and family name stand
+# in every text that has the person, and so come without a ``row_key``.
 _FINDING_SCHEMA = pa.schema(
     {
         "row_key": pa.int64(),
@@ -156,14 +157,12 @@ def _findings_in(text: str, surrogator: Surrogator) -> Iterator[dict]:
     for one in sighted:
         person = {"person": surrogator.digest("person", one.person)}
         yield person | {"evidence": one.evidence}
-        yield from (person | entity(*part) for part in _parts_to_register(one))
-
-
-def _parts_to_register(one: Sighting) -> list[tuple[str, str]]:
-    """The first two parts of an improbable name are left to the texts that speak for it."""
-    skipped = int(one.evidence < LIKELY)
-    given = [("given_name", name) for name in one.given[skipped:]]
-    return given + [("family_name", stem(name)) for name in one.family[skipped:]]
+        for kind, names in ("given_name", one.given), ("family_name", map(stem, one.family)):
+            for number, name in enumerate(names):
+                if number:
+                    yield person | entity(kind, name)
+                elif one.evidence >= LIKELY:
+                    yield person | entity(kind, name) | {"row_key": None}
 
 
 def _decisions(findings: DataFrame, surrogator: Surrogator) -> DataFrame:
@@ -176,25 +175,29 @@ def _decisions(findings: DataFrame, surrogator: Surrogator) -> DataFrame:
     named = lookup(sighted, people, ["person"], spread=["row_key"], how="left_semi")
     named = materialize(named, "named-people")
 
-    certain = findings.where("person IS NULL").drop("evidence")
-    claimed = findings.where("person IS NOT NULL AND entity IS NOT NULL")
-    parts = claimed.drop("row_key", "evidence").distinct().join(people, "person", "left_semi")
-    entities = materialize(_entities(certain.drop("row_key").unionByName(parts)), "entities")
+    found = findings.where("entity IS NOT NULL").drop("evidence")
+    claimed = found.where("person IS NOT NULL").distinct()
+    parts = lookup(claimed, people, ["person"], spread=["row_key"], how="left_semi")
+    mentions = materialize(found.where("person IS NULL").unionByName(parts), "mentions")
+    entities = materialize(_entities(mentions), "entities")
     decided = materialize(_exceptions(entities, surrogator), "exceptions")
 
-    def with_terms(rows: DataFrame, key: str) -> DataFrame:
-        return lookup(rows.select(key, "entity"), decided, ["entity"], spread=[key], how="inner")
+    def terms_by(key: str, condition: str) -> DataFrame:
+        keyed = mentions.where(condition).select(key, "entity")
+        return lookup(keyed, decided, ["entity"], spread=[key], how="inner")
 
-    through_people = lookup(named, with_terms(parts, "person"), ["person"], spread=["row_key"])
+    of_people = terms_by("person", "row_key IS NULL")
+    through_people = lookup(named, of_people, ["person"], spread=["row_key"])
     entry = F.when(F.isnotnull("entity"), F.struct("entity", F.struct("shape", "attempt")))
     return (
         through_people.where(f"evidence < {SURE} OR entity IS NOT NULL")
-        .unionByName(with_terms(certain, "row_key"), allowMissingColumns=True)
-        .dropDuplicates(["row_key", "entity", "person"])
+        .unionByName(terms_by("row_key", "row_key IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("row_key", "entity", "shape", "attempt")
+        .agg(F.collect_set("person").alias("people"))
         .groupBy("row_key")
         .agg(
-            F.map_from_entries(F.array_distinct(F.collect_list(entry))).alias("terms"),
-            F.collect_set("person").alias("people"),
+            F.map_from_entries(F.collect_list(entry)).alias("terms"),
+            F.flatten(F.collect_list("people")).alias("people"),
         )
     )
 
