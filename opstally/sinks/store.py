@@ -20,7 +20,7 @@ from opstally.operators.joins import matching, not_matching
 from opstally.runtime import materialize, run_together, scratch_folder, scratch_scope, write_parquet
 from opstally.sinks import key_ranges
 from opstally.sinks.daily import DailyTable
-from opstally.sinks.key_ranges import Table
+from opstally.sinks.key_ranges import RANGE, Table
 from opstally.sinks.tables import REPLACED, new_run_name, read_folders, staging_folder
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
@@ -67,7 +67,7 @@ class Store:
 
     def read_since(self, table: Table, first: object) -> DataFrame:
         """The rows of the partitions from ``first`` on. No earlier one is even listed."""
-        partitions = _folders(self._root / table.name)
+        partitions = _folders(self._root / table.name, table.partition)
         wanted = [name for name in partitions if name >= f"{table.partition}={first}"]
         return self._scan(table, wanted)
 
@@ -100,9 +100,9 @@ class Store:
         """The stored ranges of the partitions that these ranges lie in."""
         folder = self._root / table.name
         if not table.partition:
-            return set(_folders(folder))
-        partitions = set(map(posixpath.dirname, ranges)).intersection(_folders(folder))
-        return {f"{each}/{name}" for each in partitions for name in _folders(folder / each)}
+            return set(_folders(folder, RANGE))
+        partitions = set(map(posixpath.dirname, ranges)) & set(_folders(folder, table.partition))
+        return {f"{each}/{name}" for each in partitions for name in _folders(folder / each, RANGE)}
 
     def _stage(
         self,
@@ -148,7 +148,7 @@ class Store:
             # Unchanged rows get files of their own, so busy keys do not drag them along next time.
             unchanged = not_matching(self._scan(table, outdated), keys)
             key_ranges.write_in_ranges(table, unchanged, ranges, folder)
-        if (outdated or not self.holds(table)) and not _folders(Location(self.spark, folder)):
+        if (outdated or not self.holds(table)) and not _contents(Location(self.spark, folder)):
             key_ranges.write_no_rows(table, rows, folder)
         return outdated
 
@@ -190,8 +190,8 @@ def _contents(folder: Location) -> list[str]:
     return [name for name in folder.children() if not name.startswith(("_", "."))]
 
 
-def _folders(folder: Location) -> list[str]:
+def _folders(folder: Location, column: str) -> list[str]:
     names = _contents(folder)
-    if any("=" not in name for name in names):
+    if not all(name.startswith(f"{column}=") for name in names):
         raise ValueError(f"A keyed table holds only folders of keys, but {folder} has other files")
     return names
