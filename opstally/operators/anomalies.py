@@ -17,6 +17,7 @@ SHORTEST_LEVEL_SHIFT_DAYS = 7
 _MEDIAN_DEVIATION = 0.6745
 _UPPER_QUARTILE_DEVIATION = 1.1503
 _SMALLEST_SIGMA = 0.01
+_SERIES = ["service", "is_scored"]
 
 
 def score_days(lines: DataFrame, threshold: float = 5.0, as_of: date | None = None) -> DataFrame:
@@ -35,18 +36,18 @@ def score_days(lines: DataFrame, threshold: float = 5.0, as_of: date | None = No
     sums = materialize(by_day, "daily-costs")
     first_day, last_day = _regular_billing(sums)
     last_day = F.lit(as_of) if as_of else last_day
-    is_scored = F.col("usage_date").between(first_day, last_day)
-    service = Window.partitionBy("service")
+    sums = sums.withColumn("is_scored", F.col("usage_date").between(first_day, last_day))
+    service = Window.partitionBy(_SERIES)
     weekly_changes = "array_compact(transform(costs, (cost, at) -> cost - get(costs, at - 7)))"
     same_weekday = """filter(transform(costs, (cost, at) -> cost + (place - at) / 7 * change),
                              (cost, at) -> at % 7 = place % 7)"""
     fitted = (
-        _daily_series(sums.where(is_scored), last_day)
+        _daily_series(sums, last_day)
         .withColumn("day_no", F.datediff("usage_date", F.min("usage_date").over(service)))
         .withColumn("costs", _baseline(F.col("cost").cast("double")))
         .withColumn("place", F.least("day_no", F.lit(BASELINE_DAYS)))
         .withColumn("change", F.explode(F.array(_median(weekly_changes))))
-        .withColumn("expected_cost", _median(same_weekday))
+        .withColumn("expected_cost", F.when(F.col("is_scored"), _median(same_weekday)))
         # Only billed days count, or every ordinary charge of a seldom used service would stand out.
         .withColumn("miss", F.expr("if(cost != 0, abs(double(cost) - expected_cost), NULL)"))
         .withColumn("misses", F.array_remove(_baseline(F.expr("coalesce(miss, -1)")), -1.0))
@@ -58,10 +59,8 @@ def score_days(lines: DataFrame, threshold: float = 5.0, as_of: date | None = No
     )
     scored = fitted.withColumn("score", F.expr("double(cost) - expected_cost") / sigma)
     unusual = (F.abs("score") > threshold) & (F.count("*").over(service) >= SHORTEST_HISTORY_DAYS)
-    unscored = sums.where(~is_scored).withColumn("is_anomaly", F.lit(False))
-    return scored.select(
-        "service", "usage_date", "cost", "expected_cost", "score", unusual.alias("is_anomaly")
-    ).unionByName(unscored, allowMissingColumns=True)
+    is_anomaly = (F.col("is_scored") & unusual).alias("is_anomaly")
+    return scored.select("service", "usage_date", "cost", "expected_cost", "score", is_anomaly)
 
 
 def incidents(scored: DataFrame) -> DataFrame:
@@ -105,21 +104,22 @@ def _regular_billing(sums: DataFrame) -> list[Column]:
 
 def _daily_series(sums: DataFrame, last_day: Column) -> DataFrame:
     """Daily sums per service, with 0 for the days without lines after its first."""
-    billed_next = F.lead("billed_on").over(Window.partitionBy("service").orderBy("billed_on"))
+    billed_next = F.lead("billed_on").over(Window.partitionBy(_SERIES).orderBy("billed_on"))
+    quiet_until = F.when(F.col("is_scored"), F.coalesce(F.date_sub("billed_next", 1), last_day))
     return (
         # Few rows become many here, so Spark must not merge the tasks by size.
         sums.repartition(shuffle_partitions(sums.sparkSession), "service")
         .withColumnRenamed("usage_date", "billed_on")
         .withColumn("billed_next", billed_next)
-        .withColumn("quiet_until", F.coalesce(F.date_sub("billed_next", 1), last_day))
+        .withColumn("quiet_until", F.coalesce(quiet_until, "billed_on"))
         .withColumn("usage_date", F.explode(F.sequence("billed_on", "quiet_until")))
-        .selectExpr("service", "usage_date", "if(usage_date = billed_on, cost, 0) AS cost")
+        .selectExpr(*_SERIES, "usage_date", "if(usage_date = billed_on, cost, 0) AS cost")
     )
 
 
 def _baseline(value: Column) -> Column:
     """The non-null values of the weeks before a day, or else of the service's first weeks."""
-    days = Window.partitionBy("service").orderBy("usage_date")
+    days = Window.partitionBy(_SERIES).orderBy("usage_date")
     # In the first weeks the frame starts with the series, and so reaches on past the day itself.
     around = days.rowsBetween(-BASELINE_DAYS, BASELINE_DAYS - 1)
     return F.slice(F.collect_list(value).over(around), 1, BASELINE_DAYS)
