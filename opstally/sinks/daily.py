@@ -11,10 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opstally.functions.dates import utc_date
 from opstally.runtime import write_parquet
-from opstally.sinks.tables import replacing
+from opstally.sinks.small_files import due_for_merging
+from opstally.sinks.tables import read_folders, replacing
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
@@ -63,8 +65,7 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The stored days."""
-        names = Location(self.spark, self._folder).children()
-        return [date.fromisoformat(name[-10:]) for name in names if name.startswith(_DAY)]
+        return _days_in(Location(self.spark, self._folder))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The events of some days, or of all."""
@@ -102,7 +103,10 @@ class DailyTable:
         return distinct.join(seen, key, "left_anti")
 
     def add(self, events: DataFrame, key: Sequence[str]) -> None:
-        """Append the ``unseen`` events. Adding them again, as after a stop, changes nothing."""
+        """Append the ``unseen`` events. Adding them again, as after a stop, changes nothing.
+
+        No stored file is rewritten, so a consumer that follows the files gets each event once.
+        """
         self.write(self.unseen(events, key), self._folder)
 
     def write(self, events: DataFrame, folder: str) -> None:
@@ -111,6 +115,17 @@ class DailyTable:
         gathered = events.withColumn(_DAY, utc_date("ts")).hint("rebalance", *levels)
         write_parquet(gathered.sortWithinPartitions(*levels, "ts"), folder, levels, append=True)
 
+    def merge_small_files(self, folder: str) -> list[str]:
+        """Add to the days just written to ``folder`` the rows of their stored small files.
+
+        Gives those files, which must leave the table when the new ones enter it.
+        """
+        stored = self.read(_days_in(Location(self.spark, folder)))
+        if small := due_for_merging(stored, 2 + len(self.subfolders)):
+            schema = StructType.fromDDL(self.schema)
+            self.write(read_folders(self.spark, self._folder, small, schema).drop(_DAY), folder)
+        return small
+
     def mirror(self, events: DataFrame) -> None:
         """Make the table hold exactly these events, writing only the days that differ."""
         days = self.days()
@@ -129,6 +144,10 @@ class DailyTable:
         return f"{self.root}/{self.name}"
 
 
+def _days_in(folder: Location) -> list[date]:
+    return [date.fromisoformat(name[-10:]) for name in folder.children() if name.startswith(_DAY)]
+
+
 def _bridged(spans: Sequence[Span]) -> list[Span]:
     """Join the spans across all but their widest gaps, which keeps a filter short."""
     gaps = sorted(range(1, len(spans)), key=lambda at: spans[at - 1].last - spans[at].first)

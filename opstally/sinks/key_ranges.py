@@ -26,6 +26,8 @@ _DIGITS = 19
 _FIRST_RANGE = "0" * _DIGITS
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+FIRST_FOLDER = f"{RANGE}={_FIRST_RANGE}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,10 +60,10 @@ def ranges_begun_by(table: Table, keys: DataFrame, splitting: bool = True) -> se
     The calendar bounds the former, and the latter are no more than the files that the keys fill.
     """
     if not splitting and not table.partition:
-        return {f"{RANGE}={_FIRST_RANGE}"}
+        return {FIRST_FOLDER}
     position = F.lit(0)
     if splitting:
-        keys_per_range = max(_rows_per_file(keys.sparkSession) // table.rows_per_key, 1)
+        keys_per_range = max(rows_per_file(keys.sparkSession) // table.rows_per_key, 1)
         begins_range = F.pmod(F.xxhash64(F.lit(RANGE), *table.key), F.lit(keys_per_range)) == 0
         position = F.when(begins_range, _position(table)).otherwise(0)
     begun = {path for (path,) in keys.select(_path(table, position)).distinct().collect()}
@@ -96,17 +98,18 @@ def write_in_ranges(table: Table, rows: DataFrame, ranges: Iterable[str], folder
     else:
         gathered = placed.hint("rebalance", *levels)
     ordered = gathered.sortWithinPartitions(*levels, _position(table))
-    most = str(_rows_per_file(rows.sparkSession))
+    most = str(rows_per_file(rows.sparkSession))
     write_parquet(ordered, folder, levels, append=True, maxRecordsPerFile=most)
 
 
 def write_no_rows(table: Table, rows: DataFrame, folder: str) -> None:
     """Leave a file without rows, from which any reader learns the columns of an empty table."""
     if not table.partition and not table.subfolder:
-        write_parquet(rows.limit(0), f"{folder}/{RANGE}={_FIRST_RANGE}")
+        write_parquet(rows.limit(0), f"{folder}/{FIRST_FOLDER}")
 
 
-def _rows_per_file(spark: SparkSession) -> int:
+def rows_per_file(spark: SparkSession) -> int:
+    """The most rows in a file of a keyed table."""
     return int(spark.conf.get(ROWS_PER_FILE, "1000000"))
 
 

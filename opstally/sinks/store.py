@@ -2,8 +2,8 @@
 
 A table is a folder of Parquet files that hold each row once, so any reader can use it. An upsert
 lists and opens only the key ranges of its own keys, and rewrites only the files in which one of
-them stands. Spark writes all new files before the first is moved into place, and those that leave
-a table are kept under ``_replaced``.
+them stands, and the small files that have piled up beside them. Spark writes all new files before the
+first is moved into place, and those that leave a table are kept under ``_replaced``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from opstally.operators.joins import matching, not_matching
 from opstally.runtime import materialize, run_together, scratch_folder, scratch_scope, write_parquet
 from opstally.sinks import key_ranges
 from opstally.sinks.daily import DailyTable
-from opstally.sinks.key_ranges import RANGE, Table
+from opstally.sinks.key_ranges import FIRST_FOLDER, RANGE, Table
+from opstally.sinks.small_files import due_for_merging, path_in_table
 from opstally.sinks.tables import REPLACED, new_run_name, read_folders, staging_folder
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
@@ -112,9 +113,10 @@ class Store:
         rows: DataFrame,
     ) -> None:
         """Write a table's ``new`` files, and name under ``outdated`` those that they replace."""
-        new = f"{staging}/{table.name}/new"
+        new, outdated = f"{staging}/{table.name}/new", []
         if isinstance(table, DailyTable):
             table.write(rows, new)
+            outdated = table.merge_small_files(new)
         elif not table.key:
             write_parquet(table.typed(rows), new)
         else:
@@ -122,9 +124,9 @@ class Store:
                 rows = table.typed(rows if table in keys else materialize(rows, "changed-rows"))
                 replaced = table.typed(keys.get(table, rows).select(*table.key))
                 outdated = self._write_replacements(table, rows, replaced, new)
-            markers = Location(self.spark, f"{staging}/{table.name}/outdated")
-            for path in outdated:
-                (markers / path.replace("/", ",")).create_empty_file()
+        markers = Location(self.spark, f"{staging}/{table.name}/outdated")
+        for path in outdated:
+            (markers / path.replace("/", ",")).create_empty_file()
 
     def _write_replacements(
         self, table: Table, rows: DataFrame, keys: DataFrame, folder: str
@@ -135,21 +137,24 @@ class Store:
         ranges, outdated = begun | stored, []
         if touched := _ranges_of(table, keys, stored):
             depth = 2 + bool(table.partition) + bool(table.subfolder)
-            path = F.substring_index("_metadata.file_path", "/", -depth).alias("_path")
-            earlier = self._scan(table, touched).select(*table.key, path)
+            scan = self._scan(table, touched)
+            earlier = scan.select(*table.key, path_in_table(depth).alias("_path"))
             stale = matching(earlier, keys)
             if begun - stored:
                 stays = F.col("_path").startswith(key_ranges.range_of_row(table, ranges))
                 stale = stale.union(earlier.where(~stays))
             # These are some of the files that the scan has just listed.
-            outdated = [path for (path,) in stale.select("_path").distinct().collect()]
+            changed = {path for (path,) in stale.select("_path").distinct().collect()}
+            outdated = sorted(changed.union(due_for_merging(scan, depth)))
         key_ranges.write_in_ranges(table, rows, ranges, folder)
         if outdated:
             # Unchanged rows get files of their own, so busy keys do not drag them along next time.
             unchanged = not_matching(self._scan(table, outdated), keys)
             key_ranges.write_in_ranges(table, unchanged, ranges, folder)
         if (outdated or not self.holds(table)) and not _contents(Location(self.spark, folder)):
-            key_ranges.write_no_rows(table, rows, folder)
+            first = _contents(self._root / table.name / FIRST_FOLDER)
+            if {f"{FIRST_FOLDER}/{name}" for name in first} <= set(outdated):
+                key_ranges.write_no_rows(table, rows, folder)
         return outdated
 
     def _move_into_place(self) -> None:
