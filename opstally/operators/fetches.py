@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opstally.functions import money
 from opstally.operators import pages
 from opstally.operators.joins import lookup
+from opstally.operators.ordering import with_running_totals
 
 _PERIOD = ["payer_id", "start_date", "end_date"]
 # What each layout's columns are called in a reconciliation.
@@ -30,21 +31,20 @@ def next_listings(all_pages: DataFrame) -> DataFrame:
     """Per service-by-account fetch, the ``listing_id`` of the payer's next account list, if any.
 
     An unreadable list is not passed over for a later one, whose names may belong to another time.
+    Fetch and list meet by the number of lists before them, so no task sorts all of a payer's rows.
     """
-    later = (
-        Window.partitionBy("payer_id")
-        .orderBy(F.desc("fetch_id"), F.desc("layout"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
+    known = (
         all_pages.where("layout IN ('service_account', 'account_list')")
         .groupBy("fetch_id", "layout")
-        .agg(F.min("account_id").alias("payer_id"))
-        .withColumn("listing_id", F.expr("if(layout = 'account_list', fetch_id, NULL)"))
-        .withColumn("listing_id", F.min("listing_id").over(later))
-        .where("layout = 'service_account' AND listing_id IS NOT NULL")
-        .select("fetch_id", "listing_id")
+        # Inside an array, an unknown payer equals itself.
+        .agg(F.array(F.min("account_id")).alias("payer"))
     )
+    is_list = F.col("layout") == "account_list"
+    lists_so_far = {"lists": is_list.cast("long")}
+    counted = with_running_totals(known, ["payer"], ["fetch_id", "layout"], lists_so_far)
+    lists = counted.where(is_list).selectExpr("payer", "lists - 1 AS lists", "fetch_id AS next_id")
+    paired = lookup(counted.where(~is_list), lists, ["payer", "lists"], spread=["fetch_id"])
+    return paired.selectExpr("fetch_id", "next_id AS listing_id").where("listing_id IS NOT NULL")
 
 
 def with_listed_names(groups: DataFrame, listings: DataFrame, entries: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from opstally.operators.fetches import next_listings
 from opstally.operators.joins import lookup
 from opstally.operators.ordering import SLICE, in_slices, with_running_totals
 from tests.support import tuples
@@ -55,3 +56,19 @@ def test_running_totals_carry_across_slices(spark):
         sums = itertools.accumulate(amount for _, _, amount in members)
         expected |= {(*row, total, n) for n, (row, total) in enumerate(zip(members, sums), 1)}
     assert tuples(with_running_totals(frame, ["name"], [F.desc("place")], totals)) == expected
+
+
+def test_a_busy_payers_fetches_find_their_next_listing_across_slices(spark):
+    rng = random.Random(5)
+    payers, layouts = ["hot"] * 6 + ["a", None], ["service_account"] * 8 + ["account_list", "other"]
+    rows = [(fetch_id, rng.choice(layouts), rng.choice(payers)) for fetch_id in range(400)]
+    rows += [(500, "account_list", "a"), (500, "service_account", "a"), (501, "account_list", "a")]
+    pages = spark.createDataFrame(rows * 2, "fetch_id long, layout string, account_id string")
+
+    lists = [(fetch_id, payer) for fetch_id, layout, payer in rows if layout == "account_list"]
+    expected = []
+    for fetch_id, layout, payer in rows:
+        later = [listing for listing, owner in lists if owner == payer and listing > fetch_id]
+        if layout == "service_account" and later:
+            expected.append((fetch_id, min(later)))
+    assert sorted(map(tuple, next_listings(pages).collect())) == expected
