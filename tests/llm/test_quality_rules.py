@@ -89,6 +89,18 @@ def test_small_groups_reach_the_subset_that_an_exhaustive_search_finds(spark):
     assert places[:6] == [0] * 6 and max(places) < 3
 
 
+def test_a_fit_ends_only_where_a_further_step_changes_nothing(spark):
+    clouds = np.random.default_rng(2).lognormal(size=(3, 40, 2))
+    estimator = RobustCovariance({"x": 1e-6, "y": 1e-6}, support=0.5, tolerance=1e-9)
+    found = records(estimator.fit_raw(as_points(spark, clouds.tolist())).orderBy("group"))
+    for cloud, fit in zip(clouds, found, strict=True):
+        centre = np.array([fit["mean_0"], fit["mean_1"]])
+        factor = np.array([[fit["factor_0_0"], 0], [fit["factor_1_0"], fit["factor_1_1"]]])
+        distances = (np.linalg.solve(factor, (cloud - centre).T) ** 2).sum(axis=0)
+        nearest = cloud[np.argsort(distances)[: round(fit["n"])]]
+        assert nearest.mean(axis=0) == pytest.approx(centre)
+
+
 def test_a_prior_steadies_a_small_group_and_fades_in_a_large_one(spark):
     square = [[1.0, 0.0], [1.0, 2.0], [3.0, 0.0], [3.0, 2.0]]
     estimator = RobustCovariance({"x": 0.01, "y": 0.01}, support=0.95)
