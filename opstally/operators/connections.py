@@ -8,6 +8,8 @@ and the sweep is cut into even slices however busy one server is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ CONNECTION = ["server", "socket_id"]
 
 _EVER_OPEN = "(ended_at IS NULL OR ended_at > started_at)"
 _END_OF_TIME = 2**63 - 1
+_LAST_INSTANT = "TIMESTAMP '9999-12-31 23:59:59.999999Z'"
 _MESSAGES_PER_BLOCK = 64
 _BLOCKS_PER_STRETCH = 4_096
 
@@ -70,12 +73,25 @@ def moved_by(connections: DataFrame, events: DataFrame) -> DataFrame:
     return compared.where("started_at IS NOT NULL AND since IS NOT NULL")
 
 
-def open_around(connections: DataFrame, messages: DataFrame) -> DataFrame:
-    """The connections that are open at some time between the first and the last message."""
-    first, last = (messages.agg(end("ts")).scalar() for end in (F.min, F.max))
-    return connections.where(
-        (F.col("started_at") <= last) & (F.isnull("ended_at") | (F.col("ended_at") > first))
+def step_changes(connections: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each connection's steps, by ``ts``, that lead from its ``earlier`` bounds to its own."""
+    made = _steps(connections).select(*CONNECTION, "ts", "step")
+    undone = _steps(earlier).selectExpr(*CONNECTION, "ts", "-step")
+    return net(made.union(undone), CONNECTION)
+
+
+def net(steps: DataFrame, by: Sequence[str] = ("server",)) -> DataFrame:
+    """The sum of the steps of each instant, unless they cancel out."""
+    return steps.groupBy(*by, "ts").agg(F.sum("step").alias("step")).where("step != 0")
+
+
+def stretches_changed(changes: DataFrame) -> DataFrame:
+    """Per server, the ``first`` and ``last`` time at which ``step_changes`` alter who is open."""
+    each = changes.groupBy(CONNECTION).agg(
+        F.min("ts").alias("first"),
+        F.expr(f"if(sum(step) = 0, max(ts), {_LAST_INSTANT}) AS last"),
     )
+    return each.groupBy("server").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def with_message_tally(
@@ -150,24 +166,30 @@ def peaks(connections: DataFrame) -> DataFrame:
 
 def reach(messages: DataFrame, connections: DataFrame) -> DataFrame:
     """How many connections each message reaches, and whether its sender's is one of them."""
-    sent = lookup(messages, connections, CONNECTION, spread=["event_id"]).selectExpr(
-        "server",
-        "ts",
-        "event_id",
-        "coalesce(ts >= started_at AND (ended_at IS NULL OR ts < ended_at), false) AS sender_open",
-        "0 AS step",
-    )
-    steps = _steps(connections).groupBy("server", "ts").agg(F.sum("step").alias("step"))
+    sent = messages.selectExpr("event_id", *CONNECTION, "ts", "false AS sender_open")
+    counted = with_recipients(with_sender_open(sent, connections), _steps(connections))
+    return counted.select("event_id", "server", "ts", "recipients", "sender_open")
+
+
+def with_sender_open(messages: DataFrame, connections: DataFrame) -> DataFrame:
+    """Work out ``sender_open`` anew for messages whose sender has a start in ``connections``."""
+    bounds = connections.select(*CONNECTION, "started_at", "ended_at")
+    is_open = F.expr("ts >= started_at AND (ended_at IS NULL OR ts < ended_at)")
+    current = F.when(F.isnull("started_at"), F.col("sender_open")).otherwise(is_open)
+    compared = lookup(messages, bounds, CONNECTION, spread=["event_id"])
+    return compared.withColumn("sender_open", current).drop("started_at", "ended_at")
+
+
+def with_recipients(messages: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add ``recipients``, the sum of the server's steps up to each message's time."""
     # A step has no event id, so it sorts before the messages of the same instant.
     swept = with_running_totals(
-        sent.unionByName(steps, allowMissingColumns=True),
+        messages.unionByName(net(steps), allowMissingColumns=True),
         by=["server"],
         order=["ts", "event_id"],
-        totals={"recipients": F.col("step")},
-    )
-    return swept.where("event_id IS NOT NULL").select(
-        "event_id", "server", "ts", "recipients", "sender_open"
+        totals={"recipients": F.coalesce("step", F.lit(0))},
     )
+    return swept.where("event_id IS NOT NULL").drop("step")
 
 
 def deliveries(messages: DataFrame, connections: DataFrame) -> DataFrame:

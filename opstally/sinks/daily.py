@@ -20,6 +20,9 @@ from opstally.sinks.tables import read_folders, replacing
 from opstally.sources.tables import empty_table
 from opstally.storage import Location
 
+# The last microsecond of the year 9999.
+END_OF_TIME = 253_402_300_799_999_999
+
 _DAY = "day"
 _EPOCH = date(1970, 1, 1)
 _MICROS_PER_HOUR = 3_600_000_000
@@ -54,7 +57,7 @@ class DailyTable:
     """The table ``<root>/<name>``. Nothing opens, or even lists, a day that it does not need.
 
     Each day has a folder for every value of ``subfolders``. Files are sorted by ``ts``, so bounds
-    on it skip files, row groups and pages.
+    on it skip files, row groups and pages. Those of an ``append_only`` table are never merged.
     """
 
     spark: SparkSession
@@ -62,6 +65,7 @@ class DailyTable:
     name: str
     schema: str
     subfolders: tuple[str, ...] = ()
+    append_only: bool = False
 
     def days(self) -> list[date]:
         """The stored days."""
@@ -120,6 +124,8 @@ class DailyTable:
 
         Gives those files, which must leave the table when the new ones enter it.
         """
+        if self.append_only:
+            return []
         stored = self.read(_days_in(Location(self.spark, folder)))
         if small := due_for_merging(stored, 2 + len(self.subfolders)):
             schema = StructType.fromDDL(self.schema)

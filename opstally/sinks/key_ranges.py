@@ -10,6 +10,7 @@ keys crowd and in whatever order they come, and the folders' names are all there
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -87,6 +88,19 @@ def range_of_row(table: Table, ranges: Iterable[str]) -> Column:
     return F.transform(F.array(_path(table, _position(table))), last_one_up_to)[0]
 
 
+def ends_of(table: Table, keys: DataFrame) -> tuple[str, str] | None:
+    """The first and last of some keys, spelled like ranges. A key with a null does not count."""
+    path = _path(table, _position(table))
+    first, last = keys.dropna().agg(F.min(path), F.max(path)).first()
+    return (first, last) if first else None
+
+
+def ranges_between(ranges: Iterable[str], first: str, last: str) -> list[str]:
+    """Those of ``ranges`` that can hold a key between two ``ends_of``, both included."""
+    ordered = sorted(ranges)
+    return ordered[max(bisect_right(ordered, first) - 1, 0) : bisect_right(ordered, last)]
+
+
 def write_in_ranges(table: Table, rows: DataFrame, ranges: Iterable[str], folder: str) -> None:
     """Add rows to their ranges under ``folder``, in sorted files of bounded size."""
     levels = [name for name in (table.partition, RANGE, table.subfolder) if name]

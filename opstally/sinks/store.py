@@ -24,13 +24,15 @@ from opstally.sinks.key_ranges import FIRST_FOLDER, RANGE, Table
 from opstally.sinks.small_files import due_for_merging, path_in_table
 from opstally.sinks.tables import REPLACED, new_run_name, read_folders, staging_folder
 from opstally.sources.tables import empty_table
-from opstally.storage import Location
+from opstally.storage import Location, side_by_side
 
 # The name that a staging folder takes once all its files are complete.
 _READY = "_ready"
 # A file in a staging folder whose rows were worked out from tables that have changed since.
 _OVERTAKEN = "_overtaken"
 
+_Move = tuple[Location, Location]
+
 
 class Store:
     """The tables under one folder; a new scratch folder if none is given.
@@ -66,11 +68,22 @@ class Store:
         stored = self._ranges_beside(table, firsts)
         return matching(self._scan(table, _ranges_of(table, keys, stored)), keys)
 
-    def read_since(self, table: Table, first: object) -> DataFrame:
-        """The rows of the partitions from ``first`` on. No earlier one is even listed."""
-        partitions = _folders(self._root / table.name, table.partition)
-        wanted = [name for name in partitions if name >= f"{table.partition}={first}"]
-        return self._scan(table, wanted)
+    def read_between(self, table: Table, ends: DataFrame) -> DataFrame:
+        """The rows of the ranges from that of the first of ``ends`` to that of the last.
+
+        ``ends`` has the columns that the partition and position are made of, and the position must
+        keep their order. No other range is opened, and no other partition listed.
+        """
+        bounds = key_ranges.ends_of(table, table.typed(ends))
+        if not bounds:
+            return self._scan(table, [])
+        firsts = [FIRST_FOLDER]
+        if table.partition:
+            low, high = map(posixpath.dirname, bounds)
+            partitions = _folders(self._root / table.name, table.partition)
+            firsts = [f"{name}/{FIRST_FOLDER}" for name in partitions if low <= name <= high]
+        stored = self._ranges_beside(table, firsts)
+        return self._scan(table, key_ranges.ranges_between(stored, *bounds))
 
     def upsert(
         self,
@@ -125,8 +138,7 @@ class Store:
                 replaced = table.typed(keys.get(table, rows).select(*table.key))
                 outdated = self._write_replacements(table, rows, replaced, new)
         markers = Location(self.spark, f"{staging}/{table.name}/outdated")
-        for path in outdated:
-            (markers / path.replace("/", ",")).create_empty_file()
+        side_by_side(lambda path: (markers / path.replace("/", ",")).create_empty_file(), outdated)
 
     def _write_replacements(
         self, table: Table, rows: DataFrame, keys: DataFrame, folder: str
@@ -163,14 +175,17 @@ class Store:
         for name in self._root.children():
             if name.startswith("_staging") and not (self._root / name / _OVERTAKEN).exists():
                 (self._root / name / _OVERTAKEN).create_empty_file()
-        for name in ready.children():
-            for marker in _contents(ready / name / "outdated"):
-                path = marker.replace(",", "/")
-                if (self._root / name / path).exists():
-                    (self._root / name / path).move_to(ready / name / "old" / path)
-        for name in ready.children():
-            if (ready / name / "new").exists():
-                _merge(ready / name / "new", self._root / name)
+
+        def retire(file: tuple[str, str]) -> None:
+            name, path = file
+            if (self._root / name / path).exists():
+                (self._root / name / path).move_to(ready / name / "old" / path)
+
+        names = ready.children()
+        markers = [(name, each) for name in names for each in _contents(ready / name / "outdated")]
+        side_by_side(retire, [(name, marker.replace(",", "/")) for name, marker in markers])
+        trees = [(ready / name / "new", self._root / name) for name in names]
+        _merge([(source, target) for source, target in trees if source.exists()])
         ready.move_to(self._root / REPLACED / new_run_name())
 
 
@@ -182,13 +197,18 @@ def _ranges_of(table: Table, keys: DataFrame, stored: set[str]) -> set[str]:
     return stored.intersection(path for (path,) in found)
 
 
-def _merge(source: Location, target: Location) -> None:
-    """Move a tree's files into another, with one rename for each part that is new there."""
-    if not target.exists():
+def _merge(trees: list[_Move]) -> None:
+    """Move trees' files into others, level by level, with one rename for each part that is new."""
+
+    def move_or_open(move: _Move) -> list[_Move]:
+        source, target = move
+        if target.exists():
+            return [(source / name, target / name) for name in _contents(source)]
         source.move_to(target)
-        return
-    for name in _contents(source):
-        _merge(source / name, target / name)
+        return []
+
+    while trees:
+        trees = [part for parts in side_by_side(move_or_open, trees) for part in parts]
 
 
 def _contents(folder: Location) -> list[str]:

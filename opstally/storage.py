@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_CALLS_AT_ONCE = 16
 # The Hadoop URI schemes that Arrow can open, and its names for them.
 _ARROW_SCHEMES = {
     **{name: name for name in ("abfs", "abfss", "file", "gs", "hdfs", "s3", "viewfs")},
@@ -77,3 +84,12 @@ class Location:
 
     def delete_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+def side_by_side(call: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Make a file system call for each item, several at a time, since a remote one mostly waits.
+
+    A failure is raised only when no call is running any more.
+    """
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, items))

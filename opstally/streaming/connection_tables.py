@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +26,13 @@ IS_CLOSED = "started_at IS NOT NULL AND ended_at IS NOT NULL"
 _BOUNDS = "server string, socket_id string, started_at timestamp, ended_at timestamp"
 
 
-def with_running_bounds(events: DataFrame, touching: DataFrame) -> DataFrame:
-    """A stream of ``events``, plus a row for each connection that a batch of ``touching`` names.
+def with_running_bounds(events: DataFrame) -> DataFrame:
+    """A stream of ``events``, plus a row for each connection that a batch of them names.
 
     It must be written in update mode, and ``split_batch`` takes its batches apart again.
     """
     ends = F.col("kind") == "disconnect"
-    bounds = touching.groupBy(CONNECTION).agg(
+    bounds = events.groupBy(CONNECTION).agg(
         F.min(F.when(F.col("kind") == "connect", F.col("ts"))).alias("started_at"),
         F.min(F.when(ends, F.struct("ts", "event_id", "reason"))).alias("closing"),
         F.collect_set(F.when(ends, utc_date("ts"))).alias("end_days"),
@@ -78,11 +77,6 @@ class ConnectionTables:
         closed = self.store.read(self.closed, keys[self.closed]).drop("end_day")
         return self.store.read(self.open, keys[self.open]).unionByName(closed)
 
-    def open_since(self, day: date) -> DataFrame:
-        """The connections that had not closed before a day."""
-        closed = self.store.read_since(self.closed, day).drop("end_day")
-        return self.store.read(self.open).unionByName(closed)
-
     def upsert(self, rows: DataFrame, others: Mapping[Table | DailyTable, DataFrame]) -> None:
         """File each connection where it now belongs, together with changes to other tables."""
         changes = {

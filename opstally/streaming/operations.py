@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from opstally.functions.basics import folder_name
 from opstally.functions.dates import month_label
 from opstally.operators import access, builds, costs
-from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.daily import DailyTable
+from opstally.runtime import materialize
 from opstally.sinks.key_ranges import Table
+from opstally.sinks.outbox import Outbox
+from opstally.sinks.store import Store
 from opstally.sources.tables import read_table, stream_table
 from opstally.streaming import runner
 
@@ -84,16 +85,16 @@ def build_trigger_dispatch(
 ) -> DataFrame:
     """Queue a build, with the event's parameters, for every target whose filters an event matches.
 
-    A redelivered event starts no second build.
+    A redelivered event starts no second build, even if the first has been taken from its queue.
     """
     rules = read_table(spark, data_dir, "config_rules")
-    root = output or scratch_folder(spark, "builds")
-    queued = DailyTable(spark, root, "builds", _BUILD_SCHEMA, subfolders=("queue",))
+    store = Store(spark, output)
+    queued = Outbox(store, "builds", _BUILD_SCHEMA, _BUILD_KEY, subfolders=["queue"])
 
     def dispatch(events: DataFrame) -> None:
         matches = materialize(builds.match_event_filters(events, rules), "matches")
         filed = matches.drop("event_name", "base_ref", "environment")
-        queued.add(filed.withColumn("queue", folder_name("target")), _BUILD_KEY)
+        queued.send(filed.withColumn("queue", folder_name("target")))
 
-    runner.for_each_batch(stream_table(spark, data_dir, "repo_events"), root, dispatch)
+    runner.for_each_batch(stream_table(spark, data_dir, "repo_events"), store.folder, dispatch)
     return queued.read().drop("parameters", "queue")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.functions.dates import utc_date
 from opstally.operators import connections, messages
-from opstally.operators.joins import lookup
-from opstally.runtime import materialize, scratch_folder
-from opstally.sinks.daily import DailyTable, Span, time_spans
+from opstally.runtime import materialize
+from opstally.sinks.daily import DailyTable, time_spans
 from opstally.sinks.key_ranges import Table
+from opstally.sinks.outbox import Outbox
 from opstally.sinks.store import Store
 from opstally.sources.tables import of_kind, stream_table
 from opstally.streaming import runner
@@ -20,15 +19,8 @@ from opstally.streaming.connection_tables import (
     split_batch,
     with_running_bounds,
 )
+from opstally.streaming.reach_tables import REACH, ReachTables
 
-REACH = Table(
-    "reach",
-    """event_id bigint, server string, ts timestamp, recipients bigint, sender_open boolean,
-       day date""",
-    key=("event_id", "ts", "day"),
-    partition="day",
-    position="unix_micros(ts)",
-)
 TRAFFIC = Table(
     "traffic",
     """server string, window_start timestamp, connects bigint, messages bigint,
@@ -39,7 +31,6 @@ TRAFFIC = Table(
 )
 _SESSION_COLUMNS = """reason string, message_count bigint, all_messages bigint,
     first_message_at timestamp, last_message_at timestamp"""
-_END_OF_TIME = 253_402_300_799_999_999
 
 
 def message_relay(
@@ -88,9 +79,9 @@ def welcome_message_stream(
 ) -> DataFrame:
     """Send one system welcome message to each socket as it connects."""
     welcomes = messages.welcomes(stream_table(spark, data_dir, "socket_events"))
-    root = output or scratch_folder(spark, "welcomes")
-    sent = DailyTable(spark, root, "welcomes", welcomes.schema.toDDL())
-    runner.for_each_batch(welcomes, root, lambda batch: sent.add(batch, ["event_id"]))
+    store = Store(spark, output)
+    sent = Outbox(store, "welcomes", welcomes.schema.toDDL(), ["event_id"])
+    runner.for_each_batch(welcomes, store.folder, sent.send)
     return sent.read().drop("ts")
 
 
@@ -118,34 +109,14 @@ def broadcast_reach_stream(
 ) -> DataFrame:
     """Count how many connections each message reaches.
 
-    When a connect or disconnect comes late, the messages that its server has had since are
-    counted again, so the order of arrival does not matter. A batch reads the open connections and
-    those that closed since the day of its earliest such message, and no others.
+    When a connect or disconnect comes late, its server's messages are counted again for as long as
+    it makes a difference, so the order of arrival does not matter. A batch reads no connection but
+    those that it starts or ends. ``open_counts`` tells how many each server has open.
     """
-    store = Store(spark, output)
-    times, stored = _message_times(store), ConnectionTables.named(store, "connections")
-
-    def count(batch: DataFrame) -> None:
-        events, bounds = split_batch(batch)
-        new = due = _new_messages(events, times)
-        moved = materialize(connections.moved_by(bounds, events), "connections")
-        since = moved.groupBy("server").agg(F.min("since").alias("since"))
-        if times.days() and (changes := time_spans(since, "since", "since")):
-            recent = times.during([Span(changes[0].first, _END_OF_TIME)])
-            stale = lookup(recent, since, ["server"], spread=["event_id"]).where("ts >= since")
-            due = materialize(new.unionByName(stale.drop("since")), "due-messages")
-
-        known = moved
-        if first_day := due.agg(utc_date(F.min("ts"))).first()[0]:
-            others = stored.open_since(first_day).join(moved, connections.CONNECTION, "left_anti")
-            known = others.unionByName(moved.select(others.columns))
-        counts = connections.reach(due, connections.open_around(known, due))
-        stored.upsert(moved, {REACH: counts.withColumn("day", utc_date("ts")), times: new})
-
-    events = _stream_without_payloads(spark, data_dir)
-    stream = with_running_bounds(events, events.where("kind IN ('connect', 'disconnect')"))
-    runner.for_each_batch(stream, store.folder, count, "update")
-    return store.read(REACH).drop("day")
+    store, events = Store(spark, output), _stream_without_payloads(spark, data_dir)
+    update = ReachTables(store).update
+    runner.for_each_batch(with_running_bounds(events), store.folder, update, "update")
+    return store.read(REACH).drop("socket_id", "day")
 
 
 def closed_session_stream(
@@ -172,7 +143,7 @@ def closed_session_stream(
         stored.upsert(counted, {times: new})
 
     events = _stream_without_payloads(spark, data_dir)
-    runner.for_each_batch(with_running_bounds(events, events), store.folder, record, "update")
+    runner.for_each_batch(with_running_bounds(events), store.folder, record, "update")
     return store.read(stored.closed).select(
         *connections.CONNECTION, "started_at", "ended_at", "reason", "message_count"
     )

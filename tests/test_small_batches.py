@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from opstally.operators import connections
 from opstally.sinks.daily import DailyTable, time_spans
 from opstally.sinks.key_ranges import ROWS_PER_FILE
 from opstally.sources.tables import BYTES_PER_BATCH
@@ -66,6 +67,44 @@ def test_todays_broadcasts_read_no_connection_that_closed_earlier(spark, tables,
     assert spark.read.parquet(f"{output}/open_connections").isEmpty()
 
 
+def test_messages_are_counted_without_reading_an_open_connection(spark, tables, output):
+    job = sockets.broadcast_reach_stream
+    earlier = [event(n, "connect", n, f"socket{n}") for n in range(50)]
+    job(spark, tables(socket_events=earlier), output=output)
+    today = [event(50, "message", DAY, "socket7"), event(51, "message", DAY, "socket7", "two")]
+    with unreadable(live_files(f"{output}/open_connections") | files_of_day(output, "2025-05-25")):
+        reach = job(spark, tables(socket_events=today), output=output)
+    expected = {(50, 50, True), (51, 0, False)}
+    assert tuples(reach, "event_id", "recipients", "sender_open") == expected
+    assert tuples(spark.read.parquet(f"{output}/open_counts"), "server", "open") == {("one", 50)}
+
+
+def test_a_late_connection_recounts_only_the_messages_of_its_lifetime(spark, tables, output):
+    job = sockets.broadcast_reach_stream
+    earlier = [event(n, "message", n * DAY, "late") for n in range(3)]
+    job(spark, tables(socket_events=earlier), output=output)
+    late = [event(3, "connect", DAY, "late"), event(4, "disconnect", DAY + 9, "late")]
+    with unreadable(files_of_day(output, "2025-05-25") | files_of_day(output, "2025-05-27")):
+        reach = job(spark, tables(socket_events=late), output=output)
+    expected = {(0, 0, False), (1, 1, True), (2, 0, False)}
+    assert tuples(reach, "event_id", "recipients", "sender_open") == expected
+
+
+def test_late_steps_that_cancel_out_still_correct_the_senders(spark, tables, output):
+    job = sockets.broadcast_reach_stream
+    earlier = [event(1, "connect", 0, "a"), event(2, "message", 9, "a"), event(3, "message", 9)]
+    job(spark, tables(socket_events=earlier), output=output)
+    late = [event(4, "disconnect", 5, "a"), event(5, "connect", 5)]
+    job(spark, tables(socket_events=late), output=output)
+    files, data = live_files(f"{output}/reach"), tables(socket_events=earlier + late)
+    reach = job(spark, data, output=output)
+    assert tuples(reach, "event_id", "recipients", "sender_open") == {(2, 1, False), (3, 1, True)}
+    assert live_files(f"{output}/reach") == files
+    log = spark.read.parquet(f"{data}/socket_events.parquet").distinct()
+    at_once = connections.reach(log.where("kind = 'message'"), connections.lifetimes(log))
+    assert tuples(reach) == tuples(at_once)
+
+
 def test_closing_a_session_opens_only_its_own_range_and_no_earlier_message(spark, tables, output):
     job, names = sockets.closed_session_stream, [f"socket{n}" for n in range(120)]
     earlier = [event(n, "connect", 0, name) for n, name in enumerate(names)]

@@ -1,5 +1,6 @@
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,3 +150,28 @@ def test_a_table_of_another_layout_is_refused(store, rows):
     rows(("a", 1)).write.parquet(f"{store.folder}/{STATE.name}")
     with pytest.raises(ValueError, match="only folders of keys"):
         store.upsert({STATE: rows(("a", 2))})
+
+
+def test_a_stretch_of_keys_opens_only_its_own_ranges(spark, store):
+    table = Table("state", "id bigint", key=("id",), position="id")
+    with session_settings(spark, {ROWS_PER_FILE: "10"}):
+        store.upsert({table: spark.range(400)})
+    found = {row.id for row in store.read_between(table, spark.range(200, 221, 20)).collect()}
+    assert set(range(200, 221)) <= found <= set(range(140, 280))
+    assert store.read_between(table, spark.range(0)).isEmpty()
+
+
+def test_files_are_swapped_side_by_side_and_the_old_leave_first(spark, store, monkeypatch):
+    def move_in_company(source, target):
+        if "day=" in str(target):
+            company.wait()
+            leaving.append("/old/" in str(target))
+        move(source, target)
+
+    table = Table("state", "id bigint, day date", key=("id", "day"), partition="day")
+    days = spark.range(4).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    company, leaving, move = Barrier(4, timeout=30), [], Location.move_to
+    store.upsert({table: days})
+    monkeypatch.setattr(Location, "move_to", move_in_company)
+    store.upsert({table: days})
+    assert leaving == [True] * 4 + [False] * 4 and store.read(table).count() == 4
