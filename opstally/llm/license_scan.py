@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,8 @@ from opstally.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _PORTION_BYTES = 2 << 20
+# In UTF-8: no-break space, guillemets and middle dot; U+2000 to U+203F; the byte order mark.
+_TYPOGRAPHY = re.compile(rb"\xC2[\xA0\xAB\xB7\xBB]|\xE2\x80[\x80-\xBF]|\xEF\xBB\xBF")
 _MATCH = pa.struct(
     {
         "label": pa.string(),
@@ -33,29 +39,55 @@ _MATCH = pa.struct(
 _SCAN = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "matches": pa.list_(_MATCH)})
 
 
+class _Words:
+    """A UTF-8 text's ``words``, and those of the wanted ones that are ``present``."""
+
+    def __init__(self, text: bytes, wanted: set[bytes]):
+        self._text, self.words = text, folded_words(text)
+        self.present = wanted.intersection(self.words)
+
+    @functools.cached_property
+    def text(self) -> str:
+        return self._text.decode()
+
+    @functools.cached_property
+    def spans(self) -> list[tuple[int, int]]:
+        return [word.span() for word in WORD.finditer(self.text)]
+
+    def word_at(self, character: int) -> int:
+        return bisect_right(self.spans, character, key=itemgetter(0)) - 1
+
+
 class LicenseMatcher:
-    """The automata of some templates. One runs only on texts that hold all its mandatory words."""
+    """The automata of some templates. One runs only on texts that hold all its mandatory words.
+
+    Typographic quotes, dashes, bullets and blanks part words as their ASCII forms do, so that a
+    license is also found as a web page or word processor sets it. Only a ``phrase`` is matched
+    against the words as they stand, where every non-ASCII character is part of one.
+    """
 
     def __init__(self, templates: Iterable[Template]):
-        self._automata = [(label, kind, TokenAutomaton(text)) for label, kind, text in templates]
+        self._automata = [
+            (label, kind, TokenAutomaton(markup if kind == "phrase" else _plain_markup(markup)))
+            for label, kind, markup in templates
+        ]
         self._mandatory = {word for *_, each in self._automata for word in each.mandatory}
 
     def scan(self, text: bytes) -> tuple[int, list[dict]]:
         """The number of words in a UTF-8 text, and its matches in order."""
-        words = folded_words(text)
-        present = self._mandatory.intersection(words)
-        found = [
-            (match, {"label": label, "kind": kind, "coverage": match.wording / each.most_wording})
-            for label, kind, each in self._automata
-            if each.mandatory <= present
-            for match in each.find(words)
-        ]
-        if not found:
-            return len(words), []
-        decoded = text.decode()
-        spans = [word.span() for word in WORD.finditer(decoded)]
-        found.sort(key=lambda pair: (pair[0].start, pair[0].end))
-        return len(words), [facts | _located(match, decoded, spans) for match, facts in found]
+        exact = _Words(text, self._mandatory)
+        blanked, marks = (text, 0) if text.isascii() else _TYPOGRAPHY.subn(b" ", text)
+        plain = _Words(blanked, self._mandatory) if marks else exact
+        found = []
+        for label, kind, each in self._automata:
+            seen = exact if kind == "phrase" else plain
+            if each.mandatory <= seen.present:
+                found += [
+                    {"label": label, "kind": kind, "coverage": match.wording / each.most_wording}
+                    | _located(match, seen, exact)
+                    for match in each.find(seen.words)
+                ]
+        return len(exact.words), sorted(found, key=itemgetter("start", "end"))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -89,16 +121,23 @@ def labels_of(matches: Column) -> Column:
     return F.array_sort(F.array_distinct(matches["label"]))
 
 
-def _located(match: Match, text: str, spans: Sequence[tuple[int, int]]) -> dict:
+def _plain_markup(markup: str) -> str:
+    return _TYPOGRAPHY.sub(b" ", markup.encode()).decode()
+
+
+def _located(match: Match, seen: _Words, exact: _Words) -> dict:
+    """Where a match among the words ``seen`` lies in the text. Both have equal character places."""
     regions: dict[str, list[int]] = {}
     for name, at in match.regions:
         stretch = regions.setdefault(name, [at, at])
         if at == stretch[1] + 1:
             stretch[1] = at
+    text, spans = exact.text, seen.spans
+    start, end = spans[match.start][0], spans[match.end - 1][1]
     return {
-        "start_word": match.start,
-        "end_word": match.end,
-        "start": spans[match.start][0],
-        "end": spans[match.end - 1][1],
+        "start_word": exact.word_at(start),
+        "end_word": exact.word_at(end - 1) + 1,
+        "start": start,
+        "end": end,
         "regions": [(name, text[spans[a][0] : spans[z][1]]) for name, (a, z) in regions.items()],
     }

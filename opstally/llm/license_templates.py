@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Wording that shows a license. ``kind`` tells a phrase, a notice, a tag and a full text."""
+    """Wording that shows a license. Its ``kind`` is phrase, notice, tag, title or text."""
 
     label: str
     kind: str
@@ -23,37 +23,73 @@ _LICENSE = "{{license|licence}}"
 _GRANTED = "{{licensed|licenced|released|distributed|published|available}} under [[the terms of]]"
 _COPYRIGHT = "[[Copyright [[(c)|©]] <<copyright 1-16>> [[All rights reserved.]] ]]"
 
+_SUBLICENSE = "{{sublicense|sublicence|sub-license}}"
+
 _MIT = f"""{_COPYRIGHT}
     Permission is hereby granted, free of charge, to any person obtaining a copy of
     <<work 1-12>> (the "Software"), to deal in the Software without restriction, including without
-    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-    copies of the Software, and to permit persons to whom the Software is furnished to do so,
+    limitation the rights to use, copy, modify, merge, publish, distribute, {_SUBLICENSE}, and/or
+    sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
     subject to the following conditions: The above copyright notice and this permission notice
     [[(including the next paragraph)]] shall be included in all copies or substantial portions of
     the Software.
     [[THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED]]"""
 
-_ISC = f"""{_COPYRIGHT}
+_ISC_GRANT = f"""{_COPYRIGHT}
     Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or
-    without fee is hereby granted, provided that the above copyright notice and this permission
-    notice appear in all copies.
-    [[THE SOFTWARE IS PROVIDED "AS IS" AND <<holder 1-8>> DISCLAIMS ALL WARRANTIES]]"""
+    without fee is hereby granted"""
+_ISC_CONDITION = """
+    provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS" AND <<holder 1-8>> {{DISCLAIMS|DISCLAIM}} ALL WARRANTIES"""
 
-_BSD_CONDITIONS = f"""{_COPYRIGHT}
+_BSD_SOURCE = f"""{_COPYRIGHT}
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met:
-    <<bullet 0-1>> Redistributions of source code must retain the above copyright notice, this list
-    of conditions and the following disclaimer.
-    <<bullet 0-1>> Redistributions in binary form must reproduce the above copyright notice, this
-    list of conditions and the following disclaimer in the documentation and/or other materials
+    <<bullet 0-1>> Redistributions of source code must retain the [[above]] copyright notice, this
+    list of conditions and the following disclaimer."""
+_BSD_CONDITIONS = f"""{_BSD_SOURCE}
+    <<bullet 0-1>> Redistributions in binary form must reproduce the [[above]] copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials
     provided with the distribution."""
+_BSD_ADVERTISING = """
+    <<bullet 0-1>> All advertising materials mentioning features or use of this software must
+    display the following {{acknowledgement|acknowledgment}}: This product includes software
+    developed by <<developer 1-24>>."""
 _BSD_ENDORSEMENT = """
-    <<bullet 0-1>> Neither the name of <<organization 1-12>> nor the names of {{its|their}}
-    contributors may be used to endorse or promote products derived from this software without
-    specific prior written permission."""
+    <<bullet 0-1>> {{
+        Neither the {{name|names}} of <<organization 1-12>> nor the names of [[its|their|any|the]]
+        contributors may
+        | The {{name|names}} [[of]] <<organization 1-12>> may not
+    }} be used to endorse or promote products derived from this software without specific prior
+    written permission."""
 _BSD_DISCLAIMER = """
-    THIS SOFTWARE IS PROVIDED BY <<holder 1-12>> "AS IS" AND ANY {{EXPRESS|EXPRESSED}} OR IMPLIED
-    WARRANTIES"""
+    THIS SOFTWARE IS PROVIDED [[BY <<holder 1-12>>]] "AS IS" AND ANY {{EXPRESS|EXPRESSED}} OR
+    IMPLIED WARRANTIES"""
+_BSD_ENDING = _BSD_ENDORSEMENT + _BSD_DISCLAIMER
+
+_ZLIB = """
+    Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following restrictions:
+    <<bullet 0-1>> The origin of this software must not be misrepresented; you must not claim that
+    you wrote the original software. If you use this software in a product, an
+    {{acknowledgment|acknowledgement}} in the product documentation would be appreciated but is not
+    required.
+    <<bullet 0-1>> Altered source versions must be plainly marked as such, and must not be
+    misrepresented as being the original software.
+    <<bullet 0-1>> This notice may not be removed or altered from any source distribution."""
+
+_BOOST = """
+    [[Boost Software License - Version 1.0 - August 17th, 2003]]
+    Permission is hereby granted, free of charge, to any person or organization obtaining a copy of
+    the software and accompanying documentation covered by this license (the "Software") to use,
+    reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative
+    works of the Software, and to permit third-parties to whom the Software is furnished to do so,
+    all subject to the following: The copyright notices in the Software and this entire statement,
+    including the above license grant, this restriction and the following disclaimer, must be
+    included in all copies of the Software, in whole or in part, and all derivative works of the
+    Software, unless such copies or derivative works are solely in the form of machine-executable
+    object code generated by a source language processor."""
 
 _UNLICENSE = """
     This is free and unencumbered software released into the public domain.
@@ -66,6 +102,24 @@ _MOZILLA = """
     This Source Code Form is subject to the terms of the Mozilla Public License, {{v.|version}} 2.0.
     [[If a copy of the MPL was not distributed with this file]]"""
 
+_MOZILLA_1 = """
+    The contents of this <<work 1-3>> are subject to the Mozilla Public License Version 1.1
+    [[(the "License"); you may not use this file except in compliance with the License.]]"""
+
+# The GNU licenses, with the names, versions and dates that head their full texts.
+_GNU = (
+    ("gpl", "General Public", "1", "February 1989"),
+    ("gpl", "General Public", "2", "June 1991"),
+    ("gpl", "General Public", "3", "29 June 2007"),
+    ("lgpl", "{{Library|Lesser}} General Public", "2", "June 1991"),
+    ("lgpl", "Lesser General Public", "2.1", "February 1999"),
+    ("lgpl", "Lesser General Public", "3", "29 June 2007"),
+    ("agpl", "Affero General Public", "3", "19 November 2007"),
+    ("gfdl", "Free Documentation", "1.1", "March 2000"),
+    ("gfdl", "Free Documentation", "1.2", "November 2002"),
+    ("gfdl", "Free Documentation", "1.3", "3 November 2008"),
+)
+
 # The elements of Creative Commons licenses, as they are abbreviated and as they are spelled out.
 _COMMONS_ELEMENTS = {
     "by": "Attribution",
@@ -76,30 +130,46 @@ _COMMONS_ELEMENTS = {
 
 # The SPDX identifiers of the licenses that have a label here.
 _IDENTIFIERS = {
+    "0bsd": "0BSD",
     "agpl-3": "AGPL-3.0",
     "apache-2": "Apache-2.0",
+    "bsd-1-clause": "BSD-1-Clause",
     "bsd-2-clause": "BSD-2-Clause",
     "bsd-3-clause": "BSD-3-Clause",
+    "bsd-4-clause": "BSD-4-Clause",
+    "bsl-1": "BSL-1.0",
     "cc0": "CC0-1.0",
+    "gfdl-1.1": "GFDL-1.1",
+    "gfdl-1.2": "GFDL-1.2",
+    "gfdl-1.3": "GFDL-1.3",
+    "gpl-1": "GPL-1.0",
     "gpl-2": "GPL-2.0",
     "gpl-3": "GPL-3.0",
     "isc": "ISC",
+    "lgpl-2": "LGPL-2.0",
     "lgpl-2.1": "LGPL-2.1",
     "lgpl-3": "LGPL-3.0",
     "mit": "MIT",
+    "mpl-1.1": "MPL-1.1",
     "mpl-2": "MPL-2.0",
     "unlicense": "Unlicense",
+    "zlib": "Zlib",
 }
 
 
-def _gnu(family: str, title: str, version: str) -> Template:
-    markup = f"""
+def _gnu(family: str, name: str, version: str, date: str) -> list[Template]:
+    """A license's notice and title. A version that begins another needs more words after it."""
+    later = "or (at your option) any later version"
+    ending = f"[[of the License]] [[{later}]]"
+    if any(other[0] == family and other[2].startswith(f"{version}.") for other in _GNU):
+        ending = f"{{{{.0 {ending}|of the License [[{later}]]|{later}|only|or later}}}}"
+    notice = f"""
         [[This <<work 1-4>> is free software: you can redistribute it and/or modify it]]
-        under [[the terms of]] the GNU {title} Public {_LICENSE}
+        under [[the terms of]] the GNU {name} {_LICENSE}
         [[as published by the Free Software Foundation]], [[either]]
-        {{{{version {version}|v. {version}|v{version}}}}} [[of the License]]
-        [[or (at your option) any later version]]"""
-    return Template(f"{family}-{version}", "notice", markup)
+        {{{{version {version}|v. {version}|v{version}}}}} {ending}"""
+    label, title = f"{family}-{version}", f"GNU {name} License, Version {version}, {date}"
+    return [Template(label, "notice", notice), Template(label, "title", title)]
 
 
 def _commons(elements: str) -> Template:
@@ -113,18 +183,23 @@ def _commons(elements: str) -> Template:
 TEMPLATES = (
     *PHRASES,
     Template("mit", "text", _MIT),
-    Template("isc", "text", _ISC),
+    Template("isc", "text", f"{_ISC_GRANT}, {_ISC_CONDITION} [[{_ISC_DISCLAIMER}]]"),
+    Template("0bsd", "text", f"{_ISC_GRANT}. {_ISC_DISCLAIMER}"),
+    Template("bsd-1-clause", "text", _BSD_SOURCE + _BSD_DISCLAIMER),
     Template("bsd-2-clause", "text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    Template("bsd-3-clause", "text", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    Template("bsd-3-clause", "text", _BSD_CONDITIONS + _BSD_ENDING),
+    Template("bsd-4-clause", "text", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDING),
+    Template("zlib", "text", _ZLIB),
+    Template("bsl-1", "text", _BOOST),
     Template("unlicense", "text", _UNLICENSE),
     Template("mit", "notice", f"{_COPYRIGHT} {_GRANTED} [[the|an]] MIT {_LICENSE}"),
     Template("apache-2", "notice", _APACHE),
+    Template("apache-2", "title", "Apache License, Version 2.0, January 2004"),
+    Template("mpl-1.1", "notice", _MOZILLA_1),
+    Template("mpl-1.1", "title", "Mozilla Public License Version 1.1: 1. Definitions"),
     Template("mpl-2", "notice", _MOZILLA),
-    _gnu("gpl", "General", "2"),
-    _gnu("gpl", "General", "3"),
-    _gnu("lgpl", "Lesser General", "2.1"),
-    _gnu("lgpl", "Lesser General", "3"),
-    _gnu("agpl", "Affero General", "3"),
+    Template("mpl-2", "title", "Mozilla Public License Version 2.0: 1. Definitions"),
+    *[template for row in _GNU for template in _gnu(*row)],
     *map(_commons, ["by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]),
     Template("cc0", "notice", "CC0 1.0 [[Universal]] [[Public Domain Dedication]]"),
     Template(

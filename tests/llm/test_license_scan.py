@@ -42,6 +42,15 @@ BSD = """ * Redistribution and use in source and binary forms, with or without m
 ENDORSEMENT = """3. Neither the name of Example Labs nor the names of its contributors may be used
 to endorse or promote products derived from this software without specific prior written
 permission."""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by Example Labs."""
+AUTHOR = """3. The name of the author may not be used to endorse or promote products derived from
+this software without specific prior written permission."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted{}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+WARRANTIES"""
+KEEP_NOTICE = """, provided that the above copyright notice and this permission notice appear in all
+copies"""
 
 
 def places(template, text):
@@ -113,11 +122,34 @@ def test_mandatory_wording_must_match_exactly_but_layout_need_not():
     assert labels(MIT.replace("this software", "this " + "very " * 9 + "software")) == set()
 
 
+def test_typographic_marks_hide_no_license_and_move_no_word():
+    typeset = MIT.replace('"Software"', "“Software”").replace(" a ", "\N{NO-BREAK SPACE}a ")
+    text = f"Über «alles»—{typeset}… The end."
+    n_words, (match,) = MATCHER.scan(text.encode())
+    assert text[match["start"] : match["end"]] == typeset
+    assert dict(match["regions"])["copyright"] == "2021 Zoë Example & Sons"
+    assert n_words == len(folded_words(text.encode()))
+    assert (match["start_word"], match["end_word"]) == (1, n_words - 2)
+    glued = "CC\N{NO-BREAK SPACE}BY\N{NON-BREAKING HYPHEN}NC"
+    assert labels(glued) == set() and labels(f"{glued} 4.0") == {"cc-by-nc"}
+    own = license_scan.LicenseMatcher([Template("house", "text", "given “as is”")])
+    assert len(own.scan(b'Given "as is".')[1]) == 1
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
         (BSD.format(""), {"bsd-2-clause"}),
         (BSD.format(ENDORSEMENT), {"bsd-3-clause"}),
+        (BSD.format(AUTHOR), {"bsd-3-clause"}),
+        (BSD.format(AUTHOR.replace("may not", "may")), set()),
+        (BSD.format(f"{ADVERTISING} {ENDORSEMENT}"), {"bsd-4-clause"}),
+        (ISC.format(""), {"0bsd"}),
+        (ISC.format(KEEP_NOTICE), {"isc"}),
+        (ISC.format(", except to competitors"), set()),
+        ("under the GNU Library General Public License, version 2 of the License", {"lgpl-2"}),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", {"lgpl-3"}),
+        ("under the terms of the GNU Free Documentation License, Version 1.3", {"gfdl-1.3"}),
         (BSD.format("3. It may not be used for evil."), set()),
         ("licensed under the GNU General Public License, version 3.", {"gpl-3"}),
         ("under the terms of the GNU Lesser General Public Licence v2.1", {"lgpl-2.1"}),
