@@ -70,7 +70,7 @@ def cost_dashboard_report(
     }
     folder = f"cost_data_{window.start:%Y%m}_to_{window.end:%Y%m}"
     filed = {f"{folder}/{name}": rows for name, rows in tables.items()}
-    return save_tables(output, filed, csv, together=[folder])[0]
+    return save_tables(output, filed, csv, together=[folder], returned=[f"{folder}/raw_data"])[0]
 
 
 def _stored_cells(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:

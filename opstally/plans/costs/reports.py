@@ -46,8 +46,7 @@ def org_cost_report(
     """
     window = ReportWindow.parse(start, end)
     tables = organization_tables(materialize(read_cells(spark, data_dir, window), "cells"), window)
-    organization, _ = _file(tables, {}, window, output, csv)
-    return organization["service_details"]
+    return _file(tables, {}, ["service_details"], window, output, csv)[0]
 
 
 def account_cost_reports(
@@ -63,8 +62,7 @@ def account_cost_reports(
     window = ReportWindow.parse(start, end)
     cells = read_cells(spark, data_dir, window, "account_id")
     details = account_details(cells, read_table(spark, data_dir, "linked_accounts"), window)
-    _, accounts = _file({}, {"details": details}, window, output, csv)
-    return accounts["details"]
+    return _file({}, {"details": details}, ["details"], window, output, csv)[0]
 
 
 def full_cost_report(
@@ -84,13 +82,14 @@ def full_cost_report(
     window = ReportWindow.parse(start, end)
     overall, own = stored_cells(spark, data_dir, window, account_id)
     details = account_details(own, read_table(spark, data_dir, "linked_accounts"), window)
+    tables, returned = organization_tables(overall, window), ["service_details", "details"]
     organization, accounts = _file(
-        organization_tables(overall, window), {"details": details}, window, output, csv, account_id
+        tables, {"details": details}, returned, window, output, csv, account_id
     )
-    of_accounts = accounts["details"].selectExpr(
+    of_accounts = accounts.selectExpr(
         "account_id AS scope", "start_date AS period", "service", "account_name", *_AMOUNTS
     )
-    of_organization = organization["service_details"].select(
+    of_organization = organization.select(
         F.lit(ORGANIZATION).alias("scope"), "month", "service", *_AMOUNTS
     )
     return with_month(of_accounts).unionByName(of_organization, allowMissingColumns=True)
@@ -130,9 +129,9 @@ def charted_cost_reports(
     window = ReportWindow.parse(start, end)
     directory = read_table(spark, data_dir, "linked_accounts")
     overall, own = stored_cells(spark, data_dir, window, account_id)
-    organization, accounts = charted_tables(overall, own, directory, window)
-    organization, accounts = _file(organization, accounts, window, output, csv, account_id)
-    return organization["chart"].union(accounts["chart"])
+    tables = charted_tables(overall, own, directory, window)
+    organization, accounts = _file(*tables, ["chart"], window, output, csv, account_id)
+    return organization.union(accounts)
 
 
 def charted_tables(
@@ -201,12 +200,13 @@ def _headline(figures: DataFrame, key: str, name: str, window: ReportWindow) ->
 def _file(
     organization: Tables,
     accounts: Tables,
+    returned: list[str],
     window: ReportWindow,
     output: str | None,
     csv: bool,
     account_id: str | None = None,
-) -> tuple[Tables, Tables]:
-    """File the organization's and the accounts' tables, and give both back as written."""
+) -> list[DataFrame]:
+    """File all tables, and give the ``returned`` ones back as written, the organization's first."""
     overall_folder = f"{ORGANIZATION}/{window.filing_folder}/{window.label}"
     accounts_folder = f"accounts/{window.filing_folder}/{window.label}"
     tables = {f"{overall_folder}/{name}": rows for name, rows in organization.items()}
@@ -222,5 +222,5 @@ def _file(
     elif accounts:
         tables |= {f"{accounts_folder}/{name}": rows for name, rows in accounts.items()}
         together.append(accounts_folder)
-    written = iter(save_tables(output, tables, csv, together))
-    return dict(zip(organization, written)), dict(zip(accounts, written))
+    wanted = [path for name, path in zip([*organization, *accounts], tables) if name in returned]
+    return save_tables(output, tables, csv, together, wanted)

@@ -1,4 +1,4 @@
-"""Results as plain Parquet tables, written by Spark, that a rerun replaces.
+"""Results as plain Parquet tables, written by Spark's tasks, that a rerun replaces.
 
 A run writes into a hidden folder and moves its tables into place only when all are complete. What
 they replace is kept under ``_replaced``, which Parquet readers skip; no run deletes the work of an
@@ -24,6 +24,7 @@ from opstally.runtime import (
     shuffle_partitions,
     write_parquet,
 )
+from opstally.sinks.folders import WITHOUT_CHECKSUM_FILES, write_folders
 from opstally.storage import Location
 
 REPLACED = "_replaced"
@@ -83,12 +84,24 @@ def by_account(rows: DataFrame, *order: str, spread: Sequence[str] = ()) -> Data
 
 
 def write_tables(root: str, tables: Mapping[str, DataFrame], csv: bool = False) -> None:
-    """Write new tables side by side. With ``csv``, each gets a copy named ``<table>.csv``."""
+    """Write new tables side by side. With ``csv``, each gets a copy named ``<table>.csv``.
+
+    On a local or mounted file system, creating the accounts' files takes most of the time. They
+    get no checksum files there, and where each account has several tables, Arrow writes them.
+    With one such table, the rows stay in the JVM and executors need no Python.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    mounted = Location(spark, root).scheme == "file"
+    many_files = [name for name, rows in tables.items() if mounted and _folders(rows)]
 
     def write(name: str, rows: DataFrame) -> None:
-        write_parquet(rows, f"{root}/{name}", _folders(rows))
+        options = WITHOUT_CHECKSUM_FILES if name in many_files else {}
+        if name in many_files and len(many_files) > 1:
+            write_folders(rows, f"{root}/{name}", ACCOUNT_FOLDER)
+        else:
+            write_parquet(rows, f"{root}/{name}", _folders(rows), **options)
         if csv:
-            rows.write.partitionBy(_folders(rows)).csv(
+            rows.write.options(**options).partitionBy(_folders(rows)).csv(
                 f"{root}/{_csv_name(name)}",
                 header=True,
                 escape='"',
@@ -96,7 +109,6 @@ def write_tables(root: str, tables: Mapping[str, DataFrame], csv: bool = False)
                 ignoreTrailingWhiteSpace=False,
             )
 
-    spark = next(iter(tables.values())).sparkSession
     run_together(spark, [functools.partial(write, *table) for table in tables.items()])
 
 
@@ -120,11 +132,13 @@ def save_tables(
     tables: Mapping[str, DataFrame],
     csv: bool = False,
     together: Sequence[str] = (),
+    returned: Sequence[str] | None = None,
 ) -> list[DataFrame]:
     """Replace tables, given by their paths under ``root``, and read them back.
 
     The folders in ``together`` are replaced whole, so their tables change at the same instant.
-    Without a root, the tables go to scratch space.
+    Without a root, the tables go to scratch space. Reading a table back lists all its files, so
+    ``returned`` can name the only ones that are wanted.
     """
     spark = next(iter(tables.values())).sparkSession
     root = root or scratch_folder(spark, "output")
@@ -132,7 +146,8 @@ def save_tables(
     alone = [name for name in tables if not name.startswith(prefixes)]
     with replacing(spark, root, [*together, *alone, *map(_csv_name, alone)]) as staging:
         write_tables(staging, tables, csv)
-    return [read_back(f"{root}/{name}", rows).drop(ACCOUNT_FOLDER) for name, rows in tables.items()]
+    names = tables if returned is None else returned
+    return [read_back(f"{root}/{name}", tables[name]).drop(ACCOUNT_FOLDER) for name in names]
 
 
 def save_table(
